@@ -16,11 +16,10 @@ _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 # A quoted stretch loses its quotes, but keeps one where the next stretch follows at once.
 _UNQUOTE = """
-    CASE
-        WHEN {raw} = '' THEN NULL
-        WHEN NOT contains({raw}, '"') THEN {raw}
-        WHEN regexp_count({raw}, '"') % 2 = 0
-            THEN regexp_replace({raw}, '"([^"]*)"(?=("?))', '$1$2')
+    raw -> CASE
+        WHEN raw = '' THEN NULL
+        WHEN NOT contains(raw, '"') THEN raw
+        WHEN regexp_count(raw, '"') % 2 = 0 THEN regexp_replace(raw, '"([^"]*)"(?=("?))', '$1$2')
     END
 """
 
@@ -48,30 +47,28 @@ def read_value(text: Column, data_type: T.DataType) -> Column:
     return F.when(well_formed, text.try_cast(data_type.simpleString()))
 
 
-def read_fields(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Replace the raw text columns named in ``schema`` with their values.
+def read_by_position(rows: DataFrame, fields: Column, schema: T.StructType) -> DataFrame:
+    """Add the columns of ``schema``, read in order from the array of raw text ``fields``.
 
-    A malformed field becomes null and sets the added column ``malformed``.
+    A missing field is null. A malformed one is null too, and sets the added column ``malformed``.
     """
-    names = schema.names
-    unquoted = rows.withColumnsRenamed({name: f"raw_{name}" for name in names}).selectExpr(
-        "*", *(f"{_UNQUOTE.format(raw=f'raw_{name}')} AS {name}" for name in names)
-    )
-    typed = unquoted.withColumns(
-        {field.name: read_value(F.col(field.name), field.dataType) for field in schema}
-    )
-    lost_value = " OR ".join(f"raw_{name} <> '' AND {name} IS NULL" for name in names)
-    return typed.withColumn("malformed", F.expr(f"({lost_value}) IS TRUE")).drop(
-        *(f"raw_{name}" for name in names)
+    values = {
+        field.name: read_value(F.expr(f"get(texts, {at})"), field.dataType)
+        for at, field in enumerate(schema)
+    }
+    lost = (f"get(fields, {at}) <> '' AND {name} IS NULL" for at, name in enumerate(schema.names))
+    return (
+        rows.withColumn("fields", fields)
+        .withColumn("texts", F.expr(f"transform(fields, {_UNQUOTE})"))
+        .withColumns(values)
+        .withColumn("malformed", F.expr(f"({' OR '.join(lost)}) IS TRUE"))
+        .drop("fields", "texts")
     )
 
 
-def read_by_position(rows: DataFrame, fields: Column, schema: T.StructType) -> DataFrame:
-    """Like :func:`read_fields`, taking the raw text from the array ``fields`` in schema order."""
-    spread = rows.withColumn("fields", fields).selectExpr(
-        "*", *(f"get(fields, {index}) AS {name}" for index, name in enumerate(schema.names))
-    )
-    return read_fields(spread.drop("fields"), schema)
+def read_fields(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Like :func:`read_by_position`, replacing raw text columns that have the schema's names."""
+    return read_by_position(rows, F.array(*schema.names), schema)
 
 
 def drop_separator_blanks(line: Column) -> Column:

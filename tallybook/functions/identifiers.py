@@ -37,4 +37,6 @@ def payer(client_id: Column) -> Column:
 
 def article_code(item_name: Column) -> Column:
     """The digits an item name starts with, as text; null if it starts with anything else."""
-    return F.regexp_substr(item_name, F.lit("^[0-9]+"))
+    # In this form the null test that Spark puts before a join doesn't run the pattern again.
+    digits = F.coalesce(F.regexp_extract(item_name, "^[0-9]+", 0), F.lit(""))
+    return F.when(F.substring(item_name, 1, 1).between("0", "9"), digits)

@@ -16,6 +16,8 @@ from tallybook.operators.contests import CLAIM_KEY, losing_files
 from tallybook.operators.joins import lookup, narrow_to, union_all
 from tallybook.sources.scratch import checkpoint
 
+_FILE_REPORT = ["file_name", "target", "outcome", "rows_found", "faulty_rows"]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -26,12 +28,14 @@ class Batch:
         rows: parsed rows with ``file_name``, ``line_no``, ``fault`` and the keys.
         stored: what the table holds.
         keys: its unique integer columns, the primary key first.
+        keys_per_file: a key belongs to one file, but any number of its rows may have it.
     """
 
     target: str
     rows: DataFrame
     stored: DataFrame
     keys: Sequence[str]
+    keys_per_file: bool = False
 
 
 def judge_files(batches: Sequence[Batch], arrivals: DataFrame | None = None) -> DataFrame:
@@ -69,7 +73,7 @@ def judge_until_failure(batches: Sequence[Batch]) -> DataFrame:
     files = checkpoint(_tally_files(batches, disputes).withColumn("done", done))
 
     # Everything before the first failure loads, so there any earlier claim on a key takes it.
-    pending = lookup(disputes, files.where("done").select("file_name"), "file_name", how="left_anti")
+    pending = lookup(disputes, files.where("done"), "file_name", how="left_anti")
     leaders = pending.groupBy(CLAIM_KEY).agg(F.min("file_name").alias("leader"))
     latecomers = (
         lookup(pending, leaders, *CLAIM_KEY)
@@ -99,32 +103,29 @@ def judge_until_failure(batches: Sequence[Batch]) -> DataFrame:
     )
 
 
-def mark_known(rows: DataFrame, stored: DataFrame, key: str, verdict: str) -> DataFrame:
-    """Give ``verdict`` to the rows that have none yet and whose ``key`` is in ``stored``."""
-    known = stored.select(key, F.lit(verdict).alias("known")).distinct()
-    return lookup(rows, known, key).withColumn("verdict", F.coalesce("verdict", "known")).drop("known")
+def mark_known(rows: DataFrame, stored: DataFrame, key: str, fault: str) -> DataFrame:
+    """Give ``fault`` to the rows that have none yet and whose ``key`` is in ``stored``."""
+    known = stored.select(key).distinct().withColumn("known", F.lit(fault))
+    return lookup(rows, known, key).withColumn("fault", F.coalesce("fault", "known")).drop("known")
 
 
-def mark_repeats(rows: DataFrame, key: str, verdict: str) -> DataFrame:
-    """Among the rows without a verdict, give ``verdict`` to all but the first of each ``key``."""
+def mark_repeats(rows: DataFrame, key: str, fault: str) -> DataFrame:
+    """Among the rows that have none yet, give ``fault`` to all but the first of each ``key``."""
     place = F.struct("file_name", "line_no")
     repeated = (
-        rows.where("verdict IS NULL")
+        rows.where("fault IS NULL")
         .groupBy(key)
         .agg(F.min(place).alias("first_place"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    repeat = F.when(place != F.col("first_place"), verdict)
+    repeat = F.when(place != F.col("first_place"), fault)
     return (
         lookup(rows, repeated, key)
-        .withColumn("verdict", F.coalesce("verdict", repeat))
+        .withColumn("fault", F.coalesce("fault", repeat))
         .drop("first_place", "copies")
     )
 
 
-_FILE_REPORT = ["file_name", "target", "outcome", "rows_found", "faulty_rows"]
-
-
 def _outcome_details(refusal: Column) -> list[Column]:
     return [
         F.expr("if(outcome = 'loaded', rows_found, 0) AS rows_loaded"),
@@ -141,7 +142,8 @@ def _disputed_claims(batches: Sequence[Batch]) -> DataFrame:
     for batch in batches:
         pairs = ", ".join(f"{space + at}, {key}" for at, key in enumerate(batch.keys))
         keys = f"stack({len(batch.keys)}, {pairs}) AS (space, key)"
-        claims.append(batch.rows.where("fault IS NULL").selectExpr("file_name", keys))
+        wanted = batch.rows.where("fault IS NULL").selectExpr("file_name", keys)
+        claims.append(wanted.distinct() if batch.keys_per_file else wanted)
         stored.append(batch.stored.selectExpr(keys))
         primary_spaces.append(space)
         space += len(batch.keys)

@@ -9,11 +9,11 @@ is left, union-find finishes them.
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup
-from tallybook.sources.scratch import checkpoint
+from tallybook.sources.scratch import checkpoint, counted_checkpoint
 
 EDGES_PER_TASK = 1_000_000
 
@@ -27,8 +27,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = edges.toDF("node", "other")
     merges = []
     for seed in count():
-        edges = checkpoint(_simple(edges))
-        if edges.count() <= edges_per_task:
+        edges, remaining = counted_checkpoint(_simple(edges))
+        if remaining <= edges_per_task:
             break
         merges.append(checkpoint(_lowest_neighbours(edges, seed)))
         for end in edges.columns:
@@ -49,9 +49,12 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranks = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in edges.columns]
+    def rank(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
+
+    lower_end = F.least(rank("node"), rank("other"))
     return (
-        edges.select(F.least(*ranks).alias("lower"), F.explode(F.array(*edges.columns)).alias("node"))
+        edges.select(lower_end.alias("lower"), F.explode(F.array("node", "other")).alias("node"))
         .groupBy("node")
         .agg(F.min("lower")["id"].alias("component"))
     )

@@ -10,14 +10,14 @@ always settles the first range.
 from collections.abc import Sequence
 from itertools import chain, groupby
 from math import ceil
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup, union_all
-from tallybook.sources.scratch import checkpoint
+from tallybook.sources.scratch import checkpoint, counted_checkpoint
 
 # A claim is on one value (`key`) of one unique column (`space`).
 CLAIM_KEY = ["space", "key"]
@@ -39,16 +39,20 @@ def losing_files(
     standing = F.col("standing")
     losers = []
     while True:
-        claims = checkpoint(claims.select(*order, *CLAIM_KEY))
-        ranges = ceil(claims.count() / claims_per_task)
+        claims, count = counted_checkpoint(claims.select(*order, *CLAIM_KEY))
+        ranges = ceil(count / claims_per_task)
         if ranges <= 1:
-            last = _settle_ranges(claims.repartition(1).withColumn("leads", F.lit(True)), order)
-            return union_all([*losers, last.where(standing == _TAKEN).select("file_name")])
-
-        ranged = _contested(claims, order).repartitionByRange(ranges, *order, *CLAIM_KEY)
-        standings = checkpoint(
-            _settle_ranges(ranged, order).groupBy("file_name").agg(F.max(standing).alias("standing"))
+            only_range = claims.repartition(1).selectExpr("*", "true AS leads", "0 AS range_no")
+            lost = _settle_ranges(only_range, order).where(standing == _TAKEN)
+            return union_all([*losers, lost.select("file_name")])
+
+        ranged = (
+            _contested(claims, order)
+            .repartitionByRange(ranges, *order, *CLAIM_KEY)
+            .withColumn("range_no", F.spark_partition_id())
         )
+        by_file = _settle_ranges(ranged, order).groupBy("file_name")
+        standings = checkpoint(by_file.agg(F.max(standing).alias("standing")))
         judged = lookup(claims, standings, "file_name", how="inner")
         undecided, won = judged.where(standing == _IN_DOUBT), judged.where(standing == _FREE)
         beaten = undecided.join(won.select(CLAIM_KEY), CLAIM_KEY, "left_semi")
@@ -73,25 +77,24 @@ def _settle_ranges(ranged: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each file's ``standing`` within each partition that holds claims of it."""
 
     def settle(batches):
-        claims = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        claims = chain.from_iterable(batch.to_pylist() for batch in batches)
         states, standings = {}, {}
-        # A range's first file may have further claims in the range before, and lose there.
-        maybe_partial = TaskContext.get().partitionId() > 0
-        for file_name, own_claims in groupby(claims, key=lambda claim: claim[0]):
-            found = {
-                (space, key): states.setdefault((space, key), _FREE if leads else _IN_DOUBT)
-                for _, space, key, leads in own_claims
-            }
+        for file_name, own_claims in groupby(claims, itemgetter("file_name")):
+            found = {}
+            for claim in own_claims:
+                key = claim["space"], claim["key"]
+                found[key] = states.setdefault(key, _FREE if claim["leads"] else _IN_DOUBT)
+            # A range's first file may have further claims in the range before, and lose there.
+            maybe_partial = not standings and claim["range_no"] > 0
             standing = standings[file_name] = max(found.values())
             if standing != _TAKEN:
                 certain = standing == _FREE and not maybe_partial
                 states.update(dict.fromkeys(found, _TAKEN if certain else _IN_DOUBT))
-            maybe_partial = False
         if standings:
             yield pa.record_batch({"file_name": [*standings], "standing": [*standings.values()]})
 
     return (
         ranged.sortWithinPartitions(*order)
-        .select("file_name", *CLAIM_KEY, "leads")
+        .select("file_name", *CLAIM_KEY, "leads", "range_no")
         .mapInArrow(settle, "file_name string, standing bigint")
     )

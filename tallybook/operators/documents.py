@@ -12,7 +12,8 @@ from tallybook.operators.joins import lookup
 from tallybook.operators.routing import DATE_LABELS, date_value, document_class, markers_in
 from tallybook.operators.scans import BLOCK, with_block
 from tallybook.provider import DEFAULT_PROVIDER, Provider
-from tallybook.schemas import DATE, DOCUMENTS
+from tallybook.schemas import DATE
+from tallybook.sources.scratch import checkpoint
 
 
 def is_signature() -> Column:
@@ -53,6 +54,7 @@ def read_files(files: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> DataF
         files.withColumn("charset", F.when(is_document(provider), detect_charset(content)))
         .withColumn("text", F.when(charset.isNotNull(), decode_text(content, charset)))
         .withColumn("doc_class", doc_class)
+        .drop("content")
     )
     return with_registry_date(classified, DATE_LABELS)
 
@@ -66,12 +68,12 @@ def with_registry_date(documents: DataFrame, labels: Sequence[str]) -> DataFrame
     """Date each registry by its date lines; ``bad_date`` if they conflict or name no real day."""
     values = F.transform(text_lines(F.col("text")), lambda line: date_value(line, labels))
     is_registry = F.col("doc_class").isin("payments", "refunds")
-    only_value = F.expr("if(size(dates) = 1, dates[0], NULL)")
+    dates = F.when(is_registry, F.array_distinct(F.array_compact(values)))
     return (
-        documents.withColumn("dates", F.when(is_registry, F.array_distinct(F.array_compact(values))))
-        .withColumn("registry_date", read_value(only_value, DATE))
+        documents.withColumn("dates", dates)
+        .withColumn("registry_date", read_value(F.expr("if(size(dates) = 1, dates[0], '')"), DATE))
         .withColumn("bad_date", F.expr("get(dates, 0) IS NOT NULL AND registry_date IS NULL"))
-        .select(DOCUMENTS.names)
+        .drop("dates")
     )
 
 
@@ -106,7 +108,8 @@ def archive_entries(documents: DataFrame) -> DataFrame:
 
 def resent_documents(documents: DataFrame) -> DataFrame:
     """The documents that repeat the text of an earlier one. Only digests are shuffled."""
-    arrivals = documents.select("file_name", "received_at", F.sha2("text", 256).alias("digest"))
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    arrivals = checkpoint(documents.select("file_name", "received_at", digest))
     originals = (
         arrivals.groupBy("digest")
         .agg(

@@ -5,66 +5,16 @@ and a notice, and have the same article code and quantity. Bill lines are compar
 spellings of their purchase and not with each receipt line, so equal names are never paired up.
 """
 
-from dataclasses import dataclass, replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.identifiers import article_code
 from tallybook.functions.logic import first_that_applies
 from tallybook.operators.joins import lookup
+from tallybook.operators.sales import PURCHASE, Sales
 from tallybook.provider import FIRST_FISCAL_ORDER
 from tallybook.schemas import RENAMES
-from tallybook.sources.books import Books
-
-PURCHASE = ["order_id", "code", "qty"]
-
-
-@dataclass(frozen=True)
-class Sales:
-    """The four tables that tell what was billed and what was receipted for each order."""
-
-    bill_items: DataFrame
-    bills: DataFrame
-    notices: DataFrame
-    notice_items: DataFrame
-
-    @classmethod
-    def of(cls, books: Books) -> "Sales":
-        """The tables as they stand in ``books``."""
-        tables = (books.bill_items, books.bills, books.notices, books.notice_items)
-        return cls(*(table.read() for table in tables))
-
-    def from_order(self, min_order: int | None) -> "Sales":
-        """Only the orders from ``min_order`` on; by default, those that have fiscal receipts."""
-        wanted = F.col("order_id") >= (FIRST_FISCAL_ORDER if min_order is None else min_order)
-        return replace(self, bills=self.bills.where(wanted), notices=self.notices.where(wanted))
-
-    def paid_through(self, payment_system: int) -> "Sales":
-        """Only the bills that were paid through this payment system."""
-        return replace(self, bills=self.bills.where(F.col("ps_id") == payment_system))
-
-    def bill_lines(self) -> DataFrame:
-        """The lines of bills that have an order, with ``order_id`` and article ``code``."""
-        orders = self.bills.where("order_id IS NOT NULL").select("bill_no", "order_id")
-        return with_code(self.bill_items).join(orders, "bill_no")
-
-    def order_transactions(self) -> DataFrame:
-        """Each pair of ``order_id`` and ``txn_id``, and the number of ``notices`` that state it."""
-        return (
-            self.notices.where("order_id IS NOT NULL AND txn_id IS NOT NULL")
-            .groupBy("order_id", "txn_id")
-            .agg(F.count("*").alias("notices"))
-        )
-
-    def receipt_lines(self) -> DataFrame:
-        """Receipt lines with their article ``code``, once for each order of their transaction."""
-        return with_code(self.notice_items).join(self.order_transactions(), "txn_id")
-
 
-def with_code(items: DataFrame) -> DataFrame:
-    """Add the article ``code`` of ``item_name``."""
-    return items.withColumn("code", article_code(F.col("item_name")))
+_REPORT = ["bill_name", "fiscal_name", "order_id", "bill_no", "txn_id", "item_no", "pos_code"]
 
 
 def name_mismatches(
@@ -96,7 +46,7 @@ def register_mismatch_function(sales: Sales, name: str = "fiscal_name_mismatch")
     rows.sparkSession.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(min_order BIGINT DEFAULT NULL) RETURNS TABLE
         RETURN
-            SELECT bill_name, fiscal_name, order_id, bill_no, txn_id, item_no, pos_code
+            SELECT {", ".join(_REPORT)}
             FROM {name}_rows
             WHERE order_id >= coalesce(min_order, {FIRST_FISCAL_ORDER})
             ORDER BY order_id, pos_code NULLS LAST
@@ -107,7 +57,7 @@ def name_fingerprints(sales: Sales, min_order: int | None = None) -> DataFrame:
     """Each distinct pair of differing names, with digests that show up invisible differences."""
 
     def unspaced(name: str) -> Column:
-        return F.translate(name, " \t ", "")
+        return F.translate(name, " \t\u00a0", "")
 
     billed, receipted = unspaced("bill_name"), unspaced("fiscal_name")
     difference = first_that_applies(
@@ -188,5 +138,5 @@ def _mismatch_rows(sales: Sales, same_price: bool) -> DataFrame:
         _misnamed_lines(sales, purchase)
         .join(receipts, [*purchase, "fiscal_name"])
         .withColumn("notice_no", F.expr("explode(sequence(1, notices))"))
-        .select("bill_name", "fiscal_name", "order_id", "bill_no", "txn_id", "item_no", "pos_code", "price")
+        .select(*_REPORT, "price")
     )

@@ -31,7 +31,7 @@ def read_files(files: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> DataF
             "charset": F.when(tagged, WINDOWS_1251),
             "text": F.when(tagged, decode_text(F.col("content"), F.lit(WINDOWS_1251))),
         }
-    )
+    ).drop("content")
     doc_class = first_that_applies(payments=text.contains(provider.shop), empty=tagged)
     return with_registry_date(decoded.withColumn("doc_class", doc_class), [PAYMENT_DATE_LABEL])
 

@@ -46,12 +46,14 @@ def link_bills(
 
     Every waiting bill of an order takes the full net amount.
     """
-    linked = F.col("linked")
-    credit = credited_values(provider)
+    credit = {
+        name: F.when(F.col("linked"), new).otherwise(F.col(name))
+        for name, new in credited_values(provider).items()
+    }
     return (
         lookup(bills, order_payments(payments), "order_id")
         .withColumn("linked", is_true(awaits_payment() & F.isnotnull("txn_id")))
-        .withColumns({name: F.when(linked, new).otherwise(F.col(name)) for name, new in credit.items()})
+        .withColumns(credit)
         .select(*bills.columns, "linked")
     )
 

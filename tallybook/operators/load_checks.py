@@ -62,4 +62,5 @@ def payments_of_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def beside_bills(payments: DataFrame, bills: DataFrame, how: str = "inner") -> DataFrame:
     """Each payment beside each bill of its order, and whether the link would credit that bill."""
     states = bills.select("order_id", "bill_no", *_BILL_STATE)
-    return payments.join(states, "order_id", how).withColumn("would_link", is_true(awaits_payment()))
+    pairs = payments.join(states, "order_id", how)
+    return pairs.withColumn("would_link", is_true(awaits_payment()))

@@ -121,17 +121,17 @@ def notice_items(routed: DataFrame) -> DataFrame:
     )
 
 
-def with_fresh_item_ids(items: DataFrame, stored_items: DataFrame) -> DataFrame:
-    """Add a unique ``item_id`` above every stored one.
+def with_fresh_item_ids(items: DataFrame, place: list[str], stored_items: DataFrame) -> DataFrame:
+    """Add a unique ``item_id`` above every stored one. ``place`` tells the items apart.
 
     Items are hashed into interleaved series that count up independently. That leaves gaps, but
     needs no global order and gives a retried task the same ids.
     """
     highest = stored_items.select(or_zero(F.max("item_id"))).scalar()
-    in_series = Window.partitionBy("series").orderBy("file_name", "line_no")
+    in_series = Window.partitionBy("series").orderBy(place)
     step = (F.row_number().over(in_series) - 1).cast("bigint")
     return (
-        items.withColumn("series", F.pmod(F.xxhash64("file_name", "line_no"), F.lit(_ID_SERIES)))
+        items.withColumn("series", F.pmod(F.xxhash64(*place), F.lit(_ID_SERIES)))
         .withColumn("item_id", step * _ID_SERIES + F.col("series") + 1)
         .withColumn("item_id", F.col("item_id") + highest)
         .drop("series")

@@ -16,7 +16,7 @@ def plan_backfill(payments: DataFrame) -> DataFrame:
     orphans = payments.where("order_id IS NULL").select(
         "txn_id", "client_id", order_number(F.col("client_id")).alias("derived_order")
     )
-    held = payments.where("order_id IS NOT NULL").selectExpr("order_id AS derived_order", "true AS held")
+    held = payments.selectExpr("order_id AS derived_order", "true AS held")
     contenders = (
         orphans.groupBy("derived_order")
         .agg(F.min("txn_id").alias("first_txn"))

@@ -30,10 +30,10 @@ def resolve_orders(notices: DataFrame, web_orders: DataFrame) -> DataFrame:
     return resolved.withColumn("web_rows", or_zero("web_rows"))
 
 
-def mark_ambiguous(resolved: DataFrame, column: str) -> DataFrame:
-    """Put ``ambiguous_order`` in ``column`` for such notices, unless it holds a reason already."""
-    reason = F.when(F.col("web_rows") > 1, "ambiguous_order")
-    return resolved.withColumn(column, F.coalesce(column, reason))
+def mark_ambiguous(resolved: DataFrame) -> DataFrame:
+    """Give parsed notices that are sound but ambiguous the ``fault`` ``ambiguous_order``."""
+    ambiguous = F.when(F.col("web_rows") > 1, "ambiguous_order")
+    return resolved.withColumn("fault", F.coalesce("fault", ambiguous))
 
 
 def ambiguous_notices(resolved: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def markers_in(text: Column, provider: Provider) -> tuple[Column, Column, Column
 
 def document_class(has_payments: Column, has_refunds: Column, has_notice: Column) -> Column:
     """The one class a document is loaded as, whatever else it holds."""
-    return first_that_applies("empty", payments=has_payments, refunds=has_refunds, notice=has_notice)
+    return first_that_applies(
+        "empty", payments=has_payments, refunds=has_refunds, notice=has_notice
+    )
 
 
 def date_value(line: Column, labels: Sequence[str] = DATE_LABELS) -> Column:
@@ -99,6 +101,7 @@ def route_lines(lines: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> Data
     }
     blocked = with_block(lines)
     whole_file = Window.partitionBy("file_name")
+    doc_class = document_class(F.col("has_payments"), F.col("has_refunds"), F.col("has_notice"))
     routes = (
         blocked.groupBy(BLOCK)
         .agg(*(merge(fact).alias(name) for name, (merge, fact) in facts.items()))
@@ -106,9 +109,7 @@ def route_lines(lines: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> Data
         .withColumn("bad_date", F.expr("no_real_day OR first_day IS DISTINCT FROM last_day"))
         .select(
             *BLOCK,
-            document_class(*map(F.col, ["has_payments", "has_refunds", "has_notice"])).alias(
-                "doc_class"
-            ),
+            doc_class.alias("doc_class"),
             F.expr("if(bad_date, NULL, first_day) AS registry_date"),
             "bad_date",
         )

@@ -36,7 +36,8 @@ def expire(
     Without ``now``, age counts from the latest arrival, so a pause in the mail expires nothing.
     """
     before = files.read()
-    moment = F.lit(now.isoformat()).cast(TIME) if now else before.select(F.max("received_at")).scalar()
+    latest_arrival = before.select(F.max("received_at")).scalar()
+    moment = F.lit(now.isoformat()).cast(TIME) if now else latest_arrival
     kept = F.col("received_at") > moment - F.make_dt_interval(F.lit(keep_days + 1))
     files.replace(before.where(kept))
     return (

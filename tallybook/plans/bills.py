@@ -96,7 +96,7 @@ def sync_names(books: Books, min_order: int | None = None) -> DataFrame:
     stopped between the two and started again logs nothing twice.
     """
     label = f"sync-{len(books.bill_items.labels()) + 1}"
-    sales = fiscal.Sales.of(books)
+    sales = books.sales()
     winners = checkpoint(fiscal.winning_names(sales, min_order))
     books.rename_log.append(fiscal.rename_log(sales.bill_items, winners), label)
     return books.bill_items.replace(fiscal.rename_lines(sales.bill_items, winners), label)
@@ -104,7 +104,7 @@ def sync_names(books: Books, min_order: int | None = None) -> DataFrame:
 
 def plan_renames(books: Books, min_order: int | None = None) -> DataFrame:
     """Write and return what :func:`sync_names` would change, and change nothing."""
-    sales = fiscal.Sales.of(books)
+    sales = books.sales()
     renames = fiscal.rename_log(sales.bill_items, fiscal.winning_names(sales, min_order))
     return books.planned_renames.replace(renames)
 
@@ -122,7 +122,9 @@ def _resolved_notices(books: Books) -> DataFrame:
     return promotion.resolve_orders(notices, books.web_orders.read())
 
 
-def _rewrite_bills(books: Books, waiting: Column, rule: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _rewrite_bills(
+    books: Books, waiting: Column, rule: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Most bills are settled; they are copied without going through the rule's join."""
     bills = books.bills.read()
     ruled = rule(bills.where(waiting))

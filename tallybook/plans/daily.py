@@ -1,11 +1,12 @@
 """The jobs that start from a drop folder: the daily run, its parts, and the older loader's run."""
 
-from collections.abc import Iterator
+from enum import IntEnum, auto
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.functions.logic import or_zero
 from tallybook.operators import documents, legacy
 from tallybook.plans.archive import Archive
 from tallybook.plans.bills import update_bills
@@ -21,14 +22,22 @@ from tallybook.plans.load import (
 )
 from tallybook.session import side_by_side
 from tallybook.sources.books import Books
-from tallybook.sources.drop_folder import DropFolder
+from tallybook.sources.drop_folder import DropFolder, is_bundled
 
 DAILY_KINDS = (PAYMENTS, REFUNDS, NOTICES)
-DAILY_STEPS = ("judged", "payments_and_notices", "bills", "archived")
+
+
+class Stage(IntEnum):
+    """How far a daily run has come."""
+
+    JUDGED = auto()
+    PAYMENTS_AND_NOTICES_STORED = auto()
+    ALL_STORED = auto()
+    FINISHED = auto()
 
 
 def run_daily(
-    books: Books, drop: DropFolder, archive: Archive, stop_after: str | None = None
+    books: Books, drop: DropFolder, archive: Archive, until: Stage = Stage.FINISHED
 ) -> DataFrame:
     """Load every waiting document, credit and promote bills, and archive. Returns the run's log.
 
@@ -36,50 +45,54 @@ def run_daily(
     then get a run of their own.
 
     Args:
-        stop_after: one of ``DAILY_STEPS`` at which to pause, to look at the books halfway.
+        until: an earlier stage at which to pause, to look at the books before going on.
     """
-    if stop_after not in (None, *DAILY_STEPS):
-        raise ValueError(f"stop_after must be one of {DAILY_STEPS}, not {stop_after!r}")
     load = Load(books, next_label(books, "daily"), DAILY_KINDS)
     with drop.scan() as files:
         load.take_in(documents.read_files(files, books.provider))
-    for step in daily_steps(load, archive):
-        if step == stop_after:
-            return load.log
-    _clear_and_finish(load, drop, archive)
+    apply_daily(load, archive, drop, until)
 
-    if load.resumed and _has_documents(drop, books):
+    if load.resumed and until == Stage.FINISHED and _has_documents(drop, books):
         return load.log.unionByName(run_daily(books, drop, archive))
     return load.log
 
 
-def daily_steps(load: Load, archive: Archive, link_new_only: bool = False) -> Iterator[str]:
-    """Apply a load that has taken in its files, yielding each of ``DAILY_STEPS`` when it is done.
+def apply_daily(
+    load: Load,
+    archive: Archive,
+    drop: DropFolder | None,
+    until: Stage = Stage.FINISHED,
+    link_new_only: bool = False,
+) -> None:
+    """Take a load that has its files through the stages of a daily run.
 
     The link normally covers the whole register, since a bill may be issued after its payment.
     """
     books = load.books
 
     def credit_and_promote() -> None:
-        load.report_orders()
         payments = load.stored(PAYMENTS) if link_new_only else books.payment_register.read()
-        update_bills(books, load.label, payments, load.new_notices())
+        update_bills(books, load.label, payments, load.accepted(NOTICES))
 
     load.judge()
-    yield "judged"
-    side_by_side(books.spark, partial(load.store, PAYMENTS), partial(load.store, NOTICES))
-    yield "payments_and_notices"
-    side_by_side(
-        books.spark,
-        credit_and_promote,
-        partial(load.store, REFUNDS),
-        partial(load.store, ITEMS),
-        load.quarantine,
-        load.announce,
-    )
-    yield "bills"
-    archive.add(load.files.where("doc_class IS NOT NULL"), load.label)
-    yield "archived"
+    if until >= Stage.PAYMENTS_AND_NOTICES_STORED:
+        side_by_side(
+            books.spark,
+            partial(load.store, PAYMENTS),
+            partial(load.store, NOTICES),
+            partial(load.report_orders, PAYMENTS),
+        )
+    if until >= Stage.ALL_STORED:
+        side_by_side(
+            books.spark,
+            credit_and_promote,
+            partial(load.store, REFUNDS),
+            partial(load.store, ITEMS),
+            load.quarantine,
+            load.announce,
+        )
+    if until >= Stage.FINISHED:
+        _archive_and_finish(load, archive, drop)
 
 
 def judge_daily(books: Books, files: DataFrame) -> DataFrame:
@@ -108,7 +121,7 @@ def load_notices(books: Books, drop: DropFolder) -> DataFrame:
         partial(load.store, ITEMS),
         load.quarantine,
         load.announce,
-        lambda: update_bills(books, load.label, resolved=load.new_notices()),
+        lambda: update_bills(books, load.label, resolved=load.accepted(NOTICES)),
     )
     load.finish()
     return load.log
@@ -123,16 +136,19 @@ def run_legacy(books: Books, drop: DropFolder, archive: Archive) -> DataFrame:
     with drop.scan() as files:
         load.take_in(legacy.read_files(files, books.provider))
     load.judge()
-    side_by_side(books.spark, partial(load.store, LEGACY_PAYMENTS), load.quarantine)
-    load.report_orders()
+    side_by_side(
+        books.spark,
+        partial(load.store, LEGACY_PAYMENTS),
+        partial(load.report_orders, LEGACY_PAYMENTS),
+        load.quarantine,
+    )
     update_bills(books, load.label, books.payment_register.read())
-    archive.add(load.files.where("doc_class IS NOT NULL"), load.label)
-    _clear_and_finish(load, drop, archive)
+    _archive_and_finish(load, archive, drop)
 
-    credited = books.bills.written(load.label).groupBy("order_id").agg(F.count("*").alias("bills_linked"))
+    linked = books.bills.written(load.label).groupBy("order_id").count()
     payments = load.stored(LEGACY_PAYMENTS)
-    return payments.join(credited, "order_id", "left").select(
-        *payments.columns, F.coalesce("bills_linked", F.lit(0)).alias("bills_linked")
+    return payments.join(linked, "order_id", "left").select(
+        *payments.columns, or_zero("count").alias("bills_linked")
     )
 
 
@@ -152,10 +168,13 @@ def _load_registries(books: Books, drop: DropFolder, kind: Kind) -> DataFrame:
     return load.log
 
 
-def _clear_and_finish(load: Load, drop: DropFolder, archive: Archive) -> None:
-    """Documents and mail signatures go to the archive; other files aren't ours and stay."""
-    handled = load.files.where(F.isnotnull("doc_class") | documents.is_signature())
-    drop.move_out(handled, archive.originals(load.label))
+def _archive_and_finish(load: Load, archive: Archive, drop: DropFolder | None) -> None:
+    """Documents and mail signatures leave the drop folder; other loose files aren't ours."""
+    is_document = F.isnotnull("doc_class")
+    archive.add(load.files.where(is_document), load.label)
+    if drop is not None:
+        handled = load.files.where(is_document | documents.is_signature() | is_bundled())
+        drop.move_out(handled, archive.originals(load.label))
     load.finish()
 
 

@@ -4,3 +4,20 @@
 read. A query that changes tables does so in books of its own under ``spark.checkpoint.dir``, so it
 shows what the job would do to the snapshot. ``sql/`` states the same results in DuckDB's SQL.
 """
+
+from collections.abc import Callable
+from inspect import getmembers, isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallybook.queries import accounts, billing, documents, loading, parsing, receipts, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries by name."""
+    return {
+        name: function
+        for module in (documents, parsing, loading, billing, receipts, accounts, streams)
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -6,7 +6,7 @@ from tallybook.operators import documents, registries, routing
 from tallybook.plans import archive, exports
 from tallybook.queries.snapshot import new_archive, table, table_path
 from tallybook.schemas import FILES
-from tallybook.sources.replay import unpacked
+from tallybook.sources.replay import dropped
 from tallybook.sources.scratch import new_folder
 from tallybook.sources.table import Table
 
@@ -18,7 +18,7 @@ def inbox_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inbox_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox's documents as numbered lines, whatever their character set and line ends."""
-    with unpacked(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files")) as drop:
         return exports.decode_inbox(drop, new_folder(spark, "decoded"))
 
 

@@ -7,13 +7,13 @@ from tallybook import schemas
 from tallybook.operators.joins import union_all
 from tallybook.plans import backlog, bills, daily
 from tallybook.queries.snapshot import new_archive, new_books, table
-from tallybook.sources.replay import unpacked
+from tallybook.sources.replay import dropped
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bills after a daily run over the inbox, and which of them it linked and promoted."""
     books = new_books(spark, data_dir)
-    with unpacked(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files")) as drop:
         daily.run_daily(books, drop, new_archive(spark))
     return bills.bills_with_history(books)
 
@@ -31,8 +31,8 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the rows added to each table per id, and the bills that differ from the snapshot's.
     """
     books, archive = new_books(spark, data_dir), new_archive(spark)
-    with unpacked(table(spark, data_dir, "inbox_files")) as drop:
-        daily.run_daily(books, drop, archive, stop_after="payments_and_notices")
+    with dropped(table(spark, data_dir, "inbox_files")) as drop:
+        daily.run_daily(books, drop, archive, until=daily.Stage.PAYMENTS_AND_NOTICES_STORED)
         daily.run_daily(books, drop, archive)
 
     changed_bills = books.bills.read().exceptAll(table(spark, data_dir, "bills"))
@@ -53,7 +53,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment register after loading the inbox's payment registries."""
     books = new_books(spark, data_dir)
-    with unpacked(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files")) as drop:
         daily.load_payment_registries(books, drop)
     return books.payment_register.read()
 
@@ -61,7 +61,7 @@ def payment_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refund register after loading the inbox's refund registries."""
     books = new_books(spark, data_dir)
-    with unpacked(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files")) as drop:
         daily.load_refund_registries(books, drop)
     return books.refund_register.read()
 
@@ -69,7 +69,7 @@ def refund_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices after loading the inbox's letters."""
     books = new_books(spark, data_dir)
-    with unpacked(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files")) as drop:
         daily.load_notices(books, drop)
     return books.notices.read()
 
@@ -77,7 +77,7 @@ def notice_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_item_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt lines that loading the inbox's letters adds, and where each came from."""
     books = new_books(spark, data_dir)
-    with unpacked(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files")) as drop:
         daily.load_notices(books, drop)
     added = books.notice_items.changes().withColumnRenamed("source_file", "file_name")
     return added.select("file_name", "line_no", *schemas.NOTICE_ITEMS.names)
@@ -85,7 +85,7 @@ def notice_item_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that a run over the old-layout registries adds, and the bills each credits."""
-    with unpacked(table(spark, data_dir, "legacy_files")) as drop:
+    with dropped(table(spark, data_dir, "legacy_files")) as drop:
         return daily.run_legacy(new_books(spark, data_dir), drop, new_archive(spark))
 
 
@@ -101,6 +101,12 @@ def staged_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.resume_staged_load(books, lines).drop("faulty_rows", "reason")
 
 
+def staged_notice_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each staged file of notices or of receipt lines when loaded whole."""
+    books, lines = new_books(spark, data_dir), table(spark, data_dir, "staged_lines")
+    return backlog.load_staged_notices(books, lines).drop("reason")
+
+
 def payment_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each of the backlog's payment rows when loaded singly."""
     books, lines = new_books(spark, data_dir), table(spark, data_dir, "document_lines")

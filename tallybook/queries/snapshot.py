@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook import schemas
-from tallybook.operators.fiscal import Sales
+from tallybook.operators.sales import Sales
 from tallybook.plans.archive import Archive
 from tallybook.session import apply_defaults
 from tallybook.sources.books import SEEDED_TABLES, Books

@@ -6,7 +6,8 @@ SELECT
     date_sub('second', min(payment_ts) FILTER (nth = 1), min(payment_ts) FILTER (nth = 2))
         AS seconds_to_second
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY payment_ts NULLS LAST, txn_id) AS nth
+    SELECT
+        *, row_number() OVER (PARTITION BY order_id ORDER BY payment_ts NULLS LAST, txn_id) AS nth
     FROM (SELECT DISTINCT ON (order_id, txn_id) * FROM notices ORDER BY order_id, txn_id, notice_id)
     WHERE order_id IS NOT NULL AND txn_id IS NOT NULL
 )

@@ -1,4 +1,6 @@
-SELECT * REPLACE (coalesce(verdict, if(row_number() OVER w > 1, 'repeated_id', 'accepted')) AS verdict)
+SELECT * REPLACE (
+    coalesce(verdict, if(row_number() OVER w > 1, 'repeated_id', 'accepted')) AS verdict
+)
 FROM (
     SELECT file_name, line_no, notice_id, order_id, coalesce(fault, CASE
         WHEN notice_id IN (SELECT notice_id FROM notices) THEN 'known_id'

@@ -7,7 +7,9 @@ checked AS (
     FROM (${payment_rows_parse})
 ),
 by_txn AS (
-    SELECT * REPLACE (coalesce(verdict, if(row_number() OVER w > 1, 'repeated_txn', NULL)) AS verdict)
+    SELECT * REPLACE (
+        coalesce(verdict, if(row_number() OVER w > 1, 'repeated_txn', NULL)) AS verdict
+    )
     FROM checked
     WINDOW w AS (PARTITION BY verdict, txn_id ORDER BY file_name, line_no)
 )

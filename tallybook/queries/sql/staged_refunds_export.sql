@@ -2,7 +2,8 @@ WITH lines AS (SELECT * FROM document_lines)
 SELECT
     file_name,
     line_no,
-    coalesce(registry_date::VARCHAR, 'undated') || '-' || file_name || '-returns.csv' AS staged_name,
+    coalesce(registry_date::VARCHAR, 'undated') || '-' || file_name || '-returns.csv'
+        AS staged_name,
     concat(array_to_string(list_resize(cut, 11, ''), ';'), ';', strftime(registry_date, '%d.%m.%Y'))
         AS staged_line
 FROM (${routed_lines})

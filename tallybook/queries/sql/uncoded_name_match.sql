@@ -14,7 +14,8 @@ lettered AS (
     FROM pairs
 )
 SELECT * EXCLUDE (letters, bytes), levenshtein(
-    translate(trim(item_name, ' '), letters, bytes), translate(trim(fiscal_name, ' '), letters, bytes)
+    translate(trim(item_name, ' '), letters, bytes),
+    translate(trim(fiscal_name, ' '), letters, bytes)
 )::INTEGER AS distance
 FROM lettered
 QUALIFY row_number() OVER (PARTITION BY bill_no, item_name, qty ORDER BY distance, item_id) = 1

@@ -2,11 +2,11 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.identifiers import payer
-from tallybook.operators.fiscal import with_code
+from tallybook.operators.sales import with_code
 from tallybook.reports.ledgers import in_home_currency
 from tallybook.schemas import MONEY
 
@@ -20,8 +20,8 @@ _RANK_ACCURACY = 2000
 _EXACT_AS_DOUBLE = 10**13
 # A sketch that tracks this many codes miscounts by less than 0.03% of all lines.
 _TRACKED_CODES = 10_000
-# Sketches are merged in this many groups first, so that no task merges one from every partition.
-_MERGE_GROUPS = 256
+# Codes are hashed over this many sketches, so that no one task merges those of all partitions.
+_SKETCH_SHARDS = 64
 
 
 def distinct_payers(payments: DataFrame) -> DataFrame:
@@ -30,7 +30,10 @@ def distinct_payers(payments: DataFrame) -> DataFrame:
     months = (
         payments.select(month.alias("month"), payer(F.col("client_id")).alias("payer"))
         .groupBy("month")
-        .agg(F.count("payer").alias("payments"), F.hll_sketch_agg("payer", _REGISTER_BITS).alias("sketch"))
+        .agg(
+            F.count("payer").alias("payments"),
+            F.hll_sketch_agg("payer", _REGISTER_BITS).alias("sketch"),
+        )
         .where("payments > 0")
     )
     return (
@@ -58,7 +61,7 @@ def amount_quantiles(payments: DataFrame) -> DataFrame:
     # Parquet statistics skip this second read unless the table has such amounts.
     inexact = amounts.where((amount >= _EXACT_AS_DOUBLE) | (amount <= -_EXACT_AS_DOUBLE))
 
-    def as_amount(position: int):
+    def as_amount(position: int) -> Column:
         estimate = F.col("estimates")[position]
         original = F.min(F.when(amount.cast("double") == estimate, amount))
         return F.coalesce(original, F.first(estimate).try_cast(MONEY))
@@ -76,20 +79,19 @@ def frequent_articles(notice_items: DataFrame, min_share: float = 0.005) -> Data
     The cut lies a tenth below that share, so that no miscount can hide a frequent article.
     """
     cut = 0.9 * min_share
-    sketches = (
+    # Fewer codes than this can reach the cut, which also bounds the list gathered below.
+    most = ceil(1 / cut)
+    shards = (
         with_code(notice_items)
         .where("code IS NOT NULL")
-        .groupBy(F.pmod(F.hash("code"), F.lit(_MERGE_GROUPS)))
+        .groupBy(F.pmod(F.hash("code"), F.lit(_SKETCH_SHARDS)))
         .agg(
             F.count("*").alias("lines"),
-            F.expr(f"approx_top_k_accumulate(code, {_TRACKED_CODES}) AS sketch"),
+            F.expr(f"approx_top_k(code, {most}, {max(most, _TRACKED_CODES)}) AS top"),
         )
     )
-    merged = sketches.agg(
-        F.sum("lines").alias("coded_lines"),
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_CODES}) AS sketch"),
-    )
-    top = f"inline(approx_top_k_estimate(sketch, {ceil(1 / cut)})) AS (code, receipt_lines)"
-    return merged.selectExpr(top, "coded_lines").where(
-        F.col("receipt_lines") >= cut * F.col("coded_lines")
+    return (
+        shards.selectExpr("sum(lines) AS coded_lines", "flatten(collect_list(top)) AS top")
+        .selectExpr("inline(top) AS (code, receipt_lines)", "coded_lines")
+        .where(F.col("receipt_lines") >= cut * F.col("coded_lines"))
     )

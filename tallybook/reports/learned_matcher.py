@@ -14,13 +14,17 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.fiscal import Sales
+from tallybook.functions.identifiers import article_code
 from tallybook.operators.joins import lookup, narrow_to, union_all
-from tallybook.sources.scratch import checkpoint
+from tallybook.operators.sales import Sales
+from tallybook.sources.scratch import checkpoint, spill
 
 # Names that share less than this part of their joint weight are never the same article.
 MIN_SIMILARITY = 0.4
 
+# Weights are counted in whole units; a word that was never seen has this many.
+_FULL_WEIGHT = 10
+
 _FEATURES = ["similarity", "same_qty", "same_price"]
 _LINE = ["order_id", "item_name", "qty", "price"]
 
@@ -39,8 +43,11 @@ class NameMatcher:
 
     @classmethod
     def fit(cls, bill_lines: DataFrame, receipt_lines: DataFrame) -> "NameMatcher":
-        """Learn from those of the lines that have an article code."""
-        billed, receipted = (lines.where("code IS NOT NULL") for lines in (bill_lines, receipt_lines))
+        """Learn from those of the lines that have an article code, be it behind blanks."""
+        billed, receipted = (
+            lines.withColumn("code", article_code(F.ltrim("item_name"))).where("code IS NOT NULL")
+            for lines in (bill_lines, receipt_lines)
+        )
         lexicon = checkpoint(_learn_lexicon(_examples(billed, receipted)))
         pairs = _candidates(billed, receipted, lexicon)
         return cls(lexicon, _fit_log_odds(pairs.withColumn("label", F.expr("int(same_code)"))))
@@ -79,10 +86,10 @@ def match_uncoded_lines(sales: Sales) -> DataFrame:
 
 def comparable_lines(sales: Sales) -> tuple[DataFrame, DataFrame]:
     """The named bill lines of orders that have a receipt, and the receipt lines."""
-    receipt_lines = checkpoint(sales.receipt_lines().select(*_LINE, "code", "item_id"))
-    named = sales.bill_lines().where("item_name IS NOT NULL")
-    bill_lines = narrow_to(named, receipt_lines, "order_id").select("bill_no", "item_no", *_LINE, "code")
-    return checkpoint(bill_lines), receipt_lines
+    receipt_lines = spill(sales.receipt_lines().select(*_LINE, "code", "item_id"))
+    bill_lines = sales.bill_lines().select("bill_no", "item_no", *_LINE, "code")
+    named = bill_lines.where("item_name IS NOT NULL")
+    return spill(narrow_to(named, receipt_lines, "order_id")), receipt_lines
 
 
 def _words(name: str) -> Column:
@@ -113,24 +120,21 @@ def _examples(bill_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
 def _learn_lexicon(examples: DataFrame) -> DataFrame:
     """A word is a misspelling if receipts never have it and it mostly stands for one other word."""
     sightings = checkpoint(
-        examples.selectExpr(
-            "billed",
-            "receipted",
+        examples.withColumn("word", F.explode(F.array_union("billed", "receipted")))
+        .selectExpr(
+            "word",
+            "array_contains(billed, word) AS on_bill",
+            "array_contains(receipted, word) AS on_receipt",
             "array_except(billed, receipted) AS added",
             "array_except(receipted, billed) AS dropped",
-            "explode(array_union(billed, receipted)) AS word",
-        )
-        .groupBy(
-            "word",
-            F.expr(
-                "if(size(added) = size(dropped), get(dropped, int(array_position(added, word)) - 1),"
-                " NULL) AS stands_for"
-            ),
+            "get(dropped, int(array_position(added, word)) - 1) AS opposite",
+            "if(size(added) = size(dropped), opposite, NULL) AS stands_for",
         )
+        .groupBy("word", "stands_for")
         .agg(
             F.count("*").alias("seen"),
-            F.expr("count_if(array_contains(receipted, word)) AS on_receipts"),
-            F.expr("count_if(array_contains(receipted, word) AND array_contains(billed, word)) AS kept"),
+            F.expr("count_if(on_receipt) AS on_receipts"),
+            F.expr("count_if(on_receipt AND on_bill) AS kept"),
         )
     )
     all_sightings = sightings.select(F.sum("seen")).scalar()
@@ -150,57 +154,53 @@ def _learn_lexicon(examples: DataFrame) -> DataFrame:
 
 
 def _weigh_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each name's ``terms``, heaviest first, and their ``total``. An unknown word weighs 1."""
+    """Each name as a set of ``units``, of which a word gives as many as it weighs.
+
+    The share of units that two names have in common is then their similarity. A name that lacks
+    all ``probes``, the heaviest words, can't share enough to reach ``MIN_SIMILARITY``.
+    """
     words = names.distinct().withColumn("word", F.explode(_words("item_name")))
-    term = F.expr("struct(coalesce(weight, 1) AS weight, coalesce(meaning, word) AS meaning)")
+    term = F.struct(
+        F.round(_FULL_WEIGHT * F.coalesce("weight", F.lit(1))).cast("int").alias("weight"),
+        F.xxhash64(F.coalesce("meaning", "word")).alias("id"),
+    )
     return (
         lookup(words, lexicon, "word")
         .groupBy("item_name")
         .agg(F.sort_array(F.collect_set(term), asc=False).alias("terms"))
-        .withColumn("total", _weight_of(F.col("terms")))
+        .selectExpr("*", "flatten(transform(terms, t -> array_repeat(t.id, t.weight))) AS ids")
+        .selectExpr(
+            "item_name",
+            "transform(ids, (id, at) -> hash(id, at - array_position(ids, id))) AS units",
+            f"array_distinct(slice(ids, 1, int({1 - MIN_SIMILARITY} * size(ids)) + 1)) AS probes",
+        )
     )
 
 
-def _weight_of(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["weight"])
-
-
 def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The features of every pair of lines of one order that reaches ``MIN_SIMILARITY``.
 
-    A receipt name that lacks all of a bill name's heaviest words can't reach it, so lines meet
-    only through those words, never as all the pairs of an order.
+    Lines meet only through a word that is a probe of both, never as all the pairs of an order.
     """
     names = union_all(lines.select("item_name") for lines in (bill_lines, receipt_lines))
-    weighed = checkpoint(_weigh_names(names, lexicon))
-
-    def needed(_: Column, position: Column) -> Column:
-        rest = F.slice("terms", position + 1, F.size("terms"))
-        return _weight_of(rest) >= MIN_SIMILARITY * F.col("total")
-
-    probing = weighed.withColumn("probes", F.filter("terms", needed)["meaning"])
-    billed = lookup(bill_lines.select(*_LINE, "code").distinct(), probing, "item_name", how="inner")
-    distinct_receipts = receipt_lines.groupBy(*_LINE, "code").agg(F.min("item_id").alias("item_id"))
-    receipted = lookup(distinct_receipts, weighed, "item_name", how="inner").selectExpr(
-        "order_id",
-        "item_id",
-        "item_name AS fiscal_name",
-        "struct(qty, price, code, total, terms.meaning AS meanings) AS receipt",
-        "explode(terms.meaning) AS probe",
-    )
-    shared = _weight_of(
-        F.filter("terms", lambda term: F.array_contains("receipt.meanings", term["meaning"]))
+    weighed = spill(_weigh_names(names, lexicon))
+    billed = bill_lines.select(*_LINE, "code").distinct().join(weighed, "item_name")
+    receipted = (
+        receipt_lines.groupBy(*_LINE, "code")
+        .agg(F.min("item_id").alias("item_id"))
+        .join(weighed, "item_name")
+        .selectExpr("order_id", "struct(*) AS receipt", "explode(probes) AS probe")
     )
+    similarity = "(size(units) + size(receipt.units)) / size(array_union(units, receipt.units)) - 1"
     return (
         billed.withColumn("probe", F.explode("probes"))
         .join(receipted, ["order_id", "probe"])
-        .where("probe = get(array_intersect(probes, receipt.meanings), 0)")
-        .withColumn("shared", shared)
+        .where("probe = get(array_intersect(probes, receipt.probes), 0)")
         .selectExpr(
             *_LINE,
-            "item_id",
-            "fiscal_name",
-            "round(shared / (total + receipt.total - shared), 3) AS similarity",
+            "receipt.item_id",
+            "receipt.item_name AS fiscal_name",
+            f"round({similarity}, 3) AS similarity",
             "int((qty = receipt.qty) IS TRUE) AS same_qty",
             "int((price = receipt.price) IS TRUE) AS same_price",
             "ltrim('0', code) = ltrim('0', receipt.code) AS same_code",

@@ -72,7 +72,8 @@ def forecast_takings(payments: DataFrame, horizon_days: int = 14) -> DataFrame:
             F.array(*map(F.expr, weekday_totals)).alias("weekday_totals"),
         )
     )
-    return fits.withColumn("t", F.expr(f"explode(sequence(days, days + {horizon_days - 1}))")).selectExpr(
+    ahead = fits.withColumn("t", F.expr(f"explode(sequence(days, days + {horizon_days - 1}))"))
+    return ahead.selectExpr(
         "payment_type",
         "date_add(first_day, t) AS forecast_date",
         f"weekday_totals[t % {WEEK}] / {occurrences('t')} + slope * {centred} AS forecast",
@@ -98,12 +99,14 @@ def refund_risks(
         F.expr("struct(payment_type, floor(log2(amount)) AS band) AS cell"),
     )
     cells = cases.groupBy("cell").agg(
-        F.expr("count_if(in_training) AS seen"), F.expr("count_if(in_training AND refunded) AS hits")
+        F.expr("count_if(in_training) AS seen"),
+        F.expr("count_if(in_training AND refunded) AS hits"),
     )
     method = Window.partitionBy("cell.payment_type")
     overall_share = cells.select(F.try_divide(F.sum("hits"), F.sum("seen"))).scalar()
+    method_share = F.try_divide(F.sum("hits").over(method), F.sum("seen").over(method))
     risks = (
-        cells.withColumn("share", F.try_divide(F.sum("hits").over(method), F.sum("seen").over(method)))
+        cells.withColumn("share", method_share)
         .withColumn("prior", F.coalesce("share", overall_share))
         .selectExpr("cell", f"(hits + {prior_weight} * prior) / (seen + {prior_weight}) AS risk")
     )

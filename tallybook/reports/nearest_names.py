@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.fiscal import Sales
 from tallybook.operators.joins import lookup
+from tallybook.operators.sales import Sales
 
 # The receipt names of a large order are compared in tiles of about this many.
 TILE_NAMES = 256

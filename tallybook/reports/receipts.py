@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.logic import any_null, first_that_applies, or_zero
-from tallybook.operators.fiscal import PURCHASE, Sales, with_code
 from tallybook.operators.joins import lookup, union_all
+from tallybook.operators.sales import PURCHASE, Sales, with_code
 from tallybook.operators.scans import running_totals
 from tallybook.schemas import MONEY_TOTAL, QUANTITY_TOTAL
-from tallybook.sources.scratch import checkpoint
+from tallybook.sources.scratch import checkpoint, spill
 
 
 def check_totals(notices: DataFrame, notice_items: DataFrame) -> DataFrame:
@@ -96,14 +96,7 @@ def pair_lines(sales: Sales, min_order: int | None = None) -> DataFrame:
     would swap names. Here equal names pair off first, and the rest pair up in line order. Both
     steps compare positions, so no purchase ever produces all of its pairs.
     """
-    sales = sales.from_order(min_order)
-    billed = sales.bill_lines().selectExpr(*PURCHASE, "item_name", "bill_no", "item_no", "true AS billed")
-    receipted = sales.receipt_lines().selectExpr(*PURCHASE, "item_name", "item_id", "false AS billed")
-    lines = (
-        union_all([billed, receipted])
-        .where("code IS NOT NULL AND qty IS NOT NULL")
-        .withColumn("name", F.trim("item_name"))
-    )
+    lines = spill(_purchase_lines(sales.from_order(min_order)))
 
     def with_position(rows: DataFrame, *keys: str) -> DataFrame:
         line_order = ["item_id", "bill_no", F.asc_nulls_last("item_no"), "item_name"]
@@ -112,20 +105,37 @@ def pair_lines(sales: Sales, min_order: int | None = None) -> DataFrame:
     uneven = checkpoint(lookup(lines, _uneven_names(lines), *PURCHASE, "name", how="inner"))
     left_over = with_position(uneven, *PURCHASE, "name").where("position > equal_pairs")
     placed = with_position(left_over.drop("position"), *PURCHASE)
-
-    place = [*PURCHASE, "position"]
-    on_bill = placed.where("billed").selectExpr(*place, "bill_no", "item_no", "item_name AS bill_name")
-    on_receipt = placed.where("NOT billed").selectExpr(*place, "item_id", "item_name AS fiscal_name")
-    return on_bill.join(on_receipt, place).select(
-        "order_id", "item_id", "bill_no", "item_no", "bill_name", "fiscal_name"
+    return (
+        placed.groupBy(*PURCHASE, "position")
+        .agg(
+            *(F.max(name).alias(name) for name in ("item_id", "bill_no", "item_no")),
+            F.expr("max(if(billed, item_name, NULL)) AS bill_name"),
+            F.expr("max(if(billed, NULL, item_name)) AS fiscal_name"),
+        )
+        .dropna(subset=["item_id", "bill_no"])
+        .drop("code", "qty", "position")
     )
 
 
+def _purchase_lines(sales: Sales) -> DataFrame:
+    line = [*PURCHASE, "item_name", "trim(item_name) AS name"]
+    billed = sales.bill_lines().selectExpr(*line, "bill_no", "item_no", "true AS billed")
+    receipted = sales.receipt_lines().selectExpr(*line, "item_id", "false AS billed")
+    return union_all([billed, receipted]).where("code IS NOT NULL AND qty IS NOT NULL")
+
+
 def _uneven_names(lines: DataFrame) -> DataFrame:
-    """The names of a purchase that leave lines over, with the ``equal_pairs`` they make first."""
-    return (
+    """The names that leave lines over after their ``equal_pairs``, where both sides have some."""
+    names = (
         lines.groupBy(*PURCHASE, "name")
         .agg(F.expr("count_if(billed) AS on_bills"), F.expr("count_if(NOT billed) AS on_receipts"))
         .where("on_bills <> on_receipts")
-        .selectExpr(*PURCHASE, "name", "least(on_bills, on_receipts) AS equal_pairs")
+    )
+    open_purchases = (
+        names.groupBy(PURCHASE)
+        .agg(F.expr("any(on_bills > on_receipts) AND any(on_bills < on_receipts) AS is_open"))
+        .where("is_open")
+    )
+    return lookup(names, open_purchases, *PURCHASE, how="inner").selectExpr(
+        *PURCHASE, "name", "least(on_bills, on_receipts) AS equal_pairs"
     )

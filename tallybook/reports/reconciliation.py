@@ -141,14 +141,15 @@ def double_paid_orders(notices: DataFrame) -> DataFrame:
         payments.groupBy("order_id")
         .agg(F.count("*").alias("payments"), F.min(in_time).alias("first"))
         .where("payments > 1")
-        .selectExpr("* EXCEPT (first)", "first.txn_id AS first_txn_id", "first.payment_ts AS first_ts")
+        .withColumn("first_txn_id", F.col("first.txn_id"))
     )
+    since_first = seconds_between(F.col("first.payment_ts"), F.col("payment_ts"))
     return (
         lookup(payments, orders, "order_id", how="inner")
         .where("txn_id <> first_txn_id")
         .groupBy("order_id", "payments", "first_txn_id")
         .agg(
             money_total("amount").alias("extra_amount"),
-            F.min(seconds_between(F.col("first_ts"), F.col("payment_ts"))).alias("seconds_to_second"),
+            F.min(since_first).alias("seconds_to_second"),
         )
     )

@@ -89,7 +89,7 @@ DOCUMENTS = schema_of(
     registry_date=DATE,
     bad_date=BOOLEAN,
 )
-INTAKE = schema_of(DOCUMENTS, text_md5=TEXT)
+INTAKE = schema_of(DOCUMENTS, text_md5=TEXT, origin=TEXT)
 ARCHIVE = schema_of(
     file_name=TEXT, received_at=TIME, doc_class=TEXT, archive_name=TEXT, text=TEXT, text_md5=TEXT
 )

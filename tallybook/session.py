@@ -21,6 +21,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -
             "spark.ui.enabled": "false",
             # Recording the Python call site of every expression doubles the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A load compiles some 300 classes, which a stream needs again for every micro-batch.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **settings,
         }
     )

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tallybook import schemas
+from tallybook.operators.sales import Sales
 from tallybook.provider import DEFAULT_PROVIDER, Provider
 from tallybook.schemas import schema_of
 from tallybook.session import apply_defaults
@@ -90,4 +91,12 @@ class Books:
         self.hourly_takings = table("hourly_takings", schemas.HOURLY_TAKINGS)
 
     def __getitem__(self, name: str) -> Table:
-        return getattr(self, name)
+        table = vars(self).get(name)
+        if not isinstance(table, Table):
+            raise KeyError(f"the books have no table {name!r}")
+        return table
+
+    def sales(self) -> Sales:
+        """The bills and receipts as they are now."""
+        tables = (self.bill_items, self.bills, self.notices, self.notice_items)
+        return Sales(*(table.read() for table in tables))

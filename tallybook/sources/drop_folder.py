@@ -3,93 +3,126 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from urllib.parse import quote
 
 from pyarrow.fs import FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.session import temporary_settings
-from tallybook.sources.storage import for_each_row, make_folder, task_path
+from tallybook.schemas import FILES
+from tallybook.session import side_by_side, temporary_settings
+from tallybook.sources.storage import (
+    find_paths,
+    for_each_row,
+    make_folder,
+    source_file_name,
+    task_path,
+)
+
+BUNDLES = "bundles"
+
+# A folder is listed by a single process, so a delivery of more files than this comes in bundles.
+MAX_LOOSE_FILES = 5_000
+
+# Names that every file system can hold and that Spark's file sources don't pass over.
+_PLAIN_NAME = r"^(?!.*_COPYING_)[A-Za-z0-9-][\w ().-]{0,200}\z"
 
 # Most documents have under a kilobyte; by default Spark would give a task only 32 of them.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
-# Starts every escaped name, since Spark passes over files that start with '_' or '.'.
-_ESCAPE_PREFIX = "~"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """A flat folder of raw files on shared storage.
+    """A folder of raw files on shared storage. No two files in it have the same name.
 
-    Like every Spark file source, it doesn't show zero-byte files or names that start with ``_``
-    or ``.``, so a file can be written under such a name and renamed when it is complete.
-
-    Attributes:
-        escaped_names: file names are stored percent-encoded, so that any name can be held.
+    A file lies either loose in the folder, or as a row of a Parquet file under ``bundles/`` with
+    the columns ``file_name``, ``received_at`` and ``content``. Loose files that are empty or whose
+    name starts with ``_`` or ``.`` aren't seen, so a file can be renamed when it is complete.
     """
 
     spark: SparkSession
     path: str
-    escaped_names: bool = False
 
     @contextmanager
     def scan(self) -> Iterator[DataFrame]:
-        """The files as ``file_name``, ``received_at`` (UTC) and ``content``.
+        """All files in the columns of a bundle, and the ``origin`` of each within the folder.
 
         Write them out within the block, where the session packs many small files into a task.
         """
-        name = F.substring_index("path", "/", -1)
-        if self.escaped_names:
-            name = F.url_decode(F.substr(name, F.lit(len(_ESCAPE_PREFIX) + 1)))
-        received_at = F.expr(
-            "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')"
-        )
         with temporary_settings(self.spark, _SMALL_FILES):
-            files = self.spark.read.format("binaryFile").load(self.path)
-            yield files.select(name.alias("file_name"), received_at.alias("received_at"), "content")
+            files = _loose(self.spark.read.format("binaryFile").load(self.path))
+            if find_paths(self.spark, f"{self.path}/{BUNDLES}"):
+                bundles = self.spark.read.schema(FILES).parquet(f"{self.path}/{BUNDLES}")
+                files = files.unionByName(_bundled(bundles))
+            yield files
+
+    def stream(self) -> DataFrame:
+        """Like :meth:`scan`, as a stream that yields each file once, when it has arrived."""
+        make_folder(self.spark, f"{self.path}/{BUNDLES}")
+        loose = self.spark.readStream.schema(_BINARY_FILE).format("binaryFile")
+        bundles = self.spark.readStream.schema(FILES).format("parquet")
+        # By default a file source ignores what is a week older than the newest file it has seen.
+        any_age = {"maxFileAge": "36500d"}
+        return _loose(loose.load(self.path, **any_age)).unionByName(
+            _bundled(bundles.load(f"{self.path}/{BUNDLES}", **any_age))
+        )
+
+    def deliver(self, files: DataFrame, max_loose_files: int = MAX_LOOSE_FILES) -> None:
+        """Put a table of raw files into the folder: loose where that works, else in bundles."""
+        bundles = f"{self.path}/{BUNDLES}"
+        if files.count() > max_loose_files:
+            files.write.mode("append").parquet(bundles)
+            return
 
-    def deliver(self, files: DataFrame) -> None:
-        """Write each row's ``content`` into the folder under its ``file_name``."""
         make_folder(self.spark, self.path)
         file_system, folder = task_path(self.spark, self.path)
-        stored_name = self._stored_name()
 
         def write(name: str, content: bytes) -> None:
-            with file_system.open_output_stream(f"{folder}/{stored_name(name)}", None) as file:
+            with file_system.open_output_stream(f"{folder}/{name}", compression=None) as file:
                 file.write(content)
 
-        for_each_row(files.select("file_name", "content").hint("rebalance"), write)
+        loose = F.col("file_name").rlike(_PLAIN_NAME) & (F.length("content") > 0)
+        side_by_side(
+            self.spark,
+            lambda: for_each_row(files.where(loose).select("file_name", "content"), write),
+            lambda: files.where(~loose).write.mode("append").parquet(bundles),
+        )
 
     def move_out(self, files: DataFrame, destination: str) -> None:
-        """Move the files named in ``file_name`` to a folder on the same file system.
+        """Move the ``origin`` of each of ``files`` to a folder on the same file system.
 
-        A name that is in ``destination`` already is left alone. So no file is ever lost, and an
+        One that is in ``destination`` already is left alone. So no file is ever lost, and an
         interrupted move can be repeated even if a new file has since arrived under an old name.
         """
-        make_folder(self.spark, destination)
+        make_folder(self.spark, f"{destination}/{BUNDLES}")
         file_system, folder = task_path(self.spark, self.path)
         _, target_folder = task_path(self.spark, destination)
-        stored_name = self._stored_name()
 
-        def move(name: str) -> None:
-            paths = [f"{parent}/{stored_name(name)}" for parent in (folder, target_folder)]
+        def move(origin: str) -> None:
+            paths = [f"{folder}/{origin}", f"{target_folder}/{origin}"]
             source, target = file_system.get_file_info(paths)
             if source.type == FileType.File and target.type == FileType.NotFound:
                 file_system.move(*paths)
 
-        for_each_row(files.select("file_name"), move)
+        for_each_row(files.select("origin").dropna().distinct(), move)
+
+
+def is_bundled() -> Column:
+    """Whether a scanned file came in a bundle."""
+    return F.col("origin").startswith(f"{BUNDLES}/")
+
 
-    def _stored_name(self):
-        """A function from a file's name to its name in the folder, fit to be sent to tasks."""
-        prefix, escape = (_ESCAPE_PREFIX, partial(quote, safe="")) if self.escaped_names else ("", str)
+def _loose(binary_files: DataFrame) -> DataFrame:
+    """A loose file counts as received when it was last written, by the clock of UTC."""
+    return binary_files.selectExpr(
+        "substring_index(path, '/', -1) AS file_name",
+        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')"
+        " AS received_at",
+        "content",
+        "substring_index(path, '/', -1) AS origin",
+    )
 
-        def stored_name(name: str) -> str:
-            stored = prefix + escape(name)
-            if "/" in stored:
-                raise ValueError(f"not a plain file name: {name!r}")
-            return stored
 
-        return stored_name
+def _bundled(bundles: DataFrame) -> DataFrame:
+    return bundles.withColumn("origin", F.concat(F.lit(f"{BUNDLES}/"), source_file_name()))

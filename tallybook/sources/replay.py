@@ -12,10 +12,10 @@ from tallybook.sources.storage import hadoop_path, make_folder
 
 
 @contextmanager
-def unpacked(files: DataFrame) -> Iterator[DropFolder]:
+def dropped(files: DataFrame) -> Iterator[DropFolder]:
     """A drop folder that holds a table of raw files for the length of the block."""
     with temporary_folder(files.sparkSession, "drop") as folder:
-        drop = DropFolder(files.sparkSession, folder, escaped_names=True)
+        drop = DropFolder(files.sparkSession, folder)
         drop.deliver(files)
         yield drop
 

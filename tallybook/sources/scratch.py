@@ -5,7 +5,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallybook.sources.storage import hadoop_path
 
@@ -46,8 +47,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`checkpoint`, counting the rows in the same pass."""
+    tally = Observation()
+    return checkpoint(rows.observe(tally, F.count("*").alias("rows"))), tally.get["rows"]
+
+
 def spill(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet. For wide results of which later steps read parts."""
+    """Compute ``rows`` once into Parquet.
+
+    Later steps then read only the columns they need, and plan their joins by its true size.
+    """
     folder = new_folder(rows.sparkSession, "spill")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

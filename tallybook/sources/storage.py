@@ -3,7 +3,8 @@
 from collections.abc import Callable
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -25,6 +26,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def source_file_name() -> Column:
+    """The name of the file that a row was read from. Spark gives it percent-encoded."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def task_path(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     """An Arrow file system that Python tasks can use, and ``path`` within it."""
     _, location = hadoop_path(spark, path)

@@ -63,11 +63,13 @@ def promote_notified(books: Books, notices: DataFrame, schedule: Schedule) -> St
             .withColumns({"old_status": F.col("status"), "promoted": promotion.awaits_promotion()})
         )
         promoted = books.bill_notices.append(notified, label).where("promoted")
-        books.bills.update(promoted.withColumn("status", F.lit(PAID_STATUS)).select(BILLS.names), label)
+        paid = promoted.select(BILLS.names).withColumn("status", F.lit(PAID_STATUS))
+        books.bills.update(paid, label)
 
     def apply(batch: DataFrame, label: str) -> None:
-        web_orders = narrow_to(books.web_orders.read(), batch, "order_id")
-        resolved = checkpoint(promotion.resolve_orders(batch.select("notice_id", "order_id"), web_orders))
+        arrived = batch.select("notice_id", "order_id")
+        web_orders = narrow_to(books.web_orders.read(), arrived, "order_id")
+        resolved = checkpoint(promotion.resolve_orders(arrived, web_orders))
         side_by_side(
             books.spark, lambda: promote(resolved, label), lambda: announce(books, resolved, label)
         )

@@ -12,11 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.operators import documents
 from tallybook.plans.archive import Archive
 from tallybook.plans.bills import update_bills
-from tallybook.plans.daily import DAILY_KINDS, daily_steps
+from tallybook.plans.daily import DAILY_KINDS, apply_daily
 from tallybook.plans.load import PAYMENTS, Load
 from tallybook.provider import DEFAULT_PROVIDER, Provider
 from tallybook.session import side_by_side
 from tallybook.sources.books import Books
+from tallybook.sources.drop_folder import DropFolder
 from tallybook.streaming.runner import Schedule
 
 
@@ -32,7 +33,8 @@ def load_payments(books: Books, files: DataFrame, schedule: Schedule) -> Streami
 
     def apply(batch: DataFrame, label: str) -> None:
         load = Load(books, label, [PAYMENTS], by_arrival=True)
-        load.take_in(documents.read_documents(batch, books.provider).where("doc_class = 'payments'"))
+        decoded = documents.read_documents(batch, books.provider)
+        load.take_in(decoded.where("doc_class = 'payments'"))
         load.judge()
         side_by_side(books.spark, partial(load.store, PAYMENTS), load.quarantine)
         load.finish()
@@ -41,20 +43,25 @@ def load_payments(books: Books, files: DataFrame, schedule: Schedule) -> Streami
 
 
 def run_continuously(
-    books: Books, archive: Archive, files: DataFrame, schedule: Schedule
+    books: Books,
+    archive: Archive,
+    files: DataFrame,
+    schedule: Schedule,
+    drop: DropFolder | None = None,
 ) -> StreamingQuery:
     """The daily run for every micro-batch, with files taking their turn as they come.
 
     The payments that are stored already are linked once, before the first start. After that a
     micro-batch links only its own payments.
+
+    Args:
+        drop: the folder that ``files`` streams from, to have handled files moved out of it.
     """
 
     def apply(batch: DataFrame, label: str) -> None:
         load = Load(books, label, DAILY_KINDS, by_arrival=True)
         load.take_in(documents.read_files(batch, books.provider))
-        for _ in daily_steps(load, archive, link_new_only=True):
-            pass
-        load.finish()
+        apply_daily(load, archive, drop, link_new_only=True)
 
     update_bills(books, "before-stream", books.payment_register.read())
     return schedule.for_each_batch(files, apply)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.logic import money_total
-from tallybook.operators.fiscal import PURCHASE, Sales, with_code
 from tallybook.operators.joins import narrow_to, union_all
+from tallybook.operators.sales import PURCHASE, Sales, with_code
 from tallybook.session import side_by_side, temporary_settings
 from tallybook.sources.books import Books
 from tallybook.sources.scratch import spill
