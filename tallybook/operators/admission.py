@@ -1,7 +1,7 @@
 """Which parsed rows may enter a table with required values and unique keys.
 
-There are three policies: each file whole or not at all (:func:`judge_files`), the same but
-stopping at the first failure (:func:`judge_until_failure`), and row by row (:func:`mark_known`
+There are three policies: each file whole or not at all (:func:`vet_files`), the same but
+stopping at the first failure (:func:`vet_until_failure`), and row by row (:func:`mark_known`
 and :func:`mark_repeats`).
 """
 
@@ -38,7 +38,7 @@ class Batch:
     keys_per_file: bool = False
 
 
-def judge_files(batches: Sequence[Batch], arrivals: DataFrame | None = None) -> DataFrame:
+def vet_files(batches: Sequence[Batch], arrivals: DataFrame | None = None) -> DataFrame:
     """Decide for each file with rows whether it loads. A refused file blocks no other.
 
     Files take their turn by name, or by ``received_at`` in ``arrivals`` if given. ``outcome`` is
@@ -62,7 +62,7 @@ def judge_files(batches: Sequence[Batch], arrivals: DataFrame | None = None) ->
     )
 
 
-def judge_until_failure(batches: Sequence[Batch]) -> DataFrame:
+def vet_until_failure(batches: Sequence[Batch]) -> DataFrame:
     """Decide how a load in name order goes on that stops at each target's first bad file.
 
     A sound file whose primary keys are all stored is ``done``. The others are ``loaded`` up to the

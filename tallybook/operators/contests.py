@@ -53,8 +53,8 @@ def losing_files(
         )
         by_file = _settle_ranges(ranged, order).groupBy("file_name")
         standings = checkpoint(by_file.agg(F.max(standing).alias("standing")))
-        judged = lookup(claims, standings, "file_name", how="inner")
-        undecided, won = judged.where(standing == _IN_DOUBT), judged.where(standing == _FREE)
+        vetted = lookup(claims, standings, "file_name", how="inner")
+        undecided, won = vetted.where(standing == _IN_DOUBT), vetted.where(standing == _FREE)
         beaten = undecided.join(won.select(CLAIM_KEY), CLAIM_KEY, "left_semi")
         lost = union_all([standings.where(standing == _TAKEN), beaten]).select("file_name")
         losers.append(checkpoint(lost.distinct()))

@@ -66,7 +66,7 @@ def name_fingerprints(sales: Sales, min_order: int | None = None) -> DataFrame:
     return (
         _misnamed_lines(sales.from_order(min_order), PURCHASE)
         .groupBy("bill_name", "fiscal_name")
-        .agg(F.sum("receipt_rows").alias("mismatch_rows"))
+        .agg(F.expr("sum(bill_repeats * receipt_rows) AS mismatch_rows"))
         .select(
             "bill_name",
             "fiscal_name",
@@ -121,7 +121,7 @@ def _misnamed_lines(sales: Sales, purchase: list[str]) -> DataFrame:
     spellings = (
         _receipt_names(sales)
         .groupBy(*purchase, "fiscal_name")
-        .agg(F.max("txn_id").alias("last_txn"), F.sum("notices").alias("receipt_rows"))
+        .agg(F.max("txn_id").alias("last_txn"), F.sum("receipt_repeats").alias("receipt_rows"))
     )
     return (
         sales.bill_lines()
@@ -133,10 +133,10 @@ def _misnamed_lines(sales: Sales, purchase: list[str]) -> DataFrame:
 
 def _mismatch_rows(sales: Sales, same_price: bool) -> DataFrame:
     purchase = [*PURCHASE, "price"] if same_price else PURCHASE
-    receipts = _receipt_names(sales).select(*purchase, "fiscal_name", "txn_id", "notices")
+    receipts = _receipt_names(sales).select(*purchase, "fiscal_name", "txn_id", "receipt_repeats")
     return (
         _misnamed_lines(sales, purchase)
         .join(receipts, [*purchase, "fiscal_name"])
-        .withColumn("notice_no", F.expr("explode(sequence(1, notices))"))
+        .withColumn("notice_no", F.expr("explode(sequence(1, bill_repeats * receipt_repeats))"))
         .select(*_REPORT, "price")
     )

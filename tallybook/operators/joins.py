@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to a ``summary`` that was grouped by those keys.
+    """Join ``rows``, whose keys may be hot, to a ``summary`` grouped or joined by those keys.
 
     Adaptive execution splits a hot partition only when both sides of the join come straight from
-    a shuffle. A summary still has the partitioning of its grouping and would get none, so its key
+    a shuffle. A summary is partitioned by the keys already and would get none, so its key
     passes through an identity that hides this partitioning. A summary that turns out small is
     broadcast as usual.
     """

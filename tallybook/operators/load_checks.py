@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.identifiers import as_order_number, order_entry
 from tallybook.functions.logic import is_true
 from tallybook.operators import staged
+from tallybook.operators.joins import lookup
 from tallybook.operators.linking import awaits_payment
 from tallybook.operators.scans import BLOCK, with_block
 from tallybook.schemas import PAYMENTS
@@ -59,8 +60,8 @@ def payments_of_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return orders.join(payments, "order_id").select("file_name", *PAYMENTS.names)
 
 
-def beside_bills(payments: DataFrame, bills: DataFrame, how: str = "inner") -> DataFrame:
+def beside_bills(payments: DataFrame, bills: DataFrame) -> DataFrame:
     """Each payment beside each bill of its order, and whether the link would credit that bill."""
     states = bills.select("order_id", "bill_no", *_BILL_STATE)
-    pairs = payments.join(states, "order_id", how)
+    pairs = lookup(states, payments, "order_id", how="inner")
     return pairs.withColumn("would_link", is_true(awaits_payment()))

@@ -1,4 +1,10 @@
-"""Bill lines and receipt lines, brought together by order."""
+"""Bill lines and receipt lines, brought together through orders, notices and transactions.
+
+An order can have any number of transactions and a transaction any number of orders, so copying the
+lines of either side along the notices could square them. They meet in *pools* instead. The receipt
+lines of an ordinary transaction join the pool of each of its few orders. A transaction that is
+notified very often is a pool of its own, and the bill lines of its orders come to it.
+"""
 
 from dataclasses import dataclass, replace
 
@@ -6,10 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.identifiers import article_code
+from tallybook.operators.joins import lookup, narrow_to
 from tallybook.provider import FIRST_FISCAL_ORDER
 
+# `pool` is a transaction where `shared` is true, and otherwise an order.
+POOL = ["pool", "shared"]
 # A bill line and a receipt line are the same purchase if they are equal in these.
-PURCHASE = ["order_id", "code", "qty"]
+PURCHASE = [*POOL, "code", "qty"]
+
+# A transaction with more notices than this is a pool of its own.
+MAX_ORDINARY_NOTICES = 32
 
 
 @dataclass(frozen=True)
@@ -30,22 +42,40 @@ class Sales:
         """Only the bills that were paid through this payment system."""
         return replace(self, bills=self.bills.where(F.col("ps_id") == payment_system))
 
+    def lines_by_order(self) -> DataFrame:
+        """The bill lines of notified orders, each once, with ``order_id`` and article ``code``."""
+        bills = narrow_to(self.bills.select("bill_no", "order_id"), self.notices, "order_id")
+        return with_code(self.bill_items).join(bills, "bill_no")
+
     def bill_lines(self) -> DataFrame:
-        """The lines of bills that have an order, with ``order_id`` and article ``code``."""
-        orders = self.bills.where("order_id IS NOT NULL").select("bill_no", "order_id")
-        return with_code(self.bill_items).join(orders, "bill_no")
-
-    def order_transactions(self) -> DataFrame:
-        """Each pair of ``order_id`` and ``txn_id``, and the number of ``notices`` that state it."""
-        return (
-            self.notices.where("order_id IS NOT NULL AND txn_id IS NOT NULL")
-            .groupBy("order_id", "txn_id")
-            .agg(F.count("*").alias("notices"))
-        )
+        """Bill lines with their article ``code``, once for each pool of their order."""
+        pooled_bills = self.bills.select("bill_no", "order_id").join(self.order_pools(), "order_id")
+        return with_code(self.bill_items).join(pooled_bills, "bill_no")
 
     def receipt_lines(self) -> DataFrame:
-        """Receipt lines with their article ``code``, once for each order of their transaction."""
-        return with_code(self.notice_items).join(self.order_transactions(), "txn_id")
+        """Receipt lines with their article ``code``, once for each pool of their transaction."""
+        return with_code(self.notice_items).join(self.transaction_pools(), "txn_id")
+
+    def order_pools(self) -> DataFrame:
+        """The pools of each order, with ``bill_repeats``.
+
+        A bill line and a receipt line are tied by ``bill_repeats * receipt_repeats`` notices.
+        """
+        repeats = F.expr("if(shared, count(*), 1) AS bill_repeats")
+        return self._pooled_notices().groupBy("order_id", *POOL).agg(repeats)
+
+    def transaction_pools(self) -> DataFrame:
+        """The pools of each transaction, with ``receipt_repeats``."""
+        repeats = F.expr("if(shared, 1, count(*)) AS receipt_repeats")
+        return self._pooled_notices().groupBy("txn_id", *POOL).agg(repeats)
+
+    def _pooled_notices(self) -> DataFrame:
+        ties = self.notices.select("order_id", "txn_id")
+        ties = ties.where("order_id IS NOT NULL AND txn_id IS NOT NULL")
+        busy = ties.groupBy("txn_id").count().where(F.col("count") > MAX_ORDINARY_NOTICES)
+        return lookup(ties, busy, "txn_id").selectExpr(
+            *ties.columns, "count IS NOT NULL AS shared", "if(shared, txn_id, order_id) AS pool"
+        )
 
 
 def with_code(items: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def sync_names(books: Books, min_order: int | None = None) -> DataFrame:
     The log is written first and under the number of the rewrite that follows, so a run that is
     stopped between the two and started again logs nothing twice.
     """
-    label = f"sync-{len(books.bill_items.labels()) + 1}"
+    label = f"sync-{len(list(books.bill_items.labels())) + 1}"
     sales = books.sales()
     winners = checkpoint(fiscal.winning_names(sales, min_order))
     books.rename_log.append(fiscal.rename_log(sales.bill_items, winners), label)

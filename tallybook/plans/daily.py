@@ -30,7 +30,7 @@ DAILY_KINDS = (PAYMENTS, REFUNDS, NOTICES)
 class Stage(IntEnum):
     """How far a daily run has come."""
 
-    JUDGED = auto()
+    VETTED = auto()
     PAYMENTS_AND_NOTICES_STORED = auto()
     ALL_STORED = auto()
     FINISHED = auto()
@@ -74,7 +74,7 @@ def apply_daily(
         payments = load.stored(PAYMENTS) if link_new_only else books.payment_register.read()
         update_bills(books, load.label, payments, load.accepted(NOTICES))
 
-    load.judge()
+    load.vet()
     if until >= Stage.PAYMENTS_AND_NOTICES_STORED:
         side_by_side(
             books.spark,
@@ -95,11 +95,11 @@ def apply_daily(
         _archive_and_finish(load, archive, drop)
 
 
-def judge_daily(books: Books, files: DataFrame) -> DataFrame:
+def vet_daily(books: Books, files: DataFrame) -> DataFrame:
     """Begin a daily run on a table of raw files, as far as its log. Returns the log."""
     load = Load(books, next_label(books, "daily"), DAILY_KINDS)
     load.take_in(documents.read_files(files, books.provider))
-    return load.judge()
+    return load.vet()
 
 
 def load_payment_registries(books: Books, drop: DropFolder) -> DataFrame:
@@ -114,7 +114,7 @@ def load_refund_registries(books: Books, drop: DropFolder) -> DataFrame:
 
 def load_notices(books: Books, drop: DropFolder) -> DataFrame:
     """Load only the notices with their receipts, then promote and announce. Returns the log."""
-    load = _judged_load(books, drop, NOTICES)
+    load = _vetted_load(books, drop, NOTICES)
     side_by_side(
         books.spark,
         partial(load.store, NOTICES),
@@ -135,7 +135,7 @@ def run_legacy(books: Books, drop: DropFolder, archive: Archive) -> DataFrame:
     load = Load(books, next_label(books, "legacy"), [LEGACY_PAYMENTS])
     with drop.scan() as files:
         load.take_in(legacy.read_files(files, books.provider))
-    load.judge()
+    load.vet()
     side_by_side(
         books.spark,
         partial(load.store, LEGACY_PAYMENTS),
@@ -152,17 +152,17 @@ def run_legacy(books: Books, drop: DropFolder, archive: Archive) -> DataFrame:
     )
 
 
-def _judged_load(books: Books, drop: DropFolder, kind: Kind) -> Load:
+def _vetted_load(books: Books, drop: DropFolder, kind: Kind) -> Load:
     load = Load(books, next_label(books, kind.target), [kind])
     with drop.scan() as files:
         decoded = documents.read_documents(files, books.provider)
         load.take_in(decoded.where(F.col("doc_class") == kind.doc_class))
-    load.judge()
+    load.vet()
     return load
 
 
 def _load_registries(books: Books, drop: DropFolder, kind: Kind) -> DataFrame:
-    load = _judged_load(books, drop, kind)
+    load = _vetted_load(books, drop, kind)
     side_by_side(books.spark, partial(load.store, kind), load.quarantine)
     load.finish()
     return load.log

@@ -31,7 +31,7 @@ ARCHIVE_DAYS = 60
 
 @dataclass(frozen=True)
 class Provider:
-    """What differs from one shop's contract with the provider to another's.
+    """What differs from one of the provider's shops to another.
 
     All markers are literal text, and case matters.
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tallybook import schemas
 from tallybook.operators.joins import union_all
 from tallybook.plans import backlog, bills, daily
-from tallybook.queries.snapshot import new_archive, new_books, table
+from tallybook.plans.archive import Archive
+from tallybook.queries.snapshot import new_archive, new_books, open_books, table
 from tallybook.sources.replay import dropped
+from tallybook.sources.scratch import new_folder
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +22,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a daily run: what becomes of every file in the inbox."""
-    log = daily.judge_daily(new_books(spark, data_dir), table(spark, data_dir, "inbox_files"))
+    log = daily.vet_daily(new_books(spark, data_dir), table(spark, data_dir, "inbox_files"))
     counts = ["rows_found", "rows_loaded", "items_loaded"]
     return log.select("file_name", "doc_class", "outcome", *counts)
 
@@ -30,11 +32,12 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the rows added to each table per id, and the bills that differ from the snapshot's.
     """
-    books, archive = new_books(spark, data_dir), new_archive(spark)
+    root, archive = new_folder(spark, "books"), new_folder(spark, "archive")
     with dropped(table(spark, data_dir, "inbox_files")) as drop:
-        daily.run_daily(books, drop, archive, until=daily.Stage.PAYMENTS_AND_NOTICES_STORED)
-        daily.run_daily(books, drop, archive)
+        for until in (daily.Stage.PAYMENTS_AND_NOTICES_STORED, daily.Stage.FINISHED):
+            daily.run_daily(open_books(spark, data_dir, root), drop, Archive(spark, archive), until)
 
+    books = open_books(spark, data_dir, root)
     changed_bills = books.bills.read().exceptAll(table(spark, data_dir, "bills"))
     written = {
         "payment_register": books.payment_register.changes().select("txn_id"),

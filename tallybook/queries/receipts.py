@@ -6,12 +6,13 @@ from tallybook.operators import fiscal
 from tallybook.plans import bills
 from tallybook.provider import DEFAULT_PROVIDER
 from tallybook.queries.snapshot import new_books, sales, tables
-from tallybook.reports import learned_matcher, nearest_names, receipts
+from tallybook.reports import learned_matcher, line_pairing, nearest_names, receipts
 
 
 def fiscal_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bill lines that are named otherwise on their receipts, sorted by order."""
-    return fiscal.name_mismatches(sales(spark, data_dir)).drop("price")
+    fiscal.register_mismatch_function(sales(spark, data_dir))
+    return spark.sql("SELECT * FROM fiscal_name_mismatch()")
 
 
 def fiscal_name_mismatch_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def fiscal_name_sync_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fiscal_line_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differently named bill lines and receipt lines, paired one to one."""
-    return receipts.pair_lines(sales(spark, data_dir))
+    return line_pairing.pair_lines(sales(spark, data_dir))
 
 
 def receipt_bill_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,14 @@ def sales(spark: SparkSession, data_dir: str) -> Sales:
     return Sales(*tables(spark, data_dir, "bill_items", "bills", "notices", "notice_items"))
 
 
+def open_books(spark: SparkSession, data_dir: str, root: str) -> Books:
+    """Books that start from the snapshot and keep their changes under ``root``."""
+    return Books(spark, root, {name: table_path(data_dir, name) for name in SEEDED_TABLES})
+
+
 def new_books(spark: SparkSession, data_dir: str) -> Books:
-    """Books that start from the snapshot and keep their changes in a new shared folder."""
-    seeds = {name: table_path(data_dir, name) for name in SEEDED_TABLES}
-    return Books(spark, new_folder(spark, "books"), seeds)
+    """Like :func:`open_books`, in a new shared folder."""
+    return open_books(spark, data_dir, new_folder(spark, "books"))
 
 
 def new_archive(spark: SparkSession) -> Archive:

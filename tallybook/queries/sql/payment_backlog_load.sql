@@ -1,7 +1,7 @@
 WITH
 turns AS (SELECT DISTINCT file_name, 0 AS turn FROM document_lines),
 found_payments AS MATERIALIZED (${payment_rows_parse}),
-judged AS (
+vetted AS (
     SELECT
         file_name,
         CASE
@@ -18,4 +18,4 @@ judged AS (
     FROM found_payments
     GROUP BY file_name
 )
-SELECT *, if(outcome = 'loaded', rows_found, 0) AS rows_loaded FROM judged
+SELECT *, if(outcome = 'loaded', rows_found, 0) AS rows_loaded FROM vetted

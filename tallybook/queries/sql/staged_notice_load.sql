@@ -15,7 +15,7 @@ claims AS (
 held AS (
     SELECT 'n' || notice_id AS claim FROM notices UNION SELECT 't' || txn_id FROM notice_items
 ),
-judged AS (
+vetted AS (
     SELECT
         file_name,
         target,
@@ -31,4 +31,4 @@ judged AS (
     FROM staged
     GROUP BY file_name, target
 )
-SELECT *, if(outcome = 'loaded', rows_found, 0) AS rows_loaded FROM judged
+SELECT *, if(outcome = 'loaded', rows_found, 0) AS rows_loaded FROM vetted

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.identifiers import article_code
-from tallybook.operators.joins import lookup, narrow_to, union_all
-from tallybook.operators.sales import Sales
+from tallybook.operators.joins import lookup, union_all
+from tallybook.operators.sales import POOL, Sales
+from tallybook.session import side_by_side
 from tallybook.sources.scratch import checkpoint, spill
 
 # Names that share less than this part of their joint weight are never the same article.
@@ -26,7 +27,7 @@ MIN_SIMILARITY = 0.4
 _FULL_WEIGHT = 10
 
 _FEATURES = ["similarity", "same_qty", "same_price"]
-_LINE = ["order_id", "item_name", "qty", "price"]
+_LINE = [*POOL, "item_name", "qty", "price"]
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class NameMatcher:
         return cls(lexicon, _fit_log_odds(pairs.withColumn("label", F.expr("int(same_code)"))))
 
     def match(self, bill_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-        """Add to each bill line its most probable receipt line; nulls if none is similar enough.
+        """Each distinct bill line with its most probable receipt line; nulls if none is similar.
 
         Article codes play no part in the choice.
         """
@@ -70,26 +71,32 @@ class NameMatcher:
             .groupBy(F.struct(*_LINE).alias("line"))
             .agg(F.min(choice).alias("best"))
         )
+        own_columns = [name for name in bill_lines.columns if name not in POOL]
         return (
             lookup(bill_lines.withColumn("line", F.struct(*_LINE)), best, "line")
-            .select(*bill_lines.columns, "best.*")
+            .groupBy(own_columns)
+            .agg(F.min("best").alias("best"))
+            .select(*own_columns, "best.*")
             .drop("doubt")
         )
 
 
 def match_uncoded_lines(sales: Sales) -> DataFrame:
-    """One row per distinct uncoded bill line of an order with a receipt, and its best match."""
+    """One row per distinct uncoded bill line of a notified order, and its best match."""
     bill_lines, receipt_lines = comparable_lines(sales)
-    uncoded = bill_lines.where("code IS NULL").distinct()
-    return NameMatcher.fit(bill_lines, receipt_lines).match(uncoded, receipt_lines).drop("code")
-
-
-def comparable_lines(sales: Sales) -> tuple[DataFrame, DataFrame]:
-    """The named bill lines of orders that have a receipt, and the receipt lines."""
-    receipt_lines = spill(sales.receipt_lines().select(*_LINE, "code", "item_id"))
-    bill_lines = sales.bill_lines().select("bill_no", "item_no", *_LINE, "code")
-    named = bill_lines.where("item_name IS NOT NULL")
-    return spill(narrow_to(named, receipt_lines, "order_id")), receipt_lines
+    matcher = NameMatcher.fit(bill_lines, receipt_lines)
+    return matcher.match(bill_lines.where("code IS NULL"), receipt_lines).drop("code")
+
+
+def comparable_lines(sales: Sales) -> list[DataFrame]:
+    """The named bill lines and the receipt lines, stored for the matcher's several passes."""
+    billed = sales.bill_lines().select("order_id", "bill_no", "item_no", *_LINE, "code")
+    receipted = sales.receipt_lines().select(*_LINE, "code", "item_id")
+    return side_by_side(
+        billed.sparkSession,
+        lambda: spill(billed.where("item_name IS NOT NULL")),
+        lambda: spill(receipted),
+    )
 
 
 def _words(name: str) -> Column:
@@ -99,16 +106,16 @@ def _words(name: str) -> Column:
 
 
 def _examples(bill_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """The words on both sides of each article that an order has under one name per side."""
+    """The words on both sides of each article that a pool has under one name per side."""
     names = union_all(
         [
-            bill_lines.selectExpr("order_id", "code", "item_name AS billed"),
-            receipt_lines.selectExpr("order_id", "code", "item_name AS receipted"),
+            bill_lines.selectExpr(*POOL, "code", "item_name AS billed"),
+            receipt_lines.selectExpr(*POOL, "code", "item_name AS receipted"),
         ]
     )
     sides = ["billed", "receipted"]
     return (
-        names.groupBy("order_id", "code")
+        names.groupBy(*POOL, "code")
         .agg(*(F.when(F.min(side) == F.max(side), F.min(side)).alias(side) for side in sides))
         .select(sides)
         .dropna()
@@ -178,9 +185,9 @@ def _weigh_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The features of every pair of lines of one order that reaches ``MIN_SIMILARITY``.
+    """The features of every pair of lines of one pool that reaches ``MIN_SIMILARITY``.
 
-    Lines meet only through a word that is a probe of both, never as all the pairs of an order.
+    Lines meet only through a word that is a probe of both, never as all the pairs of a pool.
     """
     names = union_all(lines.select("item_name") for lines in (bill_lines, receipt_lines))
     weighed = spill(_weigh_names(names, lexicon))
@@ -189,12 +196,12 @@ def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFr
         receipt_lines.groupBy(*_LINE, "code")
         .agg(F.min("item_id").alias("item_id"))
         .join(weighed, "item_name")
-        .selectExpr("order_id", "struct(*) AS receipt", "explode(probes) AS probe")
+        .selectExpr(*POOL, "struct(*) AS receipt", "explode(probes) AS probe")
     )
     similarity = "(size(units) + size(receipt.units)) / size(array_union(units, receipt.units)) - 1"
     return (
         billed.withColumn("probe", F.explode("probes"))
-        .join(receipted, ["order_id", "probe"])
+        .join(receipted, [*POOL, "probe"])
         .where("probe = get(array_intersect(probes, receipt.probes), 0)")
         .selectExpr(
             *_LINE,

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup
-from tallybook.operators.sales import Sales
+from tallybook.operators.sales import POOL, Sales
 
-# The receipt names of a large order are compared in tiles of about this many.
+# The receipt names of a large pool are compared in tiles of about this many.
 TILE_NAMES = 256
 
-_GROUP = ["order_id", "qty"]
+_GROUP = [*POOL, "qty"]
 
 
 def nearest_receipt_names(sales: Sales, tile_names: int = TILE_NAMES) -> DataFrame:
@@ -22,7 +22,6 @@ def nearest_receipt_names(sales: Sales, tile_names: int = TILE_NAMES) -> DataFra
         sales.bill_lines()
         .where("item_name IS NOT NULL AND code IS NULL")
         .select(*_GROUP, "bill_no", "item_name", F.trim("item_name").alias("name"))
-        .distinct()
     )
     offers = (
         sales.receipt_lines()
@@ -43,6 +42,9 @@ def nearest_receipt_names(sales: Sales, tile_names: int = TILE_NAMES) -> DataFra
         .groupBy(*_GROUP, "name")
         .agg(F.min(F.struct(distance, "item_id", "fiscal_name")).alias("best"))
     )
-    return lookup(lines, nearest, *_GROUP, "name", how="inner").select(
-        "bill_no", "item_name", "qty", "best.item_id", "best.fiscal_name", "best.distance"
+    return (
+        lookup(lines, nearest, *_GROUP, "name", how="inner")
+        .groupBy("bill_no", "item_name", "qty")
+        .agg(F.min("best").alias("best"))
+        .select("bill_no", "item_name", "qty", "best.item_id", "best.fiscal_name", "best.distance")
     )

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.logic import any_null, first_that_applies, or_zero
 from tallybook.operators.joins import lookup, union_all
-from tallybook.operators.sales import PURCHASE, Sales, with_code
-from tallybook.operators.scans import running_totals
+from tallybook.operators.sales import POOL, Sales, with_code
 from tallybook.schemas import MONEY_TOTAL, QUANTITY_TOTAL
-from tallybook.sources.scratch import checkpoint, spill
 
 
 def check_totals(notices: DataFrame, notice_items: DataFrame) -> DataFrame:
@@ -35,24 +33,25 @@ def check_totals(notices: DataFrame, notice_items: DataFrame) -> DataFrame:
 
 def quantity_differences(sales: Sales) -> DataFrame:
     """The articles of notified orders whose billed and receipted quantities differ."""
-    lines = union_all(
-        [
-            sales.bill_lines().select("order_id", "code", or_zero("qty").alias("billed_qty")),
-            sales.receipt_lines().select("order_id", "code", or_zero("qty").alias("receipt_qty")),
-        ]
+    billed = sales.lines_by_order().select("order_id", "code", or_zero("qty").alias("billed_qty"))
+    receipted = (
+        sales.receipt_lines()
+        .groupBy(*POOL, "code")
+        .agg(or_zero(F.sum("qty")).alias("receipt_qty"))
+        .join(sales.order_pools(), POOL)
     )
     sides = ["billed_qty", "receipt_qty"]
-    differing = (
-        lines.where("code IS NOT NULL")
+    difference = first_that_applies(
+        "quantity", not_billed=F.isnull("billed_qty"), not_receipted=F.isnull("receipt_qty")
+    )
+    return (
+        union_all([billed, receipted])
+        .where("code IS NOT NULL")
         .groupBy("order_id", "code")
         .agg(*(F.sum(side).cast(QUANTITY_TOTAL).alias(side) for side in sides))
         .where("billed_qty IS DISTINCT FROM receipt_qty")
+        .withColumn("difference", difference)
     )
-    difference = first_that_applies(
-        "quantity", not_billed=F.isnull("billed_qty"), not_receipted=F.isnull("receipt_qty")
-    )
-    notified = sales.notices.select("order_id").distinct()
-    return lookup(differing, notified, "order_id", how="inner").withColumn("difference", difference)
 
 
 def name_variants(notice_items: DataFrame, bill_items: DataFrame) -> DataFrame:
@@ -87,55 +86,3 @@ def name_variants(notice_items: DataFrame, bill_items: DataFrame) -> DataFrame:
             "bill_lines - usual.billed AS bill_lines_differing",
         )
     )
-
-
-def pair_lines(sales: Sales, min_order: int | None = None) -> DataFrame:
-    """Pair the differently named lines of each purchase one to one.
-
-    The name report sets every bill line against every receipt line, so two variants of an article
-    would swap names. Here equal names pair off first, and the rest pair up in line order. Both
-    steps compare positions, so no purchase ever produces all of its pairs.
-    """
-    lines = spill(_purchase_lines(sales.from_order(min_order)))
-
-    def with_position(rows: DataFrame, *keys: str) -> DataFrame:
-        line_order = ["item_id", "bill_no", F.asc_nulls_last("item_no"), "item_name"]
-        return running_totals(rows, [*keys, "billed"], line_order, {"position": F.lit(1)})
-
-    uneven = checkpoint(lookup(lines, _uneven_names(lines), *PURCHASE, "name", how="inner"))
-    left_over = with_position(uneven, *PURCHASE, "name").where("position > equal_pairs")
-    placed = with_position(left_over.drop("position"), *PURCHASE)
-    return (
-        placed.groupBy(*PURCHASE, "position")
-        .agg(
-            *(F.max(name).alias(name) for name in ("item_id", "bill_no", "item_no")),
-            F.expr("max(if(billed, item_name, NULL)) AS bill_name"),
-            F.expr("max(if(billed, NULL, item_name)) AS fiscal_name"),
-        )
-        .dropna(subset=["item_id", "bill_no"])
-        .drop("code", "qty", "position")
-    )
-
-
-def _purchase_lines(sales: Sales) -> DataFrame:
-    line = [*PURCHASE, "item_name", "trim(item_name) AS name"]
-    billed = sales.bill_lines().selectExpr(*line, "bill_no", "item_no", "true AS billed")
-    receipted = sales.receipt_lines().selectExpr(*line, "item_id", "false AS billed")
-    return union_all([billed, receipted]).where("code IS NOT NULL AND qty IS NOT NULL")
-
-
-def _uneven_names(lines: DataFrame) -> DataFrame:
-    """The names that leave lines over after their ``equal_pairs``, where both sides have some."""
-    names = (
-        lines.groupBy(*PURCHASE, "name")
-        .agg(F.expr("count_if(billed) AS on_bills"), F.expr("count_if(NOT billed) AS on_receipts"))
-        .where("on_bills <> on_receipts")
-    )
-    open_purchases = (
-        names.groupBy(PURCHASE)
-        .agg(F.expr("any(on_bills > on_receipts) AND any(on_bills < on_receipts) AS is_open"))
-        .where("is_open")
-    )
-    return lookup(names, open_purchases, *PURCHASE, how="inner").selectExpr(
-        *PURCHASE, "name", "least(on_bills, on_receipts) AS equal_pairs"
-    )

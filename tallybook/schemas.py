@@ -118,6 +118,7 @@ OUTBOX = schema_of(notice_id=BIGINT, order_id=BIGINT, new_status=INT)
 LOAD_CHECKS = schema_of(
     PAYMENTS,
     source_file=TEXT,
+    check=TEXT,
     bill_no=BIGINT,
     is_internet=BOOLEAN,
     is_paid=BOOLEAN,

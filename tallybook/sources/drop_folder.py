@@ -52,7 +52,7 @@ class DropFolder:
         """
         with temporary_settings(self.spark, _SMALL_FILES):
             files = _loose(self.spark.read.format("binaryFile").load(self.path))
-            if find_paths(self.spark, f"{self.path}/{BUNDLES}"):
+            if any(find_paths(self.spark, f"{self.path}/{BUNDLES}")):
                 bundles = self.spark.read.schema(FILES).parquet(f"{self.path}/{BUNDLES}")
                 files = files.unionByName(_bundled(bundles))
             yield files

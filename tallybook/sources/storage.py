@@ -1,6 +1,6 @@
 """File system calls for what Spark's readers and writers don't do."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the fully qualified path in it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
 
-def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob ``pattern``, in name order."""
+def find_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob ``pattern``, from the last name backwards."""
     file_system, location = hadoop_path(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+    matches = file_system.globStatus(location) or []
+    return (match.getPath().toString() for match in reversed(matches))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -8,6 +8,7 @@ or a replayed micro-batch simply run again. A table has one writer at a time.
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -92,32 +93,37 @@ class Table:
         """Rewrite the table as one plain Parquet folder."""
         self.replace(self.read())
 
-    def labels(self) -> list[str]:
-        """The labels of all completed writes, oldest first."""
-        return [write.label for write in self._writes()]
+    def labels(self, pattern: str = "*") -> Iterator[str]:
+        """The labels of the completed writes that match a glob ``pattern``, newest first."""
+        return (write.label for write in self._writes(pattern))
+
+    def has(self, label: str = "*") -> bool:
+        """Whether the write with this label, or without one any write, has completed."""
+        return any(self.labels(label))
 
     def written(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
-        return self._scan([write for write in self._writes() if write.label == label])
+        return self._scan(self._writes(label))
 
     def changes(self, schema: StructType | None = None) -> DataFrame:
         """The rows of every append and update so far; ``schema`` can name their extra columns."""
-        return self._scan([write for write in self._writes() if write.mode != "replace"], schema)
+        return self._scan((write for write in self._writes() if write.mode != "replace"), schema)
 
-    def _writes(self) -> list[_Write]:
-        markers = find_paths(self.spark, f"{self.path}/[0-9]*.*.*/_SUCCESS")
-        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return [_Write(folder, *folder.rsplit(".", 2)[1:]) for folder in folders]
+    def _writes(self, label: str = "*") -> Iterator[_Write]:
+        for marker in find_paths(self.spark, f"{self.path}/[0-9]*.*.{label}/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            yield _Write(folder, *folder.rsplit(".", 2)[1:])
 
     def _current(self) -> list[_Write]:
-        current = [_Write(self.seed, "replace", "seed")] if self.seed else []
+        """The writes that make up the table now, back to the one that replaced all of it."""
+        current = []
         for write in self._writes():
-            if write.mode == "replace":
-                current.clear()
             current.append(write)
-        return current
+            if write.mode == "replace":
+                return current
+        return [*current, _Write(self.seed, "replace", "seed")] if self.seed else current
 
-    def _scan(self, writes: list[_Write], schema: StructType | None = None) -> DataFrame:
+    def _scan(self, writes: Iterable[_Write], schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema or self.schema)
         return reader.parquet(*(write.folder for write in writes))
 
@@ -125,11 +131,14 @@ class Table:
         label = label or uuid.uuid4().hex
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
-        done = [write for write in self._writes() if write.label == label]
-        if not done:
-            attempts = find_paths(self.spark, f"{self.path}/[0-9]*.*.*")
-            last = int(attempts[-1].rsplit("/", 1)[1].split(".")[0]) if attempts else 0
-            done = [_Write(f"{self.path}/{last + 1:08d}.{mode}.{label}", mode, label)]
+        write = next(self._writes(label), None)
+        if write is None:
+            write = _Write(f"{self.path}/{self._attempts() + 1:08d}.{mode}.{label}", mode, label)
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(done[0].folder)
-        return self._scan(done, rows.schema)
+            writer.parquet(write.folder)
+        return self._scan([write], rows.schema)
+
+    def _attempts(self) -> int:
+        """The highest folder number so far, of a completed write or a failed one."""
+        last = next(find_paths(self.spark, f"{self.path}/[0-9]*.*.*"), None)
+        return int(last.rpartition("/")[2].partition(".")[0]) if last else 0

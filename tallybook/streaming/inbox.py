@@ -35,7 +35,7 @@ def load_payments(books: Books, files: DataFrame, schedule: Schedule) -> Streami
         load = Load(books, label, [PAYMENTS], by_arrival=True)
         decoded = documents.read_documents(batch, books.provider)
         load.take_in(decoded.where("doc_class = 'payments'"))
-        load.judge()
+        load.vet()
         side_by_side(books.spark, partial(load.store, PAYMENTS), load.quarantine)
         load.finish()
 

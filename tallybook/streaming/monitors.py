@@ -98,7 +98,10 @@ def confirm_notices(
     folder: str, notices: DataFrame, payments: DataFrame, schedule: Schedule, spread: int = 4
 ) -> StreamingQuery:
     """Write a notice's confirmation once both it and its payment have come, however far apart."""
-    with temporary_settings(notices.sparkSession, _STATE_ON_DISK):
+    spark = notices.sparkSession
+    # State partitions are never coalesced, so unless the session says otherwise use one per core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with temporary_settings(spark, _STATE_ON_DISK | partitions):
         return schedule.to_parquet(confirmations(notices, payments, spread), folder)
 
 
@@ -114,12 +117,12 @@ class NameCheck:
         bill_names = (
             sales.bill_lines()
             .where("code IS NOT NULL")
-            .select(*PURCHASE, "bill_no", F.trim("item_name").alias("bill_name"))
+            .select(*PURCHASE, "order_id", "bill_no", F.trim("item_name").alias("bill_name"))
             .distinct()
         )
-        self._orders, self._bill_names = side_by_side(
+        self._pools, self._bill_names = side_by_side(
             bill_names.sparkSession,
-            lambda: spill(sales.order_transactions()),
+            lambda: spill(sales.transaction_pools()),
             lambda: spill(bill_names),
         )
 
@@ -127,7 +130,7 @@ class NameCheck:
         """One row per receipt line, bill and differing name on that bill."""
         return (
             with_code(notice_items)
-            .join(self._orders, "txn_id")
+            .join(self._pools, "txn_id")
             .join(self._bill_names, PURCHASE)
             .where("bill_name <> trim(item_name)")
             .selectExpr("item_id", "bill_no", "bill_name", "item_name AS fiscal_name", "order_id")

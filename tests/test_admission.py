@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallybook.operators.admission import Batch, judge_files, judge_until_failure
+from tallybook.operators.admission import Batch, vet_files, vet_until_failure
 from tallybook.operators.contests import losing_files
 from tallybook.schemas import BIGINT, INT, PLACE, TEXT, schema_of
 from tests.support import files_of, frame, values
@@ -71,7 +71,7 @@ def test_a_refused_file_leaves_its_keys_free(spark):
         "f known order": [(6, 60)],
         "g equal to a stored order": [(60, 50)],
     }
-    verdicts = judge_files([batch_of(spark, files, stored=[(50, 60), (51, None)])])
+    verdicts = vet_files([batch_of(spark, files, stored=[(50, 60), (51, None)])])
     by_name = values(verdicts, "file_name", "outcome", "reason", "rows_loaded")
     assert [row[1:] for row in by_name] == [
         ("faulty", "bad_value", 0),
@@ -86,13 +86,13 @@ def test_a_refused_file_leaves_its_keys_free(spark):
 
 def test_files_can_take_their_turn_by_arrival(spark):
     batch = batch_of(spark, {"a": [(1, 1)], "b": [(1, 1)]}, stored=[])
-    verdicts = judge_files([batch], arrivals=files_of(spark, {"b": "", "a": ""}))
+    verdicts = vet_files([batch], arrivals=files_of(spark, {"b": "", "a": ""}))
     assert values(verdicts, "file_name", "outcome") == [("a", "taken_key"), ("b", "loaded")]
 
 
 def test_a_resumed_load_passes_over_finished_files_and_stops_at_a_failure(spark):
     files = {"a": [(50, 1)], "b": [(1, 1)], "c": [(2, 1)], "d": [(3, 3)], "e": [(51, 9), (51, 9)]}
-    verdicts = judge_until_failure([batch_of(spark, files, stored=[(50, None), (51, 9)])])
+    verdicts = vet_until_failure([batch_of(spark, files, stored=[(50, None), (51, 9)])])
     assert values(verdicts, "file_name", "outcome", "reason") == [
         ("a", "done", None),
         ("b", "loaded", None),

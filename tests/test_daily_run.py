@@ -54,9 +54,11 @@ def assert_mail_was_handled_once(books, drop, archive):
         (2, Decimal(97), 5),
         (3, None, 0),
     ]
-    assert values(books.load_checks.read(), "txn_id", "inet_amount", "would_link") == [
-        (10, None, True),
-        (20, None, True),
+    assert values(books.load_checks.read(), "check", "txn_id", "inet_amount", "would_link") == [
+        ("bill", 10, None, True),
+        ("bill", 20, None, True),
+        ("register", 10, None, None),
+        ("register", 20, None, None),
     ]
     assert values(books.file_quarantine.read(), "file_name", "target", "reason") == [
         ("payreg_2", "payment_register", "bad_value"),
@@ -101,11 +103,11 @@ def test_a_run_that_keeps_failing_is_finished_without_doubling(books, drop, arch
     monkeypatch.undo()
     daily.run_daily(books, drop, archive)
     assert_mail_was_handled_once(books, drop, archive)
-    assert books.runs.labels() == ["daily-000001"]
+    assert list(books.runs.labels()) == ["daily-000001"]
 
 
 def test_a_paused_run_blocks_other_loads_and_is_followed_by_the_newer_mail(books, drop, archive):
-    daily.run_daily(books, drop, archive, until=daily.Stage.JUDGED)
+    daily.run_daily(books, drop, archive, until=daily.Stage.VETTED)
     assert books.payment_register.read().isEmpty()
     with pytest.raises(RuntimeError, match="daily-000001"):
         daily.load_payment_registries(books, drop)

@@ -170,7 +170,7 @@ def test_the_name_matcher_finds_held_out_articles_without_their_codes(spark, med
     held_out = F.pmod(F.hash("order_id"), F.lit(4)) == 0
     matcher = learned_matcher.NameMatcher.fit(bill_lines.where(~held_out), receipt_lines)
 
-    receipted = set(values(receipt_lines.selectExpr("order_id", "bigint(code)")))
+    receipted = set(values(receipt_lines.selectExpr("pool", "bigint(code)")))
     uncoded = bill_lines.where(held_out & F.isnotnull("code")).withColumn(
         "item_name", F.regexp_replace("item_name", "^[0-9]+ ", "")
     )
@@ -191,9 +191,11 @@ def test_the_name_matcher_finds_held_out_articles_without_their_codes(spark, med
 def test_the_name_matcher_misses_no_pair_that_is_similar_enough(spark):
     draw = random.Random(11)
     names = [frozenset(draw.sample("abcdefghijklmn", draw.randint(1, 6))) for _ in range(120)]
-    schema = schemas.schema_of(schemas.NOTICE_ITEMS, order_id=schemas.BIGINT, code=schemas.TEXT)
+    schema = schemas.schema_of(
+        schemas.NOTICE_ITEMS, pool=schemas.BIGINT, shared=schemas.BOOLEAN, code=schemas.TEXT
+    )
     rows = [
-        {"item_id": number, "order_id": 1, "item_name": " ".join(name)}
+        {"item_id": number, "pool": 1, "shared": False, "item_name": " ".join(name)}
         for number, name in enumerate(names)
     ]
     billed, receipted = frame(spark, schema, rows[:100]), frame(spark, schema, rows[100:])

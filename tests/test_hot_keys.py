@@ -97,6 +97,25 @@ def test_the_nearest_name_is_found_across_tiles(spark, odd_data):
     assert multiset(result.collect()) == multiset(expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "fiscal_line_pairing",
+        "fiscal_name_fingerprints",
+        "fiscal_name_mismatch",
+        "fiscal_name_sync_audit",
+        "receipt_bill_differences",
+        "stream_fiscal_name_check",
+        "uncoded_name_match",
+    ],
+)
+def test_results_are_the_same_with_shared_pools(spark, monkeypatch, odd_data, name):
+    monkeypatch.setattr("tallybook.operators.sales.MAX_ORDINARY_NOTICES", 2)
+    assert set(values(sales(spark, odd_data).order_pools(), "shared")) == {True, False}
+    _, expected = run_sql(odd_data, name)
+    assert multiset(all_queries()[name](spark, odd_data).collect()) == multiset(expected)
+
+
 @pytest.mark.parametrize(
     "name", ["fiscal_line_pairing", "fiscal_name_mismatch", "notice_quarantine", "payer_statements"]
 )

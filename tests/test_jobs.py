@@ -59,7 +59,8 @@ def test_only_filled_orders_are_written(odd_books):
 def test_a_dry_run_foretells_the_rename_log(odd_books):
     planned = bills.plan_renames(odd_books, min_order=0)
     bills.plan_links(odd_books)
-    assert odd_books.bill_items.labels() == odd_books.bills.labels() == []
+    assert not odd_books.bill_items.has()
+    assert not odd_books.bills.has()
 
     lines = bills.sync_names(odd_books, min_order=0)
     assert values(odd_books.rename_log.read()) == values(planned)

@@ -54,7 +54,7 @@ def test_the_latest_update_counts_before_and_after_compaction(spark, table, monk
     for name in ("z", "y", "x", "w"):
         table.update(rows(spark, **{name: 1}), name)
         assert values(table.read()) == [(1, name), (2, "b")]
-    assert len(table.labels()) == 5
+    assert len(list(table.labels())) == 5
     assert values(before, "name") == ["a", "b"]
 
 
