@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from tallybook.schemas import MONEY_TOTAL
 
 
-def first_that_applies(otherwise: str | Column | None = None, /, **cases: Column) -> Column:
+def first_that_applies(otherwise: str | None = None, /, **cases: Column) -> Column:
     """The name of the first case whose condition is true, else ``otherwise``."""
-    verdict = F
-    for name, condition in cases.items():
-        verdict = verdict.when(condition, name)
-    return verdict.otherwise(otherwise)
+    names = (F.when(condition, name) for name, condition in cases.items())
+    return F.coalesce(*names, F.lit(otherwise))
 
 
 def is_true(condition: Column) -> Column:

@@ -6,15 +6,17 @@ and :func:`mark_repeats`).
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallybook.functions.logic import first_that_applies, is_true
 from tallybook.operators.contests import CLAIM_KEY, losing_files
-from tallybook.operators.joins import lookup, narrow_to, union_all
-from tallybook.sources.scratch import checkpoint
+from tallybook.operators.joins import lookup, union_all
+from tallybook.sources.scratch import checkpoint, counted, spill
 
 _FILE_REPORT = ["file_name", "target", "outcome", "rows_found", "faulty_rows"]
 
@@ -37,6 +39,17 @@ class Batch:
     keys: Sequence[str]
     keys_per_file: bool = False
 
+    def prepared(self) -> "Batch":
+        """The batch with its rows parsed once, and ``stored`` cut down to the range of their keys.
+
+        Ids grow with time, so Parquet statistics then skip nearly all of a large table.
+        """
+        ranges = Observation()
+        ends = (F.array(F.min(key), F.max(key)).alias(key) for key in self.keys)
+        rows = spill(self.rows.observe(ranges, *ends))
+        in_range = reduce(or_, (F.col(key).between(*ranges.get[key]) for key in self.keys))
+        return replace(self, rows=rows, stored=self.stored.where(in_range))
+
 
 def vet_files(batches: Sequence[Batch], arrivals: DataFrame | None = None) -> DataFrame:
     """Decide for each file with rows whether it loads. A refused file blocks no other.
@@ -45,18 +58,20 @@ def vet_files(batches: Sequence[Batch], arrivals: DataFrame | None = None) -> Da
     the first that applies of ``faulty``, ``repeated_key`` (within the file), ``known_key`` (in the
     table), ``taken_key`` (by an earlier file that loads) and ``loaded``.
     """
-    disputes = checkpoint(_disputed_claims(batches))
-    files = checkpoint(_tally_files(batches, disputes))
+    disputes, dispute_count = counted(spill, _disputed_claims(batches))
 
-    refused = files.where("refusal IS NOT NULL").select("file_name")
+    hopeless = [batch.rows.where("fault IS NOT NULL") for batch in batches]
+    hopeless.append(disputes.where("held OR copies > 1"))
+    refused = union_all(rows.select("file_name") for rows in hopeless).distinct()
     claims, order = lookup(disputes, refused, "file_name", how="left_anti"), ["file_name"]
     if arrivals is not None:
         order = ["received_at", "file_name"]
         claims = claims.join(arrivals.select(order), "file_name")
-    losers = losing_files(claims, order).withColumn("lost", F.lit("taken_key"))
+    losers = losing_files(claims, order, dispute_count).withColumn("lost", F.lit("taken_key"))
 
     return (
-        files.join(losers, "file_name", "left")
+        _tally_files(batches, disputes)
+        .join(losers, "file_name", "left")
         .withColumn("outcome", F.coalesce("refusal", "lost", F.lit("loaded")))
         .select(*_FILE_REPORT, *_outcome_details(F.coalesce("refusal", "lost")))
     )
@@ -68,7 +83,7 @@ def vet_until_failure(batches: Sequence[Batch]) -> DataFrame:
     A sound file whose primary keys are all stored is ``done``. The others are ``loaded`` up to the
     one that ``failed``, and ``waiting`` after it.
     """
-    disputes = checkpoint(_disputed_claims(batches))
+    disputes = spill(_disputed_claims(batches))
     done = is_true(F.expr("faulty_rows = 0 AND stored_rows = rows_found"))
     files = checkpoint(_tally_files(batches, disputes).withColumn("done", done))
 
@@ -134,7 +149,7 @@ def _outcome_details(refusal: Column) -> list[Column]:
 
 
 def _disputed_claims(batches: Sequence[Batch]) -> DataFrame:
-    """One row per file and key, for the keys that are claimed twice or are stored already.
+    """A row per file and key that is claimed twice, and one per file and key that is ``held``.
 
     These are few on an ordinary day, and all further work is on them alone.
     """
@@ -148,13 +163,9 @@ def _disputed_claims(batches: Sequence[Batch]) -> DataFrame:
         primary_spaces.append(space)
         space += len(batch.keys)
     claimed = union_all(claims)
-    held = narrow_to(union_all(stored), claimed, *CLAIM_KEY).withColumn("held", F.lit(True))
-    disputed = (
-        union_all([claimed, held])
-        .groupBy(CLAIM_KEY)
-        .agg(F.count("*").alias("holders"), F.bool_or("held").alias("held"))
-        .where("holders > 1")
-    )
+    demand = claimed.groupBy(CLAIM_KEY).count()
+    held = lookup(union_all(stored), demand, *CLAIM_KEY, how="left_semi").distinct()
+    disputed = union_all([demand.where("count > 1"), held.withColumn("held", F.lit(True))])
     return (
         lookup(claimed, disputed, *CLAIM_KEY, how="inner")
         .groupBy("file_name", *CLAIM_KEY, "held")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup
-from tallybook.sources.scratch import checkpoint, counted_checkpoint
+from tallybook.sources.scratch import checkpoint, counted
 
 EDGES_PER_TASK = 1_000_000
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     edges = edges.toDF("node", "other")
     merges = []
     for seed in count():
-        edges, remaining = counted_checkpoint(_simple(edges))
+        edges, remaining = counted(checkpoint, _simple(edges))
         if remaining <= edges_per_task:
             break
         merges.append(checkpoint(_lowest_neighbours(edges, seed)))

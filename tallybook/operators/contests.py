@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup, union_all
-from tallybook.sources.scratch import checkpoint, counted_checkpoint
+from tallybook.sources.scratch import checkpoint, counted
 
 # A claim is on one value (`key`) of one unique column (`space`).
 CLAIM_KEY = ["space", "key"]
@@ -28,24 +28,18 @@ _FREE, _IN_DOUBT, _TAKEN = range(3)
 
 
 def losing_files(
-    claims: DataFrame, order: Sequence[str], claims_per_task: int = CLAIMS_PER_TASK
+    claims: DataFrame, order: Sequence[str], at_most: int, claims_per_task: int = CLAIMS_PER_TASK
 ) -> DataFrame:
     """The ``file_name`` of each file that shares a key with an earlier file that doesn't lose.
 
     Args:
         claims: distinct rows of ``CLAIM_KEY`` and the ``order`` columns.
         order: the columns by which files take their turn, ending with ``file_name``.
+        at_most: a counted bound on the number of claims, from which the ranges are sized.
     """
     standing = F.col("standing")
     losers = []
-    while True:
-        claims, count = counted_checkpoint(claims.select(*order, *CLAIM_KEY))
-        ranges = ceil(count / claims_per_task)
-        if ranges <= 1:
-            only_range = claims.repartition(1).selectExpr("*", "true AS leads", "0 AS range_no")
-            lost = _settle_ranges(only_range, order).where(standing == _TAKEN)
-            return union_all([*losers, lost.select("file_name")])
-
+    while (ranges := ceil(at_most / claims_per_task)) > 1:
         ranged = (
             _contested(claims, order)
             .repartitionByRange(ranges, *order, *CLAIM_KEY)
@@ -53,12 +47,17 @@ def losing_files(
         )
         by_file = _settle_ranges(ranged, order).groupBy("file_name")
         standings = checkpoint(by_file.agg(F.max(standing).alias("standing")))
-        vetted = lookup(claims, standings, "file_name", how="inner")
-        undecided, won = vetted.where(standing == _IN_DOUBT), vetted.where(standing == _FREE)
+        placed = lookup(claims, standings, "file_name", how="inner")
+        undecided, won = placed.where(standing == _IN_DOUBT), placed.where(standing == _FREE)
         beaten = undecided.join(won.select(CLAIM_KEY), CLAIM_KEY, "left_semi")
         lost = union_all([standings.where(standing == _TAKEN), beaten]).select("file_name")
         losers.append(checkpoint(lost.distinct()))
-        claims = lookup(undecided, losers[-1], "file_name", how="left_anti")
+        still_open = lookup(undecided, losers[-1], "file_name", how="left_anti")
+        claims, at_most = counted(checkpoint, still_open.select(*order, *CLAIM_KEY))
+
+    only_range = claims.repartition(1).selectExpr("*", "true AS leads", "0 AS range_no")
+    lost = _settle_ranges(only_range, order).where(standing == _TAKEN)
+    return union_all([*losers, lost.select("file_name")])
 
 
 def _contested(claims: DataFrame, order: Sequence[str]) -> DataFrame:

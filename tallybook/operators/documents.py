@@ -10,7 +10,7 @@ from tallybook.functions.logic import seconds_between
 from tallybook.functions.text import decode_text, detect_charset, text_lines
 from tallybook.operators.joins import lookup
 from tallybook.operators.routing import DATE_LABELS, date_value, document_class, markers_in
-from tallybook.operators.scans import BLOCK, with_block
+from tallybook.operators.scans import BLOCK, BLOCK_LINES, with_block
 from tallybook.provider import DEFAULT_PROVIDER, Provider
 from tallybook.schemas import DATE
 from tallybook.sources.scratch import checkpoint
@@ -88,7 +88,8 @@ def split_lines(documents: DataFrame) -> DataFrame:
 
 def routed_lines(documents: DataFrame) -> DataFrame:
     """The documents' lines in the form of ``routing.route_lines``, long files spread over tasks."""
-    return with_block(split_lines(documents)).repartition(*BLOCK)
+    sized = documents.withColumn("many_blocks", F.octet_length("text") >= BLOCK_LINES)
+    return with_block(split_lines(sized)).repartition(*BLOCK)
 
 
 def archive_entries(documents: DataFrame) -> DataFrame:

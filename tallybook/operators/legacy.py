@@ -16,7 +16,7 @@ from tallybook.functions.fields import (
 from tallybook.functions.logic import first_that_applies
 from tallybook.functions.text import WINDOWS_1251, decode_text
 from tallybook.operators.documents import with_registry_date
-from tallybook.operators.registries import checked_payments, is_payment_row
+from tallybook.operators.registries import checked_payments
 from tallybook.provider import DEFAULT_PROVIDER, PAYMENT_DATE_LABEL, Provider
 from tallybook.schemas import PAYMENTS
 
@@ -40,7 +40,7 @@ def payment_rows(routed: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> Da
     """The rows of old registries. A row that is laid out wrongly has no values at all."""
     width = len(LEGACY_FIELDS)
     lines = (
-        routed.where(is_payment_row(provider))
+        routed.where(F.col("line").contains(provider.shop))
         .withColumn("cut", split_outside_quotes(drop_separator_blanks(F.col("line")), ";"))
         .withColumn("laid_out", F.expr(f"(size(cut) = {width + 1} AND cut[{width}] = '') IS TRUE"))
         .withColumn("registry_date", F.expr("if(laid_out, registry_date, NULL)"))
@@ -53,6 +53,6 @@ def payment_rows(routed: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> Da
 def order_entries(routed: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> DataFrame:
     """Each row's client id as ``entry``, unquoted, if it has a digit anywhere."""
     client_id = F.get(registry_fields(F.col("line")), 1)
-    return routed.where(is_payment_row(provider) & client_id.rlike("[0-9]")).select(
+    return routed.where(F.col("line").contains(provider.shop) & client_id.rlike("[0-9]")).select(
         "file_name", "line_no", F.replace(client_id, F.lit('"')).alias("entry")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.fields import read_fields
 from tallybook.functions.logic import any_null, first_that_applies, or_zero
 from tallybook.functions.text import after_label, strip_white_space
-from tallybook.operators.scans import carry_forward
+from tallybook.operators.scans import FILE, carry_forward
 from tallybook.provider import ITEM_PRICE_UNIT, NOTICE_AMOUNT_UNIT, NOTICE_LABELS
 from tallybook.schemas import BIGINT, MONEY, NOTICE_HEADERS, QUANTITY, schema_of
 
@@ -53,7 +53,7 @@ def header_texts(routed: DataFrame) -> DataFrame:
     return (
         carry_forward(labels, "opened_at")
         .where("opened_at IS NOT NULL")
-        .groupBy("file_name", "opened_at")
+        .groupBy(*FILE, "opened_at")
         .agg(*first_values, bad_labels.alias("bad_labels"))
         .withColumnRenamed("opened_at", "line_no")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.fields import read_value
 from tallybook.functions.logic import first_that_applies
-from tallybook.operators.scans import BLOCK, with_block
+from tallybook.operators.scans import BLOCK, FILE, with_block
 from tallybook.provider import (
     DEFAULT_PROVIDER,
     NOTICE_LABELS,
@@ -98,9 +98,11 @@ def route_lines(lines: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> Data
         "no_real_day": (F.bool_or, value.isNotNull() & day.isNull()),
         "first_day": (F.min, day),
         "last_day": (F.max, day),
+        "first_block": (F.min, F.col("block")),
+        "last_block": (F.max, F.col("block")),
     }
     blocked = with_block(lines)
-    whole_file = Window.partitionBy("file_name")
+    whole_file = Window.partitionBy(FILE)
     doc_class = document_class(F.col("has_payments"), F.col("has_refunds"), F.col("has_notice"))
     routes = (
         blocked.groupBy(BLOCK)
@@ -112,6 +114,7 @@ def route_lines(lines: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> Data
             doc_class.alias("doc_class"),
             F.expr("if(bad_date, NULL, first_day) AS registry_date"),
             "bad_date",
+            F.expr("first_block < last_block AS many_blocks"),
         )
     )
     return blocked.repartition(*BLOCK).join(routes, BLOCK)

@@ -10,25 +10,31 @@ from tallybook.sources.scratch import checkpoint
 
 # The most lines of one file that are ever handled as a unit.
 BLOCK_LINES = 8192
-BLOCK = ["file_name", "block"]
+# File names mostly begin alike, which makes them slow to sort; a hash in front avoids that.
+FILE = ["file_hash", "file_name"]
+BLOCK = [*FILE, "block"]
 
 
 def with_block(lines: DataFrame) -> DataFrame:
-    """Add ``block``, which cuts each file into runs of at most ``BLOCK_LINES`` lines."""
-    return lines.withColumn("block", F.expr(f"line_no div {BLOCK_LINES}"))
+    """Add the ``BLOCK`` columns, which cut each file into runs of at most ``BLOCK_LINES`` lines."""
+    return lines.selectExpr(
+        "*", "xxhash64(file_name) AS file_hash", f"line_no div {BLOCK_LINES} AS block"
+    )
 
 
 def carry_forward(lines: DataFrame, column: str) -> DataFrame:
     """Fill each null in ``column`` with the nearest value above it in the same file.
 
-    Each block is scanned on its own. What it inherits comes from a scan over one row per block.
+    Each block is scanned on its own. What it inherits comes from a scan over one row per block,
+    which only files marked ``many_blocks`` need.
     """
     last_value = F.last(column, ignorenulls=True)
     earlier_blocks = (
-        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
     inherited = (
-        lines.groupBy(BLOCK)
+        lines.where("many_blocks")
+        .groupBy(BLOCK)
         .agg(F.expr(f"max_by({column}, if({column} IS NULL, NULL, line_no)) AS {column}"))
         .select(*BLOCK, last_value.over(earlier_blocks).alias("inherited"))
         .where("inherited IS NOT NULL")

@@ -153,10 +153,9 @@ def run_legacy(books: Books, drop: DropFolder, archive: Archive) -> DataFrame:
 
 
 def _vetted_load(books: Books, drop: DropFolder, kind: Kind) -> Load:
-    load = Load(books, next_label(books, kind.target), [kind])
+    load = Load(books, next_label(books, kind.target), [kind], only_these=True)
     with drop.scan() as files:
-        decoded = documents.read_documents(files, books.provider)
-        load.take_in(decoded.where(F.col("doc_class") == kind.doc_class))
+        load.take_in(documents.read_documents(files, books.provider))
     load.vet()
     return load
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.identifiers import article_code
-from tallybook.operators.joins import lookup, union_all
+from tallybook.operators.joins import lookup, narrow_to, union_all
 from tallybook.operators.sales import POOL, Sales
 from tallybook.session import side_by_side
 from tallybook.sources.scratch import checkpoint, spill
@@ -66,7 +66,7 @@ class NameMatcher:
             "probability",
         )
         best = (
-            _candidates(bill_lines, receipt_lines, self.lexicon)
+            _candidates(bill_lines, narrow_to(receipt_lines, bill_lines, *POOL), self.lexicon)
             .withColumn("probability", F.round(1 / (1 + F.exp(-self.log_odds)), 6))
             .groupBy(F.struct(*_LINE).alias("line"))
             .agg(F.min(choice).alias("best"))
@@ -184,35 +184,56 @@ def _weigh_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The features of every pair of lines of one pool that reaches ``MIN_SIMILARITY``.
+def _similar_names(
+    bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame
+) -> DataFrame:
+    """Every ``item_name`` and ``fiscal_name`` of one pool that reach ``MIN_SIMILARITY``.
 
-    Lines meet only through a word that is a probe of both, never as all the pairs of a pool.
+    Names meet only through a word that is a probe of both, never as all the pairs of a pool.
     """
+    sides = [lines.select(*POOL, "item_name").distinct() for lines in (bill_lines, receipt_lines)]
     names = union_all(lines.select("item_name") for lines in (bill_lines, receipt_lines))
     weighed = spill(_weigh_names(names, lexicon))
-    billed = bill_lines.select(*_LINE, "code").distinct().join(weighed, "item_name")
-    receipted = (
+    billed, receipted = (
+        side.join(weighed, "item_name").withColumn("probe", F.explode("probes")) for side in sides
+    )
+    others = receipted.selectExpr(*POOL, "probe", "struct(item_name, units, probes) AS other")
+    similarity = "(size(units) + size(other.units)) / size(array_union(units, other.units)) - 1"
+    return (
+        billed.join(others, [*POOL, "probe"])
+        .where("probe = get(array_intersect(probes, other.probes), 0)")
+        .selectExpr(
+            *POOL,
+            "item_name",
+            "other.item_name AS fiscal_name",
+            f"round({similarity}, 3) AS similarity",
+        )
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+    )
+
+
+def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The features of each pair of distinct lines whose names are similar."""
+    receipts = (
         receipt_lines.groupBy(*_LINE, "code")
         .agg(F.min("item_id").alias("item_id"))
-        .join(weighed, "item_name")
-        .selectExpr(*POOL, "struct(*) AS receipt", "explode(probes) AS probe")
+        .selectExpr(
+            *POOL, "item_id", "item_name AS fiscal_name", "struct(qty, price, code) AS other"
+        )
     )
-    similarity = "(size(units) + size(receipt.units)) / size(array_union(units, receipt.units)) - 1"
     return (
-        billed.withColumn("probe", F.explode("probes"))
-        .join(receipted, [*POOL, "probe"])
-        .where("probe = get(array_intersect(probes, receipt.probes), 0)")
+        _similar_names(bill_lines, receipt_lines, lexicon)
+        .join(bill_lines.select(*_LINE, "code").distinct(), [*POOL, "item_name"])
+        .join(receipts, [*POOL, "fiscal_name"])
         .selectExpr(
             *_LINE,
-            "receipt.item_id",
-            "receipt.item_name AS fiscal_name",
-            f"round({similarity}, 3) AS similarity",
-            "int((qty = receipt.qty) IS TRUE) AS same_qty",
-            "int((price = receipt.price) IS TRUE) AS same_price",
-            "ltrim('0', code) = ltrim('0', receipt.code) AS same_code",
+            "item_id",
+            "fiscal_name",
+            "similarity",
+            "int((qty = other.qty) IS TRUE) AS same_qty",
+            "int((price = other.price) IS TRUE) AS same_price",
+            "ltrim('0', code) = ltrim('0', other.code) AS same_code",
         )
-        .where(F.col("similarity") >= MIN_SIMILARITY)
     )
 
 

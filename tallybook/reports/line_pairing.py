@@ -35,7 +35,7 @@ def pair_lines(sales: Sales, min_order: int | None = None) -> DataFrame:
 
 
 def _order_lines(sales: Sales) -> DataFrame:
-    """The coded lines of both sides by order. Of a shared pool, an order gets what it bought."""
+    """The coded lines of both sides, by order."""
     line = ["code", "qty", "item_name"]
     sides = [
         sales.lines_by_order().selectExpr(
@@ -45,14 +45,26 @@ def _order_lines(sales: Sales) -> DataFrame:
             "if(shared, NULL, pool) AS order_id", *line, *POOL, "item_id", "false AS billed"
         ),
     ]
-    lines = spill(union_all(sides).where("code IS NOT NULL AND qty IS NOT NULL"))
+    coded = spill(union_all(sides).where("code IS NOT NULL AND qty IS NOT NULL"))
+    lines = coded.withColumn("name", F.trim("item_name"))
+    if lines.where("shared").isEmpty():
+        return lines.drop(*POOL)
+    return union_all([lines.where("shared IS NOT TRUE"), _shares(lines, sales)]).drop(*POOL)
 
-    shared_lines = lines.where("shared").drop("order_id")
-    if not shared_lines.isEmpty():
-        bought = lines.where("billed").select(_GROUP).distinct()
-        wanted = bought.join(sales.order_pools().where("shared"), "order_id").drop("bill_repeats")
-        lines = union_all([lines.where("shared IS NOT TRUE"), wanted.join(shared_lines, PURCHASE)])
-    return lines.drop(*POOL).withColumn("name", F.trim("item_name"))
+
+def _shares(lines: DataFrame, sales: Sales) -> DataFrame:
+    """The receipt lines of shared pools that each order could pair.
+
+    An order with n bill lines of a purchase can't get past the first n receipt lines of any name.
+    """
+    offered = _with_position(lines.where("shared").drop("order_id"), *PURCHASE, "name")
+    bought = lines.where("billed").groupBy(_GROUP).count()
+    return (
+        bought.join(sales.order_pools().where("shared"), "order_id")
+        .withColumn("position", F.expr("explode(sequence(1, count))"))
+        .join(offered, [*PURCHASE, "position"])
+        .select(lines.columns)
+    )
 
 
 def _uneven_names(lines: DataFrame) -> DataFrame:

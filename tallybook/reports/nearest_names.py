@@ -1,50 +1,110 @@
-"""The closest receipt name, by edit distance, for bill lines that have no article code."""
+"""The closest receipt name, by edit distance, for bill lines that have no article code.
+
+The search is exact. A name has few candidates as a rule, and is measured against each. Where an
+order or a transaction offers many, a cheap lower bound first rules out nearly all of them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import lookup, narrow_to, union_all
 from tallybook.operators.sales import POOL, Sales
+from tallybook.sources.scratch import checkpoint, counted, spill
 
-# The receipt names of a large pool are compared in tiles of about this many.
+# A group with more receipt names than this is crowded, and is searched in tiles of this size.
 TILE_NAMES = 256
 
 _GROUP = [*POOL, "qty"]
+_WANTED = [*_GROUP, "name"]
+_DISTANCE = "levenshtein(name, trim(fiscal_name))"
 
+# A sketch has one bit for each pair of adjacent characters in a name, hashed into this many words.
+_SKETCH_WORDS = 4
 
-def nearest_receipt_names(sales: Sales, tile_names: int = TILE_NAMES) -> DataFrame:
-    """For each distinct uncoded bill line, the nearest receipt line of its order and quantity.
 
-    The search is exact. Each distinct name is measured once against each distinct receipt name,
-    and only the best so far is kept, so pairs are never stored or shuffled.
-    """
-    lines = (
+def nearest_receipt_names(sales: Sales, tile_names: int = TILE_NAMES) -> DataFrame:
+    """For each distinct uncoded bill line, the nearest receipt line of its order and quantity."""
+    lines = spill(
         sales.bill_lines()
         .where("item_name IS NOT NULL AND code IS NULL")
         .select(*_GROUP, "bill_no", "item_name", F.trim("item_name").alias("name"))
     )
-    offers = (
-        sales.receipt_lines()
+    offers = spill(
+        narrow_to(sales.receipt_lines(), lines, *_GROUP)
         .groupBy(*_GROUP, F.col("item_name").alias("fiscal_name"))
         .agg(F.min("item_id").alias("item_id"))
     )
-    tiling = offers.groupBy(_GROUP).agg(F.ceil(F.count("*") / tile_names).alias("tiles"))
-
-    names = lookup(lines.select(*_GROUP, "name").distinct(), tiling, *_GROUP, how="inner")
-    in_every_tile = names.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-    in_one_tile = lookup(offers, tiling, *_GROUP, how="inner").withColumn(
-        "tile", F.expr("pmod(xxhash64(fiscal_name), tiles)")
-    )
-    distance = F.levenshtein("name", F.trim("fiscal_name")).alias("distance")
     nearest = (
-        in_every_tile.repartition(*_GROUP, "tile")
-        .join(in_one_tile, [*_GROUP, "tile"])
-        .groupBy(*_GROUP, "name")
-        .agg(F.min(F.struct(distance, "item_id", "fiscal_name")).alias("best"))
+        _contenders(lines.select(_WANTED).distinct(), offers, tile_names)
+        .groupBy(_WANTED)
+        .agg(F.expr(f"min(struct({_DISTANCE} AS distance, item_id, fiscal_name)) AS best"))
     )
     return (
-        lookup(lines, nearest, *_GROUP, "name", how="inner")
+        lookup(lines, nearest, *_WANTED, how="inner")
         .groupBy("bill_no", "item_name", "qty")
         .agg(F.min("best").alias("best"))
         .select("bill_no", "item_name", "qty", "best.item_id", "best.fiscal_name", "best.distance")
     )
+
+
+def _contenders(names: DataFrame, offers: DataFrame, tile_names: int) -> DataFrame:
+    """Each name beside the offers of its group that may be the nearest."""
+    tiling = offers.groupBy(_GROUP).agg(F.ceil(F.count("*") / tile_names).alias("tiles"))
+    crowded, crowded_groups = counted(checkpoint, tiling.where("tiles > 1"))
+    if not crowded_groups:
+        return names.join(offers, _GROUP)
+    ordinary = lookup(names, crowded, *_GROUP, how="left_anti").join(offers, _GROUP)
+    in_crowds = (lookup(side, crowded, *_GROUP, how="inner") for side in (names, offers))
+    return union_all([ordinary, _within_reach(*in_crowds)])
+
+
+def _within_reach(names: DataFrame, offers: DataFrame) -> DataFrame:
+    """Measure each name against its most promising offer, and keep the offers that could beat it.
+
+    Bounds are folded or filtered in the task that computes them, so they are never shuffled.
+    """
+    tile, tasks = [*_GROUP, "tile"], names.sparkSession.sparkContext.defaultParallelism
+    offers = spill(
+        _with_sketch(offers, "trim(fiscal_name)", "offered").selectExpr(
+            "* EXCEPT (tiles)", "pmod(xxhash64(fiscal_name), tiles) AS tile"
+        )
+    )
+    names = spill(_with_sketch(names, "name", "wanted"))
+
+    def bounded(searchers: DataFrame) -> DataFrame:
+        in_every_tile = searchers.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
+        pairs = in_every_tile.repartition(4 * tasks, *tile).join(offers, tile)
+        return pairs.withColumn("at_least", F.expr(_lower_bound("wanted", "offered")))
+
+    reach = (
+        bounded(names)
+        .groupBy(_WANTED)
+        .agg(F.min_by("item_id", "at_least").alias("item_id"))
+        .join(offers, [*_GROUP, "item_id"])
+        .selectExpr(*_WANTED, f"{_DISTANCE} AS reach")
+    )
+    return bounded(names.join(reach, _WANTED)).where("at_least <= reach")
+
+
+def _with_sketch(rows: DataFrame, text: str, prefix: str) -> DataFrame:
+    bit = f"pmod(hash(a, b), {64 * _SKETCH_WORDS})"
+    words = (
+        f"aggregate(filter(bits, bit -> bit div 64 = {word}), 0L,"
+        f" (found, bit) -> found | shiftleft(1L, bit % 64)) AS {prefix}_{word}"
+        for word in range(_SKETCH_WORDS)
+    )
+    return (
+        rows.selectExpr("*", f"array_remove(split({text}, ''), '') AS chars")
+        .selectExpr("*", f"zip_with(chars, slice(chars, 2, size(chars)), (a, b) -> {bit}) AS bits")
+        .selectExpr(*rows.columns, f"size(chars) AS {prefix}_length", *words)
+    )
+
+
+def _lower_bound(one: str, other: str) -> str:
+    """An edit changes the length by at most one, and breaks at most two pairs of characters."""
+
+    def edits(start: str, end: str) -> str:
+        lost = (f"bit_count({start}_{word} & ~{end}_{word})" for word in range(_SKETCH_WORDS))
+        return f"({' + '.join(lost)} + 1) div 2"
+
+    return f"greatest(abs({one}_length - {other}_length), {edits(one, other)}, {edits(other, one)})"

@@ -105,7 +105,7 @@ RUN_LOG = schema_of(
     items_loaded=BIGINT,
     item_fault=TEXT,
 )
-RUNS = schema_of(run=TEXT, doc_class=TEXT, outcome=TEXT, files=BIGINT, rows_loaded=BIGINT)
+RUNS = schema_of(run=TEXT, finished_at=T.TimestampType())
 
 # What was set aside, and why.
 FILE_QUARANTINE = schema_of(file_name=TEXT, target=TEXT, reason=TEXT, text_md5=TEXT)

@@ -11,10 +11,14 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Split a hot join partition even if the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Document text compresses well and is costly to parse, so small loads need all cores too.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for these jobs. Without ``master`` it is left to ``spark-submit``."""
     builder = SparkSession.builder.appName("tallybook").config(
         map={
@@ -23,7 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] = {}) -
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A load compiles some 300 classes, which a stream needs again for every micro-batch.
             "spark.sql.codegen.cache.maxEntries": "2000",
-            **settings,
+            **(settings or {}),
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

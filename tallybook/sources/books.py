@@ -47,9 +47,10 @@ class Books:
         self,
         spark: SparkSession,
         root: str,
-        seeds: Mapping[str, str] = {},
+        seeds: Mapping[str, str] | None = None,
         provider: Provider = DEFAULT_PROVIDER,
     ):
+        seeds = seeds or {}
         if unknown := sorted(set(seeds) - set(SEEDED_TABLES)):
             raise ValueError(f"no such table to seed: {', '.join(unknown)}")
         apply_defaults(spark)

@@ -24,7 +24,7 @@ BUNDLES = "bundles"
 MAX_LOOSE_FILES = 5_000
 
 # Names that every file system can hold and that Spark's file sources don't pass over.
-_PLAIN_NAME = r"^(?!.*_COPYING_)[A-Za-z0-9-][\w ().-]{0,200}\z"
+_PLAIN_NAME = rf"^(?!{BUNDLES}\z|.*_COPYING_)[A-Za-z0-9-][\w ().-]{{0,200}}\z"
 
 # Most documents have under a kilobyte; by default Spark would give a task only 32 of them.
 _SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
@@ -71,7 +71,7 @@ class DropFolder:
     def deliver(self, files: DataFrame, max_loose_files: int = MAX_LOOSE_FILES) -> None:
         """Put a table of raw files into the folder: loose where that works, else in bundles."""
         bundles = f"{self.path}/{BUNDLES}"
-        if files.count() > max_loose_files:
+        if not files.select("file_name").offset(max_loose_files).isEmpty():
             files.write.mode("append").parquet(bundles)
             return
 

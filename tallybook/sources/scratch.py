@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -47,12 +47,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`checkpoint`, counting the rows in the same pass."""
-    tally = Observation()
-    return checkpoint(rows.observe(tally, F.count("*").alias("rows"))), tally.get["rows"]
-
-
 def spill(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet.
 
@@ -61,3 +55,9 @@ def spill(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "spill")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def counted(store: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[DataFrame, int]:
+    """Apply :func:`checkpoint` or :func:`spill` to ``rows``, and count them in the same pass."""
+    tally = Observation()
+    return store(rows.observe(tally, F.count("*").alias("rows"))), tally.get["rows"]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallybook.operators.joins import narrow_to
 from tallybook.sources.storage import find_paths
 
 # Updates that may pile up on a table before it is rewritten with them folded in.
@@ -73,7 +74,8 @@ class Table:
     def append_new(self, rows: DataFrame, keys: list[str], label: str | None = None) -> DataFrame:
         """Add those of ``rows`` whose ``keys`` the table doesn't hold yet."""
         if self._current():
-            rows = rows.join(self.read(), keys, "left_anti").select(rows.columns)
+            held = narrow_to(self.read(), rows, *keys)
+            rows = rows.join(held, keys, "left_anti").select(rows.columns)
         return self.append(rows, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:

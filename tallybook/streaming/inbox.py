@@ -32,9 +32,8 @@ def load_payments(books: Books, files: DataFrame, schedule: Schedule) -> Streami
     """Load arriving payment registries, each whole or not at all, in the order they come."""
 
     def apply(batch: DataFrame, label: str) -> None:
-        load = Load(books, label, [PAYMENTS], by_arrival=True)
-        decoded = documents.read_documents(batch, books.provider)
-        load.take_in(decoded.where("doc_class = 'payments'"))
+        load = Load(books, label, [PAYMENTS], by_arrival=True, only_these=True)
+        load.take_in(documents.read_documents(batch, books.provider))
         load.vet()
         side_by_side(books.spark, partial(load.store, PAYMENTS), load.quarantine)
         load.finish()

@@ -57,7 +57,8 @@ def tangled_claims():
 @pytest.mark.parametrize("claims_per_task", [10_000, 150])
 def test_contests_end_as_if_files_were_taken_one_by_one(spark, claims_per_task):
     wanted = tangled_claims()
-    losers = losing_files(claims_of(spark, wanted), ["file_name"], claims_per_task)
+    claims = claims_of(spark, wanted)
+    losers = losing_files(claims, ["file_name"], claims.count(), claims_per_task)
     assert values(losers, "file_name") == losers_one_by_one(wanted)
 
 

@@ -91,9 +91,11 @@ def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_task):
     assert all(component in nodes for component, nodes in groups.items())
 
 
-def test_the_nearest_name_is_found_across_tiles(spark, odd_data):
-    _, expected = run_sql(odd_data, "uncoded_name_match")
-    result = nearest_receipt_names(sales(spark, odd_data), tile_names=2)
+@pytest.mark.parametrize("snapshot", ["medium_data", "odd_data"])
+def test_the_nearest_name_is_found_in_crowded_groups(spark, request, snapshot):
+    data_dir = request.getfixturevalue(snapshot)
+    _, expected = run_sql(data_dir, "uncoded_name_match")
+    result = nearest_receipt_names(sales(spark, data_dir), tile_names=2)
     assert multiset(result.collect()) == multiset(expected)
 
 
