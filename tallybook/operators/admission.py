@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.logic import first_that_applies, is_true
 from tallybook.operators.contests import CLAIM_KEY, losing_files
 from tallybook.operators.joins import lookup, union_all
+from tallybook.schemas import UNIQUE_KEYS
 from tallybook.sources.scratch import checkpoint, counted, spill
 
 _FILE_REPORT = ["file_name", "target", "outcome", "rows_found", "faulty_rows"]
@@ -39,6 +40,11 @@ class Batch:
     keys: Sequence[str]
     keys_per_file: bool = False
 
+    @classmethod
+    def into(cls, target: str, rows: DataFrame, stored: DataFrame) -> "Batch":
+        """A batch under the ``UNIQUE_KEYS`` of its target."""
+        return cls(target, rows, stored, UNIQUE_KEYS[target])
+
     def prepared(self) -> "Batch":
         """The batch with its rows parsed once, and ``stored`` cut down to the range of their keys.
 
@@ -183,7 +189,8 @@ def _tally_files(batches: Sequence[Batch], disputes: DataFrame) -> DataFrame:
     by_fault = rows.groupBy("file_name", "target", "fault").agg(
         F.count("*").alias("row_count"), F.min("line_no").alias("line_no")
     )
-    tallies = union_all([by_fault, disputes]).groupBy("file_name").agg(
+    by_file = union_all([by_fault, disputes]).groupBy("file_name")
+    tallies = by_file.agg(
         F.max("target").alias("target"),
         F.sum("row_count").alias("rows_found"),
         F.expr("sum(if(fault IS NULL, 0, row_count)) AS faulty_rows"),

@@ -1,13 +1,15 @@
 """Notice headers and receipt lines from the routed lines of notice letters."""
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.fields import read_fields
 from tallybook.functions.logic import any_null, first_that_applies, or_zero
-from tallybook.functions.text import after_label, strip_white_space
+from tallybook.functions.text import strip_white_space
 from tallybook.operators.scans import FILE, carry_forward
 from tallybook.provider import ITEM_PRICE_UNIT, NOTICE_AMOUNT_UNIT, NOTICE_LABELS
 from tallybook.schemas import BIGINT, MONEY, NOTICE_HEADERS, QUANTITY, schema_of
@@ -16,22 +18,25 @@ from tallybook.schemas import BIGINT, MONEY, NOTICE_HEADERS, QUANTITY, schema_of
 _ID_SERIES = 65536
 
 
+def _is_label(name: str) -> Column:
+    """Whether the line is the one that states this header column."""
+    line, label = F.col("line"), NOTICE_LABELS[name]
+    if name == "amount":
+        return line.like(f"{label}%{NOTICE_AMOUNT_UNIT}")
+    return line.startswith(label)
+
+
 def _label_value(name: str) -> Column:
     """What the line states for a header column, as written; null if it isn't that label's line."""
-    line, label = F.col("line"), NOTICE_LABELS[name]
-    if name != "amount":
-        return after_label(line, label)
-    value_length = F.length(line) - len(label + NOTICE_AMOUNT_UNIT)
-    is_amount = line.startswith(label) & line.endswith(NOTICE_AMOUNT_UNIT) & (value_length >= 0)
-    return F.when(is_amount, F.substr(line, F.lit(len(label) + 1), value_length))
+    rest = F.substr("line", F.lit(len(NOTICE_LABELS[name]) + 1))
+    if name == "amount":
+        rest = F.left(rest, F.length(rest) - len(NOTICE_AMOUNT_UNIT))
+    return F.when(_is_label(name), rest)
 
 
-def _labelled(routed: DataFrame) -> DataFrame:
-    return (
-        routed.where("doc_class = 'notice'")
-        .withColumns({name: _label_value(name) for name in NOTICE_LABELS})
-        .withColumn("is_label", F.coalesce(*NOTICE_LABELS).isNotNull())
-    )
+def _letter_lines(routed: DataFrame) -> DataFrame:
+    is_any_label = reduce(or_, map(_is_label, NOTICE_LABELS))
+    return routed.where("doc_class = 'notice'").withColumn("is_label", is_any_label)
 
 
 def header_texts(routed: DataFrame) -> DataFrame:
@@ -41,8 +46,9 @@ def header_texts(routed: DataFrame) -> DataFrame:
     come in any order but each must come once; of a repeated label the first counts.
     """
     labels = (
-        _labelled(routed)
+        _letter_lines(routed)
         .where("is_label")
+        .withColumns({name: _label_value(name) for name in NOTICE_LABELS})
         .withColumn("opened_at", F.expr("if(notice_id IS NULL, NULL, line_no)"))
     )
     first_values = [
@@ -79,8 +85,10 @@ def item_texts(routed: DataFrame) -> DataFrame:
     star before it and the last blank before that. A single pattern for all three would backtrack
     for minutes on a long line of free text.
     """
-    candidates = _labelled(routed).where(
-        F.col("txn_id").isNotNull() | (F.col("line").contains(ITEM_PRICE_UNIT) & ~F.col("is_label"))
+    candidates = (
+        _letter_lines(routed)
+        .where(_is_label("txn_id") | F.col("line").contains(ITEM_PRICE_UNIT))
+        .withColumn("txn_id", _label_value("txn_id"))
     )
 
     def before_last(column: str, mark: str) -> Column:

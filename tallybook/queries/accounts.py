@@ -87,6 +87,11 @@ def fee_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.fit_tariffs(table(spark, data_dir, "payment_register"))
 
 
+def fee_overcharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments of which the provider kept clearly more than its tariff."""
+    return models.overcharged_fees(table(spark, data_dir, "payment_register"))
+
+
 def refund_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A refund probability for every payment, learned from the older ones."""
     return models.refund_risks(*tables(spark, data_dir, *_REGISTERS))

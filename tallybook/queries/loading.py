@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook import schemas
+from tallybook.operators import registries
 from tallybook.operators.joins import union_all
+from tallybook.operators.routing import route_lines
 from tallybook.plans import backlog, bills, daily
 from tallybook.plans.archive import Archive
-from tallybook.queries.snapshot import new_archive, new_books, open_books, table
+from tallybook.queries.snapshot import new_archive, new_books, open_books, table, tables
+from tallybook.reports import reconciliation
 from tallybook.sources.replay import dropped
 from tallybook.sources.scratch import new_folder
 
@@ -98,6 +101,13 @@ def payment_backlog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.load_payment_files(books, lines).drop("target", "reason")
 
 
+def stranded_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backlog's sound payments that stay unloaded because their registries are refused."""
+    lines, stored = tables(spark, data_dir, "document_lines", "payment_register")
+    rows = registries.payment_rows(route_lines(lines))
+    return reconciliation.stranded_payments(rows, stored)
+
+
 def staged_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each staged registry when their stopped load goes on."""
     books, lines = new_books(spark, data_dir), table(spark, data_dir, "staged_lines")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.logic import is_true
 from tallybook.operators.joins import lookup
 from tallybook.reports.ledgers import in_home_currency
+from tallybook.schemas import MONEY_TOTAL
 
 WEEK = 7
 
@@ -34,6 +35,26 @@ def fit_tariffs(payments: DataFrame) -> DataFrame:
     )
 
 
+def overcharged_fees(payments: DataFrame, tolerance: float = 0.25) -> DataFrame:
+    """The payments whose fee is above their method's fitted tariff, as claims on the provider.
+
+    A fee counts if it exceeds the tariff by more than the share ``tolerance`` and by more than 1.
+    """
+    tariff_fee = F.expr("fixed_fee + fee_rate * amount").try_cast(MONEY_TOTAL)
+    return (
+        lookup(_priced_payments(payments), fit_tariffs(payments), "payment_type", how="inner")
+        .select(
+            "txn_id",
+            "payment_type",
+            "amount",
+            F.expr("amount - net_amount").cast(MONEY_TOTAL).alias("fee"),
+            tariff_fee.alias("tariff_fee"),
+        )
+        .withColumn("excess", F.expr("fee - tariff_fee").cast(MONEY_TOTAL))
+        .where(F.col("excess") > F.greatest(tolerance * F.abs("tariff_fee"), F.lit(1)))
+    )
+
+
 def forecast_takings(payments: DataFrame, horizon_days: int = 14) -> DataFrame:
     """Daily takings per payment method for the days after the register ends.
 

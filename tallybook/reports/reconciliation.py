@@ -10,6 +10,7 @@ from tallybook.functions.logic import (
     or_zero,
     seconds_between,
 )
+from tallybook.operators.admission import Batch, vet_files
 from tallybook.operators.joins import lookup
 from tallybook.operators.linking import awaits_payment, order_payments
 
@@ -153,3 +154,25 @@ def double_paid_orders(notices: DataFrame) -> DataFrame:
             F.min(since_first).alias("seconds_to_second"),
         )
     )
+
+
+def stranded_payments(rows: DataFrame, payments: DataFrame) -> DataFrame:
+    """The sound payments that only refused registries have, each at the first place it stands.
+
+    This is the money that waits for a corrected copy, which tells what to ask the provider for.
+
+    Args:
+        rows: parsed registry rows.
+        payments: the register before these files load.
+    """
+    batch = Batch.into("payment_register", rows, payments).prepared()
+    reasons = vet_files([batch]).select("file_name", "reason")
+    sightings = lookup(batch.rows.where("fault IS NULL"), reasons, "file_name")
+    first = F.min(F.struct("file_name", "line_no", "order_id", "amount", "currency", "reason"))
+    return (
+        sightings.groupBy("txn_id")
+        .agg(first.alias("first"), F.count("*").alias("copies"), F.count("reason").alias("refused"))
+        .where("refused = copies")
+        .join(batch.stored, "txn_id", "left_anti")
+        .select("txn_id", "first.*", "copies")
+    )

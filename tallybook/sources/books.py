@@ -23,13 +23,6 @@ SEEDED_TABLES = (
     "web_orders",
 )
 
-# The columns in which a load lets no value occur twice, the primary key first.
-UNIQUE_KEYS = {
-    "payment_register": ("txn_id", "order_id"),
-    "refund_register": ("txn_id",),
-    "notices": ("notice_id",),
-}
-
 # Loaded rows remember where they came from; for seeded rows that is null.
 _SOURCE_FILE = schema_of(source_file=schemas.TEXT)
 _SOURCE_LINE = schema_of(_SOURCE_FILE, line_no=schemas.BIGINT)
@@ -97,6 +90,12 @@ class Books:
             raise KeyError(f"the books have no table {name!r}")
         return table
 
+    def require_no_open_load(self, but: str | None = None) -> None:
+        """Fail if a stopped load has promised keys to its files that the tables don't show yet."""
+        latest = next(self.run_log.labels(), but)
+        if latest != but and not self.runs.has(latest):
+            raise RuntimeError(f"load {latest} was stopped; run its job again first")
+
     def sales(self) -> Sales:
         """The bills and receipts as they are now."""
         tables = (self.bill_items, self.bills, self.notices, self.notice_items)

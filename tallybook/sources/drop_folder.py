@@ -69,7 +69,10 @@ class DropFolder:
         )
 
     def deliver(self, files: DataFrame, max_loose_files: int = MAX_LOOSE_FILES) -> None:
-        """Put a table of raw files into the folder: loose where that works, else in bundles."""
+        """Put a table of raw files into the folder: loose where that works, else in bundles.
+
+        Only a bundle keeps ``received_at``; a loose file counts as received now.
+        """
         bundles = f"{self.path}/{BUNDLES}"
         if not files.select("file_name").offset(max_loose_files).isEmpty():
             files.write.mode("append").parquet(bundles)

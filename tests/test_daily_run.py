@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from tallybook.plans import daily
+from tallybook.plans import backlog, daily
 from tallybook.sources.table import Table
 from tests.support import (
     file_names,
     fill,
     letter,
+    lines_of,
     open_bill,
     payment_line,
     payment_registry,
@@ -111,6 +112,8 @@ def test_a_paused_run_blocks_other_loads_and_is_followed_by_the_newer_mail(books
     assert books.payment_register.read().isEmpty()
     with pytest.raises(RuntimeError, match="daily-000001"):
         daily.load_payment_registries(books, drop)
+    with pytest.raises(RuntimeError, match="daily-000001"):
+        backlog.load_refund_rows(books, lines_of(books.spark, {"old": refund_registry(10)}))
 
     put_files(drop.path, {"payreg_0": payment_registry((10, 1)), "payreg_9": payment_line(30, 3)})
     daily.run_daily(books, drop, archive)
