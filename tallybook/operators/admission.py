@@ -7,17 +7,15 @@ and :func:`mark_repeats`).
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.logic import first_that_applies, is_true
 from tallybook.operators.contests import CLAIM_KEY, losing_files
 from tallybook.operators.joins import lookup, union_all
 from tallybook.schemas import UNIQUE_KEYS
-from tallybook.sources.scratch import checkpoint, counted, spill
+from tallybook.sources.scratch import checkpoint, counted, spill, with_key_range
 
 _FILE_REPORT = ["file_name", "target", "outcome", "rows_found", "faulty_rows"]
 
@@ -46,14 +44,8 @@ class Batch:
         return cls(target, rows, stored, UNIQUE_KEYS[target])
 
     def prepared(self) -> "Batch":
-        """The batch with its rows parsed once, and ``stored`` cut down to the range of their keys.
-
-        Ids grow with time, so Parquet statistics then skip nearly all of a large table.
-        """
-        ranges = Observation()
-        ends = (F.array(F.min(key), F.max(key)).alias(key) for key in self.keys)
-        rows = spill(self.rows.observe(ranges, *ends))
-        in_range = reduce(or_, (F.col(key).between(*ranges.get[key]) for key in self.keys))
+        """The batch with its rows parsed once, and ``stored`` cut down to their range of keys."""
+        rows, in_range = with_key_range(spill, self.rows, *self.keys)
         return replace(self, rows=rows, stored=self.stored.where(in_range))
 
 

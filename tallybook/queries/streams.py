@@ -64,10 +64,10 @@ def stream_hourly_takings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_notice_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices that a registry row confirmed, before or after they came."""
     notices, payments = tables(spark, data_dir, "notices", "payment_register")
-    folder = new_folder(spark, "confirmations")
-    confirm = partial(monitors.confirm_notices, folder)
+    books = new_books(spark, data_dir)
+    confirm = partial(monitors.confirm_notices, books)
     replay(confirm, (notices, "payment_ts"), (payments, "registry_date"))
-    return spark.read.schema(monitors.confirmations(notices, payments).schema).parquet(folder)
+    return books.confirmations.read()
 
 
 def stream_fiscal_name_check(spark: SparkSession, data_dir: str) -> DataFrame:

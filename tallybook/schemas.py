@@ -155,7 +155,7 @@ RENAMES = schema_of(
     candidates=BIGINT,
 )
 
-# What the streams remember between micro-batches.
+# What the streams remember between micro-batches, and what they keep current.
 CREDITS = schema_of(BILLS, txn_id=BIGINT)
 BILL_NOTICES = schema_of(
     bill_no=BIGINT, old_status=INT, promoted=BOOLEAN, notice_count=BIGINT, first_notice_id=BIGINT
@@ -164,3 +164,19 @@ TAKINGS_ENTRIES = schema_of(
     txn_id=BIGINT, notice_id=BIGINT, hour_start=TIME, amount=MONEY, sign=INT
 )
 HOURLY_TAKINGS = schema_of(hour_start=TIME, payments=BIGINT, takings=MONEY_TOTAL)
+SIGHTINGS = schema_of(
+    txn_id=BIGINT,
+    amount=MONEY,
+    notice_id=BIGINT,
+    payment_ts=TIME,
+    registry_date=DATE,
+    net_amount=MONEY,
+)
+CONFIRMATIONS = schema_of(
+    notice_id=BIGINT,
+    txn_id=BIGINT,
+    registry_date=DATE,
+    net_amount=MONEY,
+    amounts_agree=BOOLEAN,
+    delay_days=INT,
+)

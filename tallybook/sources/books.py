@@ -83,6 +83,8 @@ class Books:
         self.bill_notices = table("bill_notices", schemas.BILL_NOTICES)
         self.takings_entries = table("takings_entries", schemas.TAKINGS_ENTRIES)
         self.hourly_takings = table("hourly_takings", schemas.HOURLY_TAKINGS)
+        self.sightings = table("sightings", schemas.SIGHTINGS)
+        self.confirmations = table("confirmations", schemas.CONFIRMATIONS)
 
     def __getitem__(self, name: str) -> Table:
         table = vars(self).get(name)

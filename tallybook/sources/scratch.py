@@ -4,8 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.sources.storage import hadoop_path
@@ -61,3 +63,16 @@ def counted(store: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[D
     """Apply :func:`checkpoint` or :func:`spill` to ``rows``, and count them in the same pass."""
     tally = Observation()
     return store(rows.observe(tally, F.count("*").alias("rows"))), tally.get["rows"]
+
+
+def with_key_range(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, *keys: str
+) -> tuple[DataFrame, Column]:
+    """Like :func:`counted`, giving a filter for the rows of a table that might share a key.
+
+    Ids grow with time, so under this filter Parquet statistics skip nearly all of a large table.
+    """
+    ranges = Observation()
+    ends = (F.array(F.min(key), F.max(key)).alias(key) for key in keys)
+    stored = store(rows.observe(ranges, *ends))
+    return stored, reduce(or_, (F.col(key).between(*ranges.get[key]) for key in keys))

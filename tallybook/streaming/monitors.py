@@ -7,19 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.functions.logic import money_total
 from tallybook.operators.joins import narrow_to, union_all
 from tallybook.operators.sales import PURCHASE, Sales, with_code
-from tallybook.session import side_by_side, temporary_settings
+from tallybook.session import side_by_side
 from tallybook.sources.books import Books
-from tallybook.sources.scratch import spill
+from tallybook.sources.scratch import checkpoint, spill, with_key_range
 from tallybook.streaming.runner import Schedule
 
-# State that is kept for all time has to live on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def keep_hourly_takings(books: Books, notices: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Keep ``hourly_takings`` current, counting each transaction by its lowest notice.
@@ -30,9 +22,10 @@ def keep_hourly_takings(books: Books, notices: DataFrame, schedule: Schedule) ->
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        entries = books.takings_entries.append(
-            _takings_entries(batch, books.takings_entries.read()), label
-        )
+        needed = batch.select("txn_id", "notice_id", "payment_ts", "amount")
+        new, in_range = with_key_range(checkpoint, needed, "txn_id")
+        earlier = books.takings_entries.read().where(in_range)
+        entries = books.takings_entries.append(_takings_entries(new, earlier), label)
         changes = entries.selectExpr("hour_start", "sign AS payments", "sign * amount AS takings")
         totals = (
             union_all([books.hourly_takings.read(), changes])
@@ -68,23 +61,36 @@ def _takings_entries(notices: DataFrame, earlier_entries: DataFrame) -> DataFram
     return replacements.unionByName(timed.where("txn_id IS NULL").withColumn("sign", F.lit(1)))
 
 
-def confirmations(notices: DataFrame, payments: DataFrame, spread: int = 4) -> DataFrame:
-    """Each notice with the register row of its transaction.
+def confirm_notices(
+    books: Books, notices: DataFrame, payments: DataFrame, schedule: Schedule
+) -> StreamingQuery:
+    """Add a notice to ``confirmations`` once both it and its payment have come.
 
-    Adaptive execution can't split the state of a stream, so the notices of one transaction are
-    salted over ``spread`` keys, each with a copy of the payment. It is fixed for a checkpoint.
+    They may come any time apart, so a join of the two streams would have to keep all of both as
+    state, and couldn't split a hot transaction. What has come is kept in ``sightings`` instead.
     """
-    salted = notices.selectExpr(
-        "notice_id", "txn_id", "amount", "payment_ts", f"pmod(hash(notice_id), {spread:d}) AS salt"
-    )
-    copied = payments.selectExpr(
-        "txn_id",
-        "registry_date",
-        "net_amount",
-        "amount AS register_amount",
-        f"explode(sequence(0, {spread - 1:d})) AS salt",
+
+    def apply(batch: DataFrame, label: str) -> None:
+        new, in_range = with_key_range(checkpoint, batch, "txn_id")
+        old = books.sightings.read().where(in_range)
+        found = _confirmations(new, new.unionByName(old)).unionByName(_confirmations(old, new))
+        # In this order, a replayed batch never finds itself among the old sightings.
+        books.confirmations.append(found, label)
+        books.sightings.append(new, label)
+
+    sides = [
+        notices.select("txn_id", "amount", "notice_id", "payment_ts"),
+        payments.select("txn_id", "amount", "registry_date", "net_amount"),
+    ]
+    return schedule.for_each_batch(union_all(sides).where("txn_id IS NOT NULL"), apply)
+
+
+def _confirmations(with_notices: DataFrame, with_payments: DataFrame) -> DataFrame:
+    notices = with_notices.where("notice_id IS NOT NULL").drop("registry_date", "net_amount")
+    payments = with_payments.where("notice_id IS NULL").selectExpr(
+        "txn_id", "registry_date", "net_amount", "amount AS register_amount"
     )
-    return salted.join(copied, ["txn_id", "salt"]).selectExpr(
+    return notices.join(payments, "txn_id").selectExpr(
         "notice_id",
         "txn_id",
         "registry_date",
@@ -94,17 +100,6 @@ def confirmations(notices: DataFrame, payments: DataFrame, spread: int = 4) -> D
     )
 
 
-def confirm_notices(
-    folder: str, notices: DataFrame, payments: DataFrame, schedule: Schedule, spread: int = 4
-) -> StreamingQuery:
-    """Write a notice's confirmation once both it and its payment have come, however far apart."""
-    spark = notices.sparkSession
-    # State partitions are never coalesced, so unless the session says otherwise use one per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with temporary_settings(spark, _STATE_ON_DISK | partitions):
-        return schedule.to_parquet(confirmations(notices, payments, spread), folder)
-
-
 class NameCheck:
     """Alerts for receipt lines that are named otherwise than their bill lines.
 

@@ -87,15 +87,15 @@ def test_a_replayed_batch_does_not_refuse_its_own_registries(spark, odd_data, cr
     assert not loaded & set(values(books.file_quarantine.read(), "file_name"))
 
 
-def test_confirmations_do_not_depend_on_which_side_comes_first(spark, odd_data, tmp_path):
+def test_confirmations_do_not_depend_on_which_side_comes_first(spark, odd_data, crashing):
+    books = new_books(spark, odd_data)
     replay(
-        partial(monitors.confirm_notices, str(tmp_path)),
+        crashing(partial(monitors.confirm_notices, books), books.sightings),
         (table(spark, odd_data, "notices"), "txn_id"),
         backwards(spark, odd_data, "payment_register", "txn_id"),
         deliveries=3,
     )
-    written = spark.read.parquet(str(tmp_path))
-    assert_equals_statement(written, odd_data, "stream_notice_confirmation")
+    assert_equals_statement(books.confirmations.read(), odd_data, "stream_notice_confirmation")
 
 
 def test_a_watched_folder_is_loaded_and_cleared(spark, books, drop, archive, tmp_path):
