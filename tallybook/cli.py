@@ -46,7 +46,7 @@ _OPTIONS = {
     },
     "--drop": {"required": True, "help": "the folder that the mail is dropped in"},
     "--archive": {"required": True, "help": "the folder of the archive"},
-    "--input": {"required": True, "help": "a folder of UTF-8 text files"},
+    "--input": {"required": True, "help": "a folder of text files"},
     "--parquet": {"action": "store_true", "help": "the input is a Parquet table of lines"},
     "--dry-run": {"action": "store_true", "help": "only record what would change"},
     "--min-order": {"type": int, "help": "the lowest order to look at"},

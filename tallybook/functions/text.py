@@ -16,17 +16,27 @@ _AS_WINDOWS_1251 = _HIGH_BYTES.decode(WINDOWS_1251, errors="replace")
 _OUTER_WHITE_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
 
 
-def detect_charset(content: Column) -> Column:
-    """UTF-8 if the whole of ``content`` is valid as such, otherwise Windows-1251."""
-    return F.when(F.is_valid_utf8(content.cast("string")), UTF_8).otherwise(WINDOWS_1251)
+def is_utf8(content: Column) -> Column:
+    """Whether raw bytes are valid UTF-8."""
+    return F.is_valid_utf8(content.cast("string"))
 
 
-def decode_text(content: Column, charset: Column) -> Column:
-    """``content`` as text in which every line, the last one too, ends with a single LF."""
+def charset_name(all_utf8: Column) -> Column:
+    """The character set of a file: UTF-8 if all of it is valid as such, otherwise Windows-1251."""
+    return F.when(all_utf8, UTF_8).otherwise(WINDOWS_1251)
+
+
+def decode(content: Column, charset: Column) -> Column:
+    """Raw bytes as text."""
     transcoded = F.translate(F.decode(content, "ISO-8859-1"), _AS_LATIN_1, _AS_WINDOWS_1251)
-    text = F.when(charset == UTF_8, content.cast("string")).otherwise(transcoded)
+    return F.when(charset == UTF_8, content.cast("string")).otherwise(transcoded)
+
+
+def decode_text(content: Column, charset: Column) -> Column:
+    """A whole file as text in which every line, the last one too, ends with a single LF."""
+    text = F.replace(decode(content, charset), F.lit("\r\n"), F.lit("\n"))
     closed = (F.length(content) == 0) | F.endswith(content, F.lit(b"\n"))
-    return F.concat(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.when(closed, "").otherwise("\n"))
+    return F.concat(text, F.when(closed, "").otherwise("\n"))
 
 
 def text_lines(text: Column) -> Column:

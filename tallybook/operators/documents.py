@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.fields import read_value
 from tallybook.functions.logic import seconds_between
-from tallybook.functions.text import decode_text, detect_charset, text_lines
+from tallybook.functions.text import charset_name, decode_text, is_utf8, text_lines
 from tallybook.operators.joins import lookup
 from tallybook.operators.routing import DATE_LABELS, date_value, document_class, markers_in
 from tallybook.operators.scans import BLOCK, BLOCK_LINES, with_block
@@ -51,7 +51,7 @@ def read_files(files: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> DataF
     content, charset, text = F.col("content"), F.col("charset"), F.col("text")
     doc_class = F.when(text.isNotNull(), document_class(*markers_in(text, provider)))
     classified = (
-        files.withColumn("charset", F.when(is_document(provider), detect_charset(content)))
+        files.withColumn("charset", F.when(is_document(provider), charset_name(is_utf8(content))))
         .withColumn("text", F.when(charset.isNotNull(), decode_text(content, charset)))
         .withColumn("doc_class", doc_class)
         .drop("content")

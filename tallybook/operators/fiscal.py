@@ -93,23 +93,19 @@ def winning_names(sales: Sales, min_order: int | None = None) -> DataFrame:
 
 
 def rename_lines(bill_items: DataFrame, winners: DataFrame) -> DataFrame:
-    """``bill_items`` under their winning names, with ``renamed`` added. All else stays."""
-    return (
-        lookup(bill_items, winners, "bill_no", "item_no")
-        .withColumn("renamed", F.expr("new_name IS NOT NULL AND NOT new_name <=> item_name"))
-        .withColumn("item_name", F.coalesce("new_name", "item_name"))
-        .select(*bill_items.columns, "renamed")
+    """``bill_items`` under their winning names, with ``renamed`` and the columns of the log."""
+    return lookup(bill_items, winners, "bill_no", "item_no").withColumns(
+        {
+            "old_name": F.when(F.isnotnull("new_name"), F.col("item_name")),
+            "item_name": F.coalesce("new_name", "item_name"),
+            "renamed": F.expr("new_name IS NOT NULL AND new_name IS DISTINCT FROM item_name"),
+        }
     )
 
 
-def rename_log(bill_items: DataFrame, winners: DataFrame) -> DataFrame:
-    """One row for each line that :func:`rename_lines` changes."""
-    return (
-        lookup(bill_items, winners, "bill_no", "item_no", how="inner")
-        .withColumnRenamed("item_name", "old_name")
-        .where("NOT new_name <=> old_name")
-        .select(RENAMES.names)
-    )
+def rename_log(renamed_lines: DataFrame) -> DataFrame:
+    """One row for each line that :func:`rename_lines` has changed."""
+    return renamed_lines.where("renamed").select(RENAMES.names)
 
 
 def _receipt_names(sales: Sales) -> DataFrame:

@@ -98,23 +98,22 @@ def route_lines(lines: DataFrame, provider: Provider = DEFAULT_PROVIDER) -> Data
         "no_real_day": (F.bool_or, value.isNotNull() & day.isNull()),
         "first_day": (F.min, day),
         "last_day": (F.max, day),
-        "first_block": (F.min, F.col("block")),
-        "last_block": (F.max, F.col("block")),
     }
     blocked = with_block(lines)
     whole_file = Window.partitionBy(FILE)
+    merged = {name: merge(name).over(whole_file) for name, (merge, _) in facts.items()}
     doc_class = document_class(F.col("has_payments"), F.col("has_refunds"), F.col("has_notice"))
     routes = (
         blocked.groupBy(BLOCK)
         .agg(*(merge(fact).alias(name) for name, (merge, fact) in facts.items()))
-        .withColumns({name: merge(name).over(whole_file) for name, (merge, _) in facts.items()})
+        .withColumns({**merged, "many_blocks": F.count("*").over(whole_file) > 1})
         .withColumn("bad_date", F.expr("no_real_day OR first_day IS DISTINCT FROM last_day"))
         .select(
             *BLOCK,
             doc_class.alias("doc_class"),
             F.expr("if(bad_date, NULL, first_day) AS registry_date"),
             "bad_date",
-            F.expr("first_block < last_block AS many_blocks"),
+            "many_blocks",
         )
     )
     return blocked.repartition(*BLOCK).join(routes, BLOCK)

@@ -9,7 +9,7 @@ from tallybook.functions.logic import or_zero
 from tallybook.sources.scratch import checkpoint
 
 # The most lines of one file that are ever handled as a unit.
-BLOCK_LINES = 8192
+BLOCK_LINES = 4096
 # File names mostly begin alike, which makes them slow to sort; a hash in front avoids that.
 FILE = ["file_hash", "file_name"]
 BLOCK = [*FILE, "block"]

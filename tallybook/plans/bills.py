@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.logic import is_true
 from tallybook.operators import fiscal, linking, order_numbers, promotion
 from tallybook.operators.joins import union_all
-from tallybook.schemas import BILLS, BOOLEAN, schema_of
+from tallybook.schemas import BILL_ITEMS, BILLS, BOOLEAN, schema_of
 from tallybook.session import side_by_side
 from tallybook.sources.books import Books
 from tallybook.sources.scratch import checkpoint
@@ -92,21 +92,18 @@ def bills_with_history(books: Books) -> DataFrame:
 def sync_names(books: Books, min_order: int | None = None) -> DataFrame:
     """Give bill lines their fiscal names and log each change. Returns all lines, with ``renamed``.
 
-    The log is written first and under the number of the rewrite that follows, so a run that is
-    stopped between the two and started again logs nothing twice.
+    The log is read from the written lines and closes the run. A run that is stopped before that
+    and started again only adds its log.
     """
-    label = f"sync-{len(list(books.bill_items.labels())) + 1}"
-    sales = books.sales()
-    winners = checkpoint(fiscal.winning_names(sales, min_order))
-    books.rename_log.append(fiscal.rename_log(sales.bill_items, winners), label)
-    return books.bill_items.replace(fiscal.rename_lines(sales.bill_items, winners), label)
+    label = f"sync-{len(list(books.rename_log.labels())) + 1}"
+    lines = books.bill_items.replace(_renamed_lines(books, min_order), label)
+    books.rename_log.append(fiscal.rename_log(lines), label)
+    return lines.select(*BILL_ITEMS.names, "renamed")
 
 
 def plan_renames(books: Books, min_order: int | None = None) -> DataFrame:
     """Write and return what :func:`sync_names` would change, and change nothing."""
-    sales = books.sales()
-    renames = fiscal.rename_log(sales.bill_items, fiscal.winning_names(sales, min_order))
-    return books.planned_renames.replace(renames)
+    return books.planned_renames.replace(fiscal.rename_log(_renamed_lines(books, min_order)))
 
 
 def backfill_orders(books: Books) -> DataFrame:
@@ -117,6 +114,11 @@ def backfill_orders(books: Books) -> DataFrame:
     return plan
 
 
+def _renamed_lines(books: Books, min_order: int | None) -> DataFrame:
+    sales = books.sales()
+    return fiscal.rename_lines(sales.bill_items, fiscal.winning_names(sales, min_order))
+
+
 def _resolved_notices(books: Books) -> DataFrame:
     notices = books.notices.read().select("notice_id", "order_id")
     return promotion.resolve_orders(notices, books.web_orders.read())

@@ -1,6 +1,7 @@
 """What the batch jobs write, and that running them again changes nothing."""
 
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -68,6 +69,32 @@ def test_a_dry_run_foretells_the_rename_log(odd_books):
     assert values(odd_books.bill_items.read()) == values(lines.drop("renamed"))
 
 
+def test_a_synchronisation_that_stops_before_its_log_only_adds_the_log(odd_books, monkeypatch):
+    planned = values(bills.plan_renames(odd_books))
+    with monkeypatch.context() as patch:
+        patch.setattr(fiscal, "rename_log", Mock(side_effect=OSError("storage is gone")))
+        with pytest.raises(OSError, match="storage is gone"):
+            bills.sync_names(odd_books)
+    renamed_once = values(odd_books.bill_items.read())
+
+    bills.sync_names(odd_books)
+    assert values(odd_books.bill_items.read()) == renamed_once
+    assert values(odd_books.rename_log.read()) == planned
+
+
+@pytest.mark.parametrize(("same_price", "payment_system"), [(True, None), (False, 3)])
+def test_each_extra_condition_of_the_name_report_works_alone(
+    spark, odd_data, same_price, payment_system
+):
+    columns, rows = run_sql(odd_data, "name_mismatches")
+    column, wanted = ("same_price", True) if same_price else ("ps_id", payment_system)
+    expected = [row[:8] for row in rows if row[columns.index(column)] == wanted]
+    report = fiscal.name_mismatches(
+        sales(spark, odd_data), same_price=same_price, payment_system=payment_system
+    )
+    assert multiset(report.collect()) == multiset(expected)
+
+
 def test_the_name_report_is_sorted_and_callable_from_sql(spark, odd_data):
     sold = sales(spark, odd_data)
     fiscal.register_mismatch_function(sold)

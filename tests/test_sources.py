@@ -111,3 +111,11 @@ def test_a_text_file_that_is_read_in_splits_keeps_its_line_order(spark, tmp_path
         ("short", "a\rb"),
     ]
     assert len({row[:2] for row in found}) == len(found)
+
+
+def test_one_split_decides_the_charset_of_all_splits(spark, tmp_path):
+    content = "да\n".encode() * 3000 + "нет".encode("cp1251")
+    put_files(tmp_path, {"mixed": content})
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = values(read_lines(spark, str(tmp_path)))
+    assert [line for _, _, line in found] == content.decode("cp1251").split("\n")

@@ -78,6 +78,13 @@ def test_a_lower_notice_moves_takings_to_its_own_hour(spark, odd_data, crashing)
     assert_equals_statement(books.hourly_takings.read(), odd_data, "stream_hourly_takings")
 
 
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, books, odd_data):
+    notices = table(spark, odd_data, "notices")
+    for half in (notices.where("notice_id >= 50"), notices.where("notice_id < 50")):
+        replay(partial(monitors.keep_hourly_takings, books), (half, "notice_id"), deliveries=1)
+    assert_equals_statement(books.hourly_takings.read(), odd_data, "stream_hourly_takings")
+
+
 def test_a_replayed_batch_does_not_refuse_its_own_registries(spark, odd_data, crashing):
     books = new_books(spark, odd_data)
     start = crashing(partial(inbox.load_payments, books), books.payment_register)
