@@ -37,13 +37,6 @@ _EXPORTS = {"payments": exports.export_payments, "refunds": exports.export_refun
 
 _OPTIONS = {
     "--books": {"required": True, "help": "the folder of the tables"},
-    "--seed": {
-        "nargs": 2,
-        "action": "append",
-        "default": [],
-        "metavar": ("TABLE", "PARQUET"),
-        "help": "existing data that a table starts from; name it in every command",
-    },
     "--drop": {"required": True, "help": "the folder that the mail is dropped in"},
     "--archive": {"required": True, "help": "the folder of the archive"},
     "--input": {"required": True, "help": "a folder of text files"},
@@ -51,7 +44,6 @@ _OPTIONS = {
     "--dry-run": {"action": "store_true", "help": "only record what would change"},
     "--min-order": {"type": int, "help": "the lowest order to look at"},
 }
-_BOOKS = ("--books", "--seed")
 _INPUT = ("--input", "--parquet")
 
 
@@ -65,7 +57,7 @@ class _Commands:
 
     @property
     def books(self) -> Books:
-        return Books(self.spark, self.args.books, dict(self.args.seed), self.provider)
+        return Books(self.spark, self.args.books, provider=self.provider)
 
     @property
     def drop(self) -> DropFolder:
@@ -184,26 +176,26 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(option, **_OPTIONS[option])
         return sub.add_argument
 
-    add = command(_Commands.daily, *_BOOKS, "--drop", "--archive")
+    add = command(_Commands.daily, "--books", "--drop", "--archive")
     add("--until", choices=[stage.name.lower() for stage in daily.Stage], default="finished")
 
-    add = command(_Commands.watch, *_BOOKS, "--drop", "--archive")
+    add = command(_Commands.watch, "--books", "--drop", "--archive")
     add("--checkpoint", required=True, help="a shared folder for the stream's progress")
     add("--interval", help="such as '1 minute'; without it, stop when no file is waiting")
 
-    add = command(_Commands.load, *_BOOKS, "--drop")
+    add = command(_Commands.load, "--books", "--drop")
     add("what", choices=_INBOX_LOADS)
 
-    add = command(_Commands.backlog, *_BOOKS, *_INPUT)
+    add = command(_Commands.backlog, "--books", *_INPUT)
     add("what", choices=_BACKLOG_LOADS)
 
-    command(_Commands.legacy, *_BOOKS, "--drop", "--archive")
-    command(_Commands.link, *_BOOKS, "--dry-run")
-    command(_Commands.promote, *_BOOKS)
-    command(_Commands.backfill_orders, *_BOOKS)
-    command(_Commands.sync_names, *_BOOKS, "--min-order", "--dry-run")
+    command(_Commands.legacy, "--books", "--drop", "--archive")
+    command(_Commands.link, "--books", "--dry-run")
+    command(_Commands.promote, "--books")
+    command(_Commands.backfill_orders, "--books")
+    command(_Commands.sync_names, "--books", "--min-order", "--dry-run")
 
-    add = command(_Commands.name_report, *_BOOKS, "--min-order")
+    add = command(_Commands.name_report, "--books", "--min-order")
     add("--same-price", action="store_true", help="compare only lines of equal price")
     add("--provider-only", action="store_true", help="only bills paid through the provider")
 
@@ -222,12 +214,12 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_Commands.expire, "--archive")
     add("--keep-days", type=int, default=ARCHIVE_DAYS)
 
-    add = command(_Commands.put_table, *_BOOKS)
+    add = command(_Commands.put_table, "--books")
     add("table", choices=SEEDED_TABLES)
     add("source", help="Parquet data")
 
     for run in (_Commands.get_table, _Commands.compact):
-        add = command(run, *_BOOKS)
+        add = command(run, "--books")
         add("table")
 
     add = command(_Commands.query)

@@ -1,10 +1,7 @@
 """Pair uncoded bill lines with receipt lines, having learned how staff reword names.
 
-Lines that an article code pairs beyond doubt are the examples. They teach a lexicon: which words
-are misspellings of others, and how much each word says about the article. Words that staff add or
-drop freely weigh nothing, and rare words that are always kept weigh most. Two names are then as
-similar as the weight they share. Lastly a logistic regression, trained on the coded lines as if
-they had no code, turns similarity and agreement of quantity and price into a probability.
+Lines with similar names are the candidates. A logistic regression, trained on the coded lines as
+if they had no code, turns similarity and agreement of quantity and price into a probability.
 """
 
 from dataclasses import dataclass
@@ -15,18 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.identifiers import article_code
-from tallybook.operators.joins import lookup, narrow_to, union_all
+from tallybook.operators.joins import lookup, narrow_to
 from tallybook.operators.sales import POOL, Sales
+from tallybook.reports.name_similarity import learn_lexicon, similar_names
 from tallybook.session import side_by_side
 from tallybook.sources.scratch import checkpoint, spill
 
-# Names that share less than this part of their joint weight are never the same article.
-MIN_SIMILARITY = 0.4
-
-# Weights are counted in whole units; a word that was never seen has this many.
-_FULL_WEIGHT = 10
-
 _FEATURES = ["similarity", "same_qty", "same_price"]
+# Stands in for the regression where the examples lack either right or wrong pairs to learn from.
+_UNTRAINED_LOG_ODDS = "8 * (similarity - 0.75) + same_qty + same_price"
+
 _LINE = [*POOL, "item_name", "qty", "price"]
 
 
@@ -35,7 +30,7 @@ class NameMatcher:
     """A fitted matcher.
 
     Attributes:
-        lexicon: ``word``, the ``meaning`` it is read as, and that meaning's ``weight`` up to 1.
+        lexicon: from ``name_similarity.learn_lexicon``.
         log_odds: the regression, as an expression over the features of a candidate pair.
     """
 
@@ -49,9 +44,8 @@ class NameMatcher:
             lines.withColumn("code", article_code(F.ltrim("item_name"))).where("code IS NOT NULL")
             for lines in (bill_lines, receipt_lines)
         )
-        lexicon = checkpoint(_learn_lexicon(_examples(billed, receipted)))
-        pairs = _candidates(billed, receipted, lexicon)
-        return cls(lexicon, _fit_log_odds(pairs.withColumn("label", F.expr("int(same_code)"))))
+        lexicon = checkpoint(learn_lexicon(billed, receipted))
+        return cls(lexicon, _fit_log_odds(_candidates(billed, receipted, lexicon)))
 
     def match(self, bill_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
         """Each distinct bill line with its most probable receipt line; nulls if none is similar.
@@ -99,119 +93,6 @@ def comparable_lines(sales: Sales) -> list[DataFrame]:
     )
 
 
-def _words(name: str) -> Column:
-    """The distinct lower-cased words of a name in their order, without its article code."""
-    text = F.lower(F.regexp_replace(name, r"(?U)^\s*+[0-9]+", ""))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}\p{So}]+"), 0))
-
-
-def _examples(bill_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """The words on both sides of each article that a pool has under one name per side."""
-    names = union_all(
-        [
-            bill_lines.selectExpr(*POOL, "code", "item_name AS billed"),
-            receipt_lines.selectExpr(*POOL, "code", "item_name AS receipted"),
-        ]
-    )
-    sides = ["billed", "receipted"]
-    return (
-        names.groupBy(*POOL, "code")
-        .agg(*(F.when(F.min(side) == F.max(side), F.min(side)).alias(side) for side in sides))
-        .select(sides)
-        .dropna()
-        .distinct()
-        .select(*(_words(side).alias(side) for side in sides))
-    )
-
-
-def _learn_lexicon(examples: DataFrame) -> DataFrame:
-    """A word is a misspelling if receipts never have it and it mostly stands for one other word."""
-    sightings = checkpoint(
-        examples.withColumn("word", F.explode(F.array_union("billed", "receipted")))
-        .selectExpr(
-            "word",
-            "array_contains(billed, word) AS on_bill",
-            "array_contains(receipted, word) AS on_receipt",
-            "array_except(billed, receipted) AS added",
-            "array_except(receipted, billed) AS dropped",
-            "get(dropped, int(array_position(added, word)) - 1) AS opposite",
-            "if(size(added) = size(dropped), opposite, NULL) AS stands_for",
-        )
-        .groupBy("word", "stands_for")
-        .agg(
-            F.count("*").alias("seen"),
-            F.expr("count_if(on_receipt) AS on_receipts"),
-            F.expr("count_if(on_receipt AND on_bill) AS kept"),
-        )
-    )
-    all_sightings = sightings.select(F.sum("seen")).scalar()
-    rarity = 1 - F.log("seen") / F.log1p(all_sightings)
-    words = (
-        sightings.groupBy("word")
-        .agg(
-            *(F.sum(count).alias(count) for count in ("seen", "on_receipts", "kept")),
-            F.expr("max(if(stands_for IS NULL, NULL, struct(seen, stands_for))) AS usual"),
-        )
-        .withColumn("weight", rarity * (F.col("kept") + 0.5) / (F.col("seen") + 0.5))
-    )
-    meanings = words.selectExpr(
-        "word", "if(on_receipts = 0 AND 2 * usual.seen > seen, usual.stands_for, word) AS meaning"
-    )
-    return lookup(meanings, words.selectExpr("word AS meaning", "weight"), "meaning")
-
-
-def _weigh_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each name as a set of ``units``, of which a word gives as many as it weighs.
-
-    The share of units that two names have in common is then their similarity. A name that lacks
-    all ``probes``, the heaviest words, can't share enough to reach ``MIN_SIMILARITY``.
-    """
-    words = names.distinct().withColumn("word", F.explode(_words("item_name")))
-    term = F.struct(
-        F.round(_FULL_WEIGHT * F.coalesce("weight", F.lit(1))).cast("int").alias("weight"),
-        F.xxhash64(F.coalesce("meaning", "word")).alias("id"),
-    )
-    return (
-        lookup(words, lexicon, "word")
-        .groupBy("item_name")
-        .agg(F.sort_array(F.collect_set(term), asc=False).alias("terms"))
-        .selectExpr("*", "flatten(transform(terms, t -> array_repeat(t.id, t.weight))) AS ids")
-        .selectExpr(
-            "item_name",
-            "transform(ids, (id, at) -> hash(id, at - array_position(ids, id))) AS units",
-            f"array_distinct(slice(ids, 1, int({1 - MIN_SIMILARITY} * size(ids)) + 1)) AS probes",
-        )
-    )
-
-
-def _similar_names(
-    bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame
-) -> DataFrame:
-    """Every ``item_name`` and ``fiscal_name`` of one pool that reach ``MIN_SIMILARITY``.
-
-    Names meet only through a word that is a probe of both, never as all the pairs of a pool.
-    """
-    sides = [lines.select(*POOL, "item_name").distinct() for lines in (bill_lines, receipt_lines)]
-    names = union_all(lines.select("item_name") for lines in (bill_lines, receipt_lines))
-    weighed = spill(_weigh_names(names, lexicon))
-    billed, receipted = (
-        side.join(weighed, "item_name").withColumn("probe", F.explode("probes")) for side in sides
-    )
-    others = receipted.selectExpr(*POOL, "probe", "struct(item_name, units, probes) AS other")
-    similarity = "(size(units) + size(other.units)) / size(array_union(units, other.units)) - 1"
-    return (
-        billed.join(others, [*POOL, "probe"])
-        .where("probe = get(array_intersect(probes, other.probes), 0)")
-        .selectExpr(
-            *POOL,
-            "item_name",
-            "other.item_name AS fiscal_name",
-            f"round({similarity}, 3) AS similarity",
-        )
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-    )
-
-
 def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """The features of each pair of distinct lines whose names are similar."""
     receipts = (
@@ -222,7 +103,7 @@ def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFr
         )
     )
     return (
-        _similar_names(bill_lines, receipt_lines, lexicon)
+        similar_names(bill_lines, receipt_lines, lexicon)
         .join(bill_lines.select(*_LINE, "code").distinct(), [*POOL, "item_name"])
         .join(receipts, [*POOL, "fiscal_name"])
         .selectExpr(
@@ -232,7 +113,7 @@ def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFr
             "similarity",
             "int((qty = other.qty) IS TRUE) AS same_qty",
             "int((price = other.price) IS TRUE) AS same_price",
-            "ltrim('0', code) = ltrim('0', other.code) AS same_code",
+            "int(ltrim('0', code) = ltrim('0', other.code)) AS label",
         )
     )
 
@@ -241,7 +122,7 @@ def _fit_log_odds(pairs: DataFrame) -> Column:
     """The features take a few thousand values, so the regression runs on their counts."""
     cells = checkpoint(pairs.groupBy(*_FEATURES, "label").agg(F.count("*").alias("pairs")))
     if cells.select("label").distinct().count() < 2:
-        return F.expr("8 * (similarity - 0.75) + same_qty + same_price")
+        return F.expr(_UNTRAINED_LOG_ODDS)
     training = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cells)
     model = LogisticRegression(weightCol="pairs", regParam=1e-4).fit(training)
     terms = (float(weight) * F.col(name) for name, weight in zip(_FEATURES, model.coefficients))

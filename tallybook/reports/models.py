@@ -1,12 +1,13 @@
 """Small statistical models of the payment register, each fitted by aggregation alone."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.logic import is_true
+from tallybook.functions.logic import is_true, or_zero
 from tallybook.operators.joins import lookup
 from tallybook.reports.ledgers import in_home_currency
 from tallybook.schemas import MONEY_TOTAL
+from tallybook.sources.scratch import checkpoint
 
 WEEK = 7
 
@@ -63,7 +64,7 @@ def forecast_takings(payments: DataFrame, horizon_days: int = 14) -> DataFrame:
     on the middle of their weekday's dates, and each level is its weekday's mean. The centres follow
     from the history's length, so empty days need no rows. Under two weeks there is no forecast.
     """
-    daily = (
+    daily = checkpoint(
         _priced_payments(payments)
         .where("payment_ts IS NOT NULL")
         .groupBy("payment_type", F.to_date("payment_ts").alias("day"))
@@ -76,28 +77,27 @@ def forecast_takings(payments: DataFrame, horizon_days: int = 14) -> DataFrame:
         }
     ).withColumn("t", F.datediff("day", "first_day"))
 
-    def occurrences(t: str) -> str:
-        return f"double((days - 1 - {t} % {WEEK}) div {WEEK} + 1)"
+    t, days, takings = F.col("t"), F.col("days"), F.col("takings")
+    weekday = t % WEEK
 
-    centred = f"(t - t % {WEEK} - {WEEK} * ({occurrences('t')} - 1) / 2)"
-    weekdays = [str(weekday) for weekday in range(WEEK)]
-    weekday_totals = [f"sum(if(t % {WEEK} = {weekday}, takings, 0))" for weekday in weekdays]
-    # The squared distances of n points a week apart from their middle add up to 49 (n^3 - n) / 12.
-    spread = " + ".join(f"{WEEK**2} * (pow({n}, 3) - {n}) / 12" for n in map(occurrences, weekdays))
+    def occurrences(of_weekday: Column | int) -> Column:
+        return F.ceil((days - of_weekday) / WEEK)
 
+    from_centre = t - weekday - WEEK * (occurrences(weekday) - 1) / 2
+    # The squared distances of n points a week apart from their middle add up to 49 (n^3 - n) / 12.
+    spread = sum(WEEK**2 * (n**3 - n) / 12 for n in map(occurrences, range(WEEK)))
+    weekday_totals = F.array(*(F.sum(F.when(weekday == each, takings)) for each in range(WEEK)))
     fits = (
-        history.where(F.col("days") >= 2 * WEEK)
+        history.where(days >= 2 * WEEK)
         .groupBy("payment_type", "first_day", "days")
-        .agg(
-            F.expr(f"sum({centred} * takings) / ({spread}) AS slope"),
-            F.array(*map(F.expr, weekday_totals)).alias("weekday_totals"),
-        )
+        .agg((F.sum(from_centre * takings) / spread).alias("slope"), weekday_totals.alias("totals"))
     )
-    ahead = fits.withColumn("t", F.expr(f"explode(sequence(days, days + {horizon_days - 1}))"))
-    return ahead.selectExpr(
+
+    level = or_zero(F.get("totals", weekday)) / occurrences(weekday)
+    return fits.withColumn("t", F.explode(F.sequence(days, days + horizon_days - 1))).select(
         "payment_type",
-        "date_add(first_day, t) AS forecast_date",
-        f"weekday_totals[t % {WEEK}] / {occurrences('t')} + slope * {centred} AS forecast",
+        F.date_add("first_day", t).alias("forecast_date"),
+        (level + F.col("slope") * from_centre).alias("forecast"),
     )
 
 

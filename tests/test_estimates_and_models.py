@@ -16,6 +16,7 @@ from tallybook import schemas
 from tallybook.queries import accounts, receipts
 from tallybook.queries.snapshot import sales, table
 from tallybook.reports import estimates, learned_matcher, models
+from tallybook.reports.name_similarity import MIN_SIMILARITY
 from tests import odd_snapshot
 from tests.support import frame, values
 
@@ -206,7 +207,7 @@ def test_the_name_matcher_misses_no_pair_that_is_similar_enough(spark):
     )
     best = [max(len(a & b) / len(a | b) for b in names[100:]) for a in names[:100]]
     assert [similarity for _, similarity in values(matches, "number", "similarity")] == [
-        pytest.approx(share, abs=0.001) if share >= learned_matcher.MIN_SIMILARITY else None
+        pytest.approx(share, abs=0.001) if share >= MIN_SIMILARITY else None
         for share in best
     ]
 
