@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.logic import first_that_applies, is_true
 from tallybook.operators.contests import CLAIM_KEY, losing_files
-from tallybook.operators.joins import lookup, union_all
+from tallybook.operators.joins import in_key_range, lookup, union_all
 from tallybook.schemas import UNIQUE_KEYS
-from tallybook.sources.scratch import checkpoint, counted, spill, with_key_range
+from tallybook.sources.scratch import checkpoint, spill
 
 _FILE_REPORT = ["file_name", "target", "outcome", "rows_found", "faulty_rows"]
 
@@ -45,8 +45,8 @@ class Batch:
 
     def prepared(self) -> "Batch":
         """The batch with its rows parsed once, and ``stored`` cut down to their range of keys."""
-        rows, in_range = with_key_range(spill, self.rows, *self.keys)
-        return replace(self, rows=rows, stored=self.stored.where(in_range))
+        rows = spill(self.rows)
+        return replace(self, rows=rows, stored=self.stored.where(in_key_range(rows, *self.keys)))
 
 
 def vet_files(batches: Sequence[Batch], arrivals: DataFrame | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def vet_files(batches: Sequence[Batch], arrivals: DataFrame | None = None) -> Da
     the first that applies of ``faulty``, ``repeated_key`` (within the file), ``known_key`` (in the
     table), ``taken_key`` (by an earlier file that loads) and ``loaded``.
     """
-    disputes, dispute_count = counted(spill, _disputed_claims(batches))
+    disputes = spill(_disputed_claims(batches))
 
     hopeless = [batch.rows.where("fault IS NOT NULL") for batch in batches]
     hopeless.append(disputes.where("held OR copies > 1"))
@@ -65,7 +65,7 @@ def vet_files(batches: Sequence[Batch], arrivals: DataFrame | None = None) -> Da
     if arrivals is not None:
         order = ["received_at", "file_name"]
         claims = claims.join(arrivals.select(order), "file_name")
-    losers = losing_files(claims, order, dispute_count).withColumn("lost", F.lit("taken_key"))
+    losers = losing_files(claims, order, disputes.count()).withColumn("lost", F.lit("taken_key"))
 
     return (
         _tally_files(batches, disputes)

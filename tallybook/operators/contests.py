@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup, union_all
-from tallybook.sources.scratch import checkpoint, counted
+from tallybook.sources.scratch import checkpoint
 
 # A claim is on one value (`key`) of one unique column (`space`).
 CLAIM_KEY = ["space", "key"]
@@ -53,7 +53,8 @@ def losing_files(
         lost = union_all([standings.where(standing == _TAKEN), beaten]).select("file_name")
         losers.append(checkpoint(lost.distinct()))
         still_open = lookup(undecided, losers[-1], "file_name", how="left_anti")
-        claims, at_most = counted(checkpoint, still_open.select(*order, *CLAIM_KEY))
+        claims = checkpoint(still_open.select(*order, *CLAIM_KEY))
+        at_most = claims.count()
 
     only_range = claims.repartition(1).selectExpr("*", "true AS leads", "0 AS range_no")
     lost = _settle_ranges(only_range, order).where(standing == _TAKEN)

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,6 +28,15 @@ def narrow_to(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     return lookup(table, batch.select(*keys).distinct(), *keys, how="left_semi")
 
 
+def in_key_range(batch: DataFrame, *keys: str) -> Column:
+    """A filter for the rows of a table that might share one of ``keys`` with a stored ``batch``.
+
+    Ids grow with time, so under this filter Parquet statistics skip nearly all of a large table.
+    """
+    [ends] = batch.select(*(F.array(F.min(key), F.max(key)) for key in keys)).collect()
+    return reduce(or_, (F.col(key).between(*bounds) for key, bounds in zip(keys, ends)))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)

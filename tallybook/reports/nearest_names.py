@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup, narrow_to, union_all
 from tallybook.operators.sales import POOL, Sales
-from tallybook.sources.scratch import checkpoint, counted, spill
+from tallybook.sources.scratch import checkpoint, spill
 
 # A group with more receipt names than this is crowded, and is searched in tiles of this size.
 TILE_NAMES = 256
@@ -50,8 +50,8 @@ def nearest_receipt_names(sales: Sales, tile_names: int = TILE_NAMES) -> DataFra
 def _contenders(names: DataFrame, offers: DataFrame, tile_names: int) -> DataFrame:
     """Each name beside the offers of its group that may be the nearest."""
     tiling = offers.groupBy(_GROUP).agg(F.ceil(F.count("*") / tile_names).alias("tiles"))
-    crowded, crowded_groups = counted(checkpoint, tiling.where("tiles > 1"))
-    if not crowded_groups:
+    crowded = checkpoint(tiling.where("tiles > 1"))
+    if crowded.isEmpty():
         return names.join(offers, _GROUP)
     ordinary = lookup(names, crowded, *_GROUP, how="left_anti").join(offers, _GROUP)
     in_crowds = (lookup(side, crowded, *_GROUP, how="inner") for side in (names, offers))

@@ -35,7 +35,7 @@ class Feed:
         self._delivered = 0
 
         shares = [(number + 1) / deliveries for number in range(deliveries)]
-        bounds = rows.select(F.percentile_approx(order_by, shares)).scalar()
+        bounds = rows.select(F.percentile_approx(order_by, shares, accuracy=100)).scalar()
         passed = F.array_size(F.filter("bounds", lambda bound: bound < F.col(order_by)))
         (
             rows.withColumn("bounds", bounds)

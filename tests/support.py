@@ -41,6 +41,12 @@ def multiset(rows):
     return Counter(tuple(map(comparable, row)) for row in rows)
 
 
+def final_plan(rows):
+    """The physical plan that ``rows`` ran with in the end."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir, name):
     """The column names and rows of one of the library's DuckDB statements."""
     with duckdb.connect() as connection:

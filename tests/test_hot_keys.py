@@ -7,15 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybook.operators.components import connected_components
-from tallybook.operators.joins import lookup
+from tallybook.operators.joins import in_key_range, lookup
 from tallybook.operators.routing import route_lines
 from tallybook.operators.scans import BLOCK_LINES, running_totals
 from tallybook.queries import all_queries
-from tallybook.queries.snapshot import sales
+from tallybook.queries.snapshot import sales, table
 from tallybook.reports.nearest_names import nearest_receipt_names
 from tallybook.schemas import BIGINT, TEXT, schema_of
 from tallybook.session import temporary_settings
-from tests.support import frame, multiset, run_sql, values
+from tests.support import final_plan, frame, multiset, run_sql, values
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -31,11 +31,6 @@ def as_if_large(spark):
         yield
 
 
-def final_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, as_if_large):
     rows = spark.range(40_000, numPartitions=8).selectExpr(
         "if(id % 10 = 0, id, 0) AS key", "md5(string(id)) AS text"
@@ -45,6 +40,14 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(spark, as_if_large):
     assert "skew=true" not in final_plan(rows.join(summary, "key", "left"))
 
 
+def test_a_batch_s_key_range_reaches_the_scan_of_a_large_table(spark, small_data):
+    batch = spark.range(5, 9).toDF("txn_id")
+    rows = table(spark, small_data, "payment_register").where(in_key_range(batch, "txn_id"))
+    plan = final_plan(rows.select("txn_id"))
+    assert "GreaterThanOrEqual(txn_id,5), LessThanOrEqual(txn_id,8)" in plan
+    assert "ReadSchema: struct<txn_id:bigint>" in plan
+
+
 def test_the_lines_of_one_huge_file_are_spread_over_tasks(spark, as_if_large):
     total = 40 * BLOCK_LINES
     lines = spark.range(total).selectExpr("'year' AS file_name", "id AS line_no", "'REF' AS line")

@@ -1,10 +1,12 @@
 """Every query whose result SQL can state, against its DuckDB statement."""
 
+import re
+
 import pytest
 
 from tallybook.queries import all_queries, loading, sql
 from tallybook.queries.snapshot import table
-from tests.support import multiset, run_sql, values
+from tests.support import final_plan, multiset, run_sql, values
 
 
 @pytest.fixture(params=["small_data", "odd_data"])
@@ -19,6 +21,7 @@ def test_query_equals_its_statement(spark, data_dir, name):
     assert expected
     assert result.columns == columns
     assert multiset(result.collect()) == multiset(expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", final_plan(result))
 
 
 def test_loaded_items_equal_their_statement_and_have_fresh_ids(spark, odd_data):
