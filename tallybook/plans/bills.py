@@ -21,6 +21,7 @@ def link_payments(books: Books) -> DataFrame:
     payments = books.payment_register.read()
     return _rewrite_bills(
         books,
+        "linked",
         linking.awaits_payment(),
         lambda bills: linking.link_bills(bills, payments, books.provider),
     )
@@ -39,6 +40,7 @@ def promote_notified(books: Books) -> DataFrame:
         books.spark,
         lambda: _rewrite_bills(
             books,
+            "promoted",
             promotion.awaits_promotion(),
             lambda waiting: promotion.promote_bills(waiting, resolved),
         ),
@@ -125,11 +127,9 @@ def _resolved_notices(books: Books) -> DataFrame:
 
 
 def _rewrite_bills(
-    books: Books, waiting: Column, rule: Callable[[DataFrame], DataFrame]
+    books: Books, flag: str, waiting: Column, rule: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Most bills are settled; they are copied without going through the rule's join."""
     bills = books.bills.read()
-    ruled = rule(bills.where(waiting))
-    flag = ruled.columns[-1]
     settled = bills.where(~is_true(waiting)).withColumn(flag, F.lit(False))
-    return books.bills.replace(union_all([ruled, settled]))
+    return books.bills.replace(union_all([rule(bills.where(waiting)), settled]))

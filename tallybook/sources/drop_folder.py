@@ -14,6 +14,7 @@ from tallybook.sources.storage import (
     find_paths,
     for_each_row,
     make_folder,
+    move,
     source_file_name,
     task_path,
 )
@@ -74,12 +75,12 @@ class DropFolder:
         Only a bundle keeps ``received_at``; a loose file counts as received now.
         """
         bundles = f"{self.path}/{BUNDLES}"
-        if not files.select("file_name").offset(max_loose_files).isEmpty():
+        file_system, folder = task_path(self.spark, self.path)
+        if file_system is None or not files.select("file_name").offset(max_loose_files).isEmpty():
             files.write.mode("append").parquet(bundles)
             return
 
         make_folder(self.spark, self.path)
-        file_system, folder = task_path(self.spark, self.path)
 
         def write(name: str, content: bytes) -> None:
             with file_system.open_output_stream(f"{folder}/{name}", compression=None) as file:
@@ -102,13 +103,19 @@ class DropFolder:
         file_system, folder = task_path(self.spark, self.path)
         _, target_folder = task_path(self.spark, destination)
 
-        def move(origin: str) -> None:
+        def move_in_task(origin: str) -> None:
             paths = [f"{folder}/{origin}", f"{target_folder}/{origin}"]
             source, target = file_system.get_file_info(paths)
             if source.type == FileType.File and target.type == FileType.NotFound:
                 file_system.move(*paths)
 
-        for_each_row(files.select("origin").dropna().distinct(), move)
+        origins = files.select("origin").dropna().distinct()
+        if file_system is not None:
+            for_each_row(origins, move_in_task)
+            return
+        # Only Hadoop knows this file system. There are no more origins than the folder listed.
+        for (origin,) in origins.toLocalIterator():
+            move(self.spark, f"{folder}/{origin}", f"{target_folder}/{origin}")
 
 
 def is_bundled() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallybook.sources.drop_folder import DropFolder
 from tallybook.sources.scratch import temporary_folder
-from tallybook.sources.storage import hadoop_path, make_folder
+from tallybook.sources.storage import make_folder, move
 
 
 @contextmanager
@@ -54,8 +54,5 @@ class Feed:
     def deliver(self) -> None:
         """Let the next delivery arrive."""
         name = f"delivery={self._delivered}"
-        file_system, source = hadoop_path(self._spark, f"{self._waiting}/{name}")
-        _, target = hadoop_path(self._spark, f"{self._arrived}/{name}")
-        if file_system.exists(source) and not file_system.rename(source, target):
-            raise OSError(f"could not deliver {source}")
+        move(self._spark, f"{self._waiting}/{name}", f"{self._arrived}/{name}")
         self._delivered += 1

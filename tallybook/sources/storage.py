@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 
+from pyarrow import ArrowException
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,21 @@ def source_file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
 
 
-def task_path(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
-    """An Arrow file system that Python tasks can use, and ``path`` within it."""
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename ``source``, unless it is gone or ``target`` is there already."""
+    file_system, old = hadoop_path(spark, source)
+    _, new = hadoop_path(spark, target)
+    if file_system.exists(old) and not file_system.exists(new) and not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def task_path(spark: SparkSession, path: str) -> tuple[FileSystem | None, str]:
+    """An Arrow file system that Python tasks can use, if there is one, and ``path`` within it."""
     _, location = hadoop_path(spark, path)
-    return FileSystem.from_uri(location.toUri().toASCIIString().replace("s3a://", "s3://", 1))
+    try:
+        return FileSystem.from_uri(location.toUri().toASCIIString())
+    except (ArrowException, OSError):
+        return None, path
 
 
 def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:

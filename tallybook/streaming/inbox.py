@@ -51,7 +51,7 @@ def run_continuously(
     """The daily run for every micro-batch, with files taking their turn as they come.
 
     The payments that are stored already are linked once, before the first start. After that a
-    micro-batch links only its own payments.
+    micro-batch links only its own payments, so run ``link_payments`` after importing bills.
 
     Args:
         drop: the folder that ``files`` streams from, to have handled files moved out of it.

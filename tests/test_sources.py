@@ -11,7 +11,8 @@ from pyspark.errors import PySparkException
 from tallybook.schemas import BIGINT, TEXT, schema_of
 from tallybook.session import temporary_settings
 from tallybook.sources import table as table_module
-from tallybook.sources.scratch import shared_folder
+from tallybook.sources.drop_folder import DropFolder
+from tallybook.sources.scratch import checkpoint, shared_folder
 from tallybook.sources.table import Table
 from tallybook.sources.text_files import read_lines
 from tests.support import file_names, files_of, frame, put_files, values
@@ -101,6 +102,18 @@ def test_moving_out_never_overwrites(drop, tmp_path):
     assert (file_names(drop.path), file_names(target)) == (["a"], ["a", "b"])
 
 
+def test_a_drop_folder_works_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
+    drop = DropFolder(spark, "viewfs://shop/data/drop")
+    drop.deliver(files_of(spark, {"a": "text"}))
+    with drop.scan() as files:
+        drop.move_out(checkpoint(files), "viewfs://shop/data/handled")
+    with drop.scan() as files:
+        assert files.isEmpty()
+    assert values(spark.read.parquet(str(tmp_path / "handled" / "bundles")), "content") == [b"text"]
+
+
 def test_a_text_file_that_is_read_in_splits_keeps_its_line_order(spark, tmp_path):
     lines = [f"строка {number}" * (number % 3) for number in range(1, 3000)]
     put_files(tmp_path, {"long file+": "\r\n".join(lines), "short": "a\rb\n"})
