@@ -1,10 +1,22 @@
 """The command line. The mail in it is made up for the tests."""
 
+from decimal import Decimal
+from pathlib import Path
+
 import pytest
 
 from tallybook import schemas
 from tallybook.cli import main
-from tests.support import file_names, frame, letter, open_bill, payment_line, put_files, values
+from tests.support import (
+    file_names,
+    fill,
+    frame,
+    letter,
+    open_bill,
+    payment_line,
+    put_files,
+    values,
+)
 
 
 def test_an_old_registry_of_another_shop_goes_from_the_mail_to_its_bill(
@@ -25,6 +37,31 @@ def test_an_old_registry_of_another_shop_goes_from_the_mail_to_its_bill(
     assert file_names(drop.path) == ["payreg"]
 
 
+def test_a_backlog_is_worked_off_command_by_command(spark, books, drop, tmp_path):
+    fill(books.bills, open_bill(1, 7))
+    fill(books.web_orders, {"order_id": 7, "bill_no": 1})
+    fill(books.bill_items, {"bill_no": 1, "item_no": 1, "item_name": "5 кран", "qty": Decimal(2)})
+    put_files(drop.path, {"payreg_1": payment_line(10, 7)})
+    staged, lines, result = (str(tmp_path / name) for name in ("staged", "lines", "result"))
+    Path(staged).mkdir()
+    put_files(staged, {"a-notices.csv": "100^^^10^^7\n", "a-items.csv": "10^5 Кран^2^50\n"})
+
+    main(["decode", "--drop", drop.path, "--to", lines])
+    for command in [
+        ["backlog", "payment-files", "--input", lines, "--parquet"],
+        ["backlog", "staged-notices", "--input", staged],
+        ["link"],
+        ["promote"],
+        ["sync-names", "--min-order", "0"],
+        ["compact", "bills"],
+        ["get-table", "bills", "--output", result],
+    ]:
+        main([*command, "--books", books.root])
+
+    assert values(spark.read.parquet(result), "inet_amount", "status") == [(97, 2)]
+    assert values(books.rename_log.read(), "old_name", "new_name") == [("5 кран", "5 Кран")]
+
+
 def test_letters_in_a_folder_are_converted(spark, drop, tmp_path):
     put_files(drop.path, {"letter.txt": letter(1, 2, 3, "7 Кран 1*5 руб.", "8 Щуп 2*6 руб.")})
     headers, items = str(tmp_path / "headers"), str(tmp_path / "items")
