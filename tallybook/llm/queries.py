@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tallybook.llm import credentials, privacy
 from tallybook.llm.decontamination import flag_contaminated
 from tallybook.llm.language import identify_languages, train_language_model
+from tallybook.llm.main_text import extract_main_text, train_extractor
 from tallybook.llm.packing import Tokenizer, plan_batches
+from tallybook.llm.repeats import remove_repeats
 from tallybook.llm.simhash import near_duplicate_groups
+from tallybook.llm.starter_pages import starter_pages
 from tallybook.llm.starter_urls import starter_urls
 from tallybook.llm.top_k import quantise, top_inner_products
 from tallybook.llm.url_filter import Rule, judge_urls, train_url_model
@@ -86,6 +89,24 @@ QUALIFY rank <= 5
 """
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, its article as plain text."""
+    model = train_extractor(starter_pages(spark))
+    extracted = extract_main_text(table(spark, data_dir, "pages"), model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it earlier documents have too, and a hash of the rest."""
+    return remove_repeats(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every token sequence of the documents."""
     return plan_batches(table(spark, data_dir, "documents"), Tokenizer())
