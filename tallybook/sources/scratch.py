@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.sources.storage import hadoop_path
 
+# A thread's own folder for intermediate results. Jobs run side by side inherit it.
+_SHORT_LIVED = "tallybook.shortLivedFolder"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -40,17 +43,35 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Keep what the block checkpoints and spills in a temporary folder, which goes when it ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SHORT_LIVED)
+    with temporary_folder(spark, "work") as folder:
+        context.setLocalProperty(_SHORT_LIVED, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SHORT_LIVED, outer)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. For results that are read again as a whole."""
+    if rows.sparkSession.sparkContext.getLocalProperty(_SHORT_LIVED):
+        return spill(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet.
+def spill(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into Parquet, in a new ``folder`` or one made for them.
 
     Later steps then read only the columns they need, and plan their joins by its true size.
     """
-    folder = new_folder(rows.sparkSession, "spill")
+    spark = rows.sparkSession
+    if folder is None:
+        parent = spark.sparkContext.getLocalProperty(_SHORT_LIVED)
+        folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "spill")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
