@@ -171,10 +171,10 @@ class _Level:
             while queue:
                 band = direction * queue.lowest() // 2
                 if self._has_one_symbol[band]:
-                    yield queue.pop(queue.lowest(), self._workspace.chunk)
+                    yield queue.pop(queue.lowest())
                 else:
                     lane = 2 * band + wanted
-                    popped = queue.pop(direction * lane), queue.pop(direction * (lane ^ 1))
+                    popped = queue.pop_all(direction * lane), queue.pop_all(direction * (lane ^ 1))
                     yield self._settle(*popped, lane, direction)
 
         with closing(DiskQueue(self._workspace)) as queue:

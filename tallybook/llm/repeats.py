@@ -33,7 +33,7 @@ from tallybook.llm.rows import offsets_of, row_key, run_starts
 from tallybook.llm.workspace import Workspace
 from tallybook.operators.joins import lookup
 from tallybook.session import temporary_settings
-from tallybook.sources.scratch import spill, temporary_folder
+from tallybook.sources.scratch import new_folder, short_lived, spill, temporary_folder
 from tallybook.sources.storage import task_path
 
 # Each step stores its result, so its shuffle files can go as soon as it ends.
@@ -87,13 +87,18 @@ def remove_repeats(documents: DataFrame, search: SuffixSearch = SuffixSearch())
 def _removed_spans(texts: DataFrame, search: SuffixSearch) -> DataFrame:
     spark, window = texts.sparkSession, search.min_bytes
     blocks = _parts(texts, F.length("content") + F.lit(window), search.block_bytes)
-    with temporary_settings(spark, _PROMPT_CLEANUP), temporary_folder(spark, "queues") as folder:
+    with (
+        temporary_settings(spark, _PROMPT_CLEANUP),
+        short_lived(spark),
+        temporary_folder(spark, "queues") as folder,
+    ):
         file_system, path = task_path(spark, folder)
         mounted = path if isinstance(file_system, LocalFileSystem) else None
         workspace = Workspace(search.spill_folder or mounted, search.memory_bytes)
         anchors = spill(shared_anchors(texts, window, blocks))
         pieces = spill(shared_pieces(texts, anchors, window, blocks))
-        return spill(_merged(_repeated_spans(pieces, search, workspace)))
+        spans = _merged(_repeated_spans(pieces, search, workspace))
+        return spill(spans, new_folder(spark, "repeats"))
 
 
 def _parts(rows: DataFrame, size, part_bytes: int) -> int:

@@ -7,8 +7,8 @@ lost simply runs again.
 from __future__ import annotations
 
 import heapq
+import os
 import tempfile
-from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -57,58 +57,69 @@ class DiskQueue:
     def __init__(self, workspace: Workspace) -> None:
         self._workspace = workspace
         self._heap: list[int] = []
-        # Per priority: the older pages as (offset, size) in the file, and the newer ones as bytes.
-        self._pages: dict[int, tuple[deque, deque]] = {}
+        # Per priority: the older values as pages (offset, size) of the file, and the newer ones.
+        self._values: dict[int, tuple[list, bytearray]] = {}
         self._held_bytes = 0
+        self._page_bytes = 8 * workspace.chunk
         self._file = None
 
     def __bool__(self) -> bool:
-        return bool(self._pages)
+        return bool(self._values)
 
     def lowest(self) -> int:
         """The lowest priority that has values."""
-        while self._heap[0] not in self._pages:
+        while self._heap[0] not in self._values:
             heapq.heappop(self._heap)
         return self._heap[0]
 
     def push(self, priority: int, values: np.ndarray) -> None:
-        """Queue one page of values."""
-        if priority not in self._pages:
-            self._pages[priority] = deque(), deque()
+        """Queue some values of one priority."""
+        if priority not in self._values:
+            self._values[priority] = [], bytearray()
             heapq.heappush(self._heap, priority)
-        self._pages[priority][1].append(values.tobytes())
+        self._values[priority][1].extend(values.data)
         self._held_bytes += values.nbytes
         if self._workspace.overflows(self._held_bytes):
             self._spill()
 
-    def pop(self, priority: int, enough: float = float("inf")) -> np.ndarray:
-        """Take the oldest pages of a priority, until they hold ``enough`` values or none is left."""
-        stored, held = self._pages.get(priority, ((), ()))
-        taken = bytearray()
-        while stored and len(taken) < 8 * enough:
-            offset, size = stored.popleft()
+    def pop(self, priority: int) -> np.ndarray:
+        """Take the oldest values of a priority, a chunk at most."""
+        pages, held = self._values[priority]
+        if pages:
+            offset, size = pages.pop(0)
             self._file.seek(offset)
-            taken += self._file.read(size)
-        while held and len(taken) < 8 * enough:
-            self._held_bytes -= len(held[0])
-            taken += held.popleft()
-        if not stored and not held:
-            self._pages.pop(priority, None)
-        return np.frombuffer(taken, np.int64)
+            page = bytearray(self._file.read(size))
+        else:
+            page = self._take_page(held)
+        if not pages and not held:
+            del self._values[priority]
+        return np.frombuffer(page, np.int64)
+
+    def pop_all(self, priority: int) -> np.ndarray:
+        """Take all values of a priority, if it has any."""
+        taken = [np.empty(0, np.int64)]
+        while priority in self._values:
+            taken.append(self.pop(priority))
+        return np.concatenate(taken)
 
     def close(self) -> None:
         """Give up the file."""
         if self._file:
             self._file.close()
 
+    def _take_page(self, held: bytearray) -> bytearray:
+        page = held[: self._page_bytes]
+        del held[: len(page)]
+        self._held_bytes -= len(page)
+        return page
+
     def _spill(self) -> None:
-        """Write out the pages that are needed last, until half of the memory is free."""
+        """Write out the values that are needed last, until half of the memory is free."""
         self._file = self._file or tempfile.TemporaryFile(dir=self._workspace.folder)
-        self._file.seek(0, 2)
-        for priority in sorted(self._pages, reverse=True):
-            stored, held = self._pages[priority]
+        self._file.seek(0, os.SEEK_END)
+        for priority in sorted(self._values, reverse=True):
+            pages, held = self._values[priority]
             while held:
-                stored.append((self._file.tell(), len(held[0])))
-                self._held_bytes -= self._file.write(held.popleft())
+                pages.append((self._file.tell(), self._file.write(self._take_page(held))))
             if not self._workspace.overflows(2 * self._held_bytes):
                 return
