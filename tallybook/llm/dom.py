@@ -89,6 +89,9 @@ class _TreeBuilder(HTMLParser):
         words = {word.lower() for name in names for word in _WORD.findall(name)}
         if tag == "a" and "href" in attributes:
             self._link_depth = len(self._open)
+        if tag == "body" and attributes.get(LABEL_ATTRIBUTE) == "yes":
+            root = self._open[0][1]
+            self._nodes[root] = self._nodes[root]._replace(is_labelled_main=True)
         if tag in ("html", "body") or tag in _INLINE and not (is_unseen or words & _ADVERT_WORDS):
             return
         if tag not in _INLINE and tag not in _UNSEEN:

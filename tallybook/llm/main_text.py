@@ -40,14 +40,14 @@ _TAG_GROUPS = [
     "nav aside footer dialog menu",
 ]
 _GROUP_OF = {tag: group for group, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
-_SLOTS, _SLOT_SIZE = 11, 128
+_SLOTS, _SLOT_SIZE = 13, 128
 
 
 def train_extractor(
     labelled: DataFrame,
     max_pages: int = 1000,
     max_page_chars: int = 200_000,
-    steps: int = 60,
+    steps: int = 80,
     regularisation: float = 0.3,
 ) -> TreeModel:
     """Fit the model to ``html`` in which ``data-main="yes"`` marks the elements of main text.
@@ -122,16 +122,16 @@ def _evidence(nodes: Node) -> Evidence:
         ]
         return np.select(places, range(len(places)), len(places))
 
-    # Landmarks: the element with the most prose of its own, the headline, and the element that
-    # calls itself the article. What is marked as side matter counts for little in finding them.
+    # Landmarks: the elements with the most prose in paragraphs and in any blocks, the headline, and
+    # the element that calls itself the article. Marked side matter counts for little in these.
     weight = np.where(forest.inherited(is_tag("nav") | (nodes.hints == SIDE_HINT)), 0.001, 1)
-    holder = nodes.parent
-    holder = np.where(is_tag("p", "h1", "h2")[holder], holder[holder], holder)
-    prose = np.bincount(holder, (own_chars - nodes.link_chars) * weight, len(page))
+    plain_chars, grandparent = (own_chars - nodes.link_chars) * weight, nodes.parent[nodes.parent]
+    holder = np.where(is_tag("p", "h1", "h2")[nodes.parent], grandparent, nodes.parent)
     is_headline = is_tag("h1") & (weight == 1) & (chars > links)
     claims = 4 * is_tag("article") + is_tag("main") + (nodes.hints == MAIN_HINT)
     holds_headline = forest.subtree_sums(is_headline) > 0
-    near_prose = place_of_best(prose)
+    near_prose = place_of_best(np.bincount(holder, plain_chars, len(page)))
+    near_blocks = place_of_best(np.bincount(grandparent, plain_chars, len(page)))
     near_headline = place_of_best(np.bincount(nodes.parent, is_headline * chars, len(page)))
     near_claim = place_of_best(claims * (weight == 1) * (1 + holds_headline) * np.log1p(chars))
 
@@ -143,6 +143,8 @@ def _evidence(nodes: Node) -> Evidence:
         nodes.tag * 8 + near_prose,
         nodes.tag * 8 + near_headline,
         nodes.tag * 8 + near_claim,
+        nodes.tag * 8 + near_blocks,
+        nodes.tag * 8 + np.minimum(forest.subtree_sums(is_text), 4),
         nodes.tag * 5 + link_share,
         nodes.tag * 2 + holds_headline,
         is_text * 64 + nodes.hints * 2 + holds_headline,

@@ -31,7 +31,7 @@ _PARTS = {
 }
 
 
-def starter_pages(spark: SparkSession, pages: int = 300, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, pages: int = 800, seed: int = 0) -> DataFrame:
     """``html`` that is labelled for :func:`tallybook.llm.main_text.train_extractor`."""
     random = Random(seed)
     return spark.createDataFrame(pa.table({"html": [_Site(random).page() for _ in range(pages)]}))
@@ -42,30 +42,44 @@ class _Site:
 
     def __init__(self, random: Random) -> None:
         self._random = random
-        self._uses_tags, self._uses_names = random.random() < 0.5, random.random() < 0.65
+        self._uses_tags, self._uses_names = random.random() < 0.4, random.random() < 0.55
+        plain = ["<div>{}</div>", "{}<br><br>"] * (not self._uses_tags)
+        self._paragraph = random.choice(["<p>{}</p>"] * 5 + plain).format
 
     def page(self) -> str:
+        if self._random.random() < 0.06:
+            return self._flat_page()
         article = self._article() if self._random.random() < 0.95 else ""
         column = self._some("menu advert", 0.2) + article + self._some("links comments form", 0.35)
         middle = [self._maybe_in("column", column), self._some("sidebar", 0.6)]
         self._random.shuffle(middle)
-        if not self._uses_tags and self._random.random() < 0.2:
-            middle = ["<table><tr>", *(f"<td>{cell}</td>" for cell in middle), "</tr></table>"]
         top = self._some("notice", 0.3) + self._some("header menu", 0.7) + self._some("advert", 0.4)
-        bottom = self._some("advert", 0.2) + self._some("footer", 0.9) + self._some("notice", 0.2)
-        return f"<html><body>{self._maybe_in('page', top + ''.join(middle) + bottom)}</body></html>"
+        bottom = self._some("advert", 0.2) + self._some("footer", 0.8) + self._some("notice", 0.2)
+        rows = [[top], middle, [bottom or self._words(1, 12)]]
+        if not self._uses_tags and self._random.random() < 0.25:
+            rows = [["<table>"], *(["<tr>", *(f"<td>{cell}" for cell in row)] for row in rows)]
+        return f"<html><body>{self._maybe_in('page', ''.join(map(''.join, rows)))}</body></html>"
+
+    def _flat_page(self) -> str:
+        """The article has no element of its own."""
+        passages = "".join(self._passage() for _ in range(self._random.randint(1, 8)))
+        parts = [self._some("menu", 0.7), f"<h1>{self._words(2, 12)}</h1>", passages]
+        return f'<body {LABEL_ATTRIBUTE}="yes">{"".join(parts)}{self._some("footer", 0.7)}'
 
     def _article(self) -> str:
         random = self._random
         level = random.choice(["h1"] * 6 + ["h2", ""])
-        title = level and self._maybe_in("title", f"<{level}>{self._words(2, 12)}</{level}>", 0.2)
+        title = level and f'<{level} {LABEL_ATTRIBUTE}="yes">{self._words(2, 12)}</{level}>'
         sections = [
             "".join(self._passage() for _ in range(random.choice([1, 1, 2, 3, 5, 9])))
             for _ in range(random.choice([1, 1, 1, 2, 3]))
         ]
         in_sections = random.random() < 0.3
         body = "".join(self._part("body", text) if in_sections else text for text in sections)
-        return self._part("article", title + body + self._some("links footer comments", 0.1), "yes")
+        body += self._some("links footer comments", 0.1)
+        if random.random() < 0.1:
+            return title + self._part("article", body, "yes")
+        return self._part("article", (title and self._maybe_in("title", title, 0.2)) + body, "yes")
 
     def _passage(self) -> str:
         words, few = self._words, range(self._random.randint(2, 4))
@@ -81,7 +95,7 @@ class _Site:
         extra = self._random.choice(extras) if self._random.random() < 0.4 else ""
         inserts = "advert notice links form" if self._uses_names else "links"
         inserts += " sidebar form" * self._uses_tags
-        return f"<p>{words(1, 250)}</p>{extra}{self._some(inserts, 0.04)}"
+        return self._paragraph(words(1, 250)) + extra + self._some(inserts, 0.04)
 
     def _side(self, part: str) -> str:
         words, few = self._words, range(self._random.randint(1, 4))
@@ -94,7 +108,9 @@ class _Site:
         remark = self._random.choice(["{}", "<p>{}</p>"]).format(words(3, 60))
         heading = self._random.choice(["", f"<h3>{words(1, 3)}</h3>"])
         if part == "comments":
-            thread = (f"<b>{words(1, 2)}</b><p>{words(3, 150)}</p>" for _ in few)
+            author = self._random.choice(["<b>{}</b>", "<h4>{}</h4>", '<a href="/">{}</a>']).format
+            reply = self._random.choice(["", self._link()])
+            thread = (author(words(1, 3)) + self._paragraph(words(3, 150)) + reply for _ in few)
             return heading + "".join(self._maybe_in("comment", text, 0.8) for text in thread)
         options = {
             "header": [links, f"<h1>{self._link()}</h1>{links}", f"<h1>{words(1, 2)}</h1>", remark],

@@ -76,19 +76,20 @@ class TreeModel(NamedTuple):
     def fitted(
         self, evidence: Evidence, labels: np.ndarray, steps: int, regularisation: float
     ) -> TreeModel:
-        """Climb the conditional likelihood of ``labels`` from these weights, by RMSProp."""
+        """Climb the conditional likelihood of ``labels`` from these weights, by Adam."""
         model = TreeModel(*(weights.copy() for weights in self))
         is_child = evidence.forest.parent != np.arange(len(labels))
         states = np.eye(self.node_weights.shape[1])[labels]
         pairs = states[evidence.forest.parent][:, :, None] * (states * is_child[:, None])[:, None, :]
         observed = model._counts(evidence, states, pairs)
-        history = [np.ones_like(weights) for weights in model]
-        for _ in range(steps):
+        moments = [np.zeros((2, *weights.shape)) for weights in model]
+        for rate in np.linspace(0.7, 0, steps, endpoint=False):
             expected = model._counts(evidence, *model.marginals(evidence))
-            for weights, squares, seen, predicted in zip(model, history, observed, expected):
+            for weights, (mean, square), seen, predicted in zip(model, moments, observed, expected):
                 gradient = seen - predicted - regularisation * weights
-                squares += gradient**2 - 0.1 * squares
-                weights += 0.4 * gradient / np.sqrt(1 + squares)
+                mean += 0.2 * (gradient - mean)
+                square += 0.2 * (gradient**2 - square)
+                weights += rate * mean / np.sqrt(1 + square)
         return model
 
     def _counts(self, evidence: Evidence, states: np.ndarray, pairs: np.ndarray) -> list:
