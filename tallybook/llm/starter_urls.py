@@ -5,6 +5,7 @@ and path shapes, so that only the topics tell them apart.
 """
 
 from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,18 +27,21 @@ _SECTIONS = ["", "/en", "/de", "/fr", "/es", "/page", "/2020/05"]
 _ENDINGS = ["", "/", ".html", ".php"]
 
 
-def starter_urls(spark: SparkSession, rows: int = 900, seed: int = 0) -> DataFrame:
+def starter_urls(spark: SparkSession, rows: int = 3000, seed: int = 0) -> DataFrame:
     """``url`` and ``blocked``; a third of the rows are blocked."""
     random = Random(seed)
 
+    def harmless() -> str:
+        invented = "".join(random.choices(ascii_lowercase, k=random.randint(2, 9)))
+        return random.choice([invented, random.choice(ORDINARY_TOPICS)])
+
     def address(blocked: bool) -> str:
-        topics = UNWANTED_TOPICS if blocked else ORDINARY_TOPICS
-        telling = random.choice(["-", ""]).join(random.sample(topics, random.randint(1, 2)))
-        neutral = random.choice(ORDINARY_TOPICS)
-        number = str(random.randrange(100_000))
-        site, page = random.choice([(telling, number), (telling, neutral), (neutral, telling)])
-        host = f"{random.choice(_PREFIXES)}{site}.{random.choice(_DOMAINS)}"
-        return f"https://{host}{random.choice(_SECTIONS)}/{page}{random.choice(_ENDINGS)}"
+        words = [random.choice(UNWANTED_TOPICS) if blocked else harmless() for _ in range(2)]
+        words = random.choice([words, words[:1], [words[0], harmless()], [harmless(), words[0]]])
+        telling, number = random.choice(["-", ""]).join(words), str(random.randrange(100_000))
+        site, page = random.choice([(telling, number), (telling, ""), (harmless(), telling)])
+        path = page and f"{random.choice(_SECTIONS)}/{page}{random.choice(_ENDINGS)}"
+        return f"https://{random.choice(_PREFIXES)}{site}.{random.choice(_DOMAINS)}{path}"
 
     labelled = [(address(row % 3 == 0), row % 3 == 0) for row in range(rows)]
     return spark.createDataFrame(pa.table(list(zip(*labelled)), ["url", "blocked"])).coalesce(1)

@@ -36,7 +36,7 @@ class Rule(NamedTuple):
 
 
 def train_url_model(
-    labelled: DataFrame, features: int = 1 << 16, regularisation: float = 0.01
+    labelled: DataFrame, features: int = 1 << 16, regularisation: float = 0.001
 ) -> PipelineModel:
     """Fit the classifier to ``url`` and the boolean ``blocked``. Rows with a null are passed over."""
     examples = labelled.select(*_host_and_path(), F.col("blocked").cast("double"), "url").dropna()
@@ -57,7 +57,6 @@ def judge_urls(
     Returns ``page_id``, ``host``, ``path``, the longest fitting ``rule`` or null, the ``verdict``
     (``allow`` or ``block``) and the model's ``block_probability``, which blocks above ``threshold``.
     """
-    ruling = F.lit(None).cast("struct<rule: string, verdict: string>")
     fitting = [
         F.when(
             F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
@@ -65,7 +64,7 @@ def judge_urls(
         )
         for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule))
     ]
-    ruling = F.coalesce(*fitting, ruling)
+    ruling = F.coalesce(*fitting, F.lit(None).cast("struct<rule: string, verdict: string>"))
     probability = vector_to_array(F.col("probability"))[1]
     learned = F.when(probability > threshold, "block").otherwise("allow")
     urls = pages.select("page_id", *_host_and_path()).withColumn("ngrams", _ngrams())
