@@ -2,10 +2,10 @@
 
 The *anchor* of a window is the least hash among its substrings of a fixed, shorter size (Schleimer,
 Wilkerson and Aiken, "Winnowing", 2003). Equal windows have equal anchors, and about a dozen windows
-in a row share one. Blocks of documents report their anchors, at eight bytes each, and learn which of
-them occur in more than one document. Such an anchor's home is the region of text where it is first
-reported, so a copied passage follows its original in long pieces. Text with other anchors can't be
-a repeat and stays where it is. A hash collision only sends some text along in vain.
+in a row share one. Blocks of documents report their anchors, at eight bytes each, and learn which
+of them occur in more than one document. Such an anchor's home is the region of text where it is
+first reported, so a copied passage follows its original in long pieces. Text with other anchors
+can't be a repeat and stays where it is. A hash collision only sends some text along in vain.
 
 A block reports an anchor once however often it occurs, so frequent passages make no hot keys.
 """
@@ -44,7 +44,7 @@ class _Stretches(NamedTuple):
 
 
 def shared_anchors(texts: DataFrame, window: int, blocks: int) -> DataFrame:
-    """For ``texts`` (``key``, ``content``): lists of each ``block``'s shared ``anchors``, ``homes``."""
+    """Lists of the shared ``anchors`` of each ``block`` of ``texts``, and of their ``homes``."""
     buckets = -(-blocks // _BLOCKS_PER_BUCKET)
 
     def report(block: pa.Table) -> pa.Table:
@@ -92,10 +92,11 @@ def shared_pieces(texts: DataFrame, anchors: DataFrame, window: int, blocks: int
         firsts = np.union1d(run_starts(homes), run_starts(found.row))
         lasts = np.append(firsts, len(homes))[1:] - 1
         origin = offsets_of([len(content) for content in contents])[found.row[firsts]]
-        runs = found.row[firsts], homes[firsts], found.start[firsts] - origin, found.stop[lasts] - origin
+        starts, stops = found.start[firsts] - origin, found.stop[lasts] - origin
+        runs = np.column_stack([found.row[firsts], homes[firsts], starts, stops])
 
         rows, pieces = [], []
-        for row, home, start, stop in np.array(runs).T[homes[firsts] >= 0].tolist():
+        for row, home, start, stop in runs[homes[firsts] >= 0].tolist():
             for offset in range(start, stop, _MAX_PIECE_WINDOWS):
                 end = min(offset + _MAX_PIECE_WINDOWS, stop) + window - 1
                 rows.append((row, offset, home))
@@ -121,7 +122,7 @@ def _lists_by(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.Table:
     order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
     starts = run_starts(groups[order])
     offsets = np.append(starts, len(order))
-    lists = {key: pa.ListArray.from_arrays(offsets, values[order]) for key, values in columns.items()}
+    lists = {key: pa.ListArray.from_arrays(offsets, columns[key][order]) for key in columns}
     return pa.table({name: groups[order][starts], **lists})
 
 
@@ -132,7 +133,8 @@ def _stretches(contents: list[bytes], window: int) -> _Stretches:
     for origin in range(0, bounds[-1], _WINDOWS_AT_ONCE):
         least = _least_hashes(data[origin : origin + _WINDOWS_AT_ONCE + window - 1], window)
         begins = np.append(True, least[1:] != least[:-1])
-        begins[bounds[slice(*np.searchsorted(bounds, [origin, origin + len(least)]))] - origin] = True
+        first_text, end_text = np.searchsorted(bounds, [origin, origin + len(least)])
+        begins[bounds[first_text:end_text] - origin] = True
         starts.append(origin + np.flatnonzero(begins))
         anchors.append(least[starts[-1] - origin])
 

@@ -74,20 +74,20 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def credential_links(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """One row per link: ``doc_id`` and the spans ``earlier`` and ``later``, one of them a secret."""
+    """Per link: ``doc_id`` and the spans ``earlier`` and ``later``, one of them a secret."""
     return _links(_parts(_scan(documents)), reach).drop("key")
 
 
 def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     """``documents`` with ``[SECRET]`` in place of every reported span."""
 
+    def redact(text: str | None, spans: list[dict] | None) -> str | None:
+        edits = ((span["start"], span["end"], "[SECRET]") for span in spans or ())
+        return text and replace(text, edits)
+
     @F.arrow_udf("string")
     def redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        results = [
-            text and replace(text, ((span["start"], span["end"], "[SECRET]") for span in found or ()))
-            for text, found in zip(texts.to_pylist(), spans.to_pylist())
-        ]
-        return pa.array(results, pa.string())
+        return pa.array(map(redact, texts.to_pylist(), spans.to_pylist()), pa.string())
 
     found = _findings(documents, reach).where("size(spans) > 0").select("key", "spans").distinct()
     rows = lookup(keyed(documents), found, "key")

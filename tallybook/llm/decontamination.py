@@ -23,9 +23,9 @@ from tallybook.sources.scratch import spill
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[\p{Sc}%°]"
 # English words for numbers, and for units of length, mass, volume, time and money.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-    fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen""".split()
+NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
+    fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
+    eighty ninety hundred thousand million billion dozen""".split()
 _UNIT_NOUNS = """millimeter centimeter meter metre kilometer kilometre yard mile gram kilogram ton
     ounce pound liter litre gallon cup second minute hour day week month year cent dollar euro
     degree""".split()
@@ -62,7 +62,7 @@ def benchmark_matches(
 def flag_contaminated(
     documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``contaminated``, the leaked ``item_ids`` and their ``n_windows``."""
+    """Per row: ``doc_id``, ``contaminated``, the leaked ``item_ids`` and their ``n_windows``."""
     leaks = (
         _matches(documents, benchmark, matching)
         .where("leak")
@@ -116,7 +116,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
     sizes = sorted(windows_by_size) or [matching.window_tokens]
     probe_size = (sizes[0] + 1) // 2
     item_probes = (
-        items.selectExpr("template", f"explode(sequence(1, size(template) - {probe_size} + 1)) AS at")
+        items.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("template") - probe_size + 1)))
         .select(F.xxhash64(F.slice("template", "at", probe_size)).alias("probe"))
         .distinct()
     )

@@ -20,7 +20,8 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content a browser doesn't show as running text.
 _UNSEEN = set(
-    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+    """audio button canvas iframe noscript script select style svg template textarea title
+    video""".split()
 )
 # For elements whose end tag is optional: the open elements that a new one closes.
 _CLOSES = {
@@ -36,10 +37,10 @@ _MAIN_WORDS = set("article body content entry main post prose story text".split(
 _ADVERT_WORDS = set("ad ads adv advert adverts advertisement promo sponsor sponsored".split())
 _SIDE_WORDS = _ADVERT_WORDS | set(
     """alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent
-    contentinfo cookie cookies copyright crumbs dialog discussion foot footer gdpr header legal login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended
-    related replies reply search share sharing side sidebar signup social subscribe tags toolbar
-    topbar trending widget""".split()
+    contentinfo cookie cookies copyright crumbs dialog discussion foot footer gdpr header legal
+    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    recommended related replies reply search share sharing side sidebar signup social subscribe
+    tags toolbar topbar trending widget""".split()
 )
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

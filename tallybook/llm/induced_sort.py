@@ -68,7 +68,7 @@ class _Prefixes:
             yield tuples
 
     def induce(self, tuples: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """Two induced neighbours share one symbol more than the least prefix between their sources."""
+        """Induced neighbours share one symbol more than the least prefix between their sources."""
         least = np.minimum.reduceat(np.append(tuples, 0).astype(np.uint8), sources + 1)
         return np.minimum(np.roll(least, 1) + 1, self._limit)
 

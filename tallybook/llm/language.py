@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.rows import SLICE_BYTES, offsets_of, slices, text_function, whole_text
+from tallybook.llm.rows import SLICE_BYTES, slices, struct_array, text_function, whole_text
 from tallybook.llm.words import SCRIPT_COUNT, Words, WordSplitter
 
 UNDETERMINED = "und"
@@ -80,26 +80,18 @@ class LanguageModel:
 
     def _label(self, words: Words, switch_penalty: float) -> pa.Array:
         texts, names = len(words.first) - 1, pa.array([*self.languages, UNDETERMINED])
-        best, score = np.full(texts, len(self.languages)), np.zeros(texts)
+        main, score = np.full(texts, len(self.languages)), np.zeros(texts)
         begin = last = language = np.empty(0, np.int64)
         if self.languages and len(words.term):
             scores = self._term_scores(words).take(words.term, axis=1)
             begin, language = viterbi(scores, words.first, round(switch_penalty * _UNITS_PER_NAT))
             last = np.append(begin[1:], len(words.term)) - 1
-            text = np.searchsorted(words.first, begin, "right") - 1
-
-            letters = np.zeros((len(self.languages), texts))
-            np.add.at(letters, (language, text), np.add.reduceat(words.end - words.start, begin))
-            best = np.where(letters.any(axis=0), letters.argmax(axis=0), best)
-            span_scores = np.add.reduceat(scores, begin, axis=1, dtype=np.int64)
-            evidence = [np.bincount(text, row * (language == best[text]), texts) for row in span_scores]
-            certainty = _softmax(np.array(evidence) / _UNITS_PER_NAT).max(axis=0)
-            score = certainty * letters.max(axis=0) / np.maximum(letters.sum(axis=0), 1)
-
-        bounds = words.start[begin].astype(np.int32), words.end[last].astype(np.int32)
-        spans = pa.StructArray.from_arrays([names.take(language), *bounds], ["lang", "start", "end"])
+            main, score = _main_languages(words, scores, begin, language)
+
+        start, end = words.start[begin].astype(np.int32), words.end[last].astype(np.int32)
+        spans = struct_array(lang=names.take(language), start=start, end=end)
         spans = pa.ListArray.from_arrays(np.searchsorted(begin, words.first), spans)
-        return pa.StructArray.from_arrays([names.take(best), score, spans], ["lang", "score", "spans"])
+        return struct_array(lang=names.take(main), score=score, spans=spans)
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
@@ -143,7 +135,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 def identify_languages(
     documents: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY
 ) -> DataFrame:
-    """``doc_id``, ``lang``, ``score`` and ``spans`` (``lang``, ``start``, ``end`` in code points)."""
+    """``doc_id``, ``lang``, ``score`` and the labelled ``spans``, in code points."""
     found = model.identify("text", switch_penalty)
     return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
@@ -219,6 +211,22 @@ def _lags(scores: np.ndarray, floor: np.ndarray) -> np.ndarray:
     return lags.transpose(1, 2, 0).reshape(languages, -1)[:, :count]
 
 
+def _main_languages(
+    words: Words, scores: np.ndarray, begin: np.ndarray, language: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's language and score, from its spans. One past the last language means none."""
+    languages, texts = len(scores), len(words.first) - 1
+    text = np.searchsorted(words.first, begin, "right") - 1
+    letters = np.zeros((languages, texts))
+    np.add.at(letters, (language, text), np.add.reduceat(words.end - words.start, begin))
+    main = np.where(letters.any(axis=0), letters.argmax(axis=0), languages)
+
+    span_scores = np.add.reduceat(scores, begin, axis=1, dtype=np.int64) * (language == main[text])
+    evidence = np.array([np.bincount(text, row, texts) for row in span_scores])
+    certainty = _softmax(evidence / _UNITS_PER_NAT).max(axis=0)
+    return main, certainty * letters.max(axis=0) / np.maximum(letters.sum(axis=0), 1)
+
+
 def _ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the term and the hash of every n-gram of the terms set between blanks."""
     offsets = words.term_offsets

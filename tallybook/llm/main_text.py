@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.dom import MAIN_HINT, ROOT, SIDE_HINT, TEXT, Node, parse_pages
-from tallybook.llm.rows import text_function, whole_text
+from tallybook.llm.rows import struct_array, text_function, whole_text
 from tallybook.llm.tree_model import Evidence, Forest, TreeModel
 
 SIDE, MAIN, FRAME = range(3)
@@ -61,8 +61,8 @@ def train_extractor(
         raise ValueError("there is no labelled page to learn from")
     nodes = _columns(parse_pages(pages))
     evidence = _evidence(nodes)
-    holds_main = evidence.forest.subtree_sums(nodes.is_labelled_main) > 0
-    labels = np.select([nodes.is_labelled_main, holds_main | (nodes.depth == 0)], [MAIN, FRAME], SIDE)
+    is_frame = (evidence.forest.subtree_sums(nodes.is_labelled_main) > 0) | (nodes.depth == 0)
+    labels = np.select([nodes.is_labelled_main, is_frame], [MAIN, FRAME], SIDE)
     untrained = TreeModel(np.zeros((_SLOTS * _SLOT_SIZE, 3)), np.zeros((2, 3, 3)))
     return untrained.fitted(evidence, labels, steps, regularisation)
 
@@ -78,9 +78,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
         nodes = _columns(parse_pages(html.to_pylist()))
         states, _ = model.marginals(_evidence(nodes))
         leaves = np.flatnonzero(nodes.tag == _GROUP_OF[TEXT])
-        blocks = [pa.array(nodes.text, pa.string()).take(leaves), states[leaves, MAIN]]
+        blocks = struct_array(text=pa.array(nodes.text).take(leaves), main=states[leaves, MAIN])
         offsets = np.append(np.searchsorted(leaves, np.flatnonzero(nodes.depth == 0)), len(leaves))
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(blocks, ["text", "main"]))
+        return pa.ListArray.from_arrays(offsets, blocks)
 
     blocks = text_function("array<struct<text: string, main: double>>", lambda: score_blocks)
     kept = F.filter("blocks", lambda block: block["main"] > 0.5)["text"]

@@ -96,18 +96,19 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``entity`` (a hash) and ``term`` over the limit, with ``disclosure``, ``replacement``."""
+    """What exceeds the limit: ``entity`` (a hash), ``term``, ``disclosure``, ``replacement``."""
     return _revealing_terms(_mentions(documents, policy), _term_counts(documents), policy)
 
 
 def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
     mentions = _mentions(documents, policy)
     revealing = spill(_revealing_terms(mentions, _term_counts(documents), policy))
+    mentioned = mentions.select("key", F.explode("contexts.entity").alias("entity"))
     # Joined by term first: a term reveals few entities, while a hot entity has any number of terms.
     edits = (
         mentions.select("key", F.explode("terms").alias("term"))
         .join(revealing, "term")
-        .join(mentions.select("key", F.explode("contexts.entity").alias("entity")), ["key", "entity"])
+        .join(mentioned, ["key", "entity"])
         .groupBy("key")
         .agg(F.collect_set(F.struct("term", "replacement")).alias("edits"))
     )

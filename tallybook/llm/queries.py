@@ -1,7 +1,7 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``pages``, ``embeddings`` and ``benchmark`` as ``<table>.parquet``.
-The ``*_SQL`` constants state a query's result independently, for DuckDB.
+``data_dir`` holds ``documents``, ``pages``, ``embeddings`` and ``benchmark`` as
+``<table>.parquet``. The ``*_SQL`` constants state a query's result independently, for DuckDB.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,7 +93,7 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its article as plain text."""
     model = train_extractor(starter_pages(spark))
     extracted = extract_main_text(table(spark, data_dir, "pages"), model)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

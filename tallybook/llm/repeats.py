@@ -1,7 +1,7 @@
 """Remove from each document every passage that an earlier document has too, with suffix arrays.
 
-A byte goes if it lies in a window of ``min_bytes`` UTF-8 bytes that also occurs in a document with a
-smaller id. Windows never cross documents and are judged on the input. The work has four steps:
+A byte goes if it lies in a window of ``min_bytes`` UTF-8 bytes that also occurs in a document with
+a smaller id. Windows never cross documents and are judged on the input. The work has four steps:
 
 1. ``anchors`` cuts out the text that may be repeated, so that equal windows meet in one shard.
 2. Equal pieces are counted once, under their earliest document; later copies go whole.
@@ -110,7 +110,7 @@ def _parts(rows: DataFrame, size, part_bytes: int) -> int:
 def _repeated_spans(
     pieces: DataFrame, search: SuffixSearch, workspace: Workspace, may_split: bool = True
 ) -> DataFrame:
-    """``key``, ``start`` and ``end`` of the runs of windows that a piece of lower ``rank`` has too."""
+    """``key``, ``start`` and ``end`` of the runs of windows that a lower ``rank`` has too."""
     pieces = pieces.withColumn("digest", F.unhex(F.sha2("piece", 256)))
     distinct = spill(
         pieces.groupBy("digest", "home", "piece")
@@ -119,7 +119,8 @@ def _repeated_spans(
     )
     inner = spill(_spans_within(distinct, search, workspace, may_split))
     copies = lookup(pieces, distinct.select("digest", "first", "number"), "digest", how="inner")
-    copies = spill(copies.selectExpr("key", "offset", "length(piece) AS size", "number", "rank > first AS late"))
+    details = "length(piece) AS size", "rank > first AS late"
+    copies = spill(copies.selectExpr("key", "offset", "number", *details))
     whole = copies.where("late").selectExpr("key", "offset AS start", "offset + size AS end")
     partly = copies.where("NOT late").join(inner, "number")
     return whole.union(partly.selectExpr("key", "offset + start", "offset + end"))
@@ -134,9 +135,8 @@ def _spans_within(
     ended = F.concat("piece", F.lit(b"\xff"))
     shards = _parts(distinct, F.length(ended), search.shard_bytes)
     distinct = distinct.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards)).cast("int"))
-    sizes = spill(
-        distinct.groupBy("shard").agg(F.sum(F.length(ended)).alias("bytes"), F.count("*").alias("rows"))
-    )
+    measures = F.sum(F.length(ended)).alias("bytes"), F.count("*").alias("rows")
+    sizes = spill(distinct.groupBy("shard").agg(*measures))
     is_crowded = F.lit(may_split) & (F.col("bytes") > search.max_shard_bytes)
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +189,7 @@ def _search_shard(
         firsts = run_starts(at - np.arange(len(at)))
         start = at[firsts] - pieces["start"][row[firsts]]
         end = start + np.diff(firsts, append=len(at)) + window - 1
-        yield pa.record_batch([pieces["number"][row[firsts]], start, end], ["number", "start", "end"])
+        yield pa.record_batch({"number": pieces["number"][row[firsts]], "start": start, "end": end})
 
 
 def _store_shard(
@@ -204,7 +204,8 @@ def _store_shard(
     for batch in chain([head], batches):
         bounds = filled + offsets_of(pc.binary_length(batch["piece"]).to_numpy())
         text[filled : bounds[-1]] = np.frombuffer(b"".join(batch["piece"].to_pylist()), np.uint8)
-        for name, values in zip(columns, [batch["number"], batch["first"], bounds[:-1], bounds[1:]]):
+        new_values = batch["number"], batch["first"], bounds[:-1], bounds[1:]
+        for name, values in zip(columns, new_values):
             pieces[name][done : done + len(batch)] = values
         done, filled = done + len(batch), bounds[-1]
     return text, pieces
@@ -214,7 +215,7 @@ def _merged(spans: DataFrame) -> DataFrame:
     """Per ``key``, the spans in order, with those that overlap or touch made one."""
     by_start = Window.partitionBy("key").orderBy("start")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    span = F.struct(F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"))
+    span = F.expr("struct(int(min(start)) AS start, int(max(end)) AS end)")
     return (
         spans.distinct()
         .withColumn("after_gap", F.col("start") > reached)

@@ -52,6 +52,11 @@ def text_function(
     return F.arrow_udf(run, return_type)
 
 
+def struct_array(**fields) -> pa.StructArray:
+    """An array of structs from an array per field."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The index at which each run of equal values begins."""
     changes = np.ones(len(values), bool)

@@ -6,9 +6,9 @@ distances to many pivots; a pair is discarded if the largest difference between
 ``r``, and only the survivors are verified bit by bit.
 
 Distances to a pivot crowd around 32, so they can't deal the work out to tasks. Fingerprints are
-therefore first put into *cells*: if the bits are split into ``r + 1`` blocks, a close pair agrees on
-a whole block. A crowded cell is split again in the same way, on the bits that vary within it, until
-every cell has a bounded size. No link is lost at any step.
+therefore first put into *cells*: if the bits are split into ``r + 1`` blocks, a close pair agrees
+on a whole block. A crowded cell is split again in the same way, on the bits that vary within it,
+until every cell has a bounded size. No link is lost at any step.
 
 A null or empty text has fingerprint zero and is linked like any other; long texts are hashed whole.
 Repeated rows are copies of each other. A null id is never the smallest of a group unless the group
@@ -50,7 +50,7 @@ class SimHash:
 
 
 def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """Per input row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable."""
+    """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable."""
     return _grouped(documents, settings).select(
         "doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id")
     )
@@ -58,8 +58,9 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHash = SimHash()) -
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """``documents`` with exactly one row of each group: one with the smallest id."""
-    keepers = spill(_grouped(documents, settings).where("key = keeper.key").select("key").distinct())
-    return keyed(documents).dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
+    keepers = _grouped(documents, settings).where("key = keeper.key").select("key").distinct()
+    distinct_rows = keyed(documents).dropDuplicates(["key"])
+    return distinct_rows.join(spill(keepers), "key", "left_semi").select("row.*")
 
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:

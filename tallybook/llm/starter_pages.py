@@ -1,7 +1,8 @@
 """Labelled pages to start from, until you have labels of your own.
 
 The pages are made up: filler text in the layouts that sites commonly use, with semantic tags, with
-telling class names, or with neither. The model looks at structure and amounts of text, not at words.
+telling class names, or with neither. The model looks at structure and amounts of text, not at
+words.
 """
 
 from random import Random

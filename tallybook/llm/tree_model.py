@@ -80,7 +80,7 @@ class TreeModel(NamedTuple):
         model = TreeModel(*(weights.copy() for weights in self))
         is_child = evidence.forest.parent != np.arange(len(labels))
         states = np.eye(self.node_weights.shape[1])[labels]
-        pairs = states[evidence.forest.parent][:, :, None] * (states * is_child[:, None])[:, None, :]
+        pairs = np.einsum("np,nc,n->npc", states[evidence.forest.parent], states, is_child)
         observed = model._counts(evidence, states, pairs)
         moments = [np.zeros((2, *weights.shape)) for weights in model]
         for rate in np.linspace(0.7, 0, steps, endpoint=False):
@@ -97,7 +97,8 @@ class TreeModel(NamedTuple):
         numbers, size = evidence.features.ravel(), len(self.node_weights)
         slots = len(evidence.features)
         by_feature = [np.bincount(numbers, np.tile(state, slots), size) for state in states.T]
-        by_edge = [pairs[evidence.edge_kind == kind].sum(0) for kind in range(len(self.edge_weights))]
+        kinds = range(len(self.edge_weights))
+        by_edge = [pairs[evidence.edge_kind == kind].sum(axis=0) for kind in kinds]
         return [np.array(by_feature).T, np.array(by_edge)]
 
 

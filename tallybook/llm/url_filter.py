@@ -34,11 +34,16 @@ class Rule(NamedTuple):
     def name(self) -> str:
         return self.host + self.path
 
+    def fits(self) -> Column:
+        """Whether the rule applies to the columns ``host`` and ``path``."""
+        is_within_host = F.concat(F.lit("."), "host").endswith(f".{self.host}")
+        return is_within_host & F.col("path").startswith(self.path)
+
 
 def train_url_model(
     labelled: DataFrame, features: int = 1 << 16, regularisation: float = 0.001
 ) -> PipelineModel:
-    """Fit the classifier to ``url`` and the boolean ``blocked``. Rows with a null are passed over."""
+    """Fit the classifier to the rows that have both a ``url`` and the boolean ``blocked``."""
     examples = labelled.select(*_host_and_path(), F.col("blocked").cast("double"), "url").dropna()
     if examples.select("blocked").distinct().count() < 2:
         raise ValueError("training needs both blocked and allowed URLs")
@@ -55,11 +60,12 @@ def judge_urls(
     """Judge the ``url`` of each ``page_id``.
 
     Returns ``page_id``, ``host``, ``path``, the longest fitting ``rule`` or null, the ``verdict``
-    (``allow`` or ``block``) and the model's ``block_probability``, which blocks above ``threshold``.
+    (``allow`` or ``block``) and the model's ``block_probability``, which blocks above
+    ``threshold``.
     """
     fitting = [
         F.when(
-            F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
+            rule.fits(),
             F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule))

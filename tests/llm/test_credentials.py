@@ -25,14 +25,18 @@ def base_spans(text):
 
 def test_certain_secrets_equal_a_plain_scan(spark, tmp_path):
     draw = Random(1)
-    parts = ["Token", "API_key", "\u017fecret", "'", " ", "=", ":", "abc", "0f" * 6, "🙂", ACCESS, "\n"]
+    parts = [
+        "Token", "API_key", "\u017fecret", "'", " ", "=", ":", "abc", "0f" * 6, "🙂", ACCESS, "\n"
+    ]
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(200)] + ["token=" + "a1" * 12, None]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
 
     rows = queries.secret_scan(spark, str(tmp_path)).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        spans = [f"{kind}:{start}:{end}" for kind, start, end in base_spans(texts[row.doc_id] or "")]
+        spans = [
+            f"{kind}:{start}:{end}" for kind, start, end in base_spans(texts[row.doc_id] or "")
+        ]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
         assert [span for span in row.spans.split(",") if span in spans] == spans

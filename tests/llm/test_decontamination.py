@@ -19,7 +19,9 @@ FORM = "{} walks {} {} to the lake, and {} walks {} {} more than {}. How far doe
 QUESTION = FORM.format("Ada", 3, "miles", "Ben", 2, "miles", "Ada", "Ben")
 SHORT = "which is the deepest lake on earth"
 NUMBERS = " ".join(str(n * n) for n in range(20))
-ITEMS = [(1, QUESTION), (1, QUESTION), (2, SHORT), (3, NUMBERS), (4, "the lake"), (5, None), (6, "")]
+ITEMS = [
+    (1, QUESTION), (1, QUESTION), (2, SHORT), (3, NUMBERS), (4, "the lake"), (5, None), (6, "")
+]
 
 
 def benchmark(spark, rows=ITEMS):
@@ -66,7 +68,9 @@ def test_the_query_finds_every_shared_run_of_thirteen_words(spark, medium_data):
     items = dict(runs("benchmark"))
     expected = [(n, sorted(i for i in items if items[i] & own)) for n, own in runs("documents")]
     assert any(found for _, found in expected)
-    assert values(queries.benchmark_leaks(spark, medium_data), "doc_id", "item_ids") == sorted(expected)
+    assert values(
+        queries.benchmark_leaks(spark, medium_data), "doc_id", "item_ids"
+    ) == sorted(expected)
 
 
 def test_odd_rows(spark):

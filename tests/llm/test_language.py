@@ -13,7 +13,9 @@ from tallybook.llm.words import WordSplitter
 from tests.llm.corpus import documents, odd_rows, prose, table
 from tests.support import multiset, values
 
-SYLLABLES = {"aa": "ka lo mi ne su tri vo wex", "bb": "sch ung ei ach ölz pf", "cc": "да не то ми жу"}
+SYLLABLES = {
+    "aa": "ka lo mi ne su tri vo wex", "bb": "sch ung ei ach ölz pf", "cc": "да не то ми жу"
+}
 
 
 def labelled(spark, rows):
@@ -28,7 +30,9 @@ def model(spark):
 
 def test_words_are_runs_of_one_script_with_their_marks():
     words = WordSplitter().split(["🙂 Cafe\u0301 x1Да-нетok", "", "\u0301 ?"])
-    assert [words.vocabulary()[term] for term in words.term] == ["cafe\u0301", "x", "да", "нет", "ok"]
+    assert [
+        words.vocabulary()[term] for term in words.term
+    ] == ["cafe\u0301", "x", "да", "нет", "ok"]
     assert (words.first.tolist(), words.start[0], words.end[0]) == ([0, 5, 5, 5], 2, 7)
 
 
@@ -43,7 +47,8 @@ def test_viterbi_finds_a_best_path_in_each_text(spread, penalty):
         for word in range(start, stop):
             best = np.maximum(best, best.max() - penalty) + scores[:, word]
         own = path[start:stop]
-        assert scores[own, range(start, stop)].sum() - penalty * np.diff(own).astype(bool).sum() == best.max()
+        switches = np.count_nonzero(np.diff(own))
+        assert scores[own, range(start, stop)].sum() - penalty * switches == best.max()
 
 
 def test_a_mixed_text_is_cut_into_spans_but_not_for_one_foreign_word(spark, model):

@@ -22,7 +22,8 @@ LAYOUTS = [
     f"""<header><h1>The Site</h1>{MENU}</header><div class="cookie-notice">{ASIDE}</div>
     <main><article>{STORY}<div class="ad-slot">{ASIDE}</div><footer>{MENU}</footer></article>
     <section id="comments"><article><p>{prose(4, 400)}</p></article></section></main>
-    <aside><p>{ASIDE}</p></aside><form><label>Your mail</label><input></form><footer>(c)</footer>""",
+    <aside><p>{ASIDE}</p></aside><form><label>Your mail</label><input></form>
+    <footer>(c)</footer>""",
     f"""<div id="top">{MENU}</div><div class="wrap"><div class="postBody">{STORY}</div>
     <div class="comment-list"><div><p>{ASIDE}</p></div><div><p>{prose(5, 200)}</p></div></div>
     <div id="sidebar"><h3>About</h3><p>{ASIDE}</p></div></div><div id="foot">{prose(6, 9)}</div>""",
@@ -51,19 +52,26 @@ def test_marginals_equal_a_sum_over_all_labellings():
     expected = np.zeros((7, 3))
     for states in map(np.array, product(range(3), repeat=7)):
         edges = model.edge_weights[kinds, states[parent], states][depth > 0]
-        expected[range(7), states] += np.exp(model.node_weights[features, states].sum() + edges.sum())
+        expected[range(7), states] += np.exp(
+            model.node_weights[features, states].sum() + edges.sum()
+        )
     found, _ = model.marginals(Evidence(Forest.of(parent, depth), features, kinds))
     assert found == pytest.approx(expected / expected.sum(axis=1, keepdims=True))
 
 
 def test_blocks_are_what_a_browser_would_show():
-    html = """<script>var a = "</p><p>no";</script><!-- no --><p>a<b>b</b>\n\t c<br>&lt;d&#62;&nbsp;e
+    html = """<script>var a = "</p><p>no";</script><!-- no -->
+        <p>a<b>b</b>\n\t c<br>&lt;d&#62;&nbsp;e
         <span hidden>no</span>f<p>g</div><![odd]><select><option>no</select><li>h &#""" + "9" * 5000
-    assert [node.text for node in parse_pages([html]) if node.text] == ["ab c <d> e f", "g", "h \ufffd"]
+    assert [
+        node.text for node in parse_pages([html]) if node.text
+    ] == ["ab c <d> e f", "g", "h \ufffd"]
 
 
 def test_the_story_is_found_in_layouts_written_by_hand(spark, model):
-    found = extract_main_text(pages(spark, [(n, "u", html) for n, html in enumerate(LAYOUTS)]), model)
+    found = extract_main_text(
+        pages(spark, [(n, "u", html) for n, html in enumerate(LAYOUTS)]), model
+    )
     assert values(found, "page_id", "text") == [(n, STORY_TEXT) for n in range(len(LAYOUTS))]
 
 

@@ -30,7 +30,9 @@ def base_spans(text):
         ("card", "[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(digits(m)) <= 15),
     ]
-    found = [(kind, *m.span()) for kind, form, ok in kinds for m in re.finditer(form, text) if ok(m)]
+    found = [
+        (kind, *m.span()) for kind, form, ok in kinds for m in re.finditer(form, text) if ok(m)
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -43,7 +45,9 @@ def test_entities_equal_a_plain_scan(spark, tmp_path):
     rows = queries.personal_data_scan(spark, str(tmp_path)).collect()
     assert len(rows) == len(texts)
     for row in rows:
-        spans = [f"{kind}:{start}:{end}" for kind, start, end in base_spans(texts[row.doc_id] or "")]
+        spans = [
+            f"{kind}:{start}:{end}" for kind, start, end in base_spans(texts[row.doc_id] or "")
+        ]
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
         assert [span for span in row.spans.split(",") if span in spans] == spans
@@ -59,7 +63,9 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
         *(f"write to the market at {filler} is once only" for _ in range(40)),
         "Marlow",
     ]
-    corpus, policy = documents(spark, enumerate(texts)), Policy(max_disclosure=0.85, context_words=5)
+    corpus, policy = documents(spark, enumerate(texts)), Policy(
+        max_disclosure=0.85, context_words=5
+    )
 
     positions = sum(len(re.findall("[A-Za-z]+", text)) for text in texts)
     two_of_three = pytest.approx(1 + math.log(2 / 3) / math.log(positions / 10))

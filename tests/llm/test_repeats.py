@@ -42,7 +42,9 @@ def assert_equals_plain_removal(spark, rows, search):
 def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path, memory_bytes):
     draw = Random(memory_bytes)
     for _ in range(40):
-        text = bytes(draw.choices(draw.choice([b"a", b"ab", b"abcde", b"\0\xff"]), k=draw.randint(1, 300)))
+        text = bytes(
+            draw.choices(draw.choice([b"a", b"ab", b"abcde", b"\0\xff"]), k=draw.randint(1, 300))
+        )
         text = draw.choice([text, text[:7] * 30 + text[:9], text * 2])
         workspace = Workspace(str(tmp_path), memory_bytes)
         batches = descending_suffixes(np.frombuffer(text, np.uint8), 20, workspace)
@@ -54,7 +56,9 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path, memory_bytes)
 
 def test_a_shard_is_sorted_in_far_less_memory_than_its_suffix_array(tmp_path):
     text = np.frombuffer(prose(1, 50_000).encode(), np.uint8)
-    expected = np.concatenate([at for at, _ in descending_suffixes(text, 50, Workspace(None, 1 << 24))])
+    expected = np.concatenate(
+        [at for at, _ in descending_suffixes(text, 50, Workspace(None, 1 << 24))]
+    )
     tracemalloc.start()
     done = 0
     for positions, _ in descending_suffixes(text, 50, Workspace(str(tmp_path), 1 << 18)):
@@ -78,7 +82,9 @@ def test_the_query_equals_brute_force(spark, small_data):
 def test_tiny_blocks_and_crowded_shards_change_nothing(spark):
     draw = Random(7)
     rows = [(-n, "".join(draw.choices(["a", "é", "aaaaaaaaaaab"], k=60))) for n in range(40)]
-    search = SuffixSearch(12, block_bytes=900, shard_bytes=2000, max_shard_bytes=1500, memory_bytes=4096)
+    search = SuffixSearch(
+        12, block_bytes=900, shard_bytes=2000, max_shard_bytes=1500, memory_bytes=4096
+    )
     assert_equals_plain_removal(spark, rows, search)
 
 

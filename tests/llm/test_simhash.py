@@ -37,7 +37,9 @@ def test_fingerprints_and_groups_equal_brute_force(spark, tmp_path):
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
 
     prints = dict(enumerate(map(plain_fingerprint, texts)))
-    expected = groups(prints, [(a, b) for a in prints for b in prints if is_close(prints[a], prints[b])])
+    expected = groups(
+        prints, [(a, b) for a in prints for b in prints if is_close(prints[a], prints[b])]
+    )
     assert len(set(expected.values())) < len(set(prints.values()))
     assert values(queries.simhash_groups(spark, str(tmp_path))) == [
         (doc_id, f"{prints[doc_id]:016x}", expected[doc_id]) for doc_id in prints
@@ -64,7 +66,9 @@ def test_no_link_is_lost_when_crowded_cells_are_split(spark, max_cell):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [*odd_rows(prose(1, 50)), (None, prose(2, 50)), (None, prose(2, 50)), (901, prose(3, 50))]
+    rows = [
+        *odd_rows(prose(1, 50)), (None, prose(2, 50)), (None, prose(2, 50)), (901, prose(3, 50))
+    ]
     odd = documents(spark, rows)
     kept = drop_near_duplicates(odd)
     assert kept.columns == odd.columns

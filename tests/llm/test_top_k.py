@@ -19,7 +19,7 @@ def test_the_query_equals_its_statement_on_odd_vectors(spark, tmp_path):
     table(spark, schema, vectors.items()).write.parquet(str(tmp_path / "embeddings.parquet"))
 
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{tmp_path}/embeddings.parquet/*.parquet").create_view("embeddings")
+        connection.read_parquet(f"{tmp_path}/*/*.parquet").create_view("embeddings")
         expected = connection.execute(queries.NEAREST_VECTORS_SQL).fetchall()
     result = queries.nearest_vectors(spark, str(tmp_path))
     assert values(result) == sorted(expected)

@@ -47,7 +47,9 @@ def test_held_out_urls_are_judged_well(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(None, "http://a.test/"), (None, "http://a.test/"), (1, "http://a.test/" + "é" * 200_000)]
+    rows = [
+        (None, "http://a.test/"), (None, "http://a.test/"), (1, "http://a.test/" + "é" * 200_000)
+    ]
     rules = [Rule("allow", "a.test"), Rule("block", "a.test")]
     judged = judge_urls(pages(spark, rows), model, rules)
     assert values(judged, "page_id", "verdict") == [(1, "block"), (None, "block"), (None, "block")]
