@@ -37,18 +37,18 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text leaks a benchmark item, whatever its id. Null and empty texts stay."""
+    """Drop every row that leaks a benchmark item, whatever its id. Null and empty texts stay."""
     return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and the terms that reveal it. Every row stays, and a null text stays null."""
+    """Mask personal data and the terms that reveal it. All rows stay, null texts as null."""
     apply_defaults(spark)
     return sanitise(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each token sequence of each row a batch and a slot. A null or empty text is one token."""
+    """Give each row's token sequences a batch and a slot. A null or empty text is one token."""
     apply_defaults(spark)
     return plan_batches(docs, Tokenizer())
 
