@@ -8,20 +8,19 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.identifiers import article_code
+from tallybook.functions.logic import first_that_applies
 from tallybook.operators.joins import lookup, narrow_to
 from tallybook.operators.sales import POOL, Sales
-from tallybook.reports.name_similarity import learn_lexicon, similar_names
+from tallybook.reports.name_similarity import MIN_SIMILARITY, learn_lexicon, similar_names
 from tallybook.session import side_by_side
 from tallybook.sources.scratch import checkpoint, spill
 
 _FEATURES = ["similarity", "same_qty", "same_price"]
-# Stands in for the regression where the examples lack either right or wrong pairs to learn from.
-_UNTRAINED_LOG_ODDS = "8 * (similarity - 0.75) + same_qty + same_price"
-
 _LINE = [*POOL, "item_name", "qty", "price"]
 
 
@@ -31,54 +30,66 @@ class NameMatcher:
 
     Attributes:
         lexicon: from ``name_similarity.learn_lexicon``.
-        log_odds: the regression, as an expression over the features of a candidate pair.
+        log_odds: the regression, as an expression over the features of a candidate pair. It is None
+            if the examples lacked either right or wrong pairs to learn from.
+        min_similarity: names that share less of their joint weight are no candidates.
     """
 
     lexicon: DataFrame
-    log_odds: Column
+    log_odds: Column | None
+    min_similarity: float = MIN_SIMILARITY
 
     @classmethod
-    def fit(cls, bill_lines: DataFrame, receipt_lines: DataFrame) -> "NameMatcher":
+    def fit(
+        cls, bill_lines: DataFrame, receipt_lines: DataFrame, min_similarity: float = MIN_SIMILARITY
+    ) -> "NameMatcher":
         """Learn from those of the lines that have an article code, be it behind blanks."""
         billed, receipted = (
             lines.withColumn("code", article_code(F.ltrim("item_name"))).where("code IS NOT NULL")
             for lines in (bill_lines, receipt_lines)
         )
         lexicon = checkpoint(learn_lexicon(billed, receipted))
-        return cls(lexicon, _fit_log_odds(_candidates(billed, receipted, lexicon)))
+        log_odds = _fit_log_odds(_candidates(billed, receipted, lexicon, min_similarity))
+        return cls(lexicon, log_odds, min_similarity)
 
     def match(self, bill_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-        """Each distinct bill line with its most probable receipt line; nulls if none is similar.
+        """Each distinct bill line with its most probable receipt line. Codes play no part in this.
 
-        Article codes play no part in the choice.
+        ``verdict`` is ``matched``, or says why there is no match: the order has ``no_receipt``, or
+        ``no_similar_name``. An ``untrained`` matcher takes the most similar name, and gives no
+        ``probability``.
         """
-        choice = F.struct(
-            (-F.col("probability")).alias("doubt"),
-            "item_id",
-            "fiscal_name",
-            "similarity",
-            "probability",
-        )
+        offered = narrow_to(receipt_lines, bill_lines, *POOL)
+        log_odds = F.lit(None).cast("double") if self.log_odds is None else self.log_odds
+        doubt = F.negative(F.coalesce("probability", "similarity")).alias("doubt")
+        choice = F.struct(doubt, "item_id", "fiscal_name", "similarity", "probability")
         best = (
-            _candidates(bill_lines, narrow_to(receipt_lines, bill_lines, *POOL), self.lexicon)
-            .withColumn("probability", F.round(1 / (1 + F.exp(-self.log_odds)), 6))
+            _candidates(bill_lines, offered, self.lexicon, self.min_similarity)
+            .withColumn("probability", F.round(1 / (1 + F.exp(-log_odds)), 6))
             .groupBy(F.struct(*_LINE).alias("line"))
             .agg(F.min(choice).alias("best"))
         )
+        verdict = first_that_applies(
+            "matched",
+            no_receipt=F.isnull("offers"),
+            no_similar_name=F.isnull("best"),
+            untrained=F.isnull("best.probability"),
+        )
         own_columns = [name for name in bill_lines.columns if name not in POOL]
+        answered = lookup(bill_lines.withColumn("line", F.struct(*_LINE)), best, "line")
         return (
-            lookup(bill_lines.withColumn("line", F.struct(*_LINE)), best, "line")
+            lookup(answered, offered.groupBy(POOL).count(), *POOL)
             .groupBy(own_columns)
-            .agg(F.min("best").alias("best"))
-            .select(*own_columns, "best.*")
+            .agg(F.min("best").alias("best"), F.max("count").alias("offers"))
+            .select(*own_columns, "best.*", verdict.alias("verdict"))
             .drop("doubt")
         )
 
 
-def match_uncoded_lines(sales: Sales) -> DataFrame:
+def match_uncoded_lines(sales: Sales, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per distinct uncoded bill line of a notified order, and its best match."""
     bill_lines, receipt_lines = comparable_lines(sales)
-    matcher = NameMatcher.fit(bill_lines, receipt_lines)
+    matcher = NameMatcher.fit(bill_lines, receipt_lines, min_similarity)
     return matcher.match(bill_lines.where("code IS NULL"), receipt_lines).drop("code")
 
 
@@ -93,22 +104,35 @@ def comparable_lines(sales: Sales) -> list[DataFrame]:
     )
 
 
-def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The features of each pair of distinct lines whose names are similar."""
+def _candidates(
+    bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The features of each distinct bill line with the best receipt lines of each similar name.
+
+    A name may come with any number of quantities and prices. Agreeing never hurts, so only the
+    first line that agrees in both, in either or in nothing is looked up.
+    """
+    agreements = F.expr(
+        """explode(array_distinct(transform(sequence(0, 3), which ->
+            struct(if(which < 2, qty, NULL) AS qty, if(which % 2 = 0, price, NULL) AS price))))"""
+    )
     receipts = (
-        receipt_lines.groupBy(*_LINE, "code")
-        .agg(F.min("item_id").alias("item_id"))
-        .selectExpr(
-            *POOL, "item_id", "item_name AS fiscal_name", "struct(qty, price, code) AS other"
-        )
+        receipt_lines.withColumn("agreement", agreements)
+        .groupBy(*POOL, F.col("item_name").alias("fiscal_name"), "agreement")
+        .agg(F.expr("min(struct(item_id, qty, price, code)) AS other"))
     )
-    return (
-        similar_names(bill_lines, receipt_lines, lexicon)
+    wanted = (
+        similar_names(bill_lines, receipt_lines, lexicon, min_similarity)
         .join(bill_lines.select(*_LINE, "code").distinct(), [*POOL, "item_name"])
-        .join(receipts, [*POOL, "fiscal_name"])
+        .withColumn("agreement", agreements)
+    )
+    return (
+        lookup(wanted, receipts, *POOL, "fiscal_name", "agreement", how="inner")
+        .drop("agreement")
+        .distinct()
         .selectExpr(
             *_LINE,
-            "item_id",
+            "other.item_id",
             "fiscal_name",
             "similarity",
             "int((qty = other.qty) IS TRUE) AS same_qty",
@@ -118,12 +142,16 @@ def _candidates(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFr
     )
 
 
-def _fit_log_odds(pairs: DataFrame) -> Column:
+def _fit_log_odds(pairs: DataFrame) -> Column | None:
     """The features take a few thousand values, so the regression runs on their counts."""
     cells = checkpoint(pairs.groupBy(*_FEATURES, "label").agg(F.count("*").alias("pairs")))
     if cells.select("label").distinct().count() < 2:
-        return F.expr(_UNTRAINED_LOG_ODDS)
+        return None
     training = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(cells)
-    model = LogisticRegression(weightCol="pairs", regParam=1e-4).fit(training)
+    zeros = Matrices.dense(1, len(_FEATURES), [0] * len(_FEATURES))
+    regression = LogisticRegression(
+        weightCol="pairs", regParam=1e-4, lowerBoundsOnCoefficients=zeros
+    )
+    model = regression.fit(training)
     terms = (float(weight) * F.col(name) for name, weight in zip(_FEATURES, model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -13,7 +13,7 @@ from tallybook.operators.joins import lookup, union_all
 from tallybook.operators.sales import POOL
 from tallybook.sources.scratch import checkpoint, spill
 
-# Names that share less than this part of their joint weight are never the same article.
+# By default, names that share less than this part of their joint weight aren't the same article.
 MIN_SIMILARITY = 0.4
 
 # Weights are counted in whole units; a word that was never seen has this many.
@@ -60,29 +60,60 @@ def learn_lexicon(bill_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     return lookup(meanings, words.selectExpr("word AS meaning", "weight"), "meaning")
 
 
-def similar_names(bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Every ``item_name`` and ``fiscal_name`` of one pool that reach ``MIN_SIMILARITY``.
+def similar_names(
+    bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Every ``item_name`` and ``fiscal_name`` of one pool that reach ``min_similarity``."""
+    pairs = candidate_pairs(bill_lines, receipt_lines, lexicon, min_similarity)
+    return pairs.where(F.col("similarity") >= min_similarity)
 
-    Names meet only through a word that is a probe of both, never as all the pairs of a pool.
+
+def candidate_pairs(
+    bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The pairs of names that have to be measured, with their ``similarity``.
+
+    Each name's words are put in order, the rarest in its pool first. Two similar names share much
+    of their weight, so their first common word comes early in both; only such early words, the
+    *probes*, bring names together, and only if enough weight remains from there on both sides.
     """
-    sides = [lines.select(*POOL, "item_name").distinct() for lines in (bill_lines, receipt_lines)]
-    names = union_all(lines.select("item_name") for lines in (bill_lines, receipt_lines))
-    weighed = spill(_weigh_names(names, lexicon))
-    billed, receipted = (
-        side.join(weighed, "item_name").withColumn("probe", F.explode("probes")) for side in sides
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    least = min_similarity - 0.0006  # similarities are rounded to three places
+    names = union_all(
+        lines.select(*POOL, "item_name", F.lit(is_billed).alias("is_billed"))
+        for is_billed, lines in [(True, bill_lines), (False, receipt_lines)]
     )
-    others = receipted.selectExpr(*POOL, "probe", "struct(item_name, units, probes) AS other")
-    similarity = "(size(units) + size(other.units)) / size(array_union(units, other.units)) - 1"
+    terms = spill(_weighed_terms(names.distinct(), lexicon))
+    in_order = F.sort_array(F.collect_set(F.struct("count", "id", "weight")))
+    probes = spill(
+        lookup(terms, terms.groupBy(*POOL, "id").count(), *POOL, "id")
+        .groupBy(names.columns)
+        .agg(in_order.alias("terms"))
+        .selectExpr("*", "flatten(transform(terms, t -> array_repeat(t.id, t.weight))) AS ids")
+        .selectExpr(
+            *names.columns,
+            # A word gives as many units as it weighs, and similarity is the share of common units.
+            "transform(ids, (id, at) -> hash(id, at - array_position(ids, id))) AS units",
+            f"slice(ids, 1, int({1 - least} * size(ids)) + 1) AS early",
+        )
+    ).select("*", F.explode(F.array_distinct("early")).alias("probe"))
+    probes = probes.selectExpr("*", "size(units) - array_position(early, probe) + 1 AS remaining")
+    others = probes.where("NOT is_billed").selectExpr(
+        *POOL, "probe", "struct(item_name, units, early, remaining) AS other"
+    )
+    joint = "(size(units) + size(other.units))"
     return (
-        billed.join(others, [*POOL, "probe"])
-        .where("probe = get(array_intersect(probes, other.probes), 0)")
+        probes.where("is_billed")
+        .join(others, [*POOL, "probe"])
+        .where(f"least(remaining, other.remaining) >= {least / (1 + least)} * {joint}")
+        .where("probe = get(array_intersect(early, other.early), 0)")
         .selectExpr(
             *POOL,
             "item_name",
             "other.item_name AS fiscal_name",
-            f"round({similarity}, 3) AS similarity",
+            f"round({joint} / size(array_union(units, other.units)) - 1, 3) AS similarity",
         )
-        .where(F.col("similarity") >= MIN_SIMILARITY)
     )
 
 
@@ -111,25 +142,10 @@ def _examples(bill_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     )
 
 
-def _weigh_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each name as a set of ``units``, of which a word gives as many as it weighs.
-
-    The share of units that two names have in common is then their similarity. A name that lacks
-    all ``probes``, the heaviest words, can't share enough to reach ``MIN_SIMILARITY``.
-    """
-    words = names.distinct().withColumn("word", F.explode(_words("item_name")))
-    term = F.struct(
-        F.round(_FULL_WEIGHT * F.coalesce("weight", F.lit(1))).cast("int").alias("weight"),
-        F.xxhash64(F.coalesce("meaning", "word")).alias("id"),
-    )
-    return (
-        lookup(words, lexicon, "word")
-        .groupBy("item_name")
-        .agg(F.sort_array(F.collect_set(term), asc=False).alias("terms"))
-        .selectExpr("*", "flatten(transform(terms, t -> array_repeat(t.id, t.weight))) AS ids")
-        .selectExpr(
-            "item_name",
-            "transform(ids, (id, at) -> hash(id, at - array_position(ids, id))) AS units",
-            f"array_distinct(slice(ids, 1, int({1 - MIN_SIMILARITY} * size(ids)) + 1)) AS probes",
-        )
-    )
+def _weighed_terms(names: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """A row for each word of each name that has any ``weight``, with the ``id`` of its meaning."""
+    words = names.withColumn("word", F.explode(_words("item_name")))
+    weight = F.round(_FULL_WEIGHT * F.coalesce("weight", F.lit(1))).cast("int").alias("weight")
+    meaning = F.xxhash64(F.coalesce("meaning", "word")).alias("id")
+    terms = lookup(words, lexicon, "word").select(*names.columns, meaning, weight)
+    return terms.where("weight > 0")

@@ -1,28 +1,39 @@
 """The closest receipt name, by edit distance, for bill lines that have no article code.
 
 The search is exact. A name has few candidates as a rule, and is measured against each. Where an
-order or a transaction offers many, a cheap lower bound first rules out nearly all of them.
+order or a transaction offers many, names meet offers only through rare *grams*, short substrings:
+
+1. The offers that share a name's rarest gram give a first distance, its *reach*.
+2. Cut the name into grams. An edit spoils at most one, so an offer within reach contains at least
+   one of any ``reach + 1`` of them, and the rarest are looked up. Fewer will do for an offer that
+   starts with an article code, whose digits use up edits; so offers are *shelved* by code length.
+3. A name too short to have that many grams meets the offers whose length is within its reach.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.operators.joins import lookup, narrow_to, union_all
 from tallybook.operators.sales import POOL, Sales
 from tallybook.sources.scratch import checkpoint, spill
 
-# A group with more receipt names than this is crowded, and is searched in tiles of this size.
-TILE_NAMES = 256
+# A group with more receipt names than this is crowded.
+FEW_NAMES = 64
 
 _GROUP = [*POOL, "qty"]
 _WANTED = [*_GROUP, "name"]
+_SHELF = [*_GROUP, "digits"]
+# The offers of one shelf and length that have a gram in one place.
+_CELL = [*_SHELF, "gram", "offered_length", "offered_at"]
 _DISTANCE = "levenshtein(name, trim(fiscal_name))"
+_GRAM_SIZES = "array(6, 4, 3, 2)"
+_SALTS = 16
 
-# A sketch has one bit for each pair of adjacent characters in a name, hashed into this many words.
-_SKETCH_WORDS = 4
+# A sketch has a bit for each character of a name, and one for each pair of adjacent characters.
+_CHARACTER_WORDS, _PAIR_WORDS = range(2), range(2, 6)
 
 
-def nearest_receipt_names(sales: Sales, tile_names: int = TILE_NAMES) -> DataFrame:
+def nearest_receipt_names(sales: Sales, few_names: int = FEW_NAMES) -> DataFrame:
     """For each distinct uncoded bill line, the nearest receipt line of its order and quantity."""
     lines = spill(
         sales.bill_lines()
@@ -35,7 +46,8 @@ def nearest_receipt_names(sales: Sales, tile_names: int = TILE_NAMES) -> DataFra
         .agg(F.min("item_id").alias("item_id"))
     )
     nearest = (
-        _contenders(lines.select(_WANTED).distinct(), offers, tile_names)
+        candidate_pairs(lines.select(_WANTED).distinct(), offers, few_names)
+        .where("may_win")
         .groupBy(_WANTED)
         .agg(F.expr(f"min(struct({_DISTANCE} AS distance, item_id, fiscal_name)) AS best"))
     )
@@ -47,64 +59,126 @@ def nearest_receipt_names(sales: Sales, tile_names: int = TILE_NAMES) -> DataFra
     )
 
 
-def _contenders(names: DataFrame, offers: DataFrame, tile_names: int) -> DataFrame:
-    """Each name beside the offers of its group that may be the nearest."""
-    tiling = offers.groupBy(_GROUP).agg(F.ceil(F.count("*") / tile_names).alias("tiles"))
-    crowded = checkpoint(tiling.where("tiles > 1"))
+def candidate_pairs(names: DataFrame, offers: DataFrame, few_names: int = FEW_NAMES) -> DataFrame:
+    """Each name beside the offers it meets; ``may_win`` unless a cheap bound rules it out."""
+    crowded = checkpoint(offers.groupBy(_GROUP).count().where(F.col("count") > few_names))
+    ordinary = names.join(crowded, _GROUP, "left_anti").join(offers, _GROUP)
+    ordinary = ordinary.withColumn("may_win", F.lit(True))
     if crowded.isEmpty():
-        return names.join(offers, _GROUP)
-    ordinary = lookup(names, crowded, *_GROUP, how="left_anti").join(offers, _GROUP)
-    in_crowds = (lookup(side, crowded, *_GROUP, how="inner") for side in (names, offers))
-    return union_all([ordinary, _within_reach(*in_crowds)])
+        return ordinary
+    in_crowds = (side.join(crowded, _GROUP, "left_semi") for side in (names, offers))
+    met = _through_grams(*in_crowds).select(ordinary.columns)
+    return ordinary.union(met.distinct())
+
+
+def _through_grams(names: DataFrame, offers: DataFrame) -> DataFrame:
+    names = spill(_with_sketch(names, "name", "wanted"))
+    digits = F.length(F.regexp_extract(F.trim("fiscal_name"), "^[0-9]{0,9}", 0))
+    offers = _with_sketch(offers, "trim(fiscal_name)", "offered")
+    offers = spill(offers.withColumn("digits", digits))
+    postings = _with_every_gram(offers, "trim(fiscal_name)")
+    cells = spill(postings.groupBy(_CELL).count())
+    shelves = offers.groupBy(_SHELF).agg(F.min("offered_length").alias("shortest"))
+    at_least = F.expr(_lower_bound("wanted", "offered"))
+
+    def look_up(probes: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
+        # The salt spreads the names that ask for one key over several tasks.
+        salted = probes.withColumn("salt", F.pmod(F.hash("name"), F.lit(_SALTS)))
+        asked = salted.select(*keys, "salt").distinct()
+        return salted.join(entries.join(asked, keys), [*keys, "salt"])
+
+    rarest = (
+        _with_every_gram(names, "name")
+        .join(cells.groupBy(*_SHELF, "gram").agg(F.sum("count").alias("count")), [*_GROUP, "gram"])
+        .groupBy(*names.columns, "digits")
+        .agg(F.expr("min(struct(-length(gram), count, gram)).gram AS gram"))
+    )
+    promising = (
+        look_up(spill(rarest), postings, [*_SHELF, "gram"])
+        .groupBy(*_WANTED, "digits")
+        .agg(F.min_by("fiscal_name", at_least).alias("fiscal_name"))
+    )
+    # No distance exceeds the longer name's length, which serves if no gram is shared.
+    distance = F.expr(f"least({_DISTANCE}, greatest(wanted_length, shortest))")
+    searches = spill(
+        names.join(shelves, _GROUP)
+        .join(promising, [*_WANTED, "digits"], "left")
+        .withColumn("reach", F.min(distance).over(Window.partitionBy(_WANTED)))
+        .drop("fiscal_name", "shortest")
+        .transform(_with_gram_budget)
+    )
+    probes = spill(_rarest_cells(searches.where("size IS NOT NULL"), cells))
+    lengths = F.expr("explode(sequence(wanted_length - reach, wanted_length + reach))")
+    too_short = searches.where("size IS NULL").withColumn("offered_length", lengths)
+    met = look_up(probes, postings, _CELL), look_up(too_short, offers, [*_SHELF, "offered_length"])
+    return union_all(met).withColumn("may_win", at_least <= F.col("reach"))
 
 
-def _within_reach(names: DataFrame, offers: DataFrame) -> DataFrame:
-    """Measure each name against its most promising offer, and keep the offers that could beat it.
+def _with_gram_budget(searches: DataFrame) -> DataFrame:
+    """The greatest gram ``size`` of which the name has more than an offer can have ``spoiled``.
 
-    Bounds are folded or filtered in the task that computes them, so they are never shuffled.
+    If no digit of the name is within reach of its start, a code costs an edit per digit. Those
+    edits lie side by side, so that ``size`` of them spoil only one gram.
     """
-    tile, tasks = [*_GROUP, "tile"], names.sparkSession.sparkContext.defaultParallelism
-    offers = spill(
-        _with_sketch(offers, "trim(fiscal_name)", "offered").selectExpr(
-            "* EXCEPT (tiles)", "pmod(xxhash64(fiscal_name), tiles) AS tile"
-        )
+    spoiled = "reach - code_edits + (code_edits + size - 1) div size"
+    has_early_digit = "left(name, reach + 1) RLIKE '[0-9]'"
+    sizes = f"filter({_GRAM_SIZES}, size -> wanted_length div size > {spoiled})"
+    return (
+        searches.withColumn("code_edits", F.expr(f"if({has_early_digit}, 0, digits)"))
+        .where("code_edits <= reach")
+        .withColumn("size", F.expr(f"get({sizes}, 0)"))
+        .withColumn("spoiled", F.expr(spoiled))
     )
-    names = spill(_with_sketch(names, "name", "wanted"))
 
-    def bounded(searchers: DataFrame) -> DataFrame:
-        in_every_tile = searchers.withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-        pairs = in_every_tile.repartition(4 * tasks, *tile).join(offers, tile)
-        return pairs.withColumn("at_least", F.expr(_lower_bound("wanted", "offered")))
 
-    reach = (
-        bounded(names)
-        .groupBy(_WANTED)
-        .agg(F.min_by("item_id", "at_least").alias("item_id"))
-        .join(offers, [*_GROUP, "item_id"])
-        .selectExpr(*_WANTED, f"{_DISTANCE} AS reach")
+def _rarest_cells(searches: DataFrame, cells: DataFrame) -> DataFrame:
+    """Where to look for one gram more than can be spoiled; a gram moves one place per edit."""
+    shift = "(offered_at - at)"
+    moves = f"greatest(abs({shift}), code_edits) + abs(offered_length - wanted_length - {shift})"
+    cell = F.when(F.expr(f"{moves} <= reach"), F.struct("offered_length", "offered_at", "count"))
+    rarest_first = Window.partitionBy(*_WANTED, "digits").orderBy(F.asc_nulls_first("offers"), "at")
+    return (
+        searches.withColumn("at", F.expr("explode(sequence(wanted_length - size, 0, -size))"))
+        .withColumn("gram", F.expr("substring(name, at + 1, size)"))
+        .join(cells, [*_SHELF, "gram"], "left")
+        .groupBy(*searches.columns, "at", "gram")
+        .agg(F.collect_list(cell).alias("cells"), F.sum(cell["count"]).alias("offers"))
+        .withColumn("turn", F.row_number().over(rarest_first))
+        .where("turn <= spoiled + 1")
+        .select(*searches.columns, "gram", F.inline("cells"))
     )
-    return bounded(names.join(reach, _WANTED)).where("at_least <= reach")
+
+
+def _with_every_gram(rows: DataFrame, text: str) -> DataFrame:
+    grams = F.expr(f"regexp_extract_all({text}, '(?s)(?=(.{{' || gram_size || '}}))')")
+    sized = rows.withColumn("gram_size", F.explode(F.expr(_GRAM_SIZES)))
+    return sized.select(*rows.columns, F.posexplode(grams).alias("offered_at", "gram"))
 
 
 def _with_sketch(rows: DataFrame, text: str, prefix: str) -> DataFrame:
-    bit = f"pmod(hash(a, b), {64 * _SKETCH_WORDS})"
+    character = f"pmod(ascii(a), {64 * len(_CHARACTER_WORDS)})"
+    pair = f"{64 * _PAIR_WORDS.start} + pmod(hash(a, b), {64 * len(_PAIR_WORDS)})"
+    bits = f"zip_with(chars, slice(chars, 2, size(chars)), (a, b) -> array({character}, {pair}))"
     words = (
         f"aggregate(filter(bits, bit -> bit div 64 = {word}), 0L,"
         f" (found, bit) -> found | shiftleft(1L, bit % 64)) AS {prefix}_{word}"
-        for word in range(_SKETCH_WORDS)
+        for word in range(_PAIR_WORDS.stop)
     )
     return (
-        rows.selectExpr("*", f"array_remove(split({text}, ''), '') AS chars")
-        .selectExpr("*", f"zip_with(chars, slice(chars, 2, size(chars)), (a, b) -> {bit}) AS bits")
+        rows.selectExpr("*", f"regexp_extract_all({text}, '(?s).', 0) AS chars")
+        .selectExpr("*", f"flatten({bits}) AS bits")
         .selectExpr(*rows.columns, f"size(chars) AS {prefix}_length", *words)
     )
 
 
 def _lower_bound(one: str, other: str) -> str:
-    """An edit changes the length by at most one, and breaks at most two pairs of characters."""
+    """An edit adds a character or does away with one, and it breaks at most two pairs."""
 
     def edits(start: str, end: str) -> str:
-        lost = (f"bit_count({start}_{word} & ~{end}_{word})" for word in range(_SKETCH_WORDS))
-        return f"({' + '.join(lost)} + 1) div 2"
+        def lost(words: range) -> str:
+            return " + ".join(f"bit_count({start}_{word} & ~{end}_{word})" for word in words)
+
+        added = f"greatest({end}_length - {start}_length, 0)"
+        return f"{added} + {lost(_CHARACTER_WORDS)}, ({lost(_PAIR_WORDS)} + 1) div 2"
 
-    return f"greatest(abs({one}_length - {other}_length), {edits(one, other)}, {edits(other, one)})"
+    return f"greatest({edits(one, other)}, {edits(other, one)})"
