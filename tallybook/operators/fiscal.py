@@ -109,7 +109,8 @@ def rename_log(renamed_lines: DataFrame) -> DataFrame:
 
 
 def _receipt_names(sales: Sales) -> DataFrame:
-    return sales.receipt_lines().withColumnRenamed("item_name", "fiscal_name")
+    _, receipt_lines = sales.both_sides()
+    return receipt_lines.withColumnRenamed("item_name", "fiscal_name")
 
 
 def _misnamed_lines(sales: Sales, purchase: list[str]) -> DataFrame:
@@ -119,9 +120,9 @@ def _misnamed_lines(sales: Sales, purchase: list[str]) -> DataFrame:
         .groupBy(*purchase, "fiscal_name")
         .agg(F.max("txn_id").alias("last_txn"), F.sum("receipt_repeats").alias("receipt_rows"))
     )
+    bill_lines, _ = sales.both_sides()
     return (
-        sales.bill_lines()
-        .withColumn("bill_name", F.trim("item_name"))
+        bill_lines.withColumn("bill_name", F.trim("item_name"))
         .join(spellings, purchase)
         .where("bill_name <> trim(fiscal_name)")
     )

@@ -7,6 +7,7 @@ notified very often is a pool of its own, and the bill lines of its orders come
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.identifiers import article_code
 from tallybook.operators.joins import lookup, narrow_to
 from tallybook.provider import FIRST_FISCAL_ORDER
+from tallybook.sources.scratch import checkpoint
 
 # `pool` is a transaction where `shared` is true, and otherwise an order.
 POOL = ["pool", "shared"]
@@ -56,6 +58,20 @@ class Sales:
         """Receipt lines with their article ``code``, once for each pool of their transaction."""
         return with_code(self.notice_items).join(self.transaction_pools(), "txn_id")
 
+    def both_sides(self) -> tuple[DataFrame, DataFrame]:
+        """Bill lines and receipt lines for joining them with each other, in as few steps as may be.
+
+        That join itself drops the orders without a notice and counts repeated notices. So while no
+        transaction is a pool of its own, neither side needs the pools worked out.
+        """
+        if self._busy_transactions is not None:
+            return self.bill_lines(), self.receipt_lines()
+        pool = ["order_id AS pool", "false AS shared"]
+        bills = self.bills.selectExpr("bill_no", "order_id", *pool, "1L AS bill_repeats")
+        ties = self._ties().selectExpr("txn_id", *pool, "1L AS receipt_repeats")
+        billed, receipted = with_code(self.bill_items), with_code(self.notice_items)
+        return billed.join(bills, "bill_no"), receipted.join(ties, "txn_id")
+
     def order_pools(self) -> DataFrame:
         """The pools of each order, with ``bill_repeats``.
 
@@ -69,10 +85,21 @@ class Sales:
         repeats = F.expr("if(shared, 1, count(*)) AS receipt_repeats")
         return self._pooled_notices().groupBy("txn_id", *POOL).agg(repeats)
 
-    def _pooled_notices(self) -> DataFrame:
+    def _ties(self) -> DataFrame:
         ties = self.notices.select("order_id", "txn_id")
-        ties = ties.where("order_id IS NOT NULL AND txn_id IS NOT NULL")
-        busy = ties.groupBy("txn_id").count().where(F.col("count") > MAX_ORDINARY_NOTICES)
+        return ties.where("order_id IS NOT NULL AND txn_id IS NOT NULL")
+
+    @cached_property
+    def _busy_transactions(self) -> DataFrame | None:
+        """Found once and stored. Any choice of them gives the same pairs of lines."""
+        counts = self._ties().groupBy("txn_id").count()
+        busy = counts.where(F.col("count") > MAX_ORDINARY_NOTICES)
+        return None if busy.isEmpty() else checkpoint(busy)
+
+    def _pooled_notices(self) -> DataFrame:
+        ties, busy = self._ties(), self._busy_transactions
+        if busy is None:
+            return ties.selectExpr("*", "false AS shared", "order_id AS pool")
         return lookup(ties, busy, "txn_id").selectExpr(
             *ties.columns, "count IS NOT NULL AS shared", "if(shared, txn_id, order_id) AS pool"
         )
