@@ -160,6 +160,7 @@ def stranded_payments(rows: DataFrame, payments: DataFrame) -> DataFrame:
     """The sound payments that only refused registries have, each at the first place it stands.
 
     This is the money that waits for a corrected copy, which tells what to ask the provider for.
+    With ``order_taken`` the order has another payment by now, so that no copy could load this one.
 
     Args:
         rows: parsed registry rows.
@@ -169,10 +170,14 @@ def stranded_payments(rows: DataFrame, payments: DataFrame) -> DataFrame:
     reasons = vet_files([batch]).select("file_name", "reason")
     sightings = lookup(batch.rows.where("fault IS NULL"), reasons, "file_name")
     first = F.min(F.struct("file_name", "line_no", "order_id", "amount", "currency", "reason"))
-    return (
+    loaded = sightings.where("reason IS NULL").select("order_id")
+    taken = batch.stored.select("order_id").union(loaded).groupBy("order_id").count()
+    stranded = (
         sightings.groupBy("txn_id")
         .agg(first.alias("first"), F.count("*").alias("copies"), F.count("reason").alias("refused"))
         .where("refused = copies")
         .join(batch.stored, "txn_id", "left_anti")
         .select("txn_id", "first.*", "copies")
     )
+    flag = F.isnotnull("count").alias("order_taken")
+    return lookup(stranded, taken, "order_id").select(*stranded.columns, flag)
