@@ -17,7 +17,7 @@ from tallybook.session import build_session
 from tallybook.sources.books import SEEDED_TABLES, Books
 from tallybook.sources.drop_folder import DropFolder
 from tallybook.sources.text_files import read_lines
-from tallybook.streaming.inbox import run_continuously
+from tallybook.streaming.inbox import watch_folder
 from tallybook.streaming.runner import Schedule
 
 _INBOX_LOADS = {
@@ -32,6 +32,7 @@ _BACKLOG_LOADS = {
     "notice-rows": backlog.load_notice_rows,
     "staged-registries": backlog.resume_staged_load,
     "staged-notices": backlog.load_staged_notices,
+    "staged-files": backlog.load_staged_files,
 }
 _EXPORTS = {"payments": exports.export_payments, "refunds": exports.export_refunds}
 
@@ -81,8 +82,7 @@ class _Commands:
     def watch(self) -> None:
         """do the daily run's work as files arrive"""
         schedule = Schedule(self.args.checkpoint, self.args.interval)
-        stream = run_continuously(self.books, self.archive, self.drop.stream(), schedule, self.drop)
-        stream.awaitTermination()
+        watch_folder(self.books, self.archive, self.drop, schedule).awaitTermination()
 
     def legacy(self) -> DataFrame:
         """load old-layout registries, credit the bills and archive"""
@@ -96,6 +96,14 @@ class _Commands:
         """load documents or staged files that are text already"""
         return _BACKLOG_LOADS[self.args.what](self.books, self.lines)
 
+    def stage_and_load(self) -> DataFrame:
+        """write documents as load files, load those, and update the bills"""
+        return backlog.stage_and_load(self.books, self.lines, self.args.to)
+
+    def repair_receipts(self) -> DataFrame:
+        """remove the receipt copies that nobody paid for"""
+        return bills.repair_receipts(self.books)
+
     def link(self) -> DataFrame:
         """credit the registered payments to their bills"""
         return (bills.plan_links if self.args.dry_run else bills.link_payments)(self.books)
@@ -128,7 +136,7 @@ class _Commands:
 
     def export(self) -> DataFrame:
         """write registries as staged load files"""
-        return _EXPORTS[self.args.what](self.lines, self.args.to, self.args.per_file, self.provider)
+        return _EXPORTS[self.args.what](self.lines, self.args.to, self.provider)
 
     def convert_notices(self) -> DataFrame:
         """write notice letters as staged headers and items"""
@@ -138,12 +146,14 @@ class _Commands:
     def expire(self) -> DataFrame:
         """take old documents out of the archive"""
         now = datetime.now(UTC).replace(tzinfo=None)
-        return expire(self.archive.documents, "text", self.args.keep_days, now)
+        report = expire(self.archive.documents, "text", self.args.keep_days, now)
+        return self.archive.disposable(now, self.args.keep_days) if self.args.paths else report
 
     def put_table(self) -> DataFrame:
         """replace a table of the books with a copy of Parquet data"""
         table = self.books[self.args.table]
-        return table.replace(self.spark.read.schema(table.schema).parquet(self.args.source))
+        rows = self.spark.read.schema(table.schema).parquet(self.args.source)
+        return table.replace(table.in_order(rows))
 
     def get_table(self) -> DataFrame:
         """read a table of the books"""
@@ -193,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_Commands.link, "--books", "--dry-run")
     command(_Commands.promote, "--books")
     command(_Commands.backfill_orders, "--books")
+    command(_Commands.repair_receipts, "--books")
     command(_Commands.sync_names, "--books", "--min-order", "--dry-run")
 
     add = command(_Commands.name_report, "--books", "--min-order")
@@ -205,14 +216,17 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_Commands.export, *_INPUT)
     add("what", choices=_EXPORTS)
     add("--to", required=True, help="a new folder")
-    add("--per-file", action="store_true", help="a sub-folder per registry instead of per day")
+
+    add = command(_Commands.stage_and_load, "--books", *_INPUT)
+    add("--to", required=True, help="a new folder for the load files")
 
     add = command(_Commands.convert_notices, *_INPUT)
     add("--headers", required=True, help="a new folder")
-    add("--items", required=True, help="a new folder")
+    add("--items", required=True, help="a new folder, or the same")
 
     add = command(_Commands.expire, "--archive")
     add("--keep-days", type=int, default=ARCHIVE_DAYS)
+    add("--paths", action="store_true", help="list what can now be removed to free the storage")
 
     add = command(_Commands.put_table, "--books")
     add("table", choices=SEEDED_TABLES)

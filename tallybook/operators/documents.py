@@ -22,10 +22,14 @@ def is_signature() -> Column:
     return name.startswith("smime") & name.endswith(".p7s")
 
 
+def is_tagged(provider: Provider = DEFAULT_PROVIDER) -> Column:
+    """Whether a file's name bears the tag of the provider's documents."""
+    return F.col("file_name").contains(provider.file_tag)
+
+
 def is_document(provider: Provider = DEFAULT_PROVIDER) -> Column:
     """Whether a raw file is one of the provider's documents."""
-    tagged = F.col("file_name").contains(provider.file_tag)
-    return tagged & ~is_signature() & (F.length("content") > 0)
+    return is_tagged(provider) & ~is_signature() & (F.length("content") > 0)
 
 
 def safe_name() -> Column:
@@ -89,7 +93,8 @@ def split_lines(documents: DataFrame) -> DataFrame:
 def routed_lines(documents: DataFrame) -> DataFrame:
     """The documents' lines in the form of ``routing.route_lines``, long files spread over tasks."""
     sized = documents.withColumn("many_blocks", F.octet_length("text") >= BLOCK_LINES)
-    return with_block(split_lines(sized)).repartition(*BLOCK)
+    lines = with_block(split_lines(sized))
+    return lines.where("NOT many_blocks").union(lines.where("many_blocks").repartition(*BLOCK))
 
 
 def archive_entries(documents: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A filter has this many ranges per key at most, chosen from at most this many stretches of keys.
+_MAX_RANGES = 16
+_MAX_STRETCHES = 4096
+
 
 def lookup(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``summary`` grouped or joined by those keys.
@@ -31,10 +36,25 @@ def narrow_to(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
 def in_key_range(batch: DataFrame, *keys: str) -> Column:
     """A filter for the rows of a table that might share one of ``keys`` with a stored ``batch``.
 
-    Ids grow with time, so under this filter Parquet statistics skip nearly all of a large table.
+    Ids grow with time, so under this filter Parquet statistics skip nearly all of a large table. It
+    leaves out the widest gaps between the batch's keys, so that a few old keys cost little.
     """
-    [ends] = batch.select(*(F.array(F.min(key), F.max(key)) for key in keys)).collect()
-    return reduce(or_, (F.col(key).between(*bounds) for key, bounds in zip(keys, ends)))
+    named = ", ".join(f"'{key}', bigint({key})" for key in keys)
+    values = batch.selectExpr(f"stack({len(keys)}, {named}) AS (name, value)").dropna()
+    for bits in (16, 28, 40, 56):
+        ends = values.groupBy("name", F.shiftright("value", bits)).agg(
+            F.min("value").alias("low"), F.max("value").alias("high")
+        )
+        if len(stretches := ends.take(_MAX_STRETCHES)) < _MAX_STRETCHES:
+            break
+
+    ranges = [F.lit(False)]
+    for key in keys:
+        if own := sorted((row.low, row.high) for row in stretches if row.name == key):
+            widest_first = sorted(range(1, len(own)), key=lambda at: own[at - 1][1] - own[at][0])
+            cuts = [0, *sorted(widest_first[: _MAX_RANGES - 1]), len(own)]
+            ranges += (F.col(key).between(own[a][0], own[b - 1][1]) for a, b in pairwise(cuts))
+    return reduce(or_, ranges)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

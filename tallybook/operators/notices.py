@@ -34,50 +34,77 @@ def _label_value(name: str) -> Column:
     return F.when(_is_label(name), rest)
 
 
-def _letter_lines(routed: DataFrame) -> DataFrame:
-    is_any_label = reduce(or_, map(_is_label, NOTICE_LABELS))
-    return routed.where("doc_class = 'notice'").withColumn("is_label", is_any_label)
+def _is_any_label() -> Column:
+    return reduce(or_, map(_is_label, NOTICE_LABELS))
 
 
-def header_texts(routed: DataFrame) -> DataFrame:
+def _may_be_item() -> Column:
+    return F.col("line").contains(ITEM_PRICE_UNIT)
+
+
+def scan_letters(routed: DataFrame) -> DataFrame:
+    """The letters' label and item lines, with the ``opened_at`` and ``carried_txn`` above each.
+
+    This is the one step that needs the lines in order. Store it to get both headers and items.
+    """
+    lines = routed.where((F.col("doc_class") == "notice") & (_is_any_label() | _may_be_item()))
+    carried = {
+        "opened_at": F.when(_is_label("notice_id"), F.col("line_no")),
+        "carried_txn": _label_value("txn_id"),
+    }
+    scanned = carry_forward(lines.withColumns(carried), *carried)
+    return scanned.select(*FILE, "line_no", "line", *carried)
+
+
+def notice_headers(routed: DataFrame) -> DataFrame:
+    """:func:`typed_headers` straight from routed lines."""
+    return typed_headers(scan_letters(routed.where(_is_any_label())))
+
+
+def notice_items(routed: DataFrame) -> DataFrame:
+    """:func:`typed_items` straight from routed lines."""
+    return typed_items(scan_letters(routed.where(_is_label("txn_id") | _may_be_item())))
+
+
+def stated_orders(scanned: DataFrame) -> DataFrame:
+    """Every ``order_id`` that scanned letters state."""
+    stated = scanned.where(_is_label("order_id")).select(_label_value("order_id").alias("order_id"))
+    return read_fields(stated, schema_of(order_id=BIGINT)).select("order_id")
+
+
+def header_texts(scanned: DataFrame) -> DataFrame:
     """One row per notice with its six values as written, and ``bad_labels``.
 
     A notice runs from its number line, whose ``line_no`` it takes, to the next one. Its labels may
     come in any order but each must come once; of a repeated label the first counts.
     """
-    labels = (
-        _letter_lines(routed)
-        .where("is_label")
-        .withColumns({name: _label_value(name) for name in NOTICE_LABELS})
-        .withColumn("opened_at", F.expr("if(notice_id IS NULL, NULL, line_no)"))
-    )
     first_values = [
         F.expr(f"min_by({name}, if({name} IS NULL, NULL, line_no)) AS {name}")
         for name in NOTICE_LABELS
     ]
     bad_labels = F.expr(" OR ".join(f"count({name}) <> 1" for name in NOTICE_LABELS))
     return (
-        carry_forward(labels, "opened_at")
-        .where("opened_at IS NOT NULL")
+        scanned.where(_is_any_label() & F.isnotnull("opened_at"))
+        .withColumns({name: _label_value(name) for name in NOTICE_LABELS})
         .groupBy(*FILE, "opened_at")
         .agg(*first_values, bad_labels.alias("bad_labels"))
         .withColumnRenamed("opened_at", "line_no")
     )
 
 
-def notice_headers(routed: DataFrame) -> DataFrame:
+def typed_headers(scanned: DataFrame) -> DataFrame:
     """One typed row per notice, with its ``fault`` if it has one."""
     fault = first_that_applies(
         bad_labels=F.col("bad_labels"),
         bad_value=F.col("malformed"),
         missing_value=F.isnull("notice_id"),
     )
-    return read_fields(header_texts(routed), NOTICE_HEADERS).select(
+    return read_fields(header_texts(scanned), NOTICE_HEADERS).select(
         "file_name", "line_no", *NOTICE_HEADERS.names, fault.alias("fault")
     )
 
 
-def item_texts(routed: DataFrame) -> DataFrame:
+def item_texts(scanned: DataFrame) -> DataFrame:
     """One row per receipt line, ``<name> <qty>*<price> руб.``, with its parts as written.
 
     ``txn_id`` is the transaction last stated above it in the file. Names may hold blanks, stars
@@ -85,24 +112,19 @@ def item_texts(routed: DataFrame) -> DataFrame:
     star before it and the last blank before that. A single pattern for all three would backtrack
     for minutes on a long line of free text.
     """
-    candidates = (
-        _letter_lines(routed)
-        .where(_is_label("txn_id") | F.col("line").contains(ITEM_PRICE_UNIT))
-        .withColumn("txn_id", _label_value("txn_id"))
-    )
 
     def before_last(column: str, mark: str) -> Column:
         return F.regexp_extract(column, f"(?s)^(.*){re.escape(mark)}", 1)
 
     return (
-        carry_forward(candidates, "txn_id")
+        scanned.where(_may_be_item() & ~_is_any_label())
         .withColumn("to_price", before_last("line", ITEM_PRICE_UNIT))
         .withColumn("to_qty", before_last("to_price", "*"))
-        .where("NOT is_label AND contains(to_qty, ' ')")
+        .where("contains(to_qty, ' ')")
         .select(
             "file_name",
             "line_no",
-            "txn_id",
+            F.col("carried_txn").alias("txn_id"),
             strip_white_space(before_last("to_qty", " ")).alias("item_name"),
             strip_white_space(F.substring_index("to_qty", " ", -1)).alias("qty"),
             strip_white_space(F.substring_index("to_price", "*", -1)).alias("price"),
@@ -110,13 +132,13 @@ def item_texts(routed: DataFrame) -> DataFrame:
     )
 
 
-def notice_items(routed: DataFrame) -> DataFrame:
+def typed_items(scanned: DataFrame) -> DataFrame:
     """One typed row per receipt line, with its ``fault`` if it has one.
 
     A name keeps only the quotes that are escaped with a backslash.
     """
     unquoted_name = F.regexp_replace("item_name", r'\\(")|"', "$1")
-    texts = item_texts(routed).withColumns(
+    texts = item_texts(scanned).withColumns(
         {"no_txn": F.isnull("txn_id"), "item_name": F.nullif(unquoted_name, F.lit(""))}
     )
     fault = first_that_applies(

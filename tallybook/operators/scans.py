@@ -22,29 +22,25 @@ def with_block(lines: DataFrame) -> DataFrame:
     )
 
 
-def carry_forward(lines: DataFrame, column: str) -> DataFrame:
-    """Fill each null in ``column`` with the nearest value above it in the same file.
+def carry_forward(lines: DataFrame, *columns: str) -> DataFrame:
+    """Fill each null in ``columns`` with the nearest value above it in the same file.
 
     Each block is scanned on its own. What it inherits comes from a scan over one row per block,
     which only files marked ``many_blocks`` need.
     """
-    last_value = F.last(column, ignorenulls=True)
     earlier_blocks = (
         Window.partitionBy(FILE).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
+    so_far = Window.partitionBy(BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    from_above = [F.last(c, True).over(earlier_blocks).alias(f"{c}_above") for c in columns]
     inherited = (
         lines.where("many_blocks")
         .groupBy(BLOCK)
-        .agg(F.expr(f"max_by({column}, if({column} IS NULL, NULL, line_no)) AS {column}"))
-        .select(*BLOCK, last_value.over(earlier_blocks).alias("inherited"))
-        .where("inherited IS NOT NULL")
-    )
-    so_far = Window.partitionBy(BLOCK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        lines.join(inherited, BLOCK, "left")
-        .withColumn(column, F.coalesce(last_value.over(so_far), "inherited"))
-        .drop("inherited")
+        .agg(*(F.expr(f"max_by({c}, if({c} IS NULL, NULL, line_no)) AS {c}") for c in columns))
+        .select(*BLOCK, *from_above)
     )
+    filled = {c: F.coalesce(F.last(c, True).over(so_far), f"{c}_above") for c in columns}
+    return lines.join(inherited, BLOCK, "left").withColumns(filled).select(lines.columns)
 
 
 def running_totals(

@@ -1,13 +1,14 @@
 """The archive of handled documents, and its retention."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators.documents import archive_entries
 from tallybook.provider import ARCHIVE_DAYS
 from tallybook.schemas import ARCHIVE, TIME
+from tallybook.sources.storage import exists, list_files
 from tallybook.sources.table import Table
 
 
@@ -15,6 +16,7 @@ class Archive:
     """A folder with a table of decoded ``documents`` and, per run, the original files."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
         self.documents = Table(spark, f"{path}/documents", ARCHIVE)
 
@@ -22,27 +24,42 @@ class Archive:
         """Archive decoded documents, except those that are there with the same name and text."""
         self.documents.append_new(archive_entries(documents), ["file_name", "text_md5"], label)
 
-    def originals(self, label: str) -> str:
+    def originals(self, label: str = "") -> str:
         """The folder for the raw files of the run with this label."""
         return f"{self.path}/originals/{label}"
 
+    def disposable(self, now: datetime, keep_days: int = ARCHIVE_DAYS) -> DataFrame:
+        """Each ``path`` that the archive needs no more once :func:`expire` has run.
+
+        These are the superseded folders of ``documents`` and the expired originals; a bundle's age
+        counts from when it was written. Removing them, which is left to the caller, frees their
+        storage and leaves nothing of an expired document in the archive.
+        """
+        folders = [folder for folder in self.documents.superseded() if exists(self.spark, folder)]
+        paths = self.spark.createDataFrame(zip(folders), "path string")
+        if not exists(self.spark, self.originals()):
+            return paths
+        originals = list_files(self.spark, self.originals())
+        expired = originals.where(~_is_kept("modified_at", keep_days, now))
+        return paths.union(expired.select(F.concat(F.lit(self.originals()), "origin")))
+
 
 def expire(
     files: Table, body: str, keep_days: int = ARCHIVE_DAYS, now: datetime | None = None
 ) -> DataFrame:
     """Leave in ``files`` only those that are at most ``keep_days`` whole days old.
 
-    Returns, per day of arrival, the files and the bytes of column ``body`` that stay and that go.
-    Without ``now``, age counts from the latest arrival, so a pause in the mail expires nothing.
+    Only a part of the table that has both kinds of file is rewritten, into a part for each day of
+    arrival. Returns, per such day, the files and the bytes of column ``body`` that stay and that
+    go. Without ``now``, age counts from the latest arrival, so a pause in the mail expires nothing.
     """
     before = files.read()
-    latest_arrival = before.select(F.max("received_at")).scalar()
-    moment = F.lit(now.isoformat()).cast(TIME) if now else latest_arrival
-    kept = F.col("received_at") > moment - F.make_dt_interval(F.lit(keep_days + 1))
-    files.replace(before.where(kept))
+    now = now or before.select(F.max("received_at")).first()[0] or datetime.max
+    kept, day = _is_kept("received_at", keep_days, now), F.to_date("received_at")
+    files.retain(kept, split_by=day)
     return (
         before.select("received_at", kept.alias("kept"), F.octet_length(body).alias("size"))
-        .groupBy(F.to_date("received_at").alias("received_day"))
+        .groupBy(day.alias("received_day"))
         .agg(
             F.expr("count_if(kept) AS files_kept"),
             F.expr("count_if(NOT kept) AS files_expired"),
@@ -50,3 +67,7 @@ def expire(
             F.expr("sum(if(kept, 0, size)) AS bytes_expired"),
         )
     )
+
+
+def _is_kept(arrival: str, keep_days: int, now: datetime) -> Column:
+    return F.col(arrival) > F.lit((now - timedelta(days=keep_days + 1)).isoformat()).cast(TIME)

@@ -1,19 +1,29 @@
-"""Jobs that change the shop's bills, their lines, or the orders in the register."""
+"""Jobs that change the shop's bills, their lines and receipts, or the register's orders."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.logic import is_true
-from tallybook.operators import fiscal, linking, order_numbers, promotion
+from tallybook.operators import doubled_receipts, fiscal, linking, order_numbers, promotion
 from tallybook.operators.joins import union_all
-from tallybook.schemas import BILL_ITEMS, BILLS, BOOLEAN, schema_of
+from tallybook.schemas import BIGINT, BILL_ITEMS, BILLS, BOOLEAN, TEXT, schema_of
 from tallybook.session import side_by_side
 from tallybook.sources.books import Books
 from tallybook.sources.scratch import checkpoint
 
 _FLAGS = ["linked", "promoted"]
+_RENAMED_LINES = schema_of(
+    BILL_ITEMS,
+    order_id=BIGINT,
+    txn_id=BIGINT,
+    old_name=TEXT,
+    new_name=TEXT,
+    candidates=BIGINT,
+    renamed=BOOLEAN,
+)
 
 
 def link_payments(books: Books) -> DataFrame:
@@ -67,12 +77,17 @@ def announce(books: Books, resolved: DataFrame, label: str | None = None) -> Non
 
 def update_bills(
     books: Books,
-    label: str,
+    label: str | None,
     payments: DataFrame | None = None,
     resolved: DataFrame | None = None,
+    among: Column | None = None,
 ) -> None:
-    """Link ``payments`` and promote by ``resolved`` notices, writing only the bills concerned."""
-    bills = books.bills.read().where(linking.awaits_payment() | promotion.awaits_promotion())
+    """Link ``payments`` and promote by ``resolved`` notices, writing only the bills concerned.
+
+    Args:
+        among: ranges of ``order_id`` and ``bill_no`` outside of which no bill is concerned.
+    """
+    bills = books.bills.read(among).where(linking.awaits_payment() | promotion.awaits_promotion())
     if payments is not None:
         bills = linking.link_bills(bills, payments, books.provider)
     if resolved is not None:
@@ -94,13 +109,23 @@ def bills_with_history(books: Books) -> DataFrame:
 def sync_names(books: Books, min_order: int | None = None) -> DataFrame:
     """Give bill lines their fiscal names and log each change. Returns all lines, with ``renamed``.
 
-    The log is read from the written lines and closes the run. A run that is stopped before that
-    and started again only adds its log.
+    The log is read from the written lines and closes the run. A run that was stopped before that
+    gets its log first, and is not done again unless ``min_order`` has changed.
     """
-    label = f"sync-{len(list(books.rename_log.labels())) + 1}"
-    lines = books.bill_items.replace(_renamed_lines(books, min_order), label)
-    books.rename_log.append(fiscal.rename_log(lines), label)
-    return lines.select(*BILL_ITEMS.names, "renamed")
+
+    def close(label: str) -> DataFrame:
+        lines = books.bill_items.written(label, _RENAMED_LINES)
+        books.rename_log.append(fiscal.rename_log(lines), label)
+        return lines.select(*BILL_ITEMS.names, "renamed")
+
+    job, last = f"sync-{min_order}-", next(books.bill_items.labels("sync-*"), None)
+    if last and not books.rename_log.has(last):
+        lines = close(last)
+        if last.startswith(job):
+            return lines
+    label = job + uuid.uuid4().hex
+    books.bill_items.replace(_renamed_lines(books, min_order), label)
+    return close(label)
 
 
 def plan_renames(books: Books, min_order: int | None = None) -> DataFrame:
@@ -116,6 +141,20 @@ def backfill_orders(books: Books) -> DataFrame:
     return plan
 
 
+def repair_receipts(books: Books) -> DataFrame:
+    """Take the unpaid copies of doubled receipts out of the items. Returns each receipt's verdict.
+
+    The lines go to ``removed_items`` first, each once, so a stopped run loses none of them.
+    """
+    items = books.notice_items.read()
+    verdicts, surplus = doubled_receipts.examine_receipts(items, books.notices.read())
+    if not (surplus := checkpoint(surplus)).isEmpty():
+        removed = items.join(surplus, "item_id", "left_semi")
+        books.removed_items.append_new(removed, ["item_id", "txn_id"])
+        books.notice_items.replace(items.join(surplus, "item_id", "left_anti"))
+    return verdicts
+
+
 def _renamed_lines(books: Books, min_order: int | None) -> DataFrame:
     sales = books.sales()
     return fiscal.rename_lines(sales.bill_items, fiscal.winning_names(sales, min_order))

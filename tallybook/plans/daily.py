@@ -1,13 +1,16 @@
 """The jobs that start from a drop folder: the daily run, its parts, and the older loader's run."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from enum import IntEnum, auto
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.logic import or_zero
 from tallybook.operators import documents, legacy
+from tallybook.operators.joins import in_key_range
 from tallybook.plans.archive import Archive
 from tallybook.plans.bills import update_bills
 from tallybook.plans.load import (
@@ -22,7 +25,8 @@ from tallybook.plans.load import (
 )
 from tallybook.session import side_by_side
 from tallybook.sources.books import Books
-from tallybook.sources.drop_folder import DropFolder, is_bundled
+from tallybook.sources.drop_folder import DropFolder
+from tallybook.sources.scratch import short_lived
 
 DAILY_KINDS = (PAYMENTS, REFUNDS, NOTICES)
 
@@ -48,11 +52,11 @@ def run_daily(
         until: an earlier stage at which to pause, to look at the books before going on.
     """
     load = Load(books, next_label(books, "daily"), DAILY_KINDS)
-    with drop.scan() as files:
-        load.take_in(documents.read_files(files, books.provider))
-    apply_daily(load, archive, drop, until)
+    load.take_in(documents.read_files(waiting_files(books, drop), books.provider))
+    with short_lived(books.spark):
+        apply_daily(load, archive, drop, until)
 
-    if load.resumed and until == Stage.FINISHED and _has_documents(drop, books):
+    if load.resumed and until == Stage.FINISHED and has_mail(books, drop):
         return load.log.unionByName(run_daily(books, drop, archive))
     return load.log
 
@@ -71,8 +75,13 @@ def apply_daily(
     books = load.books
 
     def credit_and_promote() -> None:
-        payments = load.stored(PAYMENTS) if link_new_only else books.payment_register.read()
-        update_bills(books, load.label, payments, load.accepted(NOTICES))
+        resolved = load.accepted(NOTICES)
+        if not link_new_only:
+            update_bills(books, load.label, books.payment_register.read(), resolved)
+            return
+        payments = load.stored(PAYMENTS)
+        concerned = in_key_range(payments, "order_id") | in_key_range(resolved, "bill_no")
+        update_bills(books, load.label, payments, resolved, concerned)
 
     load.vet()
     if until >= Stage.PAYMENTS_AND_NOTICES_STORED:
@@ -114,16 +123,15 @@ def load_refund_registries(books: Books, drop: DropFolder) -> DataFrame:
 
 def load_notices(books: Books, drop: DropFolder) -> DataFrame:
     """Load only the notices with their receipts, then promote and announce. Returns the log."""
-    load = _vetted_load(books, drop, NOTICES)
-    side_by_side(
-        books.spark,
-        partial(load.store, NOTICES),
-        partial(load.store, ITEMS),
-        load.quarantine,
-        load.announce,
-        lambda: update_bills(books, load.label, resolved=load.accepted(NOTICES)),
-    )
-    load.finish()
+    with _single_load(books, drop, NOTICES) as load:
+        side_by_side(
+            books.spark,
+            partial(load.store, NOTICES),
+            partial(load.store, ITEMS),
+            load.quarantine,
+            load.announce,
+            lambda: update_bills(books, load.label, resolved=load.accepted(NOTICES)),
+        )
     return load.log
 
 
@@ -133,15 +141,15 @@ def run_legacy(books: Books, drop: DropFolder, archive: Archive) -> DataFrame:
     Returns the new payments, each with the number of bills it was credited to.
     """
     load = Load(books, next_label(books, "legacy"), [LEGACY_PAYMENTS])
-    with drop.scan() as files:
-        load.take_in(legacy.read_files(files, books.provider))
-    load.vet()
-    side_by_side(
-        books.spark,
-        partial(load.store, LEGACY_PAYMENTS),
-        partial(load.report_orders, LEGACY_PAYMENTS),
-        load.quarantine,
-    )
+    load.take_in(legacy.read_files(waiting_files(books, drop), books.provider))
+    with short_lived(books.spark):
+        load.vet()
+        side_by_side(
+            books.spark,
+            partial(load.store, LEGACY_PAYMENTS),
+            partial(load.report_orders, LEGACY_PAYMENTS),
+            load.quarantine,
+        )
     update_bills(books, load.label, books.payment_register.read())
     _archive_and_finish(load, archive, drop)
 
@@ -152,31 +160,41 @@ def run_legacy(books: Books, drop: DropFolder, archive: Archive) -> DataFrame:
     )
 
 
-def _vetted_load(books: Books, drop: DropFolder, kind: Kind) -> Load:
+def waiting_files(books: Books, drop: DropFolder) -> DataFrame:
+    """All files in the drop folder. Only those that bear the provider's tag are opened."""
+    return drop.scan(documents.is_tagged(books.provider))
+
+
+def has_mail(books: Books, drop: DropFolder) -> bool:
+    """Whether a run would take any file out of the drop folder."""
+    return not drop.scan(F.lit(False)).where(_is_mail(books)).isEmpty()
+
+
+def _is_mail(books: Books) -> Column:
+    """Documents, signatures and empty parts come with the provider's mail; the rest isn't ours."""
+    is_empty = F.col("size") == 0
+    return documents.is_tagged(books.provider) | documents.is_signature() | is_empty
+
+
+@contextmanager
+def _single_load(books: Books, drop: DropFolder, kind: Kind) -> Iterator[Load]:
+    """A vetted load of one kind, which is finished after the block."""
     load = Load(books, next_label(books, kind.target), [kind], only_these=True)
-    with drop.scan() as files:
-        load.take_in(documents.read_documents(files, books.provider))
-    load.vet()
-    return load
+    load.take_in(documents.read_files(waiting_files(books, drop), books.provider))
+    with short_lived(books.spark):
+        load.vet()
+        yield load
+    load.finish()
 
 
 def _load_registries(books: Books, drop: DropFolder, kind: Kind) -> DataFrame:
-    load = _vetted_load(books, drop, kind)
-    side_by_side(books.spark, partial(load.store, kind), load.quarantine)
-    load.finish()
+    with _single_load(books, drop, kind) as load:
+        side_by_side(books.spark, partial(load.store, kind), load.quarantine)
     return load.log
 
 
 def _archive_and_finish(load: Load, archive: Archive, drop: DropFolder | None) -> None:
-    """Documents and mail signatures leave the drop folder; other loose files aren't ours."""
-    is_document = F.isnotnull("doc_class")
-    archive.add(load.files.where(is_document), load.label)
+    archive.add(load.files.where("doc_class IS NOT NULL"), load.label)
     if drop is not None:
-        handled = load.files.where(is_document | documents.is_signature() | is_bundled())
-        drop.move_out(handled, archive.originals(load.label))
+        drop.move_out(load.files.where(_is_mail(load.books)), archive.originals(load.label))
     load.finish()
-
-
-def _has_documents(drop: DropFolder, books: Books) -> bool:
-    with drop.scan() as files:
-        return not files.where(documents.is_document(books.provider)).isEmpty()

@@ -12,7 +12,7 @@ from tallybook.plans.archive import Archive
 from tallybook.queries.snapshot import new_archive, new_books, open_books, table, tables
 from tallybook.reports import reconciliation
 from tallybook.sources.replay import dropped
-from tallybook.sources.scratch import new_folder
+from tallybook.sources.scratch import new_folder, short_lived, temporary_folder
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +120,14 @@ def staged_notice_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.load_staged_notices(books, lines).drop("reason")
 
 
+def stage_and_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of each load file when the backlog is staged and those very files are loaded."""
+    books, lines = new_books(spark, data_dir), table(spark, data_dir, "document_lines")
+    with short_lived(spark), temporary_folder(spark, "staged") as folder:
+        verdicts = backlog.stage_and_load(books, lines, f"{folder}/files")
+    return verdicts.withColumnRenamed("file_name", "staged_name").drop("reason")
+
+
 def payment_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each of the backlog's payment rows when loaded singly."""
     books, lines = new_books(spark, data_dir), table(spark, data_dir, "document_lines")

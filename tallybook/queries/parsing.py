@@ -74,4 +74,5 @@ def staged_refunds_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_file_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the backlog's letters as staged headers and items; returns their lines."""
     lines, folder = table(spark, data_dir, "document_lines"), new_folder(spark, "staged-notices")
-    return exports.convert_notices(lines, f"{folder}/notices", f"{folder}/items")
+    converted = exports.convert_notices(lines, f"{folder}/notices", f"{folder}/items")
+    return converted.drop("staged_name")

@@ -53,6 +53,11 @@ def receipt_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.check_totals(*tables(spark, data_dir, "notices", "notice_items"))
 
 
+def doubled_receipt_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the receipt copies that nobody paid for; tells what was found in each receipt."""
+    return bills.repair_receipts(new_books(spark, data_dir))
+
+
 def article_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's usual fiscal name, and how often bills depart from it."""
     return receipts.name_variants(*tables(spark, data_dir, "notice_items", "bill_items"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.plans.bills import bills_with_history
-from tallybook.queries.snapshot import new_archive, new_books, sales, table, tables
+from tallybook.queries.snapshot import new_archive, new_books, sales, table, table_path, tables
 from tallybook.schemas import DOCUMENTS
+from tallybook.sources.books import Books
 from tallybook.sources.scratch import new_folder
 from tallybook.streaming import bills, inbox, monitors
 from tallybook.streaming.runner import replay
@@ -47,6 +48,15 @@ def stream_bill_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return bills.credited_bills(books)
 
 
+def stream_late_bill_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of each bill that awaited a payment, once all bills and registries have come in."""
+    seeds = {"payment_register": table_path(data_dir, "payment_register")}
+    books = Books(spark, new_folder(spark, "books"), seeds)
+    issued = table(spark, data_dir, "bills"), "bill_no"
+    replay(partial(bills.credit_arriving_bills, books), issued, _arrivals(spark, data_dir))
+    return bills.bill_states(books)
+
+
 def stream_status_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bills that were marked paid as the notices came in."""
     books, notices = new_books(spark, data_dir), table(spark, data_dir, "notices")

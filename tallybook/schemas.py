@@ -96,7 +96,7 @@ DOCUMENTS = schema_of(
     registry_date=DATE,
     bad_date=BOOLEAN,
 )
-INTAKE = schema_of(DOCUMENTS, text_md5=TEXT, origin=TEXT)
+INTAKE = schema_of(DOCUMENTS, text_md5=TEXT, origin=TEXT, size=BIGINT, unreadable=BOOLEAN)
 ARCHIVE = schema_of(
     file_name=TEXT, received_at=TIME, doc_class=TEXT, archive_name=TEXT, text=TEXT, text_md5=TEXT
 )

@@ -23,6 +23,14 @@ SEEDED_TABLES = (
     "web_orders",
 )
 
+# The column by which the jobs look rows up in a table.
+_SORTED_BY = {
+    **dict.fromkeys(["payment_register", "refund_register", "notice_items"], "txn_id"),
+    **dict.fromkeys(["takings_entries", "sightings"], "txn_id"),
+    **dict.fromkeys(["notices", "outbox", "ambiguous_notices"], "notice_id"),
+    **dict.fromkeys(["bills", "web_orders", "credits"], "order_id"),
+}
+
 # Loaded rows remember where they came from; for seeded rows that is null.
 _SOURCE_FILE = schema_of(source_file=schemas.TEXT)
 _SOURCE_LINE = schema_of(_SOURCE_FILE, line_no=schemas.BIGINT)
@@ -52,7 +60,8 @@ class Books:
         self.provider = provider
 
         def table(name: str, schema: StructType, key: str | None = None) -> Table:
-            return Table(spark, f"{root}/{name}", schema, seeds.get(name), key)
+            seed, sorted_by = seeds.get(name), _SORTED_BY.get(name)
+            return Table(spark, f"{root}/{name}", schema, seed, key, sorted_by)
 
         self.payment_register = table("payment_register", schema_of(schemas.PAYMENTS, _SOURCE_FILE))
         self.refund_register = table("refund_register", schema_of(schemas.REFUNDS, _SOURCE_FILE))
@@ -78,6 +87,7 @@ class Books:
         self.planned_links = table("planned_links", schemas.LINK_CHANGES)
         self.planned_renames = table("planned_renames", schemas.RENAMES)
         self.rename_log = table("rename_log", schemas.RENAMES)
+        self.removed_items = table("removed_items", self.notice_items.schema)
 
         self.credits = table("credits", schemas.CREDITS)
         self.bill_notices = table("bill_notices", schemas.BILL_NOTICES)

@@ -1,138 +1,167 @@
 """The folder into which the mail system drops attachments."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import os
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from enum import Enum, auto
 
-from pyarrow.fs import FileType
+from pyarrow.fs import FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.schemas import FILES
-from tallybook.session import side_by_side, temporary_settings
+from tallybook.schemas import BIGINT, BOOLEAN, FILES, TEXT, schema_of
+from tallybook.session import side_by_side
 from tallybook.sources.storage import (
-    find_paths,
     for_each_row,
+    list_files,
     make_folder,
+    map_rows,
     move,
+    names_in,
+    required_task_path,
     source_file_name,
     task_path,
 )
 
 BUNDLES = "bundles"
+SUB_FOLDERS = 64
 
-# A folder is listed by a single process, so a delivery of more files than this comes in bundles.
-MAX_LOOSE_FILES = 5_000
+_SCANNED = schema_of(FILES, origin=TEXT, size=BIGINT, unreadable=BOOLEAN)
+_IS_BUNDLED = f"origin LIKE '{BUNDLES}/%'"
+_READ_ATTEMPTS = 3
+# What a file can't be called, and the times that every file system can record.
+_FITS_A_FILE = r"""file_name NOT RLIKE r'[/\x00]|^\.{0,2}\z' AND octet_length(file_name) < 256
+    AND year(received_at) BETWEEN 1970 AND 2037"""
 
-# Names that every file system can hold and that Spark's file sources don't pass over.
-_PLAIN_NAME = rf"^(?!{BUNDLES}\z|.*_COPYING_)[A-Za-z0-9-][\w ().-]{{0,200}}\z"
 
-# Most documents have under a kilobyte; by default Spark would give a task only 32 of them.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+class Layout(Enum):
+    """How a delivery is put into the folder. The jobs treat both alike."""
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+    LOOSE = auto()
+    BUNDLED = auto()
 
 
 @dataclass(frozen=True)
 class DropFolder:
     """A folder of raw files on shared storage. No two files in it have the same name.
 
-    A file lies either loose in the folder, or as a row of a Parquet file under ``bundles/`` with
-    the columns ``file_name``, ``received_at`` and ``content``. Loose files that are empty or whose
-    name starts with ``_`` or ``.`` aren't seen, so a file can be renamed when it is complete.
+    A file lies either loose in the folder or any sub-folder, and then counts as received when it
+    was last written, by the clock of UTC. Or it is a row of a Parquet file under ``bundles/`` with
+    the columns ``file_name``, ``received_at`` and ``content``. Every file is seen, whatever its
+    name or size, so it should be written elsewhere and moved in when it is complete.
     """
 
     spark: SparkSession
     path: str
 
-    @contextmanager
-    def scan(self) -> Iterator[DataFrame]:
-        """All files in the columns of a bundle, and the ``origin`` of each within the folder.
+    def scan(self, wanted: Column | None = None) -> DataFrame:
+        """All files in the columns of a bundle, with ``origin``, ``size`` and ``unreadable``.
 
-        Write them out within the block, where the session packs many small files into a task.
-        """
-        with temporary_settings(self.spark, _SMALL_FILES):
-            files = _loose(self.spark.read.format("binaryFile").load(self.path))
-            if any(find_paths(self.spark, f"{self.path}/{BUNDLES}")):
-                bundles = self.spark.read.schema(FILES).parquet(f"{self.path}/{BUNDLES}")
-                files = files.unionByName(_bundled(bundles))
-            yield files
-
-    def stream(self) -> DataFrame:
-        """Like :meth:`scan`, as a stream that yields each file once, when it has arrived."""
-        make_folder(self.spark, f"{self.path}/{BUNDLES}")
-        loose = self.spark.readStream.schema(_BINARY_FILE).format("binaryFile")
-        bundles = self.spark.readStream.schema(FILES).format("parquet")
-        # By default a file source ignores what is a week older than the newest file it has seen.
-        any_age = {"maxFileAge": "36500d"}
-        return _loose(loose.load(self.path, **any_age)).unionByName(
-            _bundled(bundles.load(f"{self.path}/{BUNDLES}", **any_age))
-        )
+        Tasks list the folder whenever the result is computed, so store it before using it twice.
 
-    def deliver(self, files: DataFrame, max_loose_files: int = MAX_LOOSE_FILES) -> None:
-        """Put a table of raw files into the folder: loose where that works, else in bundles.
-
-        Only a bundle keeps ``received_at``; a loose file counts as received now.
+        Args:
+            wanted: a test of ``file_name``. Other loose files aren't opened and have no content.
+        """
+        has_bundles = bool(names_in(self.spark, f"{self.path}/{BUNDLES}"))
+        is_reachable = task_path(self.spark, self.path)[0] is not None
+        if not is_reachable and names_in(self.spark, self.path) == [BUNDLES]:
+            return self._bundled()
+        loose = self._loose(F.lit(True) if wanted is None else wanted)
+        return loose.unionByName(self._bundled()) if has_bundles else loose
+
+    def deliver(self, files: DataFrame, layout: Layout = Layout.LOOSE) -> None:
+        """Put a table of raw files into the folder, keeping their names, times and bytes.
+
+        Loose files are spread over sub-folders and need a mounted folder, where their time can be
+        set. One whose name or time no file can have goes into a bundle even so.
         """
-        bundles = f"{self.path}/{BUNDLES}"
-        file_system, folder = task_path(self.spark, self.path)
-        if file_system is None or not files.select("file_name").offset(max_loose_files).isEmpty():
-            files.write.mode("append").parquet(bundles)
+        if layout == Layout.BUNDLED:
+            self._add_bundles(files)
             return
-
+        if not self.is_mounted():
+            raise OSError(f"{self.path} can't record when a loose file came; deliver bundles")
         make_folder(self.spark, self.path)
+        _, root = task_path(self.spark, self.path)
 
-        def write(name: str, content: bytes) -> None:
-            with file_system.open_output_stream(f"{folder}/{name}", compression=None) as file:
+        def write(sub_folder: int, name: str, content: bytes, received_at: datetime) -> None:
+            os.makedirs(folder := f"{root}/{sub_folder:02x}", exist_ok=True)
+            with open(f"{folder}/{name}", "wb") as file:
                 file.write(content)
+            nanoseconds = 1000 * ((received_at - datetime(1970, 1, 1)) // timedelta(microseconds=1))
+            os.utime(file.name, ns=(nanoseconds, nanoseconds))
 
-        loose = F.col("file_name").rlike(_PLAIN_NAME) & (F.length("content") > 0)
+        sub_folder = F.pmod(F.xxhash64("file_name"), F.lit(SUB_FOLDERS)).alias("sub_folder")
+        loose = files.where(_FITS_A_FILE).select(sub_folder, "file_name", "content", "received_at")
         side_by_side(
             self.spark,
-            lambda: for_each_row(files.where(loose).select("file_name", "content"), write),
-            lambda: files.where(~loose).write.mode("append").parquet(bundles),
+            lambda: for_each_row(loose.hint("rebalance", "sub_folder"), write),
+            lambda: self._add_bundles(files.where(f"NOT ({_FITS_A_FILE})")),
         )
 
+    def is_mounted(self) -> bool:
+        """Whether every machine sees the folder as part of its own file system."""
+        return isinstance(task_path(self.spark, self.path)[0], LocalFileSystem)
+
     def move_out(self, files: DataFrame, destination: str) -> None:
-        """Move the ``origin`` of each of ``files`` to a folder on the same file system.
+        """Move stored rows of a scan to a folder on the same file system. All other files stay.
 
         One that is in ``destination`` already is left alone. So no file is ever lost, and an
         interrupted move can be repeated even if a new file has since arrived under an old name.
         """
-        make_folder(self.spark, f"{destination}/{BUNDLES}")
-        file_system, folder = task_path(self.spark, self.path)
-        _, target_folder = task_path(self.spark, destination)
+        file_system, root = task_path(self.spark, self.path)
+        _, target_root = task_path(self.spark, destination)
 
         def move_in_task(origin: str) -> None:
-            paths = [f"{folder}/{origin}", f"{target_folder}/{origin}"]
+            paths = [f"{root}/{origin}", f"{target_root}/{origin}"]
             source, target = file_system.get_file_info(paths)
-            if source.type == FileType.File and target.type == FileType.NotFound:
+            if source.is_file and target.type == FileType.NotFound:
+                file_system.create_dir(os.path.dirname(paths[1]))
                 file_system.move(*paths)
 
-        origins = files.select("origin").dropna().distinct()
         if file_system is not None:
-            for_each_row(origins, move_in_task)
-            return
-        # Only Hadoop knows this file system. There are no more origins than the folder listed.
+            for_each_row(files.where(f"NOT {_IS_BUNDLED}").select("origin"), move_in_task)
+        if names_in(self.spark, f"{self.path}/{BUNDLES}"):
+            self._move_bundles(files.where(_IS_BUNDLED).select("origin", "file_name"), destination)
+
+    def _move_bundles(self, files: DataFrame, destination: str) -> None:
+        """A bundle moves as a whole, once its other files have been put into a new one."""
+        rows, origins = self._bundled(), files.select("origin").distinct()
+        elsewhere = rows.join(origins, "origin", "left_anti").select(files.columns)
+        staying = rows.join(files.union(elsewhere), "file_name", "left_anti")
+        self._add_bundles(staying.select(FILES.names))
+        make_folder(self.spark, f"{destination}/{BUNDLES}")
         for (origin,) in origins.toLocalIterator():
-            move(self.spark, f"{folder}/{origin}", f"{target_folder}/{origin}")
-
-
-def is_bundled() -> Column:
-    """Whether a scanned file came in a bundle."""
-    return F.col("origin").startswith(f"{BUNDLES}/")
-
-
-def _loose(binary_files: DataFrame) -> DataFrame:
-    """A loose file counts as received when it was last written, by the clock of UTC."""
-    return binary_files.selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')"
-        " AS received_at",
-        "content",
-        "substring_index(path, '/', -1) AS origin",
-    )
-
-
-def _bundled(bundles: DataFrame) -> DataFrame:
-    return bundles.withColumn("origin", F.concat(F.lit(f"{BUNDLES}/"), source_file_name()))
+            move(self.spark, f"{self.path}/{origin}", f"{destination}/{origin}")
+
+    def _add_bundles(self, files: DataFrame) -> None:
+        if not files.isEmpty():
+            files.write.mode("append").parquet(f"{self.path}/{BUNDLES}")
+
+    def _bundled(self) -> DataFrame:
+        bundles = self.spark.read.schema(FILES).parquet(f"{self.path}/{BUNDLES}")
+        origin = F.concat(F.lit(f"{BUNDLES}/"), source_file_name())
+        details = {"origin": origin, "size": F.length("content"), "unreadable": F.lit(False)}
+        return bundles.withColumns(details)
+
+    def _loose(self, wanted: Column) -> DataFrame:
+        file_system, root = required_task_path(self.spark, self.path)
+
+        def fetch(origin: str) -> bytes | None:
+            for _ in range(_READ_ATTEMPTS):
+                with suppress(OSError), file_system.open_input_file(f"{root}/{origin}") as file:
+                    return file.read()
+            return None
+
+        def read(name: str, received_at, origin: str | None, size: int, is_wanted: bool) -> list:
+            content = fetch(origin) if origin and is_wanted else None
+            unreadable = origin is None or is_wanted and content is None
+            return [(name, received_at, content, origin, size, unreadable)]
+
+        listed = (
+            list_files(self.spark, self.path)
+            .where(f"({_IS_BUNDLED}) IS NOT TRUE")
+            .withColumn("file_name", F.expr("substring_index(nvl(origin, '(not UTF-8)'), '/', -1)"))
+            .select("file_name", "modified_at", "origin", "size", wanted.alias("is_wanted"))
+        )
+        return map_rows(listed, read, _SCANNED, batch_rows=128)

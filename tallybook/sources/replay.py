@@ -6,17 +6,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.sources.drop_folder import DropFolder
+from tallybook.sources.drop_folder import DropFolder, Layout
 from tallybook.sources.scratch import temporary_folder
 from tallybook.sources.storage import make_folder, move
 
 
 @contextmanager
 def dropped(files: DataFrame) -> Iterator[DropFolder]:
-    """A drop folder that holds a table of raw files for the length of the block."""
+    """A drop folder that holds a table of raw files for the length of the block.
+
+    They are real files, however many, unless the shared folder can't record when each came.
+    """
     with temporary_folder(files.sparkSession, "drop") as folder:
         drop = DropFolder(files.sparkSession, folder)
-        drop.deliver(files)
+        drop.deliver(files, Layout.LOOSE if drop.is_mounted() else Layout.BUNDLED)
         yield drop
 
 

@@ -1,11 +1,19 @@
 """File system calls for what Spark's readers and writers don't do."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
+from itertools import islice
 
-from pyarrow import ArrowException
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallybook.schemas import BIGINT, TEXT, TIME, schema_of
+
+LISTING = schema_of(origin=TEXT, size=BIGINT, modified_at=TIME)
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -15,11 +23,23 @@ def hadoop_path(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
-def find_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a glob ``pattern``, from the last name backwards."""
-    file_system, location = hadoop_path(spark, pattern)
-    matches = file_system.globStatus(location) or []
-    return (match.getPath().toString() for match in reversed(matches))
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a small folder; none if it doesn't exist."""
+    file_system, location = hadoop_path(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -28,6 +48,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that doesn't exist yet."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(bytearray(text.encode()))
+
+
 def source_file_name() -> Column:
     """The name of the file that a row was read from. Spark gives it percent-encoded."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -45,18 +79,67 @@ def task_path(spark: SparkSession, path: str) -> tuple[FileSystem | None, str]:
     """An Arrow file system that Python tasks can use, if there is one, and ``path`` within it."""
     _, location = hadoop_path(spark, path)
     try:
-        return FileSystem.from_uri(location.toUri().toASCIIString())
-    except (ArrowException, OSError):
+        return FileSystem.from_uri(location.toUri().toASCIIString().replace("s3a://", "s3://", 1))
+    except (pa.ArrowException, OSError):
         return None, path
 
 
-def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
-    """Call ``action`` with the values of each row, in tasks. A retried task calls it again."""
+def required_task_path(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """Like :func:`task_path`, for work that can't be done otherwise."""
+    file_system, inner_path = task_path(spark, path)
+    if file_system is None:
+        raise OSError(f"single files at {path} are out of PyArrow's reach; use Parquet there")
+    return file_system, inner_path
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file below ``path``: its ``origin`` within it, ``size`` and ``modified_at`` in UTC.
+
+    Unlike Spark's file sources, this passes over no name and no empty file. One task lists the
+    folder itself, and all tasks share its sub-folders. A name that isn't UTF-8 is null.
+    """
+    file_system, root = required_task_path(spark, path)
+
+    def entries(folder: str, recursive: bool) -> Iterator[tuple]:
+        for entry in file_system.get_file_info(FileSelector(folder, recursive=recursive)):
+            try:
+                origin = entry.path[len(root) + 1 :]
+            except UnicodeDecodeError:
+                origin = None
+            if entry.is_file:
+                yield origin, entry.size, entry.mtime_ns // 1000
+            elif entry.type == FileType.Directory and not recursive:
+                yield origin, None, None
+
+    def expanded(origin: str | None, size: int | None, modified_at) -> Iterable[tuple]:
+        is_folder = origin and size is None
+        return entries(f"{root}/{origin}", True) if is_folder else [(origin, size, modified_at)]
+
+    top = map_rows(spark.range(1, numPartitions=1), lambda _: entries(root, False), LISTING)
+    tasks = spark.sparkContext.defaultParallelism
+    return map_rows(top.repartition(tasks, "origin"), expanded, LISTING)
+
+
+def map_rows(
+    rows: DataFrame,
+    function: Callable[..., Iterable[tuple]],
+    schema: StructType,
+    batch_rows: int = 2048,
+) -> DataFrame:
+    """The tuples that ``function`` gives for the values of each row. For file calls in tasks."""
+    row_type = pa.struct(to_arrow_schema(schema))
 
     def run(batches):
         for batch in batches:
-            for values in zip(*(column.to_pylist() for column in batch.columns)):
-                action(*values)
-        return iter(())
+            inputs = zip(*(column.to_pylist() for column in batch.columns))
+            results = (result for values in inputs for result in function(*values))
+            while some := list(islice(results, batch_rows)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
+
+    return rows.mapInArrow(run, schema)
 
-    rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+
+def for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call ``action`` with the values of each row, in tasks. A retried task calls it again."""
+    nothing = map_rows(rows, lambda *values: action(*values) or (), schema_of(done=TEXT))
+    nothing.write.format("noop").mode("append").save()

@@ -1,32 +1,59 @@
 """A Parquet table whose writes are all-or-nothing and safe to repeat.
 
-Every write goes to a new numbered folder, ``<number>.<mode>.<label>``, and counts once Spark has
-put its ``_SUCCESS`` marker there. Nothing is overwritten or deleted, so a failed write leaves the
-table as it was. A write whose label is there already is skipped, which is what lets a stopped job
-or a replayed micro-batch simply run again. A table has one writer at a time.
+Every write goes to a new folder under its label, and counts once a numbered note in ``_commits``
+names it. That note also lists the *parts* that make up the table from then on, so a reader lists no
+history. Small parts are folded together as they pile up. Nothing is overwritten or deleted, so a
+failed write leaves the table as it was. A write whose label is there already is skipped, which is
+what lets a stopped job or a replayed micro-batch simply run again. A table has one writer at a
+time.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybook.operators.joins import narrow_to
-from tallybook.sources.storage import find_paths
+from tallybook.operators.joins import in_key_range, narrow_to, union_all
+from tallybook.sources import storage
 
-# Updates that may pile up on a table before it is rewritten with them folded in.
-MAX_PENDING_UPDATES = 16
+# So many parts of similar size are folded into one, unless they are large enough as they are.
+FOLD_PARTS = 8
+LARGE_PART_BYTES = 1 << 30
 
 
-class _Write(NamedTuple):
+class _Part(NamedTuple):
+    folder: str  # <label>/<commit number>.<attempt>
+    mode: str
+    size: int
+
+
+class _Commit(NamedTuple):
     folder: str
     mode: str
-    label: str
+    parts: list[_Part]  # oldest first
+
+    @property
+    def label(self) -> str:
+        return self.folder.partition("/")[0]
+
+
+_SEED = _Part("", "seed", LARGE_PART_BYTES)
+
+
+def count_up(holds: Callable[[int], bool]) -> int:
+    """How many of 1, 2, 3, ... pass a test that fails for good once it has failed, in few tests."""
+    limit = 1
+    while holds(limit):
+        limit *= 2
+    return bisect_left(range(limit), True, limit // 2 + 1, key=lambda number: not holds(number)) - 1
 
 
 @dataclass(frozen=True)
@@ -37,6 +64,8 @@ class Table:
         path: the folder that takes the writes.
         seed: existing Parquet data that the table starts from. It is only ever read.
         key: the unique column by which :meth:`update` finds rows.
+        sorted_by: the integer column by which rows are looked up. Folds and compactions sort by it,
+            so that a filter on its ranges skips most of their files.
     """
 
     spark: SparkSession
@@ -44,24 +73,31 @@ class Table:
     schema: StructType
     seed: str | None = None
     key: str | None = None
+    sorted_by: str | None = None
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes don't change the returned DataFrame."""
-        current = self._current()
-        rows = self._scan([write for write in current if write.mode != "update"])
-        updates = [write for write in current if write.mode == "update"]
-        if not updates:
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows as they are now. Later writes don't change the returned DataFrame.
+
+        Args:
+            where: a filter on columns that no update changes. It reaches the scans of updates too.
+        """
+        parts, where = self._parts(), F.lit(True) if where is None else where
+        rows = self._scan(part for part in parts if part.mode != "update").where(where)
+        if not (updates := [part for part in parts if part.mode == "update"]):
             return rows
-        changed = self._scan(updates)
-        untouched = rows.join(changed, self.key, "left_anti").select(self.schema.names)
-        if len(updates) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("file_path"))
-            changed = (
-                changed.select("*", "_metadata.file_path")
-                .withColumn("age", F.row_number().over(newest_first))
-                .where("age = 1")
-            )
-        return untouched.unionByName(changed.select(self.schema.names))
+        untouched = rows.join(self._scan(updates).where(where), self.key, "left_anti")
+        return untouched.select(self.schema.names).unionByName(self._latest(updates, where))
+
+    def near(self, batch: DataFrame, *keys: str) -> DataFrame:
+        """The rows that might share one of ``keys`` with a stored ``batch``."""
+        return self.read(in_key_range(batch, *keys))
+
+    def newest_rows(self) -> DataFrame:
+        """The last part that has rows. It holds the highest value of a column that only grows."""
+        parts = self._parts()
+        while len(parts) > 1 and self._scan(parts[-1:]).isEmpty():
+            parts.pop()
+        return self._scan(parts[-1:])
 
     def own_columns(self, rows: DataFrame) -> DataFrame:
         """``rows`` without the columns that this table doesn't have."""
@@ -73,9 +109,9 @@ class Table:
 
     def append_new(self, rows: DataFrame, keys: list[str], label: str | None = None) -> DataFrame:
         """Add those of ``rows`` whose ``keys`` the table doesn't hold yet."""
-        if self._current():
-            held = narrow_to(self.read(), rows, *keys)
-            rows = rows.join(held, keys, "left_anti").select(rows.columns)
+        if self._parts():
+            held = self.near(rows, self.sorted_by) if self.sorted_by in keys else self.read()
+            rows = rows.join(narrow_to(held, rows, *keys), keys, "left_anti").select(rows.columns)
         return self.append(rows, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -86,61 +122,152 @@ class Table:
         """Put ``rows`` in the place of the rows with their key, without rewriting the others."""
         if self.key is None:
             raise ValueError(f"{self.path} has no key to update by")
-        written = self._write(rows, "update", label)
-        if sum(write.mode == "update" for write in self._current()) >= MAX_PENDING_UPDATES:
-            self.compact()
-        return written
+        return self._write(rows, "update", label)
+
+    def retain(self, kept: Column, split_by: Column) -> None:
+        """Keep only the rows that pass a test, rewriting just the parts in which some fail it.
+
+        Those are cut into a part for each value of ``split_by``, a date or a number.
+        """
+        if not (parts := self._parts()):
+            return
+        tested = union_all(
+            self._scan([part]).select(F.lit(at).alias("at"), kept.eqNullSafe(True).alias("passes"))
+            for at, part in enumerate(parts)
+        )
+        outcomes = set(map(tuple, tested.distinct().collect()))
+        whole = [part for at, part in enumerate(parts) if (at, False) not in outcomes]
+        mixed = [part for at, part in enumerate(parts) if {(at, True), (at, False)} <= outcomes]
+        if whole != parts:
+            folder = self._new_folder("retained")
+            rest = self._scan(mixed).where(kept).withColumn("split", split_by)
+            rest.hint("rebalance", "split").write.partitionBy("split").parquet(self._place(folder))
+            names = sorted(storage.names_in(self.spark, self._place(folder)))
+            new = [self._part(f"{folder}/{name}", "retain") for name in names if "=" in name]
+            self._commit(_Commit(folder, "retain", new + whole))
+
+    def in_order(self, rows: DataFrame) -> DataFrame:
+        """``rows`` laid out for look-ups, in files of even size."""
+        return rows.orderBy(self.sorted_by) if self.sorted_by else rows.hint("rebalance")
 
     def compact(self) -> None:
         """Rewrite the table as one plain Parquet folder."""
-        self.replace(self.read())
+        part = self._store(self.in_order(self.read()), "folded", "replace")
+        self._commit(_Commit(part.folder, "fold", [part]))
 
     def labels(self, pattern: str = "*") -> Iterator[str]:
         """The labels of the completed writes that match a glob ``pattern``, newest first."""
-        return (write.label for write in self._writes(pattern))
+        writes = self._commits("append", "replace", "update")
+        return (write.label for write in writes if fnmatchcase(write.label, pattern))
 
-    def has(self, label: str = "*") -> bool:
+    def has(self, label: str | None = None) -> bool:
         """Whether the write with this label, or without one any write, has completed."""
-        return any(self.labels(label))
+        return bool(self._find(label)) if label else self._is_committed(1)
 
-    def written(self, label: str) -> DataFrame:
-        """The rows of the write with this label."""
-        return self._scan(self._writes(label))
+    def written(self, label: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of the write with this label; ``schema`` can name their extra columns."""
+        return self._scan(self._find(label), schema)
 
     def changes(self, schema: StructType | None = None) -> DataFrame:
         """The rows of every append and update so far; ``schema`` can name their extra columns."""
-        return self._scan((write for write in self._writes() if write.mode != "replace"), schema)
-
-    def _writes(self, label: str = "*") -> Iterator[_Write]:
-        for marker in find_paths(self.spark, f"{self.path}/[0-9]*.*.{label}/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            yield _Write(folder, *folder.rsplit(".", 2)[1:])
-
-    def _current(self) -> list[_Write]:
-        """The writes that make up the table now, back to the one that replaced all of it."""
-        current = []
-        for write in self._writes():
-            current.append(write)
-            if write.mode == "replace":
-                return current
-        return [*current, _Write(self.seed, "replace", "seed")] if self.seed else current
-
-    def _scan(self, writes: Iterable[_Write], schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema or self.schema)
-        return reader.parquet(*(write.folder for write in writes))
+        return self._scan(self._commits("append", "update"), schema)
+
+    def basis(self) -> list[str]:
+        """Something that changes whenever rows are added or replaced, but not with an update."""
+        return [part.folder for part in self._parts() if part.mode != "update"]
+
+    def superseded(self) -> list[str]:
+        """The folders that were once parts of the table, and that :meth:`read` needs no more."""
+        former = {part.folder for commit in self._commits() for part in commit.parts}
+        needed = {part.folder for part in [*self._parts(), _SEED]}
+        return sorted(map(self._place, former - needed))
 
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
         label = label or uuid.uuid4().hex
-        if not re.fullmatch(r"[\w-]+", label):
+        if not re.fullmatch(r"[^\W_][\w-]*", label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', not {label!r}")
-        write = next(self._writes(label), None)
-        if write is None:
-            write = _Write(f"{self.path}/{self._attempts() + 1:08d}.{mode}.{label}", mode, label)
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(write.folder)
-        return self._scan([write], rows.schema)
-
-    def _attempts(self) -> int:
-        """The highest folder number so far, of a completed write or a failed one."""
-        last = next(find_paths(self.spark, f"{self.path}/[0-9]*.*.*"), None)
-        return int(last.rpartition("/")[2].partition(".")[0]) if last else 0
+        if not (written := self._find(label)):
+            written = [self._store(rows, label, mode)]
+            parts = written if mode == "replace" else self._parts() + written
+            self._commit(_Commit(written[0].folder, mode, parts))
+            self._fold(parts, mode)
+        return self._scan(written, rows.schema)
+
+    def _fold(self, parts: list[_Part], mode: str) -> None:
+        """Merge the newest parts of one mode, back to one that dwarfs all those after it.
+
+        So a row is rewritten, and the number of parts grows, only logarithmically with the history.
+        """
+        run = []
+        for part in (part for part in reversed(parts) if part.mode == mode):
+            if part.size >= LARGE_PART_BYTES or run and part.size > 2 * sum(p.size for p in run):
+                break
+            run.insert(0, part)
+        if len(run) >= FOLD_PARTS:
+            rows = self._latest(run, F.lit(True)) if mode == "update" else self._scan(run)
+            merged = self._store(self.in_order(rows), "folded", mode)
+            others = [part for part in parts if part not in run]
+            self._commit(_Commit(merged.folder, "fold", [*others, merged]))
+
+    def _latest(self, updates: list[_Part], where: Column) -> DataFrame:
+        if len(updates) == 1:
+            return self._scan(updates).where(where)
+        versions = (
+            self._scan([part]).withColumn("turn", F.lit(n)) for n, part in enumerate(updates)
+        )
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("turn")))
+        newest = union_all(versions).where(where).withColumn("age", age).where("age = 1")
+        return newest.select(self.schema.names)
+
+    def _scan(self, parts: Iterable, schema: StructType | None = None) -> DataFrame:
+        places = (self._place(part.folder) if part.folder else self.seed for part in parts)
+        return self.spark.read.schema(schema or self.schema).parquet(*places)
+
+    def _store(self, rows: DataFrame, label: str, mode: str) -> _Part:
+        folder = self._new_folder(label)
+        rows.write.parquet(self._place(folder))
+        return self._part(folder, mode)
+
+    def _part(self, folder: str, mode: str) -> _Part:
+        return _Part(folder, mode, storage.folder_bytes(self.spark, self._place(folder)))
+
+    def _new_folder(self, label: str) -> str:
+        return f"{label}/{count_up(self._is_committed) + 1}.{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, commit: _Commit) -> None:
+        draft, number = self._place(f"{commit.folder}/_commit"), _number(commit.folder)
+        if self._is_committed(number):
+            raise RuntimeError(f"another job has written to {self.path} meanwhile")
+        storage.write_note(self.spark, draft, json.dumps(commit))
+        storage.make_folder(self.spark, self._place("_commits"))
+        storage.move(self.spark, draft, self._place(f"_commits/{number}"))
+
+    def _is_committed(self, number: int) -> bool:
+        return storage.exists(self.spark, self._place(f"_commits/{number}"))
+
+    def _read_commit(self, number: int) -> _Commit:
+        note = storage.read_note(self.spark, self._place(f"_commits/{number}"))
+        folder, mode, parts = json.loads(note)
+        return _Commit(folder, mode, [_Part(*part) for part in parts])
+
+    def _commits(self, *modes: str) -> Iterator[_Commit]:
+        """All commits, or those of some modes, newest first."""
+        commits = map(self._read_commit, range(count_up(self._is_committed), 0, -1))
+        return (commit for commit in commits if commit.mode in modes or not modes)
+
+    def _parts(self) -> list[_Part]:
+        latest = next(self._commits(), None)
+        return latest.parts if latest else [_SEED] * bool(self.seed)
+
+    def _find(self, label: str) -> list[_Commit]:
+        """The commit of the one attempt under this label that succeeded, if any did."""
+        attempts = [f"{label}/{name}" for name in storage.names_in(self.spark, self._place(label))]
+        numbers = filter(self._is_committed, set(map(_number, attempts)))
+        return [commit for commit in map(self._read_commit, numbers) if commit.folder in attempts]
+
+    def _place(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+
+def _number(folder: str) -> int:
+    return int(folder.partition("/")[2].partition(".")[0])

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.operators import linking, promotion
-from tallybook.operators.joins import lookup, narrow_to
+from tallybook.operators.joins import in_key_range, lookup, narrow_to, union_all
 from tallybook.plans.bills import announce
 from tallybook.provider import PAID_STATUS
-from tallybook.schemas import BILLS, CREDITS
+from tallybook.schemas import BILLS, CREDITS, FILES
 from tallybook.session import side_by_side
 from tallybook.sources.books import Books
 from tallybook.sources.scratch import checkpoint
+from tallybook.streaming.inbox import load_payment_batch
 from tallybook.streaming.runner import Schedule
 
 
@@ -23,25 +24,65 @@ def link_payments(books: Books, payments: DataFrame, schedule: Schedule) -> Stre
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        offered = lookup(books.bills.read(), linking.order_payments(batch), "order_id", how="inner")
+        paid = checkpoint(linking.order_payments(batch))
+        nearby = in_key_range(paid, "order_id")
         held = (
-            narrow_to(books.credits.read(), batch, "order_id")
+            narrow_to(books.credits.read(nearby), paid, "order_id")
             .groupBy("bill_no")
             .agg(F.min("txn_id").alias("held_txn"))
         )
-        credits = (
-            offered.join(held, "bill_no", "left")
-            .where(F.coalesce(F.expr("txn_id < held_txn"), linking.awaits_payment()))
-            .withColumns(linking.credited_values(books.provider))
-            .select(CREDITS.names)
-        )
-        books.bills.update(books.credits.append(credits, label).select(BILLS.names), label)
+        offered = books.bills.read(nearby).join(paid, "order_id").join(held, "bill_no", "left")
+        is_taken = F.coalesce(F.expr("txn_id < held_txn"), linking.awaits_payment())
+        _credit(books, offered.where(is_taken), label)
 
     return schedule.for_each_batch(payments, apply)
 
 
+def credit_arriving_bills(
+    books: Books, bills: DataFrame, files: DataFrame, schedule: Schedule
+) -> StreamingQuery:
+    """Take in new bills and payment registries, and credit a bill whichever of the two comes first.
+
+    A new bill looks for its payment in the register, and a new payment for its waiting bills. The
+    register refuses a second payment for an order, so a credit is never taken back.
+    """
+
+    def offers(some_bills: DataFrame, payments: DataFrame) -> DataFrame:
+        waiting = some_bills.where(linking.awaits_payment())
+        paid = linking.order_payments(narrow_to(payments, waiting, "order_id"))
+        return lookup(waiting, paid, "order_id", how="inner")
+
+    def apply(batch: DataFrame, label: str) -> None:
+        arrived = batch.where("file_name IS NULL").select(BILLS.names)
+        new_payments, new_bills = side_by_side(
+            books.spark,
+            lambda: load_payment_batch(books, batch.select(FILES.names).dropna(), label),
+            lambda: books.bills.append(arrived, f"{label}-arrived"),
+        )
+        for_new_payments = offers(books.bills.near(new_payments, "order_id"), new_payments)
+        for_new_bills = offers(new_bills, books.payment_register.near(new_bills, "order_id"))
+        _credit(books, for_new_payments.union(for_new_bills).distinct(), label)
+
+    return schedule.for_each_batch(union_all([bills, files]), apply)
+
+
+def bill_states(books: Books) -> DataFrame:
+    """The bills that awaited a payment, each ``credited`` by now or still ``waiting``."""
+    credited = credited_bills(books).withColumn("state", F.lit("credited"))
+    uncredited = books.bills.read().join(books.credits.read(), "bill_no", "left_anti")
+    waiting = uncredited.where(linking.awaits_payment()).withColumn("state", F.lit("waiting"))
+    states = union_all([credited, waiting])
+    return states.select("bill_no", "order_id", "state", *credited.columns[2:-1])
+
+
+def _credit(books: Books, bills_with_payments: DataFrame, label: str) -> None:
+    credits = bills_with_payments.withColumns(linking.credited_values(books.provider))
+    recorded = books.credits.append(credits.select(CREDITS.names), label)
+    books.bills.update(recorded.select(BILLS.names), label)
+
+
 def credited_bills(books: Books) -> DataFrame:
-    """The bills that :func:`link_payments` has credited, as they stand, with their transaction."""
+    """The bills that the streams above have credited, as they stand, with their transaction."""
     holders = books.credits.read().groupBy("bill_no").agg(F.min("txn_id").alias("txn_id"))
     return (
         books.bills.read()
@@ -58,7 +99,7 @@ def promote_notified(books: Books, notices: DataFrame, schedule: Schedule) -> St
             F.count("*").alias("notice_count"), F.min("notice_id").alias("first_notice_id")
         )
         notified = (
-            books.bills.read()
+            books.bills.near(resolved, "bill_no")
             .join(tallies, "bill_no")
             .withColumns({"old_status": F.col("status"), "promoted": promotion.awaits_promotion()})
         )
@@ -68,7 +109,7 @@ def promote_notified(books: Books, notices: DataFrame, schedule: Schedule) -> St
 
     def apply(batch: DataFrame, label: str) -> None:
         arrived = batch.select("notice_id", "order_id")
-        web_orders = narrow_to(books.web_orders.read(), arrived, "order_id")
+        web_orders = narrow_to(books.web_orders.near(arrived, "order_id"), arrived, "order_id")
         resolved = checkpoint(promotion.resolve_orders(arrived, web_orders))
         side_by_side(
             books.spark, lambda: promote(resolved, label), lambda: announce(books, resolved, label)

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallybook.operators import documents
 from tallybook.plans.archive import Archive
 from tallybook.plans.bills import update_bills
-from tallybook.plans.daily import DAILY_KINDS, apply_daily
-from tallybook.plans.load import PAYMENTS, Load
+from tallybook.plans.daily import DAILY_KINDS, apply_daily, has_mail, waiting_files
+from tallybook.plans.load import PAYMENTS, Load, next_label
 from tallybook.provider import DEFAULT_PROVIDER, Provider
 from tallybook.session import side_by_side
 from tallybook.sources.books import Books
@@ -30,37 +30,63 @@ def route_documents(
 
 def load_payments(books: Books, files: DataFrame, schedule: Schedule) -> StreamingQuery:
     """Load arriving payment registries, each whole or not at all, in the order they come."""
+    return schedule.for_each_batch(files, partial(load_payment_batch, books))
 
-    def apply(batch: DataFrame, label: str) -> None:
-        load = Load(books, label, [PAYMENTS], by_arrival=True, only_these=True)
-        load.take_in(documents.read_documents(batch, books.provider))
-        load.vet()
-        side_by_side(books.spark, partial(load.store, PAYMENTS), load.quarantine)
-        load.finish()
 
-    return schedule.for_each_batch(files, apply)
+def load_payment_batch(books: Books, files: DataFrame, label: str) -> DataFrame:
+    """Load the payment registries of one micro-batch, and return the new payments."""
+    load = Load(books, label, [PAYMENTS], by_arrival=True, only_these=True)
+    load.take_in(documents.read_documents(files, books.provider))
+    load.vet()
+    side_by_side(books.spark, partial(load.store, PAYMENTS), load.quarantine)
+    load.finish()
+    return load.stored(PAYMENTS)
 
 
 def run_continuously(
-    books: Books,
-    archive: Archive,
-    files: DataFrame,
-    schedule: Schedule,
-    drop: DropFolder | None = None,
+    books: Books, archive: Archive, files: DataFrame, schedule: Schedule
 ) -> StreamingQuery:
-    """The daily run for every micro-batch, with files taking their turn as they come.
+    """The daily run for every micro-batch, with files taking their turn as they come."""
+    job = _ContinuousJob(books, archive)
+    job.link_new_bills()
+    return schedule.for_each_batch(files, job.load)
 
-    The payments that are stored already are linked once, before the first start. After that a
-    micro-batch links only its own payments, so run ``link_payments`` after importing bills.
 
-    Args:
-        drop: the folder that ``files`` streams from, to have handled files moved out of it.
+def watch_folder(
+    books: Books, archive: Archive, drop: DropFolder, schedule: Schedule
+) -> StreamingQuery:
+    """Like :func:`run_continuously`, for whatever lies in a drop folder at each trigger.
+
+    Handled files leave the folder, so no names need to be remembered and any name may come again.
     """
+    job = _ContinuousJob(books, archive, drop)
+
+    def clear_folder() -> None:
+        job.link_new_bills()
+        files = waiting_files(books, drop)
+        if books.intake.has(stopped := next_label(books, "watch")):
+            job.load(files, stopped)
+        if has_mail(books, drop):
+            job.load(files, next_label(books, "watch"))
+
+    return schedule.repeat(books.spark, clear_folder)
+
+
+class _ContinuousJob:
+    """A micro-batch links only its own payments, so later bills need a link of their own."""
+
+    def __init__(self, books: Books, archive: Archive, drop: DropFolder | None = None):
+        self._books, self._archive, self._drop = books, archive, drop
+        self._linked_basis = None
 
-    def apply(batch: DataFrame, label: str) -> None:
-        load = Load(books, label, DAILY_KINDS, by_arrival=True)
-        load.take_in(documents.read_files(batch, books.provider))
-        apply_daily(load, archive, drop, link_new_only=True)
+    def link_new_bills(self) -> None:
+        """Link the whole register at first, and again whenever bills have been brought in."""
+        if (basis := self._books.bills.basis()) != self._linked_basis:
+            update_bills(self._books, None, self._books.payment_register.read())
+            self._linked_basis = basis
 
-    update_bills(books, "before-stream", books.payment_register.read())
-    return schedule.for_each_batch(files, apply)
+    def load(self, files: DataFrame, label: str) -> None:
+        self.link_new_bills()
+        load = Load(self._books, label, DAILY_KINDS, by_arrival=True)
+        load.take_in(documents.read_files(files, self._books.provider))
+        apply_daily(load, self._archive, self._drop, link_new_only=True)

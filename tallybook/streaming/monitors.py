@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallybook.functions.logic import money_total
-from tallybook.operators.joins import in_key_range, narrow_to, union_all
+from tallybook.operators.joins import narrow_to, union_all
 from tallybook.operators.sales import PURCHASE, Sales, with_code
 from tallybook.session import side_by_side
 from tallybook.sources.books import Books
@@ -23,7 +23,7 @@ def keep_hourly_takings(books: Books, notices: DataFrame, schedule: Schedule) ->
 
     def apply(batch: DataFrame, label: str) -> None:
         new = checkpoint(batch.select("txn_id", "notice_id", "payment_ts", "amount"))
-        earlier = books.takings_entries.read().where(in_key_range(new, "txn_id"))
+        earlier = books.takings_entries.near(new, "txn_id")
         entries = books.takings_entries.append(_takings_entries(new, earlier), label)
         changes = entries.selectExpr("hour_start", "sign AS payments", "sign * amount AS takings")
         totals = (
@@ -71,7 +71,7 @@ def confirm_notices(
 
     def apply(batch: DataFrame, label: str) -> None:
         new = checkpoint(batch)
-        old = books.sightings.read().where(in_key_range(new, "txn_id"))
+        old = books.sightings.near(new, "txn_id")
         found = _confirmations(new, new.unionByName(old)).unionByName(_confirmations(old, new))
         # In this order, a replayed batch never finds itself among the old sightings.
         books.confirmations.append(found, label)

@@ -4,12 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallybook.session import side_by_side
 from tallybook.sources.replay import Feed
-from tallybook.sources.scratch import temporary_folder
+from tallybook.sources.scratch import short_lived, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -40,15 +40,21 @@ class Schedule:
         """Call ``apply`` with each micro-batch and a label for its writes.
 
         A micro-batch that is replayed after a stop gets the same label again, and no other batch
-        of any stream does.
+        of any stream does. Its intermediate results are freed when it is done.
         """
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            apply(batch, f"stream-{stream_id}-{batch_id}")
+            with short_lived(batch.sparkSession):
+                apply(batch, f"stream-{stream_id}-{batch_id}")
 
         return self.start(rows.writeStream.foreachBatch(labelled))
 
+    def repeat(self, spark: SparkSession, job: Callable[[], None]) -> StreamingQuery:
+        """Call ``job`` at every trigger, as a stream. It must find its own work and progress."""
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self.for_each_batch(ticks, lambda *_: job())
+
 
 def replay(
     start: Callable[..., StreamingQuery], *tables: tuple[DataFrame, str], deliveries: int = 2

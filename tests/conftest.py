@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # The jobs are too short for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with summer time shows up any wall-clock time that is treated as an instant.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }
@@ -24,13 +26,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def snapshots():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(snapshots):
+    return f"{snapshots}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(snapshots):
+    return f"{snapshots}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -121,4 +121,6 @@ def put_files(folder, contents):
 
 
 def file_names(folder):
-    return sorted(path.name for path in Path(folder).iterdir() if path.is_file())
+    """The names of the loose files in a folder and its sub-folders."""
+    paths = (path for path in Path(folder).rglob("*") if path.parent.name != "bundles")
+    return sorted(path.name for path in paths if path.is_file())

@@ -14,7 +14,9 @@ from tests.support import (
     letter,
     open_bill,
     payment_line,
+    payment_registry,
     put_files,
+    refund_registry,
     values,
 )
 
@@ -62,14 +64,61 @@ def test_a_backlog_is_worked_off_command_by_command(spark, books, drop, tmp_path
     assert values(books.rename_log.read(), "old_name", "new_name") == [("5 кран", "5 Кран")]
 
 
-def test_letters_in_a_folder_are_converted(spark, drop, tmp_path):
+def test_letters_in_a_folder_are_converted_and_loaded(spark, books, drop, tmp_path):
     put_files(drop.path, {"letter.txt": letter(1, 2, 3, "7 Кран 1*5 руб.", "8 Щуп 2*6 руб.")})
     headers, items = str(tmp_path / "headers"), str(tmp_path / "items")
     main(["convert-notices", "--input", drop.path, "--headers", headers, "--items", items])
-    assert values(spark.read.text(headers), "value") == [
+    assert values(spark.read.text(f"{headers}/letter.txt-notices.csv"), "value") == [
         "1^2024-03-05 10:00:00^300.00^2^payer@mail.example #3^3"
     ]
-    assert values(spark.read.text(items), "value") == ["2^7 Кран^1^5", "2^8 Щуп^2^6"]
+    written = spark.read.text(f"{items}/letter.txt-items.csv")
+    assert values(written, "value") == ["2^7 Кран^1^5", "2^8 Щуп^2^6"]
+
+    for folder in (headers, items):
+        main(["backlog", "staged-notices", "--input", folder, "--books", books.root])
+    assert values(books.notices.read(), "notice_id", "order_id") == [(1, 3)]
+    assert values(books.notice_items.read(), "item_name") == ["7 Кран", "8 Щуп"]
+
+
+def test_two_exported_registries_of_one_day_load_one_by_one(books, drop, tmp_path):
+    put_files(
+        drop.path, {"a": payment_registry((10, 1)), "b": payment_registry((20, 2), (30, 3, "?"))}
+    )
+    staged = str(tmp_path / "staged")
+    main(["export", "payments", "--input", drop.path, "--to", staged])
+    put_files(staged, {"stray.csv": "1;2"})
+    main(["backlog", "staged-registries", "--input", staged, "--books", books.root])
+
+    loaded = values(books.payment_register.read(), "txn_id", "source_file")
+    assert loaded == [(10, "2024-03-05-a-payments.csv")]
+    assert values(books.file_quarantine.read(), "file_name", "reason") == [
+        ("2024-03-05-b-payments.csv", "bad_value"),
+        ("stray.csv", "unknown_layout"),
+    ]
+
+
+def test_documents_are_staged_and_loaded_once(spark, books, drop, tmp_path):
+    fill(books.bills, open_bill(1, 7))
+    fill(books.web_orders, {"order_id": 7, "bill_no": 1})
+    registries = {"a": payment_line(10, 7), "b": payment_line(11, 7), "c": refund_registry(10, 10)}
+    put_files(drop.path, {**registries, "d": letter(5, 10, 7, "7 Кран 1*5 руб.", "8 Щуп 2*6 руб.")})
+
+    def run(name):
+        folders = ["--to", str(tmp_path / name), "--output", str(tmp_path / f"{name}-result")]
+        main(["stage-and-load", "--input", drop.path, "--books", books.root, *folders])
+        return values(spark.read.parquet(folders[-1]), "file_name", "outcome", "rows_loaded")
+
+    assert run("first") == [
+        ("2024-03-06-c-returns.csv", "repeated_key", 0),
+        ("d-items.csv", "loaded", 2),
+        ("d-notices.csv", "loaded", 1),
+        ("undated-a-payments.csv", "loaded", 1),
+        ("undated-b-payments.csv", "taken_key", 0),
+    ]
+    assert [loaded for _, _, loaded in run("second")] == [0] * 5
+    assert values(books.bills.read(), "inet_amount", "status") == [(97, 2)]
+    assert values(books.outbox.read()) == [(5, 7, 2)]
+    assert values(books.file_quarantine.read(), "reason") == ["repeated_key", "taken_key"]
 
 
 def test_a_query_s_result_can_be_written(spark, small_data, tmp_path):

@@ -6,9 +6,13 @@ from pathlib import Path
 import pytest
 
 from tallybook.plans import backlog, daily
+from tallybook.sources.drop_folder import DropFolder, Layout
+from tallybook.sources.scratch import checkpoint, shared_folder
+from tallybook.sources.storage import list_files
 from tallybook.sources.table import Table
 from tests.support import (
     file_names,
+    files_of,
     fill,
     letter,
     lines_of,
@@ -82,10 +86,56 @@ def test_a_run_and_a_second_one_over_the_same_files(books, drop, archive):
     assert (originals / "payreg_1").read_bytes() == MAIL["payreg_1"]
 
     put_files(drop.path, MAIL)
+    for table in (books.run_log, books.runs, books.intake, books.bills, books.notice_items):
+        table.compact()
     assert sum(values(daily.run_daily(books, drop, archive), "rows_loaded")) == 0
     assert_mail_was_handled_once(books, drop, archive)
 
 
+@pytest.mark.parametrize("layout", Layout)
+def test_both_layouts_are_handled_alike(spark, books, archive, tmp_path, layout):
+    drop = DropFolder(spark, str(tmp_path / "delivered"))
+    drop.deliver(files_of(spark, MAIL), layout)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = file_names(scratch)
+    log = daily.run_daily(books, drop, archive)
+
+    assert file_names(scratch) == before
+    assert values(drop.scan(), "file_name", "content") == [("notes.txt", b"not ours")]
+    assert "2024-03-07_04_00_00-_payreg_4" in values(archive.documents.read(), "archive_name")
+    by_class = log.groupBy("doc_class").sum("rows_loaded", "items_loaded")
+    loaded = {name: counts for name, *counts in values(by_class)}
+    assert loaded["payments"] == [books.payment_register.read().count(), 0]
+    assert loaded["refunds"] == [books.refund_register.read().count(), 0]
+    assert loaded["notice"] == [books.notices.read().count(), books.notice_items.read().count()]
+
+
+def test_no_name_or_size_hides_a_file_or_stops_the_run(spark, books, archive, tmp_path):
+    (folder := tmp_path / "awkward").mkdir()
+    payments = {"_payreg_1": payment_line(10, 1), ".payreg_2": payment_line(20, 2)}
+    put_files(folder, {**payments, "payreg_0": "", "Re: photo.jpg": b"\xff\xd8"})
+    log = daily.run_daily(books, DropFolder(spark, str(folder)), archive)
+    assert values(log, "file_name", "outcome") == [
+        (".payreg_2", "loaded"),
+        ("Re: photo.jpg", "ignored"),
+        ("_payreg_1", "loaded"),
+        ("payreg_0", "ignored"),
+    ]
+    assert values(books.payment_register.read(), "txn_id") == [10, 20]
+    assert file_names(folder) == ["Re: photo.jpg"]
+
+
+def test_a_document_that_cannot_be_read_is_quarantined(spark, books, drop, monkeypatch):
+    listing = checkpoint(list_files(spark, drop.path))
+    monkeypatch.setattr("tallybook.sources.drop_folder.list_files", lambda *_: listing)
+    Path(drop.path, "payreg_2").unlink()
+    daily.load_payment_registries(books, drop)
+    assert values(books.payment_register.read(), "txn_id") == [10, 20]
+    assert values(
+        books.file_quarantine.read(), "file_name", "reason"
+    ) == [("payreg_2", "unreadable")]
+
+
 def test_a_run_that_keeps_failing_is_finished_without_doubling(books, drop, archive, monkeypatch):
     write = Table._write
 

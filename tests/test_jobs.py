@@ -1,10 +1,12 @@
 """What the batch jobs write, and that running them again changes nothing."""
 
+import os
+import shutil
 from datetime import datetime, timedelta
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallybook import schemas
@@ -14,7 +16,8 @@ from tallybook.operators.routing import route_lines
 from tallybook.plans import backlog, bills, exports
 from tallybook.plans.archive import expire
 from tallybook.queries.snapshot import new_books, sales, table
-from tests.support import files_of, letter, lines_of, multiset, run_sql, values
+from tallybook.sources.text_files import read_lines
+from tests.support import file_names, files_of, letter, lines_of, multiset, run_sql, values
 
 
 @pytest.fixture
@@ -82,6 +85,16 @@ def test_a_synchronisation_that_stops_before_its_log_only_adds_the_log(odd_books
     assert values(odd_books.rename_log.read()) == planned
 
 
+def test_a_stopped_synchronisation_does_not_stand_in_for_a_wider_one(odd_books, monkeypatch):
+    planned = set(values(bills.plan_renames(odd_books, min_order=0)))
+    with monkeypatch.context() as patch:
+        patch.setattr(fiscal, "rename_log", Mock(side_effect=OSError("storage is gone")))
+        with pytest.raises(OSError, match="storage is gone"):
+            bills.sync_names(odd_books, min_order=70530)
+    bills.sync_names(odd_books, min_order=0)
+    assert planned <= set(values(odd_books.rename_log.read()))
+
+
 @pytest.mark.parametrize(("same_price", "payment_system"), [(True, None), (False, 3)])
 def test_each_extra_condition_of_the_name_report_works_alone(
     spark, odd_data, same_price, payment_system
@@ -143,16 +156,14 @@ def test_a_repeated_backlog_load_adds_nothing(spark, small_data, job, source):
 
 def test_exported_payments_read_back_as_the_parsed_rows(spark, small_data, tmp_path):
     lines, folder = table(spark, small_data, "document_lines"), str(tmp_path / "staged")
-    exports.export_payments(lines, folder, per_file=True)
-    written = spark.read.text(folder).selectExpr(
-        "staged_name AS file_name", "0L AS line_no", "value AS line"
-    )
+    exports.export_payments(lines, folder)
+    written = read_lines(spark, folder)
     columns = [*registries.PAYMENT_FIELDS.names, "registry_date", "order_id"]
     parsed = registries.payment_rows(route_lines(lines)).where("fault IS NULL")
     read_back = staged.read_payments(written).where("fault IS NULL")
     assert values(read_back, *columns) == values(parsed, *columns)
 
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         exports.export_payments(lines, folder)
 
 
@@ -163,9 +174,7 @@ def test_converted_letters_read_back_as_the_parsed_notices(spark, tmp_path):
         ("notices", staged.read_notices, notices.notice_headers),
         ("items", staged.read_items, notices.notice_items),
     ]:
-        written = spark.read.text(str(tmp_path / kind)).selectExpr(
-            f"'a-{kind}.csv' AS file_name", "0L AS line_no", "value AS line"
-        )
+        written = read_lines(spark, str(tmp_path / kind))
         parsed = parse(route_lines(lines))
         assert values(read(written), *parsed.columns[2:]) == values(parsed, *parsed.columns[2:])
 
@@ -184,3 +193,35 @@ def test_the_archive_takes_a_document_once_and_expires_it_after_61_full_days(spa
         report = expire(archive.documents, "text", now=now)
         assert values(report.drop("received_day")) == [(1, expired, 5, 5 * expired)]
         assert values(archive.documents.read(), "file_name") == ["payreg_b"]
+
+
+def test_retention_rewrites_no_kept_day_and_names_all_that_can_go(spark, archive):
+    def add(label, *days):
+        files = files_of(spark, {f"payreg_{day}": "text" for day in days})
+        arrival = F.expr("make_timestamp_ntz(1970, 1, int(substring(file_name, 8)), 0, 0, 0)")
+        archive.add(read_documents(files.withColumn("received_at", arrival)), label)
+        for day in days:
+            original = Path(archive.originals(label), f"payreg_{day}")
+            original.parent.mkdir(parents=True, exist_ok=True)
+            original.touch()
+            os.utime(original, (0, 86_400 * (day - 1)))
+
+    def expire_and_remove(day):
+        now = datetime(1970, 1, day)
+        expire(archive.documents, "text", 10, now)
+        paths = values(archive.disposable(now, 10), "path")
+        for path in paths:
+            (shutil.rmtree if os.path.isdir(path) else os.remove)(path)
+        stored = spark.read.parquet(archive.documents.path, recursiveFileLookup=True)
+        assert values(stored, "file_name") == file_names(archive.originals())
+        assert values(stored, "file_name") == values(archive.documents.read(), "file_name")
+        return paths, values(stored, "file_name", "_metadata.file_path")
+
+    add("old", 1)
+    add("mixed", 2, 3, 4)
+    add("new", 5)
+    _, kept = expire_and_remove(13)
+    assert [name for name, _ in kept] == ["payreg_3", "payreg_4", "payreg_5"]
+    assert "/new/" in kept[-1][1]
+    assert expire_and_remove(13) == ([], kept)
+    assert expire_and_remove(14)[1] == kept[1:]

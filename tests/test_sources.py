@@ -7,15 +7,16 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tallybook.schemas import BIGINT, TEXT, schema_of
-from tallybook.session import temporary_settings
+from tallybook.schemas import BIGINT, FILES, TEXT, schema_of
+from tallybook.sources import drop_folder, storage
 from tallybook.sources import table as table_module
-from tallybook.sources.drop_folder import DropFolder
+from tallybook.sources.drop_folder import DropFolder, Layout
 from tallybook.sources.scratch import checkpoint, shared_folder
-from tallybook.sources.table import Table
-from tallybook.sources.text_files import read_lines
-from tests.support import file_names, files_of, frame, put_files, values
+from tallybook.sources.table import Table, count_up
+from tallybook.sources.text_files import read_lines, write_lines
+from tests.support import file_names, files_of, frame, lines_of, put_files, values
 
 SCHEMA = schema_of(id=BIGINT, name=TEXT)
 
@@ -28,7 +29,7 @@ def rows(spark, **ids):
 def table(spark, tmp_path):
     seed = str(tmp_path / "seed")
     rows(spark, a=1, b=2).write.parquet(seed)
-    return Table(spark, str(tmp_path / "a table v1.0"), SCHEMA, seed, key="id")
+    return Table(spark, str(tmp_path / "a table v1.0"), SCHEMA, seed, key="id", sorted_by="id")
 
 
 def test_a_labelled_write_happens_once(spark, table):
@@ -50,15 +51,38 @@ def test_a_failed_write_leaves_the_table_whole_and_can_be_repeated(spark, table)
 
 
 def test_the_latest_update_counts_before_and_after_compaction(spark, table, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPDATES", 3)
+    monkeypatch.setattr(table_module, "FOLD_PARTS", 3)
     before = table.read()
     for name in ("z", "y", "x", "w"):
         table.update(rows(spark, **{name: 1}), name)
         assert values(table.read()) == [(1, name), (2, "b")]
-    assert len(list(table.labels())) == 5
+    assert list(table.labels()) == ["w", "x", "y", "z"]
+    assert [Path(folder).parent.name for folder in table.superseded()] == ["x", "y", "z"]
+    table.compact()
+    assert values(table.read()) == [(1, "w"), (2, "b")]
     assert values(before, "name") == ["a", "b"]
 
 
+def test_a_look_up_costs_the_same_however_long_the_history(spark, table, monkeypatch):
+    calls, hadoop_path = [], storage.hadoop_path
+    monkeypatch.setattr(storage, "hadoop_path", lambda *args: calls.append(1) or hadoop_path(*args))
+
+    costs = []
+    for number in range(3, 40):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        calls.clear()
+        costs.append((len(table.read().inputFiles()), len(calls)))
+    assert max(files for files, _ in costs[-8:]) <= max(files for files, _ in costs[:8])
+    assert max(calls for _, calls in costs) < 16
+    assert values(table.read(), "id") == list(range(1, 40))
+    assert values(table.changes(), "id") == list(range(3, 40))
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 7, 8, 9, 1000])
+def test_counting_up(count):
+    assert count_up(lambda number: number <= count) == count
+
+
 def test_only_new_keys_are_appended(spark, table):
     table.append_new(rows(spark, again=2, c=3), ["id"])
     assert values(table.read(), "name") == ["a", "b", "c"]
@@ -78,17 +102,40 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_loose_file_is_received_when_it_was_written(drop):
     put_files(drop.path, {"-a (2)+%20": b"\xff"})
     os.utime(Path(drop.path, "-a (2)+%20"), (0, 86_400))
-    with drop.scan() as files:
-        assert values(files.drop("origin")) == [("-a (2)+%20", datetime(1970, 1, 2), b"\xff")]
-
-
-@pytest.mark.parametrize(("max_loose_files", "loose"), [(10, ["plain.gz"]), (2, [])])
-def test_a_delivery_keeps_every_name_and_byte(spark, drop, max_loose_files, loose):
-    contents = {"plain.gz": b"\x00\xff", "../up": b"1", "_hidden": b"2", "a:b": b"3", "empty": b""}
-    drop.deliver(files_of(spark, contents), max_loose_files)
-    with drop.scan() as files:
-        assert values(files, "file_name", "content") == sorted(contents.items())
-    assert file_names(drop.path) == loose
+    assert values(drop.scan(), *FILES.names) == [("-a (2)+%20", datetime(1970, 1, 2), b"\xff")]
+
+
+@pytest.mark.parametrize("layout", Layout)
+def test_a_delivery_keeps_every_name_time_and_byte(spark, drop, layout):
+    fitting = {".a": b"4", "_hidden": b"2", "a:b": b"3", "empty": b"", "plain.gz": b"\x00\xff"}
+    files = files_of(spark, {**fitting, "../up": b"1", "..": b"5", "я" * 200: b"6"})
+    drop.deliver(files, layout)
+    assert values(drop.scan(), *FILES.names) == values(files)
+    assert file_names(drop.path) == (list(fitting) if layout == Layout.LOOSE else [])
+
+
+@pytest.mark.parametrize("count", [10, 6000])
+def test_a_delivery_of_any_size_becomes_real_files(spark, drop, count):
+    arrival = "TIMESTAMP_NTZ'2024-03-31 02:30:00.000001'"
+    files = spark.range(count).selectExpr("string(id)", arrival, "X'41'").toDF(*FILES.names)
+    drop.deliver(files)
+    assert len(file_names(drop.path)) == count
+    assert values(drop.scan(), *FILES.names) == values(files)
+
+
+def test_only_wanted_files_are_opened_and_none_stops_the_scan(spark, drop, monkeypatch):
+    put_files(drop.path, {"wanted": "a", "other": "b", os.fsdecode(b"\xf4\xee"): "c", "gone": "d"})
+    listing = checkpoint(storage.list_files(spark, drop.path))
+    monkeypatch.setattr(drop_folder, "list_files", lambda *_: listing)
+    Path(drop.path, "gone").unlink()
+    assert values(
+        drop.scan(F.col("file_name") != "other"), "file_name", "content", "unreadable"
+    ) == [
+        ("(not UTF-8)", None, True),
+        ("gone", None, True),
+        ("other", None, False),
+        ("wanted", b"a", False),
+    ]
 
 
 def test_moving_out_never_overwrites(drop, tmp_path):
@@ -96,8 +143,7 @@ def test_moving_out_never_overwrites(drop, tmp_path):
     target.mkdir()
     put_files(target, {"a": "old"})
     put_files(drop.path, {"a": "new", "b": "only"})
-    with drop.scan() as files:
-        drop.move_out(files, str(target))
+    drop.move_out(checkpoint(drop.scan()), str(target))
     assert (target / "a").read_text() == "old"
     assert (file_names(drop.path), file_names(target)) == (["a"], ["a", "b"])
 
@@ -106,21 +152,22 @@ def test_a_drop_folder_works_on_a_file_system_that_only_hadoop_knows(spark, tmp_
     hadoop = spark._jsc.hadoopConfiguration()
     hadoop.set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
     drop = DropFolder(spark, "viewfs://shop/data/drop")
-    drop.deliver(files_of(spark, {"a": "text"}))
-    with drop.scan() as files:
-        drop.move_out(checkpoint(files), "viewfs://shop/data/handled")
-    with drop.scan() as files:
-        assert files.isEmpty()
+    drop.deliver(files_of(spark, {"a": "text"}), Layout.BUNDLED)
+    drop.move_out(checkpoint(drop.scan()), "viewfs://shop/data/handled")
+    assert drop.scan().isEmpty()
     assert values(spark.read.parquet(str(tmp_path / "handled" / "bundles")), "content") == [b"text"]
 
+    put_files(tmp_path / "drop", {"loose": "text"})
+    with pytest.raises(OSError, match="out of PyArrow's reach"):
+        drop.scan()
+
 
 def test_a_text_file_that_is_read_in_splits_keeps_its_line_order(spark, tmp_path):
     lines = [f"строка {number}" * (number % 3) for number in range(1, 3000)]
-    put_files(tmp_path, {"long file+": "\r\n".join(lines), "short": "a\rb\n"})
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        found = values(read_lines(spark, str(tmp_path)))
+    put_files(tmp_path, {"_long file+": "\r\n".join(lines), "short": "a\rb\n", "void": ""})
+    found = values(read_lines(spark, str(tmp_path), split_bytes=37))
     assert [(name, line) for name, _, line in found] == [
-        *(("long file+", line) for line in lines),
+        *(("_long file+", line) for line in lines),
         ("short", "a\rb"),
     ]
     assert len({row[:2] for row in found}) == len(found)
@@ -129,6 +176,17 @@ def test_a_text_file_that_is_read_in_splits_keeps_its_line_order(spark, tmp_path
 def test_one_split_decides_the_charset_of_all_splits(spark, tmp_path):
     content = "да\n".encode() * 3000 + "нет".encode("cp1251")
     put_files(tmp_path, {"mixed": content})
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        found = values(read_lines(spark, str(tmp_path)))
+    found = values(read_lines(spark, str(tmp_path), split_bytes=4096))
     assert [line for _, _, line in found] == content.decode("cp1251").split("\n")
+
+
+def test_written_files_read_back_under_their_names_and_in_order(spark, tmp_path):
+    texts = dict.fromkeys(["..", "../a/b", "_50%+ x:y", "я" * 241], "один\n\nдва")
+    texts["year"] = "\n".join(map(str, range(500)))
+    write_lines(lines_of(spark, texts, step=100), str(tmp_path / "out"))
+    found = values(read_lines(spark, str(tmp_path / "out")))
+    assert [(name, line) for name, _, line in found] == [
+        (name, line) for name in sorted(texts) for line in texts[name].split("\n")
+    ]
+    assert len(file_names(tmp_path / "out" / "year")) > 10
+    assert os.listdir(tmp_path) == ["out"]

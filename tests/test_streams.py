@@ -1,12 +1,17 @@
 """Streams under other arrival orders, other batch boundaries, and failures in mid-batch."""
 
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallybook.queries.snapshot import new_books, table
+from tallybook.queries.snapshot import new_books, table, table_path
+from tallybook.sources.books import Books
+from tallybook.sources.drop_folder import Layout
+from tallybook.sources.scratch import shared_folder
 from tallybook.sources.table import Table
 from tallybook.streaming import bills, inbox, monitors
 from tallybook.streaming.runner import Schedule, replay
@@ -17,6 +22,7 @@ from tests.support import (
     letter,
     multiset,
     open_bill,
+    payment_line,
     payment_registry,
     put_files,
     run_sql,
@@ -105,26 +111,66 @@ def test_confirmations_do_not_depend_on_which_side_comes_first(spark, odd_data,
     assert_equals_statement(books.confirmations.read(), odd_data, "stream_notice_confirmation")
 
 
+def test_a_bill_is_credited_before_or_after_its_payment(spark, odd_data, crashing, tmp_path):
+    seeds = {"payment_register": table_path(odd_data, "payment_register")}
+    books = Books(spark, str(tmp_path), seeds)
+    replay(
+        crashing(partial(bills.credit_arriving_bills, books), books.bills),
+        backwards(spark, odd_data, "bills", "bill_no"),
+        (table(spark, odd_data, "inbox_files"), "received_at"),
+    )
+    assert_equals_statement(bills.bill_states(books), odd_data, "stream_late_bill_credit")
+
+
 def test_a_watched_folder_is_loaded_and_cleared(spark, books, drop, archive, tmp_path):
+    def catch_up():
+        schedule = Schedule(str(tmp_path / "progress"))
+        inbox.watch_folder(books, archive, drop, schedule).awaitTermination()
+
     fill(books.bills, open_bill(1, 1))
     fill(books.web_orders, {"order_id": 1, "bill_no": 1})
-    put_files(drop.path, {"payreg_b": payment_registry((10, 1))})
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = file_names(scratch)
+    put_files(
+        drop.path, {"payreg_b": payment_registry((10, 1)), "_payreg": payment_line(20, 2, "?")}
+    )
+    catch_up()
 
-    schedule = Schedule(str(tmp_path / "progress"), interval="1 second")
-    stream = inbox.run_continuously(books, archive, drop.stream(), schedule, drop)
-    try:
-        stream.processAllAvailable()
-        later = {"payreg_a": payment_registry((10, 1)), "payreg_c": letter(100, 10, 1)}
-        drop.deliver(files_of(spark, later).coalesce(1), max_loose_files=0)
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
+    later = {"payreg_a": payment_registry((10, 1)), "payreg_c": letter(100, 10, 1)}
+    drop.deliver(files_of(spark, later).coalesce(1), Layout.BUNDLED)
+    put_files(drop.path, {"_payreg": payment_line(20, 2)})
+    catch_up()
 
-    assert values(books.payment_register.read(), "source_file") == ["payreg_b"]
+    assert values(books.payment_register.read(), "source_file") == ["_payreg", "payreg_b"]
     refused = values(books.file_quarantine.read(), "file_name", "reason")
-    assert refused == [("payreg_a", "known_key")]
+    assert refused == [("_payreg", "bad_value"), ("payreg_a", "known_key")]
     assert values(books.bills.read(), "inet_amount", "status") == [(97, 2)]
-    assert values(archive.documents.read(), "file_name") == ["payreg_a", "payreg_b", "payreg_c"]
+    assert values(archive.documents.read(), "file_name") == (
+        "_payreg _payreg payreg_a payreg_b payreg_c".split()
+    )
     assert file_names(drop.path) == []
-    with drop.scan() as files:
-        assert files.isEmpty()
+    assert drop.scan().isEmpty()
+    assert file_names(scratch) == before
+
+    fill(books.bills, open_bill(2, 2))
+    catch_up()
+    assert values(books.bills.read(), "bill_no", "inet_amount") == [(2, 97)]
+
+
+def test_a_running_stream_credits_bills_that_are_brought_in(books, drop, archive, tmp_path):
+    fill(books.payment_register, {"txn_id": 10, "order_id": 1, "net_amount": 97})
+    schedule = Schedule(str(tmp_path / "progress"), interval="1 second")
+    stream = inbox.watch_folder(books, archive, drop, schedule)
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert not stream.awaitTermination(0.2)
+            assert time.monotonic() < deadline
+
+    try:
+        wait_until(books.bills.has)
+        fill(books.bills, open_bill(1, 1))
+        wait_until(lambda: values(books.bills.read(), "inet_amount") == [97])
+    finally:
+        stream.stop()
