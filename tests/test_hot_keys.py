@@ -1,12 +1,15 @@
 """The operators that keep work spread out, made to take their large-data paths on small data."""
 
 import random
+import re
+from functools import partial
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallybook.operators.components import connected_components
+from tallybook.operators.contests import losing_files
 from tallybook.operators.joins import in_key_range, lookup
 from tallybook.operators.routing import route_lines
 from tallybook.operators.scans import BLOCK_LINES, running_totals
@@ -48,6 +51,13 @@ def test_a_batch_s_key_range_reaches_the_scan_of_a_large_table(spark, small_data
     assert "ReadSchema: struct<txn_id:bigint>" in plan
 
 
+def test_one_old_key_does_not_widen_a_batch_s_range(spark, small_data):
+    batch = spark.range(5, 6).union(spark.range(10**6, 10**6 + 9)).toDF("txn_id")
+    rows = table(spark, small_data, "payment_register").where(in_key_range(batch, "txn_id"))
+    assert "Or(And(GreaterThanOrEqual(txn_id,5),LessThanOrEqual(txn_id,5))," in final_plan(rows)
+    assert spark.range(2 * 10**6).toDF("txn_id").where(in_key_range(batch, "txn_id")).count() == 10
+
+
 def test_the_lines_of_one_huge_file_are_spread_over_tasks(spark, as_if_large):
     total = 40 * BLOCK_LINES
     lines = spark.range(total).selectExpr("'year' AS file_name", "id AS line_no", "'REF' AS line")
@@ -94,11 +104,29 @@ def test_components_of_a_chain_a_star_and_pairs(spark, edges_per_task):
     assert all(component in nodes for component, nodes in groups.items())
 
 
+@pytest.mark.parametrize("name", ["payer_groups", "reconciliation_groups", "payment_backlog_load"])
+def test_results_are_the_same_on_the_distributed_paths(spark, monkeypatch, odd_data, name):
+    def in_halves(function, rows, *args):
+        assert (count := rows.distinct().count()) > 3
+        return function(rows, *args, count // 2 if args else 2)
+
+    grouping, contest = partial(in_halves, connected_components), partial(in_halves, losing_files)
+    monkeypatch.setattr("tallybook.reports.groups.connected_components", grouping)
+    monkeypatch.setattr("tallybook.operators.admission.losing_files", contest)
+    _, expected = run_sql(odd_data, name)
+    assert multiset(all_queries()[name](spark, odd_data).collect()) == multiset(expected)
+
+
+def test_the_name_report_needs_few_shuffles(spark, as_if_large, small_data):
+    plan = final_plan(all_queries()["fiscal_name_mismatch"](spark, small_data))
+    assert len(re.findall(r"- Exchange ", plan)) <= 10
+
+
 @pytest.mark.parametrize("snapshot", ["medium_data", "odd_data"])
 def test_the_nearest_name_is_found_in_crowded_groups(spark, request, snapshot):
     data_dir = request.getfixturevalue(snapshot)
     _, expected = run_sql(data_dir, "uncoded_name_match")
-    result = nearest_receipt_names(sales(spark, data_dir), tile_names=2)
+    result = nearest_receipt_names(sales(spark, data_dir), few_names=2)
     assert multiset(result.collect()) == multiset(expected)
 
 
