@@ -129,7 +129,9 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
-        HTMLParser.close(self)
+        # A last tag flushes the text. The base class would also try to recover an unfinished tag or
+        # comment, which browsers drop, in time that grows with the square of its length.
+        self.feed("<br>")
         while self._open:
             self._close_innermost()
 

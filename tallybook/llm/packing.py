@@ -26,8 +26,9 @@ from tallybook.llm.rows import offsets_of, row_key, text_function, whole_text
 from tallybook.operators.scans import running_totals
 from tallybook.sources.scratch import spill
 
-# How byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE vocabularies split a text before merging. White space is taken in bounded runs,
+# as a million blanks at once would overflow the matcher's stack.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,4096}(?!\S)|\s"
 
 
 class Tokenizer:

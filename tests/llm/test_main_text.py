@@ -68,6 +68,12 @@ def test_blocks_are_what_a_browser_would_show():
     ] == ["ab c <d> e f", "g", "h \ufffd"]
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", "</x", "<a b='", "<?"])
+def test_endless_unfinished_markup_is_dropped(unfinished):
+    nodes = parse_pages([f"R&D{unfinished * 100_000}", "R&D"])
+    assert [node.text for node in nodes if node.text] == ["R&D", "R&D"]
+
+
 def test_the_story_is_found_in_layouts_written_by_hand(spark, model):
     found = extract_main_text(
         pages(spark, [(n, "u", html) for n, html in enumerate(LAYOUTS)]), model

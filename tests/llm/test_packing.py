@@ -54,6 +54,12 @@ def test_the_batches_of_odd_rows_hold_every_token_once(spark, tokenizer):
     assert plan_batches(documents(spark, []), tokenizer).collect() == []
 
 
+def test_huge_runs_of_one_character_are_tokenised(spark, tokenizer):
+    corpus = documents(spark, [(1, " " * 1_100_000 + "x"), (2, "a" * 1_100_000)])
+    lengths = corpus.select("doc_id", tokenizer.length(whole_text()))
+    assert values(lengths) == [(1, 1_100_001), (2, 1_100_000 // 4 + 1)]
+
+
 def test_the_plan_does_not_depend_on_the_partitioning(spark, tokenizer):
     rows = [(n, prose(n % 7, n % 30)) for n in range(200)]
     one, other = (plan_batches(documents(spark, rows, parts), tokenizer, SMALL) for parts in (1, 5))
