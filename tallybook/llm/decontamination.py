@@ -121,31 +121,42 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
         .distinct()
     )
     hits = _probes(documents, probe_size, sizes[-1]).join(build_side(item_probes), "probe", "semi")
-    joined = _windows_around(hits, sizes).join(build_side(items), "template")
-    return _check_slots(joined, matching)
+    windows = _windows_around(hits, sizes).transform(_with_pattern, matching)
+    return _check_slots(windows.join(build_side(items.drop("template")), "pattern"), matching)
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each window of each item, as it stands and without capitals."""
     size = F.least(F.size("tokens"), F.lit(matching.window_tokens))
+    starts = F.sequence(F.lit(1), F.size("tokens") - size + 1)
+    windows = F.posexplode(F.transform(starts, lambda start: F.slice("tokens", start, size)))
     spelling = F.explode(F.array("text", F.lower("text")))
     return (
         benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spelling.alias("text"))
         .select("item_id", "item_hash", tokens("text").alias("tokens"))
-        .where(F.size("tokens") >= max(matching.min_tokens, 1))
-        .withColumn("item_at", F.explode(F.sequence(F.lit(0), F.size("tokens") - size)))
-        .withColumn("window", F.slice("tokens", F.col("item_at") + 1, size))
-        .select(
-            "item_id",
-            "item_hash",
-            "item_at",
-            template("window").alias("template"),
-            F.transform("window", lambda token: F.lower(token)).alias("item_values"),
-        )
+        .select("item_id", "item_hash", windows.alias("item_at", "window"))
+        .where(F.size("window") >= max(matching.min_tokens, 1))
+        .transform(_with_pattern, matching)
+        .withColumnRenamed("values", "item_values")
         .distinct()
     )
 
 
+def _with_pattern(windows: DataFrame, matching: Matching) -> DataFrame:
+    """Turn each ``window`` into its ``template``, its ``values`` and the ``pattern`` to join on.
+
+    A template that is mostly slots would fit any table of numbers, so then the values are joined.
+    """
+    plain_words = F.size(F.filter("template", lambda token: ~token.startswith("<")))
+    is_telling = plain_words >= matching.min_literal_share * F.size("template")
+    return (
+        windows.withColumn("template", template("window"))
+        .withColumn("values", F.transform("window", lambda token: F.lower(token)))
+        .withColumn("pattern", F.when(is_telling, F.col("template")).otherwise(F.col("values")))
+        .drop("window")
+    )
+
+
 def _probes(documents: DataFrame, size: int, longest_window: int) -> DataFrame:
     """Cut each document into probes. Each takes along the tokens that its windows can reach."""
 
@@ -173,26 +184,17 @@ def _windows_around(probes: DataFrame, sizes: list[int]) -> DataFrame:
         .withColumn("size", F.explode(F.lit(sizes)))
         .withColumn("window", F.expr("slice(around, at - origin + 1, size)"))
         .where("at - origin + size <= size(around)")
-        .select(
-            "key",
-            "doc_id",
-            "at",
-            template("window").alias("template"),
-            F.transform("window", lambda token: F.lower(token)).alias("values"),
-        )
+        .select("key", "doc_id", "at", "window")
     )
 
 
 def _check_slots(windows: DataFrame, matching: Matching) -> DataFrame:
     """Gather joined windows into matches. A match has no more windows than its item."""
-    slots = F.filter(
-        F.arrays_zip("template", "item_values", "values"),
-        lambda token: token["template"].startswith("<"),
-    )
-    literal_share = 1 - F.size("slots") / F.size("template")
+    # Pairs are kept as text, since Spark finds the distinct ones among structs in quadratic time.
+    pairs = F.zip_with("item_values", "values", lambda one, other: F.concat_ws(" ", one, other))
+    slots = F.filter(pairs, lambda _, at: F.col("template")[at].startswith("<"))
     matches = (
         windows.withColumns({"slots": slots, "verbatim": F.col("values") == F.col("item_values")})
-        .where(F.col("verbatim") | (literal_share >= matching.min_literal_share))
         .groupBy("key", "doc_id", "item_id", "item_hash", F.expr("at - item_at").alias("offset"))
         .agg(
             F.min("at").alias("first_token"),
@@ -202,9 +204,14 @@ def _check_slots(windows: DataFrame, matching: Matching) -> DataFrame:
             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("fillings"),
         )
     )
+
+    def distinct_values(side: int) -> Column:
+        values = F.transform("fillings", lambda pair: F.substring_index(pair, " ", side))
+        return F.size(F.array_distinct(values))
+
     # The filling is one to one if there are as many pairs of values as values on either side.
-    values = [F.size(F.array_distinct(f"fillings.{side}")) for side in ("item_values", "values")]
-    consistency = F.coalesce(F.try_divide(F.least(*values), F.size("fillings")), F.lit(1.0))
+    fewest = F.least(distinct_values(1), distinct_values(-1))
+    consistency = F.coalesce(F.try_divide(fewest, F.size("fillings")), F.lit(1.0))
     return (
         matches.withColumn("consistency", consistency)
         .withColumn("leak", F.col("verbatim") | (F.col("consistency") >= matching.min_consistency))
