@@ -127,9 +127,9 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each window of each item, as it stands and without capitals."""
-    size = F.least(F.size("tokens"), F.lit(matching.window_tokens))
-    starts = F.sequence(F.lit(1), F.size("tokens") - size + 1)
-    windows = F.posexplode(F.transform(starts, lambda start: F.slice("tokens", start, size)))
+    size = matching.window_tokens
+    starts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - size, F.lit(0)))
+    windows = F.posexplode(F.transform(starts, lambda start: _run_of("tokens", start, size)))
     spelling = F.explode(F.array("text", F.lower("text")))
     return (
         benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spelling.alias("text"))
@@ -163,10 +163,10 @@ def _probes(documents: DataFrame, size: int, longest_window: int) -> DataFrame:
     def probe(at: Column) -> Column:
         origin = F.greatest(at - size + 1, F.lit(0))
         return F.struct(
-            F.xxhash64(F.slice("template", at + 1, size)).alias("probe"),
+            F.xxhash64(_run_of("template", at, size)).alias("probe"),
             at.alias("probe_at"),
             origin.alias("origin"),
-            F.slice("tokens", origin + 1, at - origin + longest_window).alias("around"),
+            _run_of("tokens", origin, size - 1 + longest_window).alias("around"),
         )
 
     starts = F.sequence(F.lit(0), F.size("template"), F.lit(size))
@@ -177,6 +177,12 @@ def _probes(documents: DataFrame, size: int, longest_window: int) -> DataFrame:
     )
 
 
+def _run_of(array: str, start: Column, size: int) -> Column:
+    """Up to ``size`` elements. Within a lambda, ``slice`` would copy the whole array each time."""
+    elements = F.array(*(F.get(array, start + step) for step in range(size)))
+    return F.slice(elements, 1, F.size(array) - start)
+
+
 def _windows_around(probes: DataFrame, sizes: list[int]) -> DataFrame:
     """The windows whose first whole probe is one of ``probes``."""
     return (

@@ -73,6 +73,14 @@ def test_the_query_finds_every_shared_run_of_thirteen_words(spark, medium_data):
     ) == sorted(expected)
 
 
+def test_long_tables_of_numbers_match_only_themselves(spark):
+    one, other = (" ".join(map(str, range(start, start + 20_000))) for start in (0, 50_000))
+    flagged = flag_contaminated(
+        documents(spark, enumerate([one, other])), benchmark(spark, [(1, one)])
+    )
+    assert values(flagged, "doc_id", "n_windows") == [(0, 20_000 - 12), (1, 0)]
+
+
 def test_odd_rows(spark):
     rows = odd_rows(QUESTION)
     odd, nameless = documents(spark, rows), benchmark(spark, [(None, QUESTION)])
