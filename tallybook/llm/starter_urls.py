@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 UNWANTED_TOPICS = """casino poker slots jackpot roulette bets betting lottery bonus
     pills viagra cialis steroids porn xxx escort camgirls
     ads adserver banners clicks popunder track tracker
-    payday giveaway prizes cheap replica warez keygen torrent""".split()
+    spam scam phishing malware payday giveaway prizes cheap replica warez keygen torrent""".split()
 # Topics of ordinary sites.
 ORDINARY_TOPICS = """news weather science history library museum university school research health
     garden kitchen recipes travel theatre music books poetry physics mathematics software manual
