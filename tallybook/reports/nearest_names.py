@@ -150,7 +150,8 @@ def _rarest_cells(searches: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _with_every_gram(rows: DataFrame, text: str) -> DataFrame:
-    grams = F.expr(f"regexp_extract_all({text}, '(?s)(?=(.{{' || gram_size || '}}))')")
+    starts = f"slice(sequence(1, length({text})), 1, greatest(length({text}) - gram_size + 1, 0))"
+    grams = F.expr(f"transform({starts}, start -> substring({text}, start, gram_size))")
     sized = rows.withColumn("gram_size", F.explode(F.expr(_GRAM_SIZES)))
     return sized.select(*rows.columns, F.posexplode(grams).alias("offered_at", "gram"))
 

@@ -11,7 +11,7 @@ from tallybook import schemas
 from tallybook.reports import name_similarity, nearest_names
 from tests.support import arrow_table, frame, values
 
-KINDS = "valve;time relay;pressure sensor;level sensor;cabinet;power unit;flow meter;bracket;socket"
+KINDS = "🔧 valve;time relay;pressure sensor;level sensor;cabinet;power unit;meter;bracket;socket"
 DETAILS = "24 V;220 V;IP65;brass;M20;assembled;0-10 bar;up to 150 C;DN 25;2 channels;type A"
 SYLLABLES = "dro lun sem plo kri zor fya nizh tum gur vel shet".split()
 LINES = schemas.schema_of(
