@@ -175,14 +175,22 @@ def test_the_name_matcher_finds_held_out_articles_without_their_codes(spark, med
     uncoded = bill_lines.where(held_out & F.isnotnull("code")).withColumn(
         "item_name", F.regexp_replace("item_name", "^[0-9]+ ", "")
     )
-    matches = matcher.match(uncoded, receipt_lines).collect()
-    right = [
-        int(re.match("[0-9]*", row.fiscal_name or "")[0] or -1) == int(row.code)
-        for row in matches
-        if (row.order_id, int(row.code)) in receipted
-    ]
-    assert len(right) > 1000
-    assert mean(right) > 0.99
+
+    def found_at(some_matcher):
+        """For each line whose article is on the receipt, the similarity if it was found."""
+        return [
+            row.similarity if re.match(f"0*{int(row.code)}\\b", row.fiscal_name or "") else 0
+            for row in some_matcher.match(uncoded, receipt_lines).collect()
+            if (row.order_id, int(row.code)) in receipted
+        ]
+
+    learned = found_at(matcher)
+    assert len(learned) > 1000
+    assert mean(similarity > 0 for similarity in learned) > 0.99
+
+    # Plain word overlap picks the same articles, but loses reworded ones to a strict threshold.
+    plain = found_at(learned_matcher.NameMatcher(matcher.lexicon.limit(0), None))
+    assert mean(s >= 0.8 for s in learned) > mean(s >= 0.8 for s in plain) + 0.02
 
     lexicon = {row.word: row for row in matcher.lexicon.collect()}
     assert lexicon["д\N{LATIN SMALL LETTER A}тчик"].meaning == "датчик"
@@ -210,6 +218,10 @@ def test_the_name_matcher_misses_no_pair_that_is_similar_enough(spark):
         pytest.approx(share, abs=0.001) if share >= MIN_SIMILARITY else None
         for share in best
     ]
+    assert set(values(matches, "verdict", "probability")) == {
+        ("untrained", None),
+        ("no_similar_name", None),
+    }
 
 
 def test_the_name_matcher_answers_each_awkward_line_once(spark, odd_data):
