@@ -90,10 +90,16 @@ def split_lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def routed_lines(documents: DataFrame) -> DataFrame:
-    """The documents' lines in the form of ``routing.route_lines``, long files spread over tasks."""
+def routed_lines(documents: DataFrame, by_block: bool = False) -> DataFrame:
+    """The documents' lines in the form of ``routing.route_lines``, long files spread over tasks.
+
+    Args:
+        by_block: partition the lines of short files too, as a scan in line order needs them.
+    """
     sized = documents.withColumn("many_blocks", F.octet_length("text") >= BLOCK_LINES)
     lines = with_block(split_lines(sized))
+    if by_block:
+        return lines.repartition(*BLOCK)
     return lines.where("NOT many_blocks").union(lines.where("many_blocks").repartition(*BLOCK))
 
 
