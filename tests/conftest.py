@@ -15,8 +15,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # The jobs are too short for the optimising compiler to pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with summer time shows up any wall-clock time that is treated as an instant.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

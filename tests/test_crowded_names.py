@@ -51,15 +51,18 @@ def test_the_nearest_names_are_found_among_few_pairs(spark, sides):
     with duckdb.connect() as connection:
         for view, side in zip(["billed", "receipted"], sides):
             connection.register(view, arrow_table(LINES, side))
+        # DuckDB's distance counts bytes, so the one wide character is narrowed for it.
         expected = connection.sql("""
-            SELECT trim(b.item_name), min((levenshtein(trim(b.item_name), r.item_name), r.item_id))
-            FROM billed b, receipted r GROUP BY ALL""").fetchall()
+            SELECT trim(b.item_name) AS name, min((
+                levenshtein(replace(trim(b.item_name), '🔧', '~'), replace(r.item_name, '🔧', '~')),
+                r.item_id))
+            FROM billed b, receipted r GROUP BY name""").fetchall()
     assert {row.name: row[1:3] for row in sorted(measured)[::-1] if row.may_win} == dict(expected)
 
 
 def test_all_similar_names_are_found_among_few_pairs(spark, sides):
     def words(name):
-        return frozenset(re.findall(r"\w+", re.sub(r"^\s*[0-9]+", "", name).lower()))
+        return frozenset(re.findall(r"[\w🔧]+", re.sub(r"^\s*[0-9]+", "", name).lower()))
 
     common = words(f"{KINDS} {DETAILS}")
     lexicon = spark.createDataFrame([(w, w, 0.2) for w in common], ["word", "meaning", "weight"])

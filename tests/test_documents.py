@@ -108,7 +108,9 @@ def test_item_lines_are_cut_as_a_greedy_pattern_would(spark):
         if (match := re.match(r"(.*) (.*)\*(.*) руб\.", line))
     ]
     routed = routing.route_lines(lines_of(spark, {"all": "\n".join([*lines, "Извещение №"])}))
-    assert values(notices.item_texts(routed), "line_no", "item_name", "qty", "price") == expected
+    assert values(
+        notices.item_texts(notices.scan_letters(routed)), "line_no", "item_name", "qty", "price"
+    ) == expected
 
 
 def test_long_lines_of_free_text_are_read_whole(spark):
