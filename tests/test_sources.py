@@ -181,7 +181,7 @@ def test_one_split_decides_the_charset_of_all_splits(spark, tmp_path):
 
 
 def test_written_files_read_back_under_their_names_and_in_order(spark, tmp_path):
-    texts = dict.fromkeys(["..", "../a/b", "_50%+ x:y", "я" * 241], "один\n\nдва")
+    texts = dict.fromkeys(["..", "../a/b", "_50%+ x:y", "я" * 241], "один\r\n\nдва")
     texts["year"] = "\n".join(map(str, range(500)))
     write_lines(lines_of(spark, texts, step=100), str(tmp_path / "out"))
     found = values(read_lines(spark, str(tmp_path / "out")))
