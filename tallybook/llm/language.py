@@ -3,7 +3,8 @@
 The script of a word narrows it to the languages written in that script. Naive Bayes over its letter
 n-grams scores those candidates, and Viterbi finds the best labelling of the whole text, with a
 penalty for each change of language. The language that labels the most letters is the text's; ties
-go to the name that sorts first.
+go to the name that sorts first. Words in a script that no learned language writes form ``und``
+spans, which lower the score; a text with no other words has score 0.
 
 Each input row gives one output row, whatever its id, and only its text decides the result. A text
 that is null or has no letter is ``und`` with score 0, as is every text if nothing could be learned.
@@ -65,12 +66,12 @@ class LanguageModel:
         return text_function(_RESULT, prepare, slice_bytes)(whole_text(text))
 
     def _term_scores(self, words: Words) -> np.ndarray:
-        """Per language and term, the log probability of the language given the term alone."""
-        candidates = self.writes_script[:, words.term_script]
-        candidates[:, ~candidates.any(axis=0)] = True
+        """Per term, the log probability of each language, and last of ``und``, given it alone."""
+        writers = self.writes_script[:, words.term_script]
+        candidates = np.vstack([writers, ~writers.any(axis=0)])
         evidence = np.zeros(candidates.shape)
         for terms, ngrams in _ngrams(words):
-            for language in np.flatnonzero(candidates.any(axis=1)):
+            for language in np.flatnonzero(writers.any(axis=1)):
                 weights = self.log_probabilities[language].take(ngrams)
                 evidence[language] += np.bincount(terms, weights, evidence.shape[1])
         # N-grams of all lengths cover the same letters, so their evidence is averaged.
@@ -214,17 +215,17 @@ def _lags(scores: np.ndarray, floor: np.ndarray) -> np.ndarray:
 def _main_languages(
     words: Words, scores: np.ndarray, begin: np.ndarray, language: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's language and score, from its spans. One past the last language means none."""
-    languages, texts = len(scores), len(words.first) - 1
+    """Each text's language and score, from its spans. The last row of ``scores`` is ``und``."""
+    labels, texts = len(scores), len(words.first) - 1
     text = np.searchsorted(words.first, begin, "right") - 1
-    letters = np.zeros((languages, texts))
+    letters = np.zeros((labels, texts))
     np.add.at(letters, (language, text), np.add.reduceat(words.end - words.start, begin))
-    main = np.where(letters.any(axis=0), letters.argmax(axis=0), languages)
+    main = np.where(letters.any(axis=0), letters[:-1].argmax(axis=0), labels - 1)
 
     span_scores = np.add.reduceat(scores, begin, axis=1, dtype=np.int64) * (language == main[text])
     evidence = np.array([np.bincount(text, row, texts) for row in span_scores])
     certainty = _softmax(evidence / _UNITS_PER_NAT).max(axis=0)
-    return main, certainty * letters.max(axis=0) / np.maximum(letters.sum(axis=0), 1)
+    return main, certainty * letters[:-1].max(axis=0) / np.maximum(letters.sum(axis=0), 1)
 
 
 def _ngrams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -61,6 +61,20 @@ def test_a_mixed_text_is_cut_into_spans_but_not_for_one_foreign_word(spark, mode
     assert 0.6 < row.score < 0.9
 
 
+def test_a_script_that_no_language_writes_speaks_for_none(spark, model):
+    greek, known = prose(5, 400, "κα λο μι νε"), prose(2, 20, SYLLABLES["bb"])
+    texts = [greek, f"{greek} {known}", f"{known} καλο {known}"]
+    corpus = documents(spark, enumerate(texts))
+
+    def known_share(text):
+        return pytest.approx(mean(letter not in greek for letter in text.replace(" ", "")))
+
+    assert values(identify_languages(corpus, model), "doc_id", "lang", "score") == [
+        (0, "aa", 0.0), (1, "bb", known_share(texts[1])), (2, "bb", known_share(texts[2]))
+    ]
+    assert values(keep_languages(corpus, model), "doc_id") == [2]
+
+
 def test_held_out_documents_are_identified(spark, medium_data):
     truth = dict(values(queries.table(spark, medium_data, "documents"), "doc_id", "lang"))
     rows = queries.language_labels(spark, medium_data).collect()
