@@ -7,6 +7,10 @@ if its slots are filled consistently: where the item repeats a value the documen
 and different values stay different. A window that repeats the item word for word always counts,
 also in all capitals or none.
 
+What has to change along with a parameter is ignored: the pronoun that goes with a name, "a" or "an"
+before a number, and the plural of a unit. A slot takes one word, so a window doesn't match where a
+value of one word has given way to one of several; the item's other windows still do.
+
 A null or empty text matches nothing, on either side, and neither does an item shorter than
 ``min_tokens``. Long texts are searched whole. Each document row gives one result row, also if its
 id is null or repeated; repeated items count once. With no items, every document is clean.
@@ -22,18 +26,22 @@ from tallybook.operators.joins import lookup
 from tallybook.sources.scratch import spill
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[\p{Sc}%°]"
-# English words for numbers, and for units of length, mass, volume, time and money.
+# English words for numbers, for units of length, mass, volume, time and money, and for persons.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
     fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
     eighty ninety hundred thousand million billion dozen""".split()
 _UNIT_NOUNS = """millimeter centimeter meter metre kilometer kilometre yard mile gram kilogram ton
     ounce pound liter litre gallon cup second minute hour day week month year cent dollar euro
     degree""".split()
+_SINGULARS = {"inches": "inch", "feet": "foot", "lbs": "lb", "hrs": "hr"} | {
+    f"{noun}s": noun for noun in _UNIT_NOUNS
+}
 UNITS = [
-    *"mm cm m km ft mi mg g kg oz lb lbs ml l sec min h hr hrs mph kph $ € £ ¥ % °".split(),
-    *"inch inches foot feet percent".split(),
-    *(noun + ending for noun in _UNIT_NOUNS for ending in ("", "s")),
+    *"mm cm m km ft mi mg g kg oz ml l sec min h mph kph percent $ € £ ¥ % °".split(),
+    *_SINGULARS,
+    *_SINGULARS.values(),
 ]
+PRONOUNS = "he him his himself she her hers herself they them their theirs themselves".split()
 
 
 @dataclass(frozen=True)
@@ -91,13 +99,22 @@ def tokens(text: Column | str) -> Column:
 
 
 def template(text_tokens: Column | str) -> Column:
-    """Tokens in lower case, with ``<number>``, ``<unit>`` and ``<name>`` for the slots."""
+    """Tokens in lower case, with ``<number>``, ``<unit>`` and ``<name>`` for the slots.
+
+    All of ``PRONOUNS`` become "they", and "an" becomes "a".
+    """
 
     def canonical(token: Column, lower: Column) -> Column:
-        is_number = F.ascii(token).between(ord("0"), ord("9")) | lower.isin(NUMBER_WORDS)
-        return (
-            F.when(is_number, "<number>")
+        listed = (
+            F.when(lower.isin(NUMBER_WORDS), "<number>")
             .when(lower.isin(UNITS), "<unit>")
+            .when(lower.isin(PRONOUNS), "they")
+            .otherwise("a")
+        )
+        # Most words are on no list, which this finds out with one look-up.
+        return (
+            F.when(lower.isin([*NUMBER_WORDS, *UNITS, *PRONOUNS, "an"]), listed)
+            .when(F.ascii(token).between(ord("0"), ord("9")), "<number>")
             .when((token != lower) & (token != F.upper(token)), "<name>")
             .otherwise(lower)
         )
@@ -196,8 +213,13 @@ def _windows_around(probes: DataFrame, sizes: list[int]) -> DataFrame:
 
 def _check_slots(windows: DataFrame, matching: Matching) -> DataFrame:
     """Gather joined windows into matches. A match has no more windows than its item."""
-    # Pairs are kept as text, since Spark finds the distinct ones among structs in quadratic time.
-    pairs = F.zip_with("item_values", "values", lambda one, other: F.concat_ws(" ", one, other))
+    singulars = F.map_from_arrays(F.lit(list(_SINGULARS)), F.lit(list(_SINGULARS.values())))
+
+    def pair(one: Column, other: Column) -> Column:
+        """As text, since Spark finds the distinct ones among structs in quadratic time."""
+        return F.concat_ws(" ", *(F.coalesce(singulars[value], value) for value in (one, other)))
+
+    pairs = F.zip_with("item_values", "values", pair)
     slots = F.filter(pairs, lambda _, at: F.col("template")[at].startswith("<"))
     matches = (
         windows.withColumns({"slots": slots, "verbatim": F.col("values") == F.col("item_values")})

@@ -52,6 +52,20 @@ def test_leaks_are_told_from_look_alikes(spark, max_broadcast_windows):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(flagged))
 
 
+def test_words_may_change_to_agree_with_new_parameters(spark):
+    form = "{} takes {} dog on {} {} {} walk, and then {} runs {} {}. How far does that take {}?"
+    item = form.format("Ada", "her", "a", 3, "mile", "she", 2, "miles", "her")
+    texts = [
+        form.format("Ben", "his", "an", 8, "km", "he", 5, "km", "him"),
+        form.format("Cy", "their", "an", 80, "foot", "they", 90, "feet", "them"),
+        form.format("Ben", "his", "an", 8, "km", "nobody", 5, "km", "him"),
+    ]
+    matches = benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, [(1, item)]))
+    assert values(matches, "doc_id", "verbatim", "consistency", "leak") == [
+        (0, False, 1, True), (1, False, 1, True)
+    ]
+
+
 def test_a_match_says_where_it_is_and_how_consistent(spark):
     text = "so then " + FORM.format("Cy", 4, "km", "Di", 5, "km", "Di", "Cy")
     [match] = benchmark_matches(documents(spark, [(7, text)]), benchmark(spark)).collect()
