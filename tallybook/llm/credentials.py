@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.rows import keyed, row_key, text_function, whole_text
+from tallybook.llm.rows import keyed, row_key, text_function, whole_text, with_text
 from tallybook.llm.spans import SPAN_FIELDS, SPANS, Detector, Span, detect, replace
 from tallybook.operators.joins import lookup
 from tallybook.sources.scratch import spill
@@ -79,7 +79,7 @@ def credential_links(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """``documents`` with ``[SECRET]`` in place of every reported span."""
+    """``documents`` with ``[SECRET]`` for every reported span. An ``n_chars`` column follows."""
 
     def redact(text: str | None, spans: list[dict] | None) -> str | None:
         edits = ((span["start"], span["end"], "[SECRET]") for span in spans or ())
@@ -91,8 +91,7 @@ def redact_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
     found = _findings(documents, reach).where("size(spans) > 0").select("key", "spans").distinct()
     rows = lookup(keyed(documents), found, "key")
-    row = F.col("row").withField("text", redacted(F.make_valid_utf8("row.text"), "spans"))
-    return rows.select(row.alias("row")).select("row.*")
+    return with_text(rows, redacted(F.make_valid_utf8("row.text"), "spans"))
 
 
 def _findings(documents: DataFrame, reach: int) -> DataFrame:

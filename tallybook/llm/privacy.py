@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.rows import keyed, row_key, slices, text_function, whole_text
+from tallybook.llm.rows import keyed, row_key, slices, text_function, whole_text, with_text
 from tallybook.llm.spans import SPAN_FIELDS, SPANS, Detector, Span, detect, replace
 from tallybook.llm.words import WordSplitter
 from tallybook.operators.joins import lookup
@@ -87,12 +87,7 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """``documents`` with sanitised texts. An ``n_chars`` column follows the texts that changed."""
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in documents.columns:
-        length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        changed = F.size("spans") > 0
-        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
-    return _sanitised(documents, policy).select(row.alias("row")).select("row.*")
+    return with_text(_sanitised(documents, policy), F.col("text"))
 
 
 def revealing_terms(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:

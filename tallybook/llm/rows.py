@@ -27,6 +27,17 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(row_key(), F.struct("*").alias("row"))
 
 
+def with_text(rows: DataFrame, text: Column) -> DataFrame:
+    """The documents in :func:`keyed` rows with a new ``text``, which any ``n_chars`` follows."""
+    fields = rows.schema["row"].dataType
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in fields.names:
+        length = F.length("text").cast(fields["n_chars"].dataType)
+        changed = F.col("text") != F.col("row.text")
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
+    return rows.select("row", text.alias("text")).select(row.alias("row")).select("row.*")
+
+
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array into runs of whole texts of about ``slice_bytes`` each."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

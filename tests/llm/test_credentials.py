@@ -4,6 +4,8 @@ import hashlib
 import re
 from random import Random
 
+from pyspark.sql import functions as F
+
 from tallybook.llm import queries
 from tallybook.llm.credentials import credential_links, find_secrets, redact_secrets
 from tests.llm.corpus import documents, odd_rows
@@ -67,11 +69,12 @@ def test_links_grow_in_step_with_the_parts_of_one_document(spark):
 
 def test_odd_rows(spark):
     rows = odd_rows(f"{ACCESS} {RANDOM}")
-    odd = documents(spark, rows)
+    odd = documents(spark, rows).withColumn("n_chars", F.length("text"))
     found = find_secrets(odd).selectExpr("doc_id", "size(spans)", "n_links")
     assert multiset(found.collect()) == multiset((i, 2 * bool(t), int(bool(t))) for i, t in rows)
 
     redacted = redact_secrets(odd)
     assert redacted.columns == odd.columns
     assert multiset(values(redacted, "doc_id", "text")) == multiset(odd_rows("[SECRET] [SECRET]"))
+    assert redacted.where("n_chars IS DISTINCT FROM length(text)").isEmpty()
     assert find_secrets(documents(spark, [])).collect() == []
