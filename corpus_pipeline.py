@@ -14,7 +14,7 @@ from tallybook.llm.privacy import sanitise
 from tallybook.llm.queries import table
 from tallybook.llm.simhash import drop_near_duplicates
 from tallybook.session import apply_defaults
-from tallybook.sources.scratch import spill
+from tallybook.sources.scratch import new_folder, short_lived, spill
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +62,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents, and return the batches planned for the ``pii`` texts.
+
+    Each result is written as Parquet to ``<output>/<stage>`` and read back, and the stage's working
+    data is then freed. ``output`` is a new folder, by default one in ``spark.checkpoint.dir``.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spill(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with short_lived(spark):
+            docs = spill(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
