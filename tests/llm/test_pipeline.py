@@ -1,11 +1,13 @@
 """The five stages together. All texts and the address in them are made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow as pa
 
 import corpus_pipeline
-from tallybook.sources.scratch import spill
+from tallybook.sources.scratch import shared_folder, spill
 from tests.llm.corpus import prose, table
-from tests.support import values
+from tests.support import file_names, values
 
 DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "n_chars": pa.int64()}
 
@@ -40,6 +42,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert set(values(corpus_pipeline.pack(spark, docs, str(tmp_path)), "doc_id")) == {1, 4, None}
 
 
+def test_a_run_keeps_each_stage_s_result_and_no_working_data(spark, tmp_path):
+    rows = [(1, "kalo mine ann@mail.example", "aa", 26), (2, "12 34", "aa", 5)]
+    write_corpus(spark, tmp_path, rows, [prose(99, 20)])
+    scratch, output = Path(shared_folder(spark).removeprefix("file:")), tmp_path / "output"
+    before = file_names(scratch)
+
+    assert values(corpus_pipeline.run(spark, str(tmp_path), str(output)), "doc_id") == [1]
+    assert {folder.name for folder in output.iterdir()} == set(dict(corpus_pipeline.STAGES))
+    assert values(spark.read.parquet(f"{output}/pii"), "text") == ["kalo mine [EMAIL]"]
+    assert file_names(scratch) == before
+
+
 def test_an_empty_corpus_gives_no_batches(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
