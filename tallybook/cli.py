@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.operators import fiscal
-from tallybook.plans import backlog, bills, daily, exports
+from tallybook.plans import backlog, bills, daily, exports, housekeeping
 from tallybook.plans.archive import Archive, expire
 from tallybook.provider import ARCHIVE_DAYS, Provider
 from tallybook.queries import all_queries
@@ -44,6 +44,7 @@ _OPTIONS = {
     "--parquet": {"action": "store_true", "help": "the input is a Parquet table of lines"},
     "--dry-run": {"action": "store_true", "help": "only record what would change"},
     "--min-order": {"type": int, "help": "the lowest order to look at"},
+    "--keep-days": {"type": int, "default": ARCHIVE_DAYS, "help": "%(default)s"},
 }
 _INPUT = ("--input", "--parquet")
 
@@ -149,6 +150,11 @@ class _Commands:
         report = expire(self.archive.documents, "text", self.args.keep_days, now)
         return self.archive.disposable(now, self.args.keep_days) if self.args.paths else report
 
+    def housekeep(self) -> DataFrame:
+        """expire old documents and log entries, and list what can be removed"""
+        now = datetime.now(UTC).replace(tzinfo=None)
+        return housekeeping.housekeep(self.books, self.archive, now, self.args.keep_days)
+
     def put_table(self) -> DataFrame:
         """replace a table of the books with a copy of Parquet data"""
         table = self.books[self.args.table]
@@ -224,8 +230,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--headers", required=True, help="a new folder")
     add("--items", required=True, help="a new folder, or the same")
 
-    add = command(_Commands.expire, "--archive")
-    add("--keep-days", type=int, default=ARCHIVE_DAYS)
+    command(_Commands.housekeep, "--books", "--archive", "--keep-days")
+
+    add = command(_Commands.expire, "--archive", "--keep-days")
     add("--paths", action="store_true", help="list what can now be removed to free the storage")
 
     add = command(_Commands.put_table, "--books")

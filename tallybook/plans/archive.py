@@ -35,12 +35,11 @@ class Archive:
         counts from when it was written. Removing them, which is left to the caller, frees their
         storage and leaves nothing of an expired document in the archive.
         """
-        folders = [folder for folder in self.documents.superseded() if exists(self.spark, folder)]
-        paths = self.spark.createDataFrame(zip(folders), "path string")
+        paths = superseded_paths(self.documents)
         if not exists(self.spark, self.originals()):
             return paths
         originals = list_files(self.spark, self.originals())
-        expired = originals.where(~_is_kept("modified_at", keep_days, now))
+        expired = originals.where(~is_kept("modified_at", keep_days, now))
         return paths.union(expired.select(F.concat(F.lit(self.originals()), "origin")))
 
 
@@ -55,7 +54,7 @@ def expire(
     """
     before = files.read()
     now = now or before.select(F.max("received_at")).first()[0] or datetime.max
-    kept, day = _is_kept("received_at", keep_days, now), F.to_date("received_at")
+    kept, day = is_kept("received_at", keep_days, now), F.to_date("received_at")
     files.retain(kept, split_by=day)
     return (
         before.select("received_at", kept.alias("kept"), F.octet_length(body).alias("size"))
@@ -69,5 +68,12 @@ def expire(
     )
 
 
-def _is_kept(arrival: str, keep_days: int, now: datetime) -> Column:
+def superseded_paths(table: Table) -> DataFrame:
+    """The ``path`` of each folder that is still there but no longer part of ``table``."""
+    folders = [folder for folder in table.superseded() if exists(table.spark, folder)]
+    return table.spark.createDataFrame(zip(folders), "path string")
+
+
+def is_kept(arrival: str, keep_days: int, now: datetime) -> Column:
+    """Whether at most ``keep_days`` whole days lie between the column ``arrival`` and ``now``."""
     return F.col(arrival) > F.lit((now - timedelta(days=keep_days + 1)).isoformat()).cast(TIME)

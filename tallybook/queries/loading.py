@@ -1,5 +1,7 @@
 """The loads, each run against new books that start from the snapshot."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tallybook import schemas
 from tallybook.operators import registries
 from tallybook.operators.joins import union_all
 from tallybook.operators.routing import route_lines
-from tallybook.plans import backlog, bills, daily
+from tallybook.plans import backlog, bills, daily, housekeeping
 from tallybook.plans.archive import Archive
 from tallybook.queries.snapshot import new_archive, new_books, open_books, table, tables
 from tallybook.reports import reconciliation
@@ -56,6 +58,17 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.groupBy("target", "record_id").agg(F.count("*").alias("records"))
 
 
+def daily_housekeeping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archive and the log hold after a daily run and a clean-up at the last arrival."""
+    books, archive = new_books(spark, data_dir), new_archive(spark)
+    files = table(spark, data_dir, "inbox_files")
+    with dropped(files) as drop:
+        daily.run_daily(books, drop, archive)
+    now = files.select(F.max("received_at")).first()[0] or datetime.max
+    housekeeping.housekeep(books, archive, now)
+    return housekeeping.files_on_record(books, archive)
+
+
 def payment_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment register after loading the inbox's payment registries."""
     books = new_books(spark, data_dir)

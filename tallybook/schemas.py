@@ -103,6 +103,7 @@ ARCHIVE = schema_of(
 RUN_LOG = schema_of(
     run=TEXT,
     file_name=TEXT,
+    received_at=TIME,
     text_md5=TEXT,
     doc_class=TEXT,
     outcome=TEXT,
