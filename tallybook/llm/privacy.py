@@ -11,6 +11,9 @@ near a mention of the entity. 1 means that the term identifies the entity. In a
 mentions an entity, each term that discloses too much of it is generalised to its first letters, or
 removed if the terms with those letters still disclose too much.
 
+One mention is enough. Counts can't tell a name that occurs once from a rare word that stands near
+the entity by chance, so both are sanitised.
+
 A document without personal data is never changed. Each input row gives one output row, also if its
 id is null or repeated. A null text stays null and has no spans, long texts are handled whole, and
 an empty table gives an empty result.
@@ -73,7 +76,6 @@ class Policy:
 
     max_disclosure: float = 0.9  # the share of an entity's information that a term may carry
     context_words: int = 10  # how many words on either side of a mention are near it
-    min_texts: int = 2  # different texts that must pair a term and an entity; one may be chance
     stem_letters: int = 3  # what a generalised term keeps
 
 
@@ -126,10 +128,10 @@ def _revealing_terms(mentions: DataFrame, term_counts: DataFrame, policy: Policy
     positions = term_counts.agg(F.sum("uses")).first()[0] or 0
     stem = F.left("term", F.lit(policy.stem_letters)).alias("stem")
     pairs = spill(
-        mentions.select("text_hash", "copies", F.inline("contexts"))
-        .select("text_hash", "copies", "entity", F.explode("near").alias("term"))
+        mentions.select("copies", F.inline("contexts"))
+        .select("copies", "entity", F.explode("near").alias("term"))
         .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("together"), F.count_distinct("text_hash").alias("texts"))
+        .agg(F.sum("copies").alias("together"))
         .select("*", stem)
     )
     entities = pairs.groupBy("entity").agg(F.sum("together").alias("near_entity"))
@@ -140,9 +142,8 @@ def _revealing_terms(mentions: DataFrame, term_counts: DataFrame, policy: Policy
         information = F.log(positions / F.col("near_entity"))
         return 1 + F.try_divide(F.log(F.col(together) / F.col(uses)), information)
 
-    supported = pairs.where(F.col("texts") >= policy.min_texts)
     revealing = (
-        lookup(supported.join(term_counts, "term"), entities, "entity")
+        lookup(pairs.join(term_counts, "term"), entities, "entity")
         .withColumn("disclosure", disclosure("together", "uses"))
         .where(F.col("disclosure") > policy.max_disclosure)
     )
@@ -215,7 +216,7 @@ def _mentions(documents: DataFrame, policy: Policy) -> DataFrame:
         .groupBy(row_key(), "text")
         .agg(F.count("*").alias("copies"))
         .withColumn("found", text_function(schema, prepare)(whole_text()))
-        .select("key", "copies", F.xxhash64("text").alias("text_hash"), "found.*")
+        .select("key", "copies", "found.*")
     )
 
 

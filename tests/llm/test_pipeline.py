@@ -50,7 +50,8 @@ def test_a_run_keeps_each_stage_s_result_and_no_working_data(spark, tmp_path):
 
     assert values(corpus_pipeline.run(spark, str(tmp_path), str(output)), "doc_id") == [1]
     assert {folder.name for folder in output.iterdir()} == set(dict(corpus_pipeline.STAGES))
-    assert values(spark.read.parquet(f"{output}/pii"), "text") == ["kalo mine [EMAIL]"]
+    # In this corpus both words occur only beside the address, so they identify it.
+    assert values(spark.read.parquet(f"{output}/pii"), "text") == ["[REMOVED] [REMOVED] [EMAIL]"]
     assert file_names(scratch) == before
 
 

@@ -71,18 +71,30 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     two_of_three = pytest.approx(1 + math.log(2 / 3) / math.log(positions / 10))
     assert values(revealing_terms(corpus, policy), "term", "replacement", "disclosure") == [
         ("marlow", "mar*", two_of_three),
+        ("quorn", "[REMOVED]", 1),
         ("zyxa", "[REMOVED]", two_of_three),
     ]
     found = values(find_personal_data(corpus, policy))
     assert [text for _, text, _ in found] == [
         "write to mar* [REMOVED] at [EMAIL]",
         f"[EMAIL] is mar* [REMOVED] {filler} says [REMOVED]",
-        "once only Quorn at [EMAIL]",
+        "once only [REMOVED] at [EMAIL]",
         *texts[3:],
     ]
     assert found[0][2] == [("generalised", 9, 15), ("removed", 16, 20), ("email", 24, 39)]
 
 
+def test_an_entity_in_one_text_or_its_copies_is_protected(spark):
+    texts = [
+        "ask Quorn at q@mail.example",
+        *[f"ask Marlow at {CARD}"] * 3,
+        *["ask at the market"] * 40,
+    ]
+    assert values(find_personal_data(documents(spark, enumerate(texts))), "doc_id", "text") == list(
+        enumerate(["ask [REMOVED] at [EMAIL]", *["ask mar* at [CARD]"] * 3, *texts[4:]])
+    )
+
+
 def test_odd_rows(spark):
     long_runs = (904, "a" * 300_000 + " " + "1" * 300_000 + ".1.1.1 @")
     odd = documents(spark, [*odd_rows(CARD), long_runs]).withColumn("n_chars", F.length("text"))
