@@ -7,6 +7,10 @@ if its slots are filled consistently: where the item repeats a value the documen
 and different values stay different. A window that repeats the item word for word always counts,
 also in all capitals or none.
 
+Slots alone would fit any table of numbers, so a match with other values also needs plain words.
+They are counted over the whole match: it must have ``min_literal_share`` of a window's length in
+them, or else at least two that make up ``min_coverage`` of those of the item.
+
 What has to change along with a parameter is ignored: the pronoun that goes with a name, "a" or "an"
 before a number, and the plural of a unit. A slot takes one word, so a window doesn't match where a
 value of one word has given way to one of several; the item's other windows still do.
@@ -50,7 +54,8 @@ class Matching:
 
     window_tokens: int = 13  # a shorter item must appear whole
     min_tokens: int = 6  # anything shorter turns up by chance
-    min_literal_share: float = 0.4  # a window with fewer plain words must match word for word
+    min_literal_share: float = 0.4  # of a window: so many plain words suffice for any match
+    min_coverage: float = 0.5  # a match with fewer must hold this share of the item's plain words
     min_consistency: float = 0.8  # two quantities of an item may be equal by accident
     max_broadcast_windows: int = 200_000  # a benchmark with more is joined by shuffling
 
@@ -143,7 +148,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, matching: Matching) ->
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each window of each item, as it stands and without capitals."""
+    """Each window of each item, as it stands and without capitals, and the item's plain words."""
     size = matching.window_tokens
     starts = F.sequence(F.lit(0), F.greatest(F.size("tokens") - size, F.lit(0)))
     windows = F.posexplode(F.transform(starts, lambda start: _run_of("tokens", start, size)))
@@ -151,25 +156,35 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return (
         benchmark.select("item_id", F.xxhash64("text").alias("item_hash"), spelling.alias("text"))
         .select("item_id", "item_hash", tokens("text").alias("tokens"))
-        .select("item_id", "item_hash", windows.alias("item_at", "window"))
+        .withColumn("item_words", F.size(F.filter(template("tokens"), _is_plain)))
+        .select("item_id", "item_hash", "item_words", windows.alias("item_at", "window"))
         .where(F.size("window") >= max(matching.min_tokens, 1))
         .transform(_with_pattern, matching)
         .withColumnRenamed("values", "item_values")
-        .distinct()
+        .groupBy("item_id", "item_hash", "item_at", "template", "item_values", "pattern")
+        .agg(F.min("item_words").alias("item_words"))
     )
 
 
+def _is_plain(token: Column) -> Column:
+    return ~token.startswith("<")
+
+
 def _with_pattern(windows: DataFrame, matching: Matching) -> DataFrame:
-    """Turn each ``window`` into its ``template``, its ``values`` and the ``pattern`` to join on.
+    """Turn each ``window`` into its ``template``, its ``values`` and each ``pattern`` to join on.
 
-    A template that is mostly slots would fit any table of numbers, so then the values are joined.
+    A window with any plain word is joined on its template. One that is mostly slots is joined on
+    its values, which also finds the copies that put their capitals elsewhere.
     """
-    plain_words = F.size(F.filter("template", lambda token: ~token.startswith("<")))
-    is_telling = plain_words >= matching.min_literal_share * F.size("template")
+    plain_words = F.size(F.filter("template", _is_plain))
+    patterns = F.array(
+        F.when(plain_words > 0, F.col("template")),
+        F.when(plain_words < matching.min_literal_share * F.size("template"), F.col("values")),
+    )
     return (
         windows.withColumn("template", template("window"))
         .withColumn("values", F.transform("window", lambda token: F.lower(token)))
-        .withColumn("pattern", F.when(is_telling, F.col("template")).otherwise(F.col("values")))
+        .withColumn("pattern", F.explode(F.array_compact(patterns)))
         .drop("window")
     )
 
@@ -221,8 +236,10 @@ def _check_slots(windows: DataFrame, matching: Matching) -> DataFrame:
 
     pairs = F.zip_with("item_values", "values", pair)
     slots = F.filter(pairs, lambda _, at: F.col("template")[at].startswith("<"))
+    places = F.transform("template", lambda token, at: F.when(_is_plain(token), F.col("at") + at))
     matches = (
         windows.withColumns({"slots": slots, "verbatim": F.col("values") == F.col("item_values")})
+        .withColumn("plain_at", F.array_compact(places))
         .groupBy("key", "doc_id", "item_id", "item_hash", F.expr("at - item_at").alias("offset"))
         .agg(
             F.min("at").alias("first_token"),
@@ -230,6 +247,9 @@ def _check_slots(windows: DataFrame, matching: Matching) -> DataFrame:
             F.size(F.collect_set("at")).alias("n_windows"),
             F.bool_or("verbatim").alias("verbatim"),
             F.array_distinct(F.flatten(F.collect_set("slots"))).alias("fillings"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("plain_at")))).alias("words"),
+            F.max("item_words").alias("item_words"),
+            F.min(F.size("template")).alias("window_size"),
         )
     )
 
@@ -240,8 +260,13 @@ def _check_slots(windows: DataFrame, matching: Matching) -> DataFrame:
     # The filling is one to one if there are as many pairs of values as values on either side.
     fewest = F.least(distinct_values(1), distinct_values(-1))
     consistency = F.coalesce(F.try_divide(fewest, F.size("fillings")), F.lit(1.0))
+    words = F.col("words")
+    is_telling = (words >= matching.min_literal_share * F.col("window_size")) | (
+        (words > 1) & (words >= matching.min_coverage * F.col("item_words"))
+    )
+    is_consistent = F.col("consistency") >= matching.min_consistency
     return (
         matches.withColumn("consistency", consistency)
-        .withColumn("leak", F.col("verbatim") | (F.col("consistency") >= matching.min_consistency))
-        .drop("item_hash", "offset", "fillings")
+        .withColumn("leak", F.col("verbatim") | (is_telling & is_consistent))
+        .drop("item_hash", "offset", "fillings", "words", "item_words", "window_size")
     )

@@ -66,6 +66,28 @@ def test_words_may_change_to_agree_with_new_parameters(spark):
     ]
 
 
+def test_questions_that_are_mostly_quantities_leak_with_other_values(spark):
+    race = "{} drives {} km in {} hours. {} drives {} km in {} hours. Who is faster?"
+    copy, others = race.format("Max", 80, 4, "Eva", 50, 5), " ".join(map(str, range(500, 520)))
+    items = [
+        (1, race.format("Tom", 60, 2, "Ann", 90, 3)),
+        (2, f"Find the median: {NUMBERS}"),
+        (3, f"{prose(3, 20)} {NUMBERS} or else {NUMBERS}"),
+        (4, "Sort 5, 3, 8, 1, 9 and 4"),
+    ]
+    cases = {
+        **{f"{prose(n, n)} {copy} {prose(n, n)}": [1] for n in range(8)},
+        copy.removesuffix("Who is faster?"): [1],
+        race.format("Tom", 60, 2, "ann", 90, 3): [1],
+        race.format("Max", 4, 4, "Max", 4, 4): [],
+        f"Find the median: {others}": [2],
+        f"{others} or else {others}": [],
+        "Pages 1, 2, 3, 4, 5 and 6": [],
+    }
+    flagged = flag_contaminated(documents(spark, enumerate(cases)), benchmark(spark, items))
+    assert values(flagged, "doc_id", "item_ids") == list(enumerate(cases.values()))
+
+
 def test_a_match_says_where_it_is_and_how_consistent(spark):
     text = "so then " + FORM.format("Cy", 4, "km", "Di", 5, "km", "Di", "Cy")
     [match] = benchmark_matches(documents(spark, [(7, text)]), benchmark(spark)).collect()
