@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.llm.decontamination import drop_contaminated
 from tallybook.llm.language import keep_languages, train_language_model
-from tallybook.llm.packing import Tokenizer, plan_batches
+from tallybook.llm.packing import Tokenizer, batch_slots, padded_batches
 from tallybook.llm.privacy import sanitise
 from tallybook.llm.queries import table
 from tallybook.llm.simhash import drop_near_duplicates
@@ -48,9 +48,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token sequences a batch and a slot. A null or empty text is one token."""
+    """Pack the tokens into padded batches, a row per slot. A null or empty text is one token."""
     apply_defaults(spark)
-    return plan_batches(docs, Tokenizer())
+    return batch_slots(padded_batches(docs, Tokenizer()))
 
 
 STAGES = [
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the documents, and return the batches planned for the ``pii`` texts.
+    """Apply all stages to the documents, and return the batches packed from the ``pii`` texts.
 
     Each result is written as Parquet to ``<output>/<stage>`` and read back, and the stage's working
     data is then freed. ``output`` is a new folder, by default one in ``spark.checkpoint.dir``.

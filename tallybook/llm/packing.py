@@ -12,6 +12,7 @@ equally good bounds the lower ones are taken. An empty table gives an empty resu
 
 import base64
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from pathlib import Path
@@ -40,6 +41,7 @@ class Tokenizer:
         entries = map(bytes.split, file.read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self.end_of_text = max(self._ranks.values()) + 1
+        self.id_type = np.min_scalar_type(self.end_of_text).newbyteorder("<")
 
     def tokens(self, text: Column) -> Column:
         """The token ids of a text, followed by the end-of-text token."""
@@ -54,6 +56,15 @@ class Tokenizer:
         """The size of :meth:`tokens`, without the cost of handing the ids to Spark."""
         return self._encoded(text, "long", lambda encoded: pa.array(map(len, encoded))) + 1
 
+    def sequences(self, text: Column, size: int) -> Column:
+        """:meth:`tokens` in runs of ``size``, each as bytes of ``id_type``, cheap to shuffle."""
+
+        def cut(ids: np.ndarray) -> list[bytes]:
+            ids = np.append(ids, self.end_of_text).astype(self.id_type)
+            return [ids[start : start + size].tobytes() for start in range(0, len(ids), size)]
+
+        return self._encoded(text, "array<binary>", lambda encoded: pa.array(map(cut, encoded)))
+
     def _encoded(self, text: Column, return_type: str, convert) -> Column:
         def prepare():
             encode = tiktoken.Encoding(
@@ -86,33 +97,65 @@ def plan_batches(
     ``bucket`` and ``padded_length``, and its ``batch_id`` and ``slot``. Only the last batch of a
     bucket has free slots.
     """
-    return _plan(documents, tokenizer, batching).drop("key")
+    size = batching.max_tokens
+    sequences = (
+        spill(documents.select(row_key(), "doc_id", tokenizer.length(whole_text()).alias("length")))
+        .selectExpr("*", f"explode(sequence(0, int(length) - 1, {size})) AS token_start")
+        .withColumn("n_tokens", F.expr(f"int(least(length - token_start, {size}))"))
+    )
+    return _plan(sequences.drop("length"), batching)
 
 
 def padded_batches(
     documents: DataFrame, tokenizer: Tokenizer, batching: Batching = Batching()
 ) -> DataFrame:
-    """The planned batches themselves: ``batch_id``, ``doc_ids``, ``lengths`` and ``input_ids``.
+    """The planned batches themselves, each with its ``batch_id``, ``bucket`` and ``input_ids``.
 
-    ``input_ids`` is a matrix with a row per slot, padded with the end-of-text token.
+    ``input_ids`` is a matrix with a row per slot, padded with the end-of-text token. ``doc_ids``,
+    ``lengths`` and ``token_starts`` describe its rows. Each text is tokenised once.
     """
     size = batching.max_tokens
-    cut = f"start -> struct(start AS token_start, slice(tokens, start + 1, {size}) AS ids)"
-    sequences = (
-        documents.select(row_key(), "text")
-        .distinct()
-        .select("key", tokenizer.tokens(whole_text()).alias("tokens"))
-        .selectExpr("key", f"inline(transform(sequence(0, size(tokens) - 1, {size}), {cut}))")
+    runs = F.posexplode(tokenizer.sequences(whole_text(), size)).alias("run", "ids")
+    sequences = spill(
+        documents.select(row_key(), "doc_id", runs).selectExpr(
+            "key",
+            "doc_id",
+            f"run * {size} AS token_start",
+            f"int(length(ids) div {tokenizer.id_type.itemsize}) AS n_tokens",
+            # Fixed once stored. It tells the sequences of repeated rows apart.
+            "monotonically_increasing_id() AS sequence_id",
+            "ids",
+        )
     )
-    padding = F.array_repeat(F.lit(tokenizer.end_of_text), F.expr("padded_length - n_tokens"))
-    slot = F.struct("slot", "doc_id", "n_tokens", F.concat("ids", padding).alias("ids"))
+    slot = F.struct("slot", "doc_id", "token_start", "n_tokens", "ids")
     return (
-        _plan(documents, tokenizer, batching)
-        .join(sequences, ["key", "token_start"])
-        .groupBy("batch_id")
+        _plan(sequences.drop("ids"), batching)
+        .join(sequences.select("sequence_id", "ids"), "sequence_id")
+        .groupBy("batch_id", "bucket", "padded_length")
         .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
-        .select("batch_id", "slots.doc_id", "slots.n_tokens", "slots.ids")
-        .toDF("batch_id", "doc_ids", "lengths", "input_ids")
+        .select(
+            "batch_id",
+            F.col("slots.doc_id").alias("doc_ids"),
+            F.col("slots.n_tokens").alias("lengths"),
+            _pad(tokenizer)("slots.ids", "padded_length").alias("input_ids"),
+            "bucket",
+            F.col("slots.token_start").alias("token_starts"),
+        )
+    )
+
+
+def batch_slots(batches: DataFrame) -> DataFrame:
+    """:func:`padded_batches` by slot: the rows of :func:`plan_batches`, with ``input_ids``."""
+    slots = batches.select("*", F.posexplode("input_ids").alias("slot", "ids"))
+    return slots.selectExpr(
+        "doc_ids[slot] AS doc_id",
+        "token_starts[slot] AS token_start",
+        "lengths[slot] AS n_tokens",
+        "bucket",
+        "size(ids) AS padded_length",
+        "batch_id",
+        "slot",
+        "ids AS input_ids",
     )
 
 
@@ -137,15 +180,27 @@ def optimal_bounds(histogram: dict[int, int], buckets: int) -> list[int]:
     return bounds[::-1]
 
 
-def _plan(documents: DataFrame, tokenizer: Tokenizer, batching: Batching) -> DataFrame:
-    size = batching.max_tokens
-    sequences = (
-        spill(documents.select(row_key(), "doc_id", tokenizer.length(whole_text()).alias("length")))
-        .selectExpr("*", f"explode(sequence(0, int(length) - 1, {size})) AS token_start")
-        .withColumn("n_tokens", F.expr(f"int(least(length - token_start, {size}))"))
-    )
+def _pad(tokenizer: Tokenizer):
+    """A UDF from a batch's :meth:`Tokenizer.sequences` and their padded length to its matrix."""
+    id_type, end_of_text = tokenizer.id_type, tokenizer.end_of_text
+
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for all_sequences, lengths in batches:
+            for sequences, length in zip(all_sequences, lengths.to_pylist()):
+                matrix = np.full((len(sequences), length), end_of_text, np.int32)
+                for row, sequence in zip(matrix, sequences.as_py()):
+                    ids = np.frombuffer(sequence, id_type)
+                    row[: len(ids)] = ids
+                rows = pa.ListArray.from_arrays(offsets_of([length] * len(matrix)), matrix.ravel())
+                yield pa.ListArray.from_arrays([0, len(rows)], rows)
+
+    return F.arrow_udf(run, "array<array<int>>")
+
+
+def _plan(sequences: DataFrame, batching: Batching) -> DataFrame:
+    """Place ``sequences`` by their ``n_tokens``, ``token_start`` and ``key``, which is dropped."""
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    bounds = optimal_bounds(histogram, batching.buckets) or [size]
+    bounds = optimal_bounds(histogram, batching.buckets) or [batching.max_tokens]
 
     capacities = [batching.token_budget // bound for bound in bounds]
     members = np.zeros(len(bounds), np.int64)
@@ -164,10 +219,7 @@ def _plan(documents: DataFrame, tokenizer: Tokenizer, batching: Batching) -> Dat
         {"number": F.lit(1)},
     ).withColumn("capacity", of_bucket(capacities))
     return numbered.select(
-        "key",
-        "doc_id",
-        "token_start",
-        "n_tokens",
+        *sequences.drop("key").columns,
         "bucket",
         of_bucket(bounds).alias("padded_length"),
         (of_bucket(first_batches) + F.expr("(number - 1) div capacity")).alias("batch_id"),

@@ -11,7 +11,7 @@ from tallybook.llm import credentials, privacy
 from tallybook.llm.decontamination import flag_contaminated
 from tallybook.llm.language import identify_languages, train_language_model
 from tallybook.llm.main_text import extract_main_text, train_extractor
-from tallybook.llm.packing import Tokenizer, plan_batches
+from tallybook.llm.packing import Tokenizer, batch_slots, padded_batches
 from tallybook.llm.repeats import remove_repeats
 from tallybook.llm.simhash import near_duplicate_groups
 from tallybook.llm.starter_pages import starter_pages
@@ -108,8 +108,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket, batch and slot of every token sequence of the documents."""
-    return plan_batches(table(spark, data_dir, "documents"), Tokenizer())
+    """The bucket, batch, slot and padded token ids of every sequence of the documents."""
+    return batch_slots(padded_batches(table(spark, data_dir, "documents"), Tokenizer()))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+import corpus_pipeline
 from tallybook.llm import queries
 from tallybook.llm.packing import Batching, Tokenizer, optimal_bounds, padded_batches, plan_batches
 from tallybook.llm.rows import whole_text
@@ -54,6 +55,28 @@ def test_the_batches_of_odd_rows_hold_every_token_once(spark, tokenizer):
     assert plan_batches(documents(spark, []), tokenizer).collect() == []
 
 
+def test_the_query_and_the_last_stage_return_the_planned_tokens(spark, tokenizer, tmp_path):
+    corpus = documents(spark, [*odd_rows("🙂 kalo"), *((n, prose(n, n * 3)) for n in range(40))])
+    corpus.write.parquet(str(tmp_path / "documents.parquet"))
+    plan, size = values(plan_batches(corpus, tokenizer)), Batching.max_tokens
+    expected = Counter(
+        (doc_id, at, *ids[at : at + size])
+        for doc_id, ids in corpus.select("doc_id", tokenizer.tokens(whole_text())).collect()
+        for at in range(0, len(ids), size)
+    )
+
+    for packed in (
+        queries.length_bucket_batches(spark, str(tmp_path)).collect(),
+        corpus_pipeline.pack(spark, corpus, str(tmp_path)).collect(),
+    ):
+        assert expected == Counter(
+            (row.doc_id, row.token_start, *row.input_ids[: row.n_tokens]) for row in packed
+        )
+        assert Counter(row[:-1] for row in packed) == Counter(plan)
+        padding = {token for row in packed for token in row.input_ids[row.n_tokens :]}
+        assert padding == {tokenizer.end_of_text}
+
+
 def test_huge_runs_of_one_character_are_tokenised(spark, tokenizer):
     corpus = documents(spark, [(1, " " * 1_100_000 + "x"), (2, "a" * 1_100_000)])
     lengths = corpus.select("doc_id", tokenizer.length(whole_text()))
