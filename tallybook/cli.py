@@ -42,6 +42,7 @@ _OPTIONS = {
     "--archive": {"required": True, "help": "the folder of the archive"},
     "--input": {"required": True, "help": "a folder of text files"},
     "--parquet": {"action": "store_true", "help": "the input is a Parquet table of lines"},
+    "--packed": {"action": "store_true", "help": "put the load files into ZIP archives"},
     "--dry-run": {"action": "store_true", "help": "only record what would change"},
     "--min-order": {"type": int, "help": "the lowest order to look at"},
     "--keep-days": {"type": int, "default": ARCHIVE_DAYS, "help": "%(default)s"},
@@ -99,7 +100,7 @@ class _Commands:
 
     def stage_and_load(self) -> DataFrame:
         """write documents as load files, load those, and update the bills"""
-        return backlog.stage_and_load(self.books, self.lines, self.args.to)
+        return backlog.stage_and_load(self.books, self.lines, self.args.to, self.args.packed)
 
     def repair_receipts(self) -> DataFrame:
         """remove the receipt copies that nobody paid for"""
@@ -223,7 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     add("what", choices=_EXPORTS)
     add("--to", required=True, help="a new folder")
 
-    add = command(_Commands.stage_and_load, "--books", *_INPUT)
+    add = command(_Commands.stage_and_load, "--books", "--packed", *_INPUT)
     add("--to", required=True, help="a new folder for the load files")
 
     add = command(_Commands.convert_notices, *_INPUT)

@@ -15,6 +15,7 @@ from tallybook.operators.documents import read_documents
 from tallybook.operators.routing import route_lines
 from tallybook.plans import backlog, bills, exports
 from tallybook.plans.archive import expire
+from tallybook.queries import loading
 from tallybook.queries.snapshot import new_books, sales, table
 from tallybook.sources.text_files import read_lines
 from tests.support import file_names, files_of, letter, lines_of, multiset, run_sql, values
@@ -225,3 +226,15 @@ def test_retention_rewrites_no_kept_day_and_names_all_that_can_go(spark, archive
     assert "/new/" in kept[-1][1]
     assert expire_and_remove(13) == ([], kept)
     assert expire_and_remove(14)[1] == kept[1:]
+
+
+def test_a_staged_backlog_is_loaded_from_a_few_packs(spark, odd_data, monkeypatch):
+    entries = []
+
+    def read(spark, folder):
+        entries.extend(Path(folder.removeprefix("file:")).rglob("*"))
+        assert all(path.is_file() for path in entries)
+        return read_lines(spark, folder)
+
+    monkeypatch.setattr(backlog, "read_lines", read)
+    assert loading.stage_and_load_run(spark, odd_data).count() > len(entries) > 0

@@ -4,13 +4,14 @@ import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallybook.schemas import BIGINT, FILES, TEXT, schema_of
-from tallybook.sources import drop_folder, storage
+from tallybook.sources import drop_folder, storage, text_files
 from tallybook.sources import table as table_module
 from tallybook.sources.drop_folder import DropFolder, Layout
 from tallybook.sources.scratch import checkpoint, shared_folder
@@ -190,3 +191,22 @@ def test_written_files_read_back_under_their_names_and_in_order(spark, tmp_path)
     ]
     assert len(file_names(tmp_path / "out" / "year")) > 10
     assert os.listdir(tmp_path) == ["out"]
+
+
+def test_packs_hold_the_same_files_in_few_disk_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "PACK_BYTES", 20_000)
+    names = ["..", "../a/b", "_50%+ x:y", "я" * 241, "a.pack.zip", *map(str, range(2000))]
+    texts = {**dict.fromkeys(names, "один\r\n\nдва"), "year": "\n".join(map(str, range(9000)))}
+    loose, packed, unpacked = (tmp_path / name for name in ("loose", "packed", "unpacked"))
+    write_lines(lines_of(spark, texts, step=100), str(loose))
+    write_lines(lines_of(spark, texts, step=100), str(packed), packed=True)
+    assert 8 < len(list(packed.rglob("*"))) < 25
+    assert values(read_lines(spark, str(packed), 90)) == values(read_lines(spark, str(loose), 90))
+
+    def contents(folder):
+        return {path.relative_to(folder): path.read_bytes() for path in folder.rglob("*.txt")}
+
+    for path in packed.iterdir():
+        with ZipFile(path) as pack:
+            pack.extractall(unpacked)
+    assert contents(unpacked) == contents(loose)
