@@ -14,14 +14,26 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.identifiers import article_code
 from tallybook.functions.logic import first_that_applies
-from tallybook.operators.joins import lookup, narrow_to
+from tallybook.operators.joins import lookup, narrow_to, union_all
 from tallybook.operators.sales import POOL, Sales
-from tallybook.reports.name_similarity import MIN_SIMILARITY, learn_lexicon, similar_names
+from tallybook.reports.name_similarity import (
+    MIN_SIMILARITY,
+    learn_lexicon,
+    name_weights,
+    similar_in_small_pools,
+    similar_names,
+)
 from tallybook.session import side_by_side
 from tallybook.sources.scratch import checkpoint, spill
 
+# In a pool with more lines than this, an index of words costs less than looking at all pairs.
+CROWDED_LINES = 1024
+
 _FEATURES = ["similarity", "same_qty", "same_price"]
 _LINE = [*POOL, "item_name", "qty", "price"]
+# What a line can agree in with another: quantity and price, either or nothing. Null stands for any.
+_AGREEMENTS = """array_distinct(transform(sequence(0, 3), which ->
+    struct(if(which < 2, qty, NULL) AS qty, if(which % 2 = 0, price, NULL) AS price)))"""
 
 
 @dataclass(frozen=True)
@@ -112,10 +124,57 @@ def _candidates(
     A name may come with any number of quantities and prices. Agreeing never hurts, so only the
     first line that agrees in both, in either or in nothing is looked up.
     """
-    agreements = F.expr(
-        """explode(array_distinct(transform(sequence(0, 3), which ->
-            struct(if(which < 2, qty, NULL) AS qty, if(which % 2 = 0, price, NULL) AS price))))"""
+    sides = [bill_lines.select(*_LINE, "code"), receipt_lines.select(*_LINE, "code", "item_id")]
+    sizes = union_all(sides).groupBy(POOL).count()
+    crowded, weights = side_by_side(
+        bill_lines.sparkSession,
+        lambda: spill(sizes.where(F.col("count") > CROWDED_LINES)),
+        lambda: spill(name_weights(union_all(sides), lexicon)),
+    )
+    pairs = []
+    if not crowded.isEmpty():
+        within = (lines.join(crowded, POOL, "left_semi") for lines in sides)
+        pairs.append(_pairs_in_crowded_pools(*within, lexicon, min_similarity))
+        sides = [lines.join(crowded, POOL, "left_anti") for lines in sides]
+    weighed = (lines.join(weights, "item_name") for lines in sides)
+    pairs.append(_pairs_in_small_pools(*weighed, min_similarity))
+    return union_all(pairs).selectExpr(
+        *_LINE,
+        "other.item_id",
+        "fiscal_name",
+        "similarity",
+        "int((qty = other.qty) IS TRUE) AS same_qty",
+        "int((price = other.price) IS TRUE) AS same_price",
+        "int(ltrim('0', code) = ltrim('0', other.code)) AS label",
+    )
+
+
+def _pairs_in_small_pools(
+    bill_lines: DataFrame, receipt_lines: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Bill lines, each with an ``other`` line from the receipt, after one shuffle of each side."""
+    billed = bill_lines.repartition(*POOL).dropDuplicates([*_LINE, "code"])
+    receipted = (
+        receipt_lines.repartition(*POOL)
+        .groupBy(*POOL, F.col("item_name").alias("fiscal_name"))
+        .agg(
+            F.first("weights").alias("weights"),
+            F.expr("sort_array(collect_list(struct(item_id, qty, price, code))) AS offers"),
+        )
     )
+    firsts = f"""transform({_AGREEMENTS}, wanted -> get(filter(offers, offer ->
+        (wanted.qty IS NULL OR wanted.qty = offer.qty)
+        AND (wanted.price IS NULL OR wanted.price = offer.price)), 0))"""
+    others = f"if(size(offers) = 1, offers, array_distinct(array_compact({firsts})))"
+    pairs = similar_in_small_pools(billed, receipted, min_similarity)
+    return pairs.withColumn("other", F.explode(F.expr(others))).drop("offers")
+
+
+def _pairs_in_crowded_pools(
+    bill_lines: DataFrame, receipt_lines: DataFrame, lexicon: DataFrame, min_similarity: float
+) -> DataFrame:
+    """Like :func:`_pairs_in_small_pools`, with each pool spread over all tasks."""
+    agreements = F.explode(F.expr(_AGREEMENTS))
     receipts = (
         receipt_lines.withColumn("agreement", agreements)
         .groupBy(*POOL, F.col("item_name").alias("fiscal_name"), "agreement")
@@ -123,23 +182,11 @@ def _candidates(
     )
     wanted = (
         similar_names(bill_lines, receipt_lines, lexicon, min_similarity)
-        .join(bill_lines.select(*_LINE, "code").distinct(), [*POOL, "item_name"])
+        .join(bill_lines.distinct(), [*POOL, "item_name"])
         .withColumn("agreement", agreements)
     )
-    return (
-        lookup(wanted, receipts, *POOL, "fiscal_name", "agreement", how="inner")
-        .drop("agreement")
-        .distinct()
-        .selectExpr(
-            *_LINE,
-            "other.item_id",
-            "fiscal_name",
-            "similarity",
-            "int((qty = other.qty) IS TRUE) AS same_qty",
-            "int((price = other.price) IS TRUE) AS same_price",
-            "int(ltrim('0', code) = ltrim('0', other.code)) AS label",
-        )
-    )
+    pairs = lookup(wanted, receipts, *POOL, "fiscal_name", "agreement", how="inner")
+    return pairs.drop("agreement").distinct()
 
 
 def _fit_log_odds(pairs: DataFrame) -> Column | None:

@@ -77,8 +77,7 @@ def candidate_pairs(
     of their weight, so their first common word comes early in both; only such early words, the
     *probes*, bring names together, and only if enough weight remains from there on both sides.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
+    _require_share(min_similarity)
     least = min_similarity - 0.0006  # similarities are rounded to three places
     names = union_all(
         lines.select(*POOL, "item_name", F.lit(is_billed).alias("is_billed"))
@@ -117,6 +116,49 @@ def candidate_pairs(
     )
 
 
+def name_weights(names: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each ``item_name`` that weighs anything, with the ``weights`` of its meanings by their id."""
+    terms = _weighed_terms(names.select("item_name").distinct(), lexicon).distinct()
+    return (
+        terms.groupBy("item_name", "id")
+        .agg(F.expr("int(sum(weight)) AS weight"))
+        .groupBy("item_name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("id", "weight"))).alias("weights"))
+    )
+
+
+def similar_in_small_pools(
+    billed: DataFrame, receipted: DataFrame, min_similarity: float
+) -> DataFrame:
+    """The rows of one pool whose :func:`name_weights` reach ``min_similarity``, side by side.
+
+    This looks at all pairs of a pool, and in return moves each row once and not once per probe.
+    """
+    _require_share(min_similarity)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        total = "aggregate(map_values(weights), 0, (total, weight) -> total + weight)"
+        terms = F.expr(f"struct(weights, map_keys(weights) AS ids, {total} AS total)")
+        return rows.withColumn(name, terms).drop("weights")
+
+    joint = "(one.total + other.total)"
+    common = """aggregate(array_intersect(one.ids, other.ids), 0,
+        (total, id) -> total + least(one.weights[id], other.weights[id]))"""
+    return (
+        side(billed, "one")
+        .join(side(receipted, "other"), POOL)
+        .where("arrays_overlap(one.ids, other.ids)")
+        .withColumn("similarity", F.expr(f"round({joint} / ({joint} - {common}) - 1, 3)"))
+        .where(F.col("similarity") >= min_similarity)
+        .drop("one", "other")
+    )
+
+
+def _require_share(min_similarity: float) -> None:
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+
+
 def _words(name: str) -> Column:
     """The distinct lower-cased words of a name in their order, without its article code."""
     text = F.lower(F.regexp_replace(name, r"(?U)^\s*+[0-9]+", ""))

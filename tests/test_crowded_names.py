@@ -3,12 +3,13 @@
 import re
 from decimal import Decimal
 from random import Random
+from unittest.mock import Mock
 
 import duckdb
 import pytest
 
 from tallybook import schemas
-from tallybook.reports import name_similarity, nearest_names
+from tallybook.reports import learned_matcher, name_similarity, nearest_names
 from tests.support import arrow_table, frame, values
 
 KINDS = "🔧 valve;time relay;pressure sensor;level sensor;cabinet;power unit;meter;bracket;socket"
@@ -84,3 +85,32 @@ def test_all_similar_names_are_found_among_few_pairs(spark, sides):
         for b, other in receipted.items()
         if (both := one & other) and 5 * weight(both) >= 2 * weight(one | other)
     )
+
+
+def test_small_orders_get_the_same_candidates_without_an_index(spark, monkeypatch):
+    draw, amounts = Random(5), [None, Decimal(1), Decimal(2)]
+    rows = [
+        {
+            "item_id": number,
+            "pool": max(0, draw.randrange(-4, 8)),
+            "shared": False,
+            "item_name": " ".join(draw.sample(SYLLABLES[:6], draw.randint(0, 3))),
+            "qty": draw.choice(amounts),
+            "price": draw.choice(amounts),
+            "code": draw.choice([None, "1", "01", "2"]),
+        }
+        for number in range(600)
+    ]
+    billed, receipted = frame(spark, LINES, rows[:200] * 2), frame(spark, LINES, rows[200:])
+    entries = [("dro", "lun", 0.3), ("lun", "lun", 0.3), ("sem", "sem", 0.0), ("plo", "kri", 0.5)]
+    lexicon = spark.createDataFrame(entries, ["word", "meaning", "weight"])
+    index = Mock(wraps=name_similarity.similar_names)
+    monkeypatch.setattr(learned_matcher, "similar_names", index)
+
+    direct = values(learned_matcher._candidates(billed, receipted, lexicon, 0.4))
+    assert len(direct) > 1000
+    index.assert_not_called()
+    for limit, indexed_pools in [(200, {0}), (0, set(range(8)))]:
+        monkeypatch.setattr(learned_matcher, "CROWDED_LINES", limit)
+        assert values(learned_matcher._candidates(billed, receipted, lexicon, 0.4)) == direct
+        assert set(values(index.call_args.args[0], "pool")) == indexed_pools
