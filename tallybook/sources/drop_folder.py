@@ -35,6 +35,11 @@ _FITS_A_FILE = r"""file_name NOT RLIKE r'[/\x00]|^\.{0,2}\z' AND octet_length(fi
     AND year(received_at) BETWEEN 1970 AND 2037"""
 
 
+def sub_folder_name(number: int) -> str:
+    """The name of one of the ``SUB_FOLDERS`` over which a delivery of loose files is spread."""
+    return f"{number:02x}"
+
+
 class Layout(Enum):
     """How a delivery is put into the folder. The jobs treat both alike."""
 
@@ -85,7 +90,7 @@ class DropFolder:
         _, root = task_path(self.spark, self.path)
 
         def write(sub_folder: int, name: str, content: bytes, received_at: datetime) -> None:
-            os.makedirs(folder := f"{root}/{sub_folder:02x}", exist_ok=True)
+            os.makedirs(folder := f"{root}/{sub_folder_name(sub_folder)}", exist_ok=True)
             with open(f"{folder}/{name}", "wb") as file:
                 file.write(content)
             nanoseconds = 1000 * ((received_at - datetime(1970, 1, 1)) // timedelta(microseconds=1))

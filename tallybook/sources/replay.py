@@ -1,14 +1,15 @@
 """Feed stored data through the live jobs again, for backfills and rehearsals."""
 
+import shutil
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.sources.drop_folder import DropFolder, Layout
+from tallybook.sources.drop_folder import SUB_FOLDERS, DropFolder, Layout, sub_folder_name
 from tallybook.sources.scratch import temporary_folder
-from tallybook.sources.storage import make_folder, move
+from tallybook.sources.storage import for_each_row, make_folder, move, task_path
 
 
 @contextmanager
@@ -17,11 +18,22 @@ def dropped(files: DataFrame) -> Iterator[DropFolder]:
 
     They are real files, however many, unless the shared folder can't record when each came.
     """
-    with temporary_folder(files.sparkSession, "drop") as folder:
-        drop = DropFolder(files.sparkSession, folder)
+    spark = files.sparkSession
+    with temporary_folder(spark, "drop") as folder:
+        drop = DropFolder(spark, folder)
         drop.deliver(files, Layout.LOOSE if drop.is_mounted() else Layout.BUNDLED)
         yield drop
 
+        # Removing the delivered files one after another would take longer than loading them, so
+        # tasks share the sub-folders made above. Whatever they miss goes with the folder itself.
+        _, root = task_path(spark, folder)
+
+        def remove(number: int) -> None:
+            shutil.rmtree(f"{root}/{sub_folder_name(number)}", ignore_errors=True)
+
+        if drop.is_mounted():
+            for_each_row(spark.range(SUB_FOLDERS), remove)
+
 
 class Feed:
     """A whole table as a file stream that receives it in a number of deliveries.

@@ -1,6 +1,7 @@
 """Tables, drop folders and text files."""
 
 import os
+from contextlib import nullcontext
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallybook.schemas import BIGINT, FILES, TEXT, schema_of
-from tallybook.sources import drop_folder, storage, text_files
+from tallybook.sources import drop_folder, replay, storage, text_files
 from tallybook.sources import table as table_module
 from tallybook.sources.drop_folder import DropFolder, Layout
 from tallybook.sources.scratch import checkpoint, shared_folder
@@ -210,3 +211,10 @@ def test_packs_hold_the_same_files_in_few_disk_entries(spark, tmp_path, monkeypa
         with ZipFile(path) as pack:
             pack.extractall(unpacked)
     assert contents(unpacked) == contents(loose)
+
+
+def test_tasks_remove_a_replayed_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "temporary_folder", lambda *_: nullcontext(str(tmp_path)))
+    with replay.dropped(files_of(spark, dict.fromkeys("abcdef", "text"))) as drop:
+        assert file_names(drop.path) == list("abcdef")
+    assert os.listdir(tmp_path) == []
