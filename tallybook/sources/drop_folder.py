@@ -1,16 +1,19 @@
 """The folder into which the mail system drops attachments."""
 
+import io
 import os
+from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from enum import Enum, auto
 
+import pyarrow as pa
 from pyarrow.fs import FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.schemas import BIGINT, BOOLEAN, FILES, TEXT, schema_of
+from tallybook.schemas import BIGINT, BINARY, BOOLEAN, FILES, TEXT, schema_of
 from tallybook.session import side_by_side
 from tallybook.sources.storage import (
     for_each_row,
@@ -30,6 +33,7 @@ SUB_FOLDERS = 64
 _SCANNED = schema_of(FILES, origin=TEXT, size=BIGINT, unreadable=BOOLEAN)
 _IS_BUNDLED = f"origin LIKE '{BUNDLES}/%'"
 _READ_ATTEMPTS = 3
+_FILES_AT_ONCE = 128
 # What a file can't be called, and the times that every file system can record.
 _FITS_A_FILE = r"""file_name NOT RLIKE r'[/\x00]|^\.{0,2}\z' AND octet_length(file_name) < 256
     AND year(received_at) BETWEEN 1970 AND 2037"""
@@ -151,22 +155,31 @@ class DropFolder:
 
     def _loose(self, wanted: Column) -> DataFrame:
         file_system, root = required_task_path(self.spark, self.path)
+        is_mounted = self.is_mounted()
+
+        def open_file(path: str):
+            return io.FileIO(path) if is_mounted else file_system.open_input_file(path)
 
         def fetch(origin: str) -> bytes | None:
             for _ in range(_READ_ATTEMPTS):
-                with suppress(OSError), file_system.open_input_file(f"{root}/{origin}") as file:
+                with suppress(OSError), open_file(f"{root}/{origin}") as file:
                     return file.read()
             return None
 
-        def read(name: str, received_at, origin: str | None, size: int, is_wanted: bool) -> list:
-            content = fetch(origin) if origin and is_wanted else None
-            unreadable = origin is None or is_wanted and content is None
-            return [(name, received_at, content, origin, size, unreadable)]
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, len(batch), _FILES_AT_ONCE):
+                    files = batch.slice(start, _FILES_AT_ONCE)
+                    contents = [origin and fetch(origin) for origin in files["opened"].to_pylist()]
+                    yield files.append_column("content", pa.array(contents, pa.binary()))
 
         listed = (
             list_files(self.spark, self.path)
             .where(f"({_IS_BUNDLED}) IS NOT TRUE")
             .withColumn("file_name", F.expr("substring_index(nvl(origin, '(not UTF-8)'), '/', -1)"))
-            .select("file_name", "modified_at", "origin", "size", wanted.alias("is_wanted"))
+            .withColumn("opened", F.when(wanted, F.col("origin")))
+            .selectExpr("file_name", "modified_at AS received_at", "origin", "size", "opened")
         )
-        return map_rows(listed, read, _SCANNED, batch_rows=128)
+        unreadable = F.expr("origin IS NULL OR opened IS NOT NULL AND content IS NULL")
+        files = listed.mapInArrow(read, schema_of(listed.schema, content=BINARY))
+        return files.withColumn("unreadable", unreadable).select(_SCANNED.names)

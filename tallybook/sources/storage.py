@@ -96,7 +96,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """Every file below ``path``: its ``origin`` within it, ``size`` and ``modified_at`` in UTC.
 
     Unlike Spark's file sources, this passes over no name and no empty file. One task lists the
-    folder itself, and all tasks share its sub-folders. A name that isn't UTF-8 is null.
+    folder itself, and all tasks share its sub-folders evenly. A name that isn't UTF-8 is null.
     """
     file_system, root = required_task_path(spark, path)
 
@@ -117,7 +117,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
     top = map_rows(spark.range(1, numPartitions=1), lambda _: entries(root, False), LISTING)
     tasks = spark.sparkContext.defaultParallelism
-    return map_rows(top.repartition(tasks, "origin"), expanded, LISTING)
+    return map_rows(top.repartition(tasks), expanded, LISTING)
 
 
 def map_rows(

@@ -218,3 +218,11 @@ def test_tasks_remove_a_replayed_delivery(spark, tmp_path, monkeypatch):
     with replay.dropped(files_of(spark, dict.fromkeys("abcdef", "text"))) as drop:
         assert file_names(drop.path) == list("abcdef")
     assert os.listdir(tmp_path) == []
+
+
+def test_every_task_of_a_scan_gets_as_many_sub_folders(spark, drop):
+    tasks = spark.sparkContext.defaultParallelism
+    for number in range(2 * tasks):
+        (folder := Path(drop.path, str(number))).mkdir()
+        put_files(folder, {f"file {number}": "text"})
+    assert values(drop.scan().groupBy(F.spark_partition_id()).count(), "count") == [2] * tasks
