@@ -5,8 +5,9 @@ import os
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
-from datetime import datetime, timedelta
 from enum import Enum, auto
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileType, LocalFileSystem
@@ -17,6 +18,7 @@ from tallybook.schemas import BIGINT, BINARY, BOOLEAN, FILES, TEXT, schema_of
 from tallybook.session import side_by_side
 from tallybook.sources.storage import (
     for_each_row,
+    for_each_task,
     list_files,
     make_folder,
     map_rows,
@@ -37,6 +39,9 @@ _FILES_AT_ONCE = 128
 # What a file can't be called, and the times that every file system can record.
 _FITS_A_FILE = r"""file_name NOT RLIKE r'[/\x00]|^\.{0,2}\z' AND octet_length(file_name) < 256
     AND year(received_at) BETWEEN 1970 AND 2037"""
+# Counted from the parts of the time, on which the session's zone has no bearing.
+_RECEIVED_NANOSECONDS = """bigint(1000000000 * extract(SECOND FROM received_at)) + 60000000000
+    * (1440 * unix_date(date(received_at)) + 60 * hour(received_at) + minute(received_at))"""
 
 
 def sub_folder_name(number: int) -> str:
@@ -93,18 +98,27 @@ class DropFolder:
         make_folder(self.spark, self.path)
         _, root = task_path(self.spark, self.path)
 
-        def write(sub_folder: int, name: str, content: bytes, received_at: datetime) -> None:
-            os.makedirs(folder := f"{root}/{sub_folder_name(sub_folder)}", exist_ok=True)
-            with open(f"{folder}/{name}", "wb") as file:
-                file.write(content)
-            nanoseconds = 1000 * ((received_at - datetime(1970, 1, 1)) // timedelta(microseconds=1))
-            os.utime(file.name, ns=(nanoseconds, nanoseconds))
-
-        sub_folder = F.pmod(F.xxhash64("file_name"), F.lit(SUB_FOLDERS)).alias("sub_folder")
-        loose = files.where(_FITS_A_FILE).select(sub_folder, "file_name", "content", "received_at")
+        def write(rows: Iterator[tuple]) -> None:
+            for sub_folder, own_files in groupby(rows, itemgetter(0)):
+                os.makedirs(folder := f"{root}/{sub_folder_name(sub_folder)}", exist_ok=True)
+                for _, name, content, nanoseconds in own_files:
+                    with io.FileIO(f"{folder}/{name}", "w") as file:
+                        while content:
+                            content = content[file.write(content) :]
+                    os.utime(file.name, ns=(nanoseconds, nanoseconds))
+
+        loose = files.where(_FITS_A_FILE).selectExpr(
+            f"int(pmod(xxhash64(file_name), {SUB_FOLDERS})) AS sub_folder",
+            "file_name",
+            "content",
+            f"{_RECEIVED_NANOSECONDS} AS nanoseconds",
+        )
+        # Each task gets as many sub-folders, and fills them one after another.
+        tasks = min(self.spark.sparkContext.defaultParallelism, SUB_FOLDERS)
+        loose = loose.repartitionById(tasks, F.col("sub_folder")).sortWithinPartitions("sub_folder")
         side_by_side(
             self.spark,
-            lambda: for_each_row(loose.hint("rebalance", "sub_folder"), write),
+            lambda: for_each_task(loose, write),
             lambda: self._add_bundles(files.where(f"NOT ({_FITS_A_FILE})")),
         )
 

@@ -3,8 +3,10 @@
 import os
 from contextlib import nullcontext
 from datetime import datetime
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from zipfile import ZipFile
 
 import pytest
@@ -226,3 +228,13 @@ def test_every_task_of_a_scan_gets_as_many_sub_folders(spark, drop):
         (folder := Path(drop.path, str(number))).mkdir()
         put_files(folder, {f"file {number}": "text"})
     assert values(drop.scan().groupBy(F.spark_partition_id()).count(), "count") == [2] * tasks
+
+
+def test_a_delivery_fills_each_sub_folder_in_one_go(spark, drop, monkeypatch):
+    monkeypatch.setattr(drop_folder, "for_each_task", writer := Mock(wraps=storage.for_each_task))
+    arrival = "TIMESTAMP_NTZ'2037-12-31 23:59:59.999999' - make_dt_interval(int(id), 0, 0, id / 7)"
+    files = spark.range(2000).selectExpr("string(id)", arrival, "X'41'").toDF(*FILES.names)
+    drop.deliver(files)
+    visits = groupby(row.sub_folder for row in writer.call_args.args[0].collect())
+    assert len(list(visits)) == drop_folder.SUB_FOLDERS
+    assert values(drop.scan(), *FILES.names) == values(files)
