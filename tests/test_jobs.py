@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest.mock import Mock
@@ -17,6 +18,7 @@ from tallybook.plans import backlog, bills, exports
 from tallybook.plans.archive import expire
 from tallybook.queries import loading
 from tallybook.queries.snapshot import new_books, sales, table
+from tallybook.sources import replay
 from tallybook.sources.text_files import read_lines
 from tests.support import file_names, files_of, letter, lines_of, multiset, run_sql, values
 
@@ -228,6 +230,13 @@ def test_retention_rewrites_no_kept_day_and_names_all_that_can_go(spark, archive
     assert expire_and_remove(14)[1] == kept[1:]
 
 
+@pytest.mark.parametrize("query", [loading.refund_registry_load])
+def test_tasks_clear_the_delivery_of_a_registry_load(spark, odd_data, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(replay, "temporary_folder", lambda *_: nullcontext(str(tmp_path)))
+    assert not query(spark, odd_data).where("source_file IS NOT NULL").isEmpty()
+    assert file_names(tmp_path) == []
+
+
 def test_a_staged_backlog_is_loaded_from_a_few_packs(spark, odd_data, monkeypatch):
     entries = []
 
