@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from tallybook.schemas import BIGINT, BINARY, BOOLEAN, FILES, TEXT, schema_of
 from tallybook.session import side_by_side
 from tallybook.sources.storage import (
-    for_each_row,
     for_each_task,
     list_files,
     make_folder,
@@ -135,15 +135,17 @@ class DropFolder:
         file_system, root = task_path(self.spark, self.path)
         _, target_root = task_path(self.spark, destination)
 
-        def move_in_task(origin: str) -> None:
-            paths = [f"{root}/{origin}", f"{target_root}/{origin}"]
-            source, target = file_system.get_file_info(paths)
-            if source.is_file and target.type == FileType.NotFound:
-                file_system.create_dir(os.path.dirname(paths[1]))
-                file_system.move(*paths)
+        def move_in_task(origins: Iterator[tuple[str]]) -> None:
+            make_once = cache(file_system.create_dir)
+            for (origin,) in origins:
+                paths = [f"{root}/{origin}", f"{target_root}/{origin}"]
+                source, target = file_system.get_file_info(paths)
+                if source.is_file and target.type == FileType.NotFound:
+                    make_once(os.path.dirname(paths[1]))
+                    file_system.move(*paths)
 
         if file_system is not None:
-            for_each_row(files.where(f"NOT {_IS_BUNDLED}").select("origin"), move_in_task)
+            for_each_task(files.where(f"NOT {_IS_BUNDLED}").select("origin"), move_in_task)
         if names_in(self.spark, f"{self.path}/{BUNDLES}"):
             self._move_bundles(files.where(_IS_BUNDLED).select("origin", "file_name"), destination)
 

@@ -238,3 +238,14 @@ def test_a_delivery_fills_each_sub_folder_in_one_go(spark, drop, monkeypatch):
     visits = groupby(row.sub_folder for row in writer.call_args.args[0].collect())
     assert len(list(visits)) == drop_folder.SUB_FOLDERS
     assert values(drop.scan(), *FILES.names) == values(files)
+
+
+def test_moving_out_makes_each_folder_once(spark, drop, tmp_path, monkeypatch):
+    put_files(drop.path, dict.fromkeys("abc", "text"))
+    files = checkpoint(drop.scan())
+    file_system = Mock(wraps=storage.task_path(spark, drop.path)[0])
+    monkeypatch.setattr(drop_folder, "task_path", lambda _, path: (file_system, path))
+    monkeypatch.setattr(drop_folder, "for_each_task", lambda rows, action: action(rows.collect()))
+    drop.move_out(files, str(tmp_path / "handled"))
+    file_system.create_dir.assert_called_once()
+    assert file_names(tmp_path / "handled") == list("abc")
