@@ -230,7 +230,7 @@ def test_retention_rewrites_no_kept_day_and_names_all_that_can_go(spark, archive
     assert expire_and_remove(14)[1] == kept[1:]
 
 
-@pytest.mark.parametrize("query", [loading.refund_registry_load])
+@pytest.mark.parametrize("query", [loading.refund_registry_load, loading.payment_registry_load])
 def test_tasks_clear_the_delivery_of_a_registry_load(spark, odd_data, tmp_path, monkeypatch, query):
     monkeypatch.setattr(replay, "temporary_folder", lambda *_: nullcontext(str(tmp_path)))
     assert not query(spark, odd_data).where("source_file IS NOT NULL").isEmpty()
