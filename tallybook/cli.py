@@ -138,12 +138,12 @@ class _Commands:
 
     def export(self) -> DataFrame:
         """write registries as staged load files"""
-        return _EXPORTS[self.args.what](self.lines, self.args.to, self.provider)
+        return _EXPORTS[self.args.what](self.lines, self.args.to, self.provider, self.args.packed)
 
     def convert_notices(self) -> DataFrame:
         """write notice letters as staged headers and items"""
         folders = self.args.headers, self.args.items
-        return exports.convert_notices(self.lines, *folders, self.provider)
+        return exports.convert_notices(self.lines, *folders, self.provider, self.args.packed)
 
     def expire(self) -> DataFrame:
         """take old documents out of the archive"""
@@ -220,14 +220,14 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_Commands.decode, "--drop")
     add("--to", required=True, help="a new folder")
 
-    add = command(_Commands.export, *_INPUT)
+    add = command(_Commands.export, "--packed", *_INPUT)
     add("what", choices=_EXPORTS)
     add("--to", required=True, help="a new folder")
 
     add = command(_Commands.stage_and_load, "--books", "--packed", *_INPUT)
     add("--to", required=True, help="a new folder for the load files")
 
-    add = command(_Commands.convert_notices, *_INPUT)
+    add = command(_Commands.convert_notices, "--packed", *_INPUT)
     add("--headers", required=True, help="a new folder")
     add("--items", required=True, help="a new folder, or the same")
 

@@ -62,17 +62,17 @@ def staged_items_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_payments_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the backlog's payment registries as staged files; returns their lines."""
     lines = table(spark, data_dir, "document_lines")
-    return exports.export_payments(lines, new_folder(spark, "staged-payments"))
+    return exports.export_payments(lines, new_folder(spark, "staged-payments"), packed=True)
 
 
 def staged_refunds_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the backlog's refund registries as staged files; returns their lines."""
     lines = table(spark, data_dir, "document_lines")
-    return exports.export_refunds(lines, new_folder(spark, "staged-refunds"))
+    return exports.export_refunds(lines, new_folder(spark, "staged-refunds"), packed=True)
 
 
 def notice_file_convert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the backlog's letters as staged headers and items; returns their lines."""
     lines, folder = table(spark, data_dir, "document_lines"), new_folder(spark, "staged-notices")
-    converted = exports.convert_notices(lines, f"{folder}/notices", f"{folder}/items")
+    converted = exports.convert_notices(lines, f"{folder}/notices", f"{folder}/items", packed=True)
     return converted.drop("staged_name")

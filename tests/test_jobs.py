@@ -16,7 +16,7 @@ from tallybook.operators.documents import read_documents
 from tallybook.operators.routing import route_lines
 from tallybook.plans import backlog, bills, exports
 from tallybook.plans.archive import expire
-from tallybook.queries import loading
+from tallybook.queries import loading, parsing
 from tallybook.queries.snapshot import new_books, sales, table
 from tallybook.sources import replay
 from tallybook.sources.text_files import read_lines
@@ -247,3 +247,16 @@ def test_a_staged_backlog_is_loaded_from_a_few_packs(spark, odd_data, monkeypatc
 
     monkeypatch.setattr(backlog, "read_lines", read)
     assert loading.stage_and_load_run(spark, odd_data).count() > len(entries) > 0
+
+
+def test_many_letters_are_converted_into_a_few_packs(spark, tmp_path, monkeypatch):
+    letters = {f"{n:03}": letter(n, n, n, "8 Щуп 1*1 руб.") for n in range(300)}
+    lines_of(spark, letters).write.parquet(str(tmp_path / "document_lines.parquet"))
+    monkeypatch.setattr(parsing, "new_folder", lambda *_: str(tmp_path))
+    converted = parsing.notice_file_convert(spark, str(tmp_path))
+    for kind in ("notices", "items"):
+        assert len(list((tmp_path / kind).rglob("*"))) <= 8
+        own = values(converted.where(F.col("kind") == kind), "file_name", "staged_line")
+        written = values(read_lines(spark, str(tmp_path / kind)), "file_name", "line")
+        assert written == [(f"{name}-{kind}.csv", line) for name, line in own]
+        assert len(written) == len(letters)
