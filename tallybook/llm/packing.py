@@ -20,7 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.llm.rows import offsets_of, row_key, text_function, whole_text
@@ -28,8 +28,14 @@ from tallybook.operators.scans import running_totals
 from tallybook.sources.scratch import spill
 
 # How byte-level BPE vocabularies split a text before merging. White space is taken in bounded runs,
-# as a million blanks at once would overflow the matcher's stack.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,4096}(?!\S)|\s"
+# as a million blanks at once would overflow the matcher's stack. The choices without a look-ahead
+# form one group, which the matcher tries in one step.
+SPLIT_PATTERN = (
+    r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s{1,4096}(?!\S)|\s"
+)
+
+# About so many batches are filled together.
+BATCHES_PER_RUN = 8
 
 
 class Tokenizer:
@@ -103,7 +109,7 @@ def plan_batches(
         .selectExpr("*", f"explode(sequence(0, int(length) - 1, {size})) AS token_start")
         .withColumn("n_tokens", F.expr(f"int(least(length - token_start, {size}))"))
     )
-    return _plan(sequences.drop("length"), batching)
+    return _plan(sequences.drop("length"), _Buckets(sequences, batching)).drop("key")
 
 
 def padded_batches(
@@ -112,7 +118,8 @@ def padded_batches(
     """The planned batches themselves, each with its ``batch_id``, ``bucket`` and ``input_ids``.
 
     ``input_ids`` is a matrix with a row per slot, padded with the end-of-text token. ``doc_ids``,
-    ``lengths`` and ``token_starts`` describe its rows. Each text is tokenised once.
+    ``lengths`` and ``token_starts`` describe its rows. Each text is tokenised once, and its ids are
+    shuffled once.
     """
     size = batching.max_tokens
     runs = F.posexplode(tokenizer.sequences(whole_text(), size)).alias("run", "ids")
@@ -129,9 +136,8 @@ def padded_batches(
     )
     slot = F.struct("slot", "doc_id", "token_start", "n_tokens", "ids")
     return (
-        _plan(sequences.drop("ids"), batching)
-        .join(sequences.select("sequence_id", "ids"), "sequence_id")
-        .groupBy("batch_id", "bucket", "padded_length")
+        _deal(sequences, _Buckets(sequences, batching))
+        .groupBy("first_batch", "batch_id", "bucket", "padded_length")
         .agg(F.sort_array(F.collect_list(slot)).alias("slots"))
         .select(
             "batch_id",
@@ -197,31 +203,75 @@ def _pad(tokenizer: Tokenizer):
     return F.arrow_udf(run, "array<array<int>>")
 
 
-def _plan(sequences: DataFrame, batching: Batching) -> DataFrame:
-    """Place ``sequences`` by their ``n_tokens``, ``token_start`` and ``key``, which is dropped."""
-    histogram = dict(sequences.groupBy("n_tokens").count().collect())
-    bounds = optimal_bounds(histogram, batching.buckets) or [batching.max_tokens]
+class _Buckets:
+    """The best buckets for some sequences. All but ``index`` look up the column ``bucket``."""
+
+    def __init__(self, sequences: DataFrame, batching: Batching) -> None:
+        histogram = dict(sequences.groupBy("n_tokens").count().collect())
+        bounds = optimal_bounds(histogram, batching.buckets) or [batching.max_tokens]
+
+        capacities = [batching.token_budget // bound for bound in bounds]
+        members = np.zeros(len(bounds), np.int64)
+        np.add.at(members, np.searchsorted(bounds, list(histogram)), list(histogram.values()))
+        batches = (-(-members // capacities)).tolist()
+
+        self.index = F.size(F.filter(F.lit(bounds), lambda bound: bound < F.col("n_tokens")))
+        self.bound, self.capacity, self.batches, self.first_batch = (
+            F.lit(values)[F.col("bucket")]
+            for values in (bounds, capacities, batches, [0, *accumulate(batches)])
+        )
+
+    def place(self, first_batch: Column, number: Column) -> dict[str, Column]:
+        """Where a sequence goes that is ``number``, counted from 1 in ``first_batch``."""
+        return {
+            "padded_length": self.bound,
+            "batch_id": first_batch + F.call_function("div", number - 1, self.capacity),
+            "slot": ((number - 1) % self.capacity).cast("int"),
+        }
 
-    capacities = [batching.token_budget // bound for bound in bounds]
-    members = np.zeros(len(bounds), np.int64)
-    np.add.at(members, np.searchsorted(bounds, list(histogram)), list(histogram.values()))
-    first_batches = [0, *accumulate((-(-members // capacities)).tolist())]
 
-    def of_bucket(values: list[int]) -> Column:
-        return F.lit(values)[F.col("bucket")]
+def _order() -> list[Column | str]:
+    """The hash mixes sources, and keeps copies of a text out of each other's batches."""
+    return [F.xxhash64("key", "token_start"), "key", "token_start"]
 
-    bucket = F.size(F.filter(F.lit(bounds), lambda bound: bound < F.col("n_tokens")))
+
+def _plan(sequences: DataFrame, buckets: _Buckets, *tie_breaks: str) -> DataFrame:
+    """Place ``sequences`` by their ``n_tokens``, ``token_start`` and ``key``."""
     numbered = running_totals(
-        sequences.withColumn("bucket", bucket),
+        sequences.withColumn("bucket", buckets.index),
         ["bucket"],
-        # The hash mixes sources, and keeps copies of a text out of each other's batches.
-        [F.xxhash64("key", "token_start"), "key", "token_start"],
+        [*_order(), *tie_breaks],
         {"number": F.lit(1)},
-    ).withColumn("capacity", of_bucket(capacities))
-    return numbered.select(
-        *sequences.drop("key").columns,
-        "bucket",
-        of_bucket(bounds).alias("padded_length"),
-        (of_bucket(first_batches) + F.expr("(number - 1) div capacity")).alias("batch_id"),
-        F.expr("int((number - 1) % capacity)").alias("slot"),
+    )
+    return numbered.withColumns(buckets.place(buckets.first_batch, F.col("number"))).drop("number")
+
+
+def _deal(sequences: DataFrame, buckets: _Buckets) -> DataFrame:
+    """``sequences`` with their places, partitioned into runs of whole batches by ``first_batch``.
+
+    Joining the plan to the ids would shuffle them once more. Instead each bucket is cut into
+    stretches of the hash, and the plan only tells where the first batch of a stretch ends and its
+    last one begins. These two may be shared with other stretches, so each is a run of its own.
+    """
+    stretches = F.ceil(buckets.batches / BATCHES_PER_RUN)
+    stretch = F.shiftright(F.shiftright(_order()[0], 32) * stretches, 32)
+    sequences = sequences.withColumn("bucket", buckets.index).withColumn("stretch", stretch)
+    turn = F.struct(*_order(), "sequence_id")
+    backwards = F.struct(F.negative("batch_id"), turn.alias("turn"), "batch_id")
+    ends = (
+        _plan(sequences.drop("ids"), buckets, "sequence_id")
+        .groupBy("bucket", "stretch")
+        .agg(F.max(backwards).alias("head"), F.min(backwards).alias("tail"))
+    )
+    first_batch = (
+        F.when(turn <= F.col("head.turn"), F.col("head.batch_id"))
+        .when(turn >= F.col("tail.turn"), F.col("tail.batch_id"))
+        .otherwise(F.col("head.batch_id") + 1)
+    )
+    in_run = Window.partitionBy("first_batch").orderBy(*_order(), "sequence_id")
+    return (
+        sequences.join(F.broadcast(ends), ["bucket", "stretch"])
+        .select(*sequences.columns, first_batch.alias("first_batch"))
+        .withColumn("number", F.row_number().over(in_run))
+        .withColumns(buckets.place(F.col("first_batch"), F.col("number")))
     )

@@ -7,11 +7,11 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from tallybook.llm import queries
+from tallybook.llm import packing, queries
 from tallybook.llm.packing import Batching, Tokenizer, optimal_bounds, padded_batches, plan_batches
 from tallybook.llm.rows import whole_text
 from tests.llm.corpus import documents, odd_rows, prose
-from tests.support import values
+from tests.support import final_plan, values
 
 SMALL = Batching(max_tokens=256, buckets=3, token_budget=600)
 
@@ -97,3 +97,16 @@ def test_only_the_last_batch_of_a_bucket_has_room(spark, medium_data):
     for (batch_id, length), size in sizes.items():
         assert size == Batching.token_budget // length or (batch_id + 1, length) not in sizes
     assert sum(row.padded_length for row in plan) < 1.1 * sum(row.n_tokens for row in plan)
+
+
+@pytest.mark.parametrize("batches_per_run", [0.25, 3, 1000])
+def test_the_ids_reach_their_planned_slots_in_one_shuffle(
+    spark, tokenizer, monkeypatch, batches_per_run
+):
+    monkeypatch.setattr(packing, "BATCHES_PER_RUN", batches_per_run)
+    rows = [(n, prose(n, n % 90)) for n in range(300)] + [(None, prose(1, 40))] * 50
+    corpus = documents(spark, rows)
+    batches = padded_batches(corpus, tokenizer, SMALL)
+    assert final_plan(batches).split("BroadcastHashJoin [bucket")[0].count("Exchange") == 1
+    placed = packing.batch_slots(batches).drop("input_ids")
+    assert values(placed) == values(plan_batches(corpus, tokenizer, SMALL))
