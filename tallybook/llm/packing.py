@@ -152,7 +152,9 @@ def padded_batches(
 
 def batch_slots(batches: DataFrame) -> DataFrame:
     """:func:`padded_batches` by slot: the rows of :func:`plan_batches`, with ``input_ids``."""
-    slots = batches.select("*", F.posexplode("input_ids").alias("slot", "ids"))
+    # No batch is empty. For an inner explode Spark would test that by padding each batch twice,
+    # which takes a second Python worker per core, and those stay in the executor's memory.
+    slots = batches.select("*", F.posexplode_outer("input_ids").alias("slot", "ids"))
     return slots.selectExpr(
         "doc_ids[slot] AS doc_id",
         "token_starts[slot] AS token_start",

@@ -110,3 +110,10 @@ def test_the_ids_reach_their_planned_slots_in_one_shuffle(
     assert final_plan(batches).split("BroadcastHashJoin [bucket")[0].count("Exchange") == 1
     placed = packing.batch_slots(batches).drop("input_ids")
     assert values(placed) == values(plan_batches(corpus, tokenizer, SMALL))
+
+
+def test_a_task_pads_its_batches_once_in_one_python_worker(spark, tokenizer):
+    corpus = documents(spark, [(1, prose(1, 400)), (2, ""), (3, None)])
+    slots = packing.batch_slots(padded_batches(corpus, tokenizer, SMALL))
+    assert final_plan(slots).count("ArrowEvalPython") == 1
+    assert values(slots.drop("input_ids")) == values(plan_batches(corpus, tokenizer, SMALL))
