@@ -31,9 +31,9 @@ class Archive:
     def disposable(self, now: datetime, keep_days: int = ARCHIVE_DAYS) -> DataFrame:
         """Each ``path`` that the archive needs no more once :func:`expire` has run.
 
-        These are the superseded folders of ``documents`` and the expired originals; a bundle's age
-        counts from when it was written. Removing them, which is left to the caller, frees their
-        storage and leaves nothing of an expired document in the archive.
+        These are the superseded folders of ``documents`` and the expired originals; the age of a
+        bundle or pack counts from when it was written. Removing them, which is left to the caller,
+        frees their storage and leaves nothing of an expired document in the archive.
         """
         paths = superseded_paths(self.documents)
         if not exists(self.spark, self.originals()):

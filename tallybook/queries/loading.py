@@ -20,7 +20,7 @@ from tallybook.sources.scratch import new_folder, short_lived, temporary_folder
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bills after a daily run over the inbox, and which of them it linked and promoted."""
     books = new_books(spark, data_dir)
-    with dropped(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files"), packed=True) as drop:
         daily.run_daily(books, drop, new_archive(spark))
     return bills.bills_with_history(books)
 
@@ -38,7 +38,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the rows added to each table per id, and the bills that differ from the snapshot's.
     """
     root, archive = new_folder(spark, "books"), new_folder(spark, "archive")
-    with dropped(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files"), packed=True) as drop:
         for until in (daily.Stage.PAYMENTS_AND_NOTICES_STORED, daily.Stage.FINISHED):
             daily.run_daily(open_books(spark, data_dir, root), drop, Archive(spark, archive), until)
 
@@ -80,7 +80,7 @@ def payment_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refund register after loading the inbox's refund registries."""
     books = new_books(spark, data_dir)
-    with dropped(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files"), packed=True) as drop:
         daily.load_refund_registries(books, drop)
     return books.refund_register.read()
 
@@ -88,7 +88,7 @@ def refund_registry_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notices after loading the inbox's letters."""
     books = new_books(spark, data_dir)
-    with dropped(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files"), packed=True) as drop:
         daily.load_notices(books, drop)
     return books.notices.read()
 
@@ -96,7 +96,7 @@ def notice_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_item_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt lines that loading the inbox's letters adds, and where each came from."""
     books = new_books(spark, data_dir)
-    with dropped(table(spark, data_dir, "inbox_files")) as drop:
+    with dropped(table(spark, data_dir, "inbox_files"), packed=True) as drop:
         daily.load_notices(books, drop)
     added = books.notice_items.changes().withColumnRenamed("source_file", "file_name")
     return added.select("file_name", "line_no", *schemas.NOTICE_ITEMS.names)

@@ -2,7 +2,8 @@
 
 import io
 import os
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -11,14 +12,17 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileType, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.schemas import BIGINT, BINARY, BOOLEAN, FILES, TEXT, schema_of
 from tallybook.session import side_by_side
+from tallybook.sources.packs import Member, pack_files, unpack_files
 from tallybook.sources.storage import (
+    for_each_row,
     for_each_task,
+    is_folder,
     list_files,
     make_folder,
     map_rows,
@@ -30,10 +34,13 @@ from tallybook.sources.storage import (
 )
 
 BUNDLES = "bundles"
+PACKS = "packs"
 SUB_FOLDERS = 64
 
 _SCANNED = schema_of(FILES, origin=TEXT, size=BIGINT, unreadable=BOOLEAN)
 _IS_BUNDLED = f"origin LIKE '{BUNDLES}/%'"
+_IS_PACKED = f"origin LIKE '{PACKS}/%.zip'"
+_IS_LOOSE = f"({_IS_BUNDLED} OR {_IS_PACKED}) IS NOT TRUE"
 _READ_ATTEMPTS = 3
 _FILES_AT_ONCE = 128
 # What a file can't be called, and the times that every file system can record.
@@ -45,7 +52,7 @@ _RECEIVED_NANOSECONDS = """bigint(1000000000 * extract(SECOND FROM received_at))
 
 
 def sub_folder_name(number: int) -> str:
-    """The name of one of the ``SUB_FOLDERS`` over which a delivery of loose files is spread."""
+    """The name of one of the ``SUB_FOLDERS`` over which loose files or packs are spread."""
     return f"{number:02x}"
 
 
@@ -64,6 +71,9 @@ class DropFolder:
     was last written, by the clock of UTC. Or it is a row of a Parquet file under ``bundles/`` with
     the columns ``file_name``, ``received_at`` and ``content``. Every file is seen, whatever its
     name or size, so it should be written elsewhere and moved in when it is complete.
+
+    Many small files may also come as members of ZIP archives under ``packs/``. These keep their own
+    times, or else have that of their pack. A task reads a pack whole, so it should stay small.
     """
 
     spark: SparkSession
@@ -81,14 +91,23 @@ class DropFolder:
         is_reachable = task_path(self.spark, self.path)[0] is not None
         if not is_reachable and names_in(self.spark, self.path) == [BUNDLES]:
             return self._bundled()
-        loose = self._loose(F.lit(True) if wanted is None else wanted)
-        return loose.unionByName(self._bundled()) if has_bundles else loose
-
-    def deliver(self, files: DataFrame, layout: Layout = Layout.LOOSE) -> None:
+        wanted = F.lit(True) if wanted is None else wanted
+        files = self._loose(wanted)
+        if self._has_packs():
+            files = files.unionByName(self._packed(wanted))
+        return files.unionByName(self._bundled()) if has_bundles else files
+
+    def deliver(
+        self, files: DataFrame, layout: Layout = Layout.LOOSE, packed: bool = False
+    ) -> None:
         """Put a table of raw files into the folder, keeping their names, times and bytes.
 
         Loose files are spread over sub-folders and need a mounted folder, where their time can be
         set. One whose name or time no file can have goes into a bundle even so.
+
+        Args:
+            packed: put the files of each sub-folder into packs, so that the room they take follows
+                their bytes and not their number.
         """
         if layout == Layout.BUNDLED:
             self._add_bundles(files)
@@ -96,9 +115,10 @@ class DropFolder:
         if not self.is_mounted():
             raise OSError(f"{self.path} can't record when a loose file came; deliver bundles")
         make_folder(self.spark, self.path)
-        _, root = task_path(self.spark, self.path)
+        file_system, root = required_task_path(self.spark, self.path)
+        delivery = uuid.uuid4().hex
 
-        def write(rows: Iterator[tuple]) -> None:
+        def write_loose(rows: Iterator[tuple]) -> None:
             for sub_folder, own_files in groupby(rows, itemgetter(0)):
                 os.makedirs(folder := f"{root}/{sub_folder_name(sub_folder)}", exist_ok=True)
                 for _, name, content, nanoseconds in own_files:
@@ -107,18 +127,27 @@ class DropFolder:
                             content = content[file.write(content) :]
                     os.utime(file.name, ns=(nanoseconds, nanoseconds))
 
-        loose = files.where(_FITS_A_FILE).selectExpr(
+        def write_packed(rows: Iterator[tuple]) -> None:
+            for sub_folder, own_files in groupby(rows, itemgetter(0)):
+                file_system.create_dir(folder := f"{root}/{PACKS}/{sub_folder_name(sub_folder)}")
+                once = (next(copies)[1:] for _, copies in groupby(own_files, itemgetter(1)))
+                _write_packs(once, file_system, f"{folder}/{delivery}")
+
+        fitting = files.where(_FITS_A_FILE).selectExpr(
             f"int(pmod(xxhash64(file_name), {SUB_FOLDERS})) AS sub_folder",
             "file_name",
             "content",
             f"{_RECEIVED_NANOSECONDS} AS nanoseconds",
         )
-        # Each task gets as many sub-folders, and fills them one after another.
+        # Each task gets as many sub-folders, and fills them one after another. In a fixed order, a
+        # retried task writes the same packs again.
         tasks = min(self.spark.sparkContext.defaultParallelism, SUB_FOLDERS)
-        loose = loose.repartitionById(tasks, F.col("sub_folder")).sortWithinPartitions("sub_folder")
+        fitting = fitting.repartitionById(tasks, F.col("sub_folder"))
+        fitting = fitting.sortWithinPartitions(fitting.columns)
+        write = write_packed if packed else write_loose
         side_by_side(
             self.spark,
-            lambda: for_each_task(loose, write),
+            lambda: for_each_task(fitting, write),
             lambda: self._add_bundles(files.where(f"NOT ({_FITS_A_FILE})")),
         )
 
@@ -145,10 +174,34 @@ class DropFolder:
                     file_system.move(*paths)
 
         if file_system is not None:
-            for_each_task(files.where(f"NOT {_IS_BUNDLED}").select("origin"), move_in_task)
+            loose = files.where(_IS_LOOSE).select("origin").dropna()
+            for_each_task(loose, move_in_task)
+        if self._has_packs():
+            self._move_packs(files.where(_IS_PACKED), destination)
         if names_in(self.spark, f"{self.path}/{BUNDLES}"):
             self._move_bundles(files.where(_IS_BUNDLED).select("origin", "file_name"), destination)
 
+    def _has_packs(self) -> bool:
+        return is_folder(self.spark, f"{self.path}/{PACKS}")
+
+    def _move_packs(self, files: DataFrame, destination: str) -> None:
+        """A pack moves as a whole, once its other files have been put into a new one."""
+        file_system, root = required_task_path(self.spark, self.path)
+        _, target_root = task_path(self.spark, destination)
+
+        def move_pack(origin: str, names: list[str]) -> None:
+            paths, leaving = [f"{root}/{origin}", f"{target_root}/{origin}"], set(names)
+            source, target = file_system.get_file_info(paths)
+            if source.is_file and target.type == FileType.NotFound:
+                with file_system.open_input_file(paths[0]) as file:
+                    members = unpack_files(file.read()) or []
+                staying = (member for member in members if _base_name(member[0]) not in leaving)
+                _write_packs(staying, file_system, f"{paths[0].removesuffix('.zip')}-rest")
+                file_system.create_dir(os.path.dirname(paths[1]))
+                file_system.move(*paths)
+
+        for_each_row(files.groupBy("origin").agg(F.collect_list("file_name")), move_pack)
+
     def _move_bundles(self, files: DataFrame, destination: str) -> None:
         """A bundle moves as a whole, once its other files have been put into a new one."""
         rows, origins = self._bundled(), files.select("origin").distinct()
@@ -169,7 +222,29 @@ class DropFolder:
         details = {"origin": origin, "size": F.length("content"), "unreadable": F.lit(False)}
         return bundles.withColumns(details)
 
-    def _loose(self, wanted: Column) -> DataFrame:
+    def _packed(self, wanted: Column) -> DataFrame:
+        """A pack that can't be opened counts as one unreadable file, under its own name."""
+        fetch = self._fetcher()
+
+        def read(origin: str, size: int, modified_at) -> Iterator[tuple]:
+            if (members := unpack_files(fetch(origin) or b"")) is None:
+                yield _base_name(origin), modified_at, None, origin, size, True
+            for name, content, nanoseconds in members or ():
+                received_at = modified_at if nanoseconds is None else nanoseconds // 1000
+                size = None if content is None else len(content)
+                yield _base_name(name), received_at, content, origin, size, content is None
+
+        packs = (
+            list_files(self.spark, f"{self.path}/{PACKS}")
+            .withColumn("origin", F.concat(F.lit(f"{PACKS}/"), "origin"))
+            .where(_IS_PACKED)
+            .repartition(self.spark.sparkContext.defaultParallelism)
+        )
+        files = map_rows(packs, read, _SCANNED, _FILES_AT_ONCE)
+        return files.withColumn("content", F.when(wanted, F.col("content")))
+
+    def _fetcher(self) -> Callable[[str], bytes | None]:
+        """For tasks, a function from an origin to its bytes, or None if it can't be read."""
         file_system, root = required_task_path(self.spark, self.path)
         is_mounted = self.is_mounted()
 
@@ -182,6 +257,11 @@ class DropFolder:
                     return file.read()
             return None
 
+        return fetch
+
+    def _loose(self, wanted: Column) -> DataFrame:
+        fetch = self._fetcher()
+
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for start in range(0, len(batch), _FILES_AT_ONCE):
@@ -191,7 +271,7 @@ class DropFolder:
 
         listed = (
             list_files(self.spark, self.path)
-            .where(f"({_IS_BUNDLED}) IS NOT TRUE")
+            .where(_IS_LOOSE)
             .withColumn("file_name", F.expr("substring_index(nvl(origin, '(not UTF-8)'), '/', -1)"))
             .withColumn("opened", F.when(wanted, F.col("origin")))
             .selectExpr("file_name", "modified_at AS received_at", "origin", "size", "opened")
@@ -199,3 +279,13 @@ class DropFolder:
         unreadable = F.expr("origin IS NULL OR opened IS NOT NULL AND content IS NULL")
         files = listed.mapInArrow(read, schema_of(listed.schema, content=BINARY))
         return files.withColumn("unreadable", unreadable).select(_SCANNED.names)
+
+
+def _base_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _write_packs(files: Iterable[Member], file_system: FileSystem, stem: str) -> None:
+    for number, pack in enumerate(pack_files(files)):
+        with file_system.open_output_stream(f"{stem}-{number}.zip") as file:
+            file.write(pack)

@@ -7,26 +7,30 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.sources.drop_folder import SUB_FOLDERS, DropFolder, Layout, sub_folder_name
+from tallybook.sources.drop_folder import PACKS, SUB_FOLDERS, DropFolder, Layout, sub_folder_name
 from tallybook.sources.scratch import temporary_folder
 from tallybook.sources.storage import for_each_row, make_folder, move, task_path
 
 
 @contextmanager
-def dropped(files: DataFrame) -> Iterator[DropFolder]:
+def dropped(files: DataFrame, packed: bool = False) -> Iterator[DropFolder]:
     """A drop folder that holds a table of raw files for the length of the block.
 
     They are real files, however many, unless the shared folder can't record when each came.
+
+    Args:
+        packed: deliver them in packs. For a long history, making and removing a disk entry per
+            file costs more than loading it.
     """
     spark = files.sparkSession
     with temporary_folder(spark, "drop") as folder:
         drop = DropFolder(spark, folder)
-        drop.deliver(files, Layout.LOOSE if drop.is_mounted() else Layout.BUNDLED)
+        drop.deliver(files, Layout.LOOSE if drop.is_mounted() else Layout.BUNDLED, packed)
         yield drop
 
         # Removing the delivered files one after another would take longer than loading them, so
         # tasks share the sub-folders made above. Whatever they miss goes with the folder itself.
-        _, root = task_path(spark, folder)
+        _, root = task_path(spark, f"{folder}/{PACKS}" if packed else folder)
 
         def remove(number: int) -> None:
             shutil.rmtree(f"{root}/{sub_folder_name(number)}", ignore_errors=True)

@@ -19,8 +19,19 @@ from tallybook.plans.archive import expire
 from tallybook.queries import loading, parsing
 from tallybook.queries.snapshot import new_books, sales, table
 from tallybook.sources import replay
+from tallybook.sources.drop_folder import SUB_FOLDERS, DropFolder
 from tallybook.sources.text_files import read_lines
-from tests.support import file_names, files_of, letter, lines_of, multiset, run_sql, values
+from tests.support import (
+    file_names,
+    files_of,
+    frame,
+    letter,
+    lines_of,
+    multiset,
+    refund_registry,
+    run_sql,
+    values,
+)
 
 
 @pytest.fixture
@@ -237,6 +248,30 @@ def test_tasks_clear_the_delivery_of_a_registry_load(spark, odd_data, tmp_path,
     assert file_names(tmp_path) == []
 
 
+def load_crowded_inbox(spark, folder, monkeypatch, query, registries):
+    """What ``query`` loads from among 2,000 made-up other files, and the disk entries it met."""
+    others = spark.range(2000).selectExpr("'payreg_x' || id", "TIMESTAMP_NTZ'2024-03-07'", "X'41'")
+    files_of(spark, registries).union(others).write.parquet(f"{folder}/inbox_files.parquet")
+    frame(spark, schemas.PAYMENTS, []).write.parquet(f"{folder}/payment_register.parquet")
+    frame(spark, schemas.REFUNDS, []).write.parquet(f"{folder}/refund_register.parquet")
+    entries, scan = [], DropFolder.scan
+
+    def watched_scan(drop, wanted):
+        entries.extend(file_names(drop.path))
+        return scan(drop, wanted)
+
+    monkeypatch.setattr(DropFolder, "scan", watched_scan)
+    return values(query(spark, str(folder)), "txn_id", "source_file"), entries
+
+
+def test_refunds_load_from_a_crowded_inbox_in_few_disk_entries(spark, tmp_path, monkeypatch):
+    texts = {f"payreg_{n}": refund_registry(n, n + 1) for n in (1, 2, 3)}
+    query = loading.refund_registry_load
+    loaded, entries = load_crowded_inbox(spark, tmp_path, monkeypatch, query, texts)
+    assert loaded == [(1, "payreg_1"), (2, "payreg_1"), (3, "payreg_3"), (4, "payreg_3")]
+    assert len(entries) == SUB_FOLDERS
+
+
 def test_a_staged_backlog_is_loaded_from_a_few_packs(spark, odd_data, monkeypatch):
     entries = []
 

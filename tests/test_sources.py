@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallybook.schemas import BIGINT, FILES, TEXT, schema_of
-from tallybook.sources import drop_folder, replay, storage, text_files
+from tallybook.sources import drop_folder, packs, replay, storage, text_files
 from tallybook.sources import table as table_module
 from tallybook.sources.drop_folder import DropFolder, Layout
 from tallybook.sources.scratch import checkpoint, shared_folder
@@ -249,3 +249,49 @@ def test_moving_out_makes_each_folder_once(spark, drop, tmp_path, monkeypatch):
     drop.move_out(files, str(tmp_path / "handled"))
     file_system.create_dir.assert_called_once()
     assert file_names(tmp_path / "handled") == list("abc")
+
+
+def test_a_packed_delivery_holds_each_raw_file_once(spark, drop):
+    arrival = "TIMESTAMP_NTZ'2024-03-31 02:30:00.000001' + make_dt_interval(0, 0, 0, id / 7)"
+    files = spark.range(3000).selectExpr("string(id)", arrival, "X'FF00'").toDF(*FILES.names)
+    drop.deliver(files.union(files), packed=True)
+    archives = list(map(ZipFile, Path(drop.path).rglob("*.zip")))
+    assert len(archives) == drop_folder.SUB_FOLDERS
+    members = sorted((name, pack.read(name)) for pack in archives for name in pack.namelist())
+    assert members == values(files, "file_name", "content")
+    assert values(drop.scan(), *FILES.names) == values(files)
+
+
+def test_a_full_pack_takes_no_further_file(monkeypatch):
+    monkeypatch.setattr(packs, "PACK_BYTES", 2000)
+    files = [(str(number), bytes(1000), 100 * number) for number in range(5)]
+    unpacked = list(map(packs.unpack_files, packs.pack_files(files)))
+    assert unpacked == [files[:2], files[2:4], files[4:]]
+
+
+def test_damage_to_a_pack_is_reported_and_stops_no_other_file(drop):
+    # Both kinds of damage are made up for the test.
+    (pack,) = packs.pack_files([("bad", b"spoilt", 0), ("in/good", b"a", None), ("other", b"b", 0)])
+    (folder := Path(drop.path, "packs")).mkdir()
+    put_files(folder, {"a.zip": pack.replace(b"spoilt", b"SPOILT"), "cut.zip": pack[:50]})
+    os.utime(folder / "a.zip", (0, 86_400))
+    files = drop.scan(F.col("file_name") != "other")
+    assert values(files, "file_name", "content", "unreadable") == [
+        ("bad", None, True),
+        ("cut.zip", None, True),
+        ("good", b"a", False),
+        ("other", None, False),
+    ]
+    assert values(files.where("file_name = 'good'"), "received_at") == [datetime(1970, 1, 2)]
+
+
+def test_a_pack_moves_out_and_leaves_its_other_files_behind(drop, spark, tmp_path):
+    (pack,) = packs.pack_files([("ours", b"a", 1000), ("foreign", b"b", 2000)])
+    (folder := Path(drop.path, "packs")).mkdir()
+    put_files(folder, {"a.zip": pack})
+    files, handled = checkpoint(drop.scan()), DropFolder(spark, str(tmp_path / "handled"))
+    foreign = values(files.where("file_name = 'foreign'"), *FILES.names)
+    for _ in range(2):
+        drop.move_out(files.where("file_name = 'ours'"), handled.path)
+        assert values(drop.scan(), *FILES.names) == foreign
+        assert values(handled.scan()) == values(files)
