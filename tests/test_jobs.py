@@ -28,6 +28,7 @@ from tests.support import (
     letter,
     lines_of,
     multiset,
+    payment_registry,
     refund_registry,
     run_sql,
     values,
@@ -272,6 +273,14 @@ def test_refunds_load_from_a_crowded_inbox_in_few_disk_entries(spark, tmp_path,
     assert len(entries) == SUB_FOLDERS
 
 
+def test_payments_load_from_a_crowded_inbox_in_few_disk_entries(spark, tmp_path, monkeypatch):
+    texts = {f"payreg_{txn}": payment_registry((txn, 10 + txn // 2)) for txn in (1, 2, 3)}
+    query = loading.payment_registry_load
+    loaded, entries = load_crowded_inbox(spark, tmp_path, monkeypatch, query, texts)
+    assert loaded == [(1, "payreg_1"), (2, "payreg_2")]
+    assert len(entries) == SUB_FOLDERS
+
+
 def test_a_staged_backlog_is_loaded_from_a_few_packs(spark, odd_data, monkeypatch):
     entries = []
 
