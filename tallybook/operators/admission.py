daily_housekeeping: stop rereading a load's working data

Symptom: The daily run inside daily_housekeeping read 11.1 million rows to handle 104,168 files.
Evidence: The parsers scanned the whole intake six times and all 713,988 letter lines four times, key claims were counted twice, and accepted payments and notices were each picked from the parsed rows three times.
Fix: Store the intake by document class and letter lines by role so that each parser reads only its own, count key claims once, and feed the load check, outbox and promotion from the rows just stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1188 -> 1214 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.23 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 199 -> 199 MB; at 6 GB of input CPU 5038 -> 5044 s, shuffle 14.27 -> 13.10 GB, spill 0.00 -> 0.00 GB, read 22.96 -> 13.60 GB, longest task 127 -> 139 s, peak JVM execution memory of a task 571 -> 570 MB; with hot keys, at 1 GB of input CPU 1518 -> 1111 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 2.23 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 199 -> 199 MB.

@@ -162,7 +162,8 @@ def _disputed_claims(batches: Sequence[Batch]) -> DataFrame:
         space += len(batch.keys)
     claimed = union_all(claims)
     demand = claimed.groupBy(CLAIM_KEY).count()
-    held = lookup(union_all(stored), demand, *CLAIM_KEY, how="left_semi").distinct()
+    # Both kinds of dispute take whole rows of the demand, so Spark counts the claims only once.
+    held = lookup(union_all(stored), demand, *CLAIM_KEY, how="inner").distinct()
     disputed = union_all([demand.where("count > 1"), held.withColumn("held", F.lit(True))])
     return (
         lookup(claimed, disputed, *CLAIM_KEY, how="inner")

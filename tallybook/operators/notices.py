@@ -56,6 +56,11 @@ def scan_letters(routed: DataFrame) -> DataFrame:
     return scanned.select(*FILE, "line_no", "line", *carried)
 
 
+def line_role() -> Column:
+    """Whether a scanned line states the ``order``, is another ``label``, or may be an ``item``."""
+    return first_that_applies("item", order=_is_label("order_id"), label=_is_any_label())
+
+
 def notice_headers(routed: DataFrame) -> DataFrame:
     """:func:`typed_headers` straight from routed lines."""
     return typed_headers(scan_letters(routed.where(_is_any_label())))

@@ -86,10 +86,7 @@ def apply_daily(
     load.vet()
     if until >= Stage.PAYMENTS_AND_NOTICES_STORED:
         side_by_side(
-            books.spark,
-            partial(load.store, PAYMENTS),
-            partial(load.store, NOTICES),
-            partial(load.report_orders, PAYMENTS),
+            books.spark, partial(load.store_and_report, PAYMENTS), partial(load.store, NOTICES)
         )
     if until >= Stage.ALL_STORED:
         side_by_side(
@@ -124,9 +121,9 @@ def load_refund_registries(books: Books, drop: DropFolder) -> DataFrame:
 def load_notices(books: Books, drop: DropFolder) -> DataFrame:
     """Load only the notices with their receipts, then promote and announce. Returns the log."""
     with _single_load(books, drop, NOTICES) as load:
+        load.store(NOTICES)
         side_by_side(
             books.spark,
-            partial(load.store, NOTICES),
             partial(load.store, ITEMS),
             load.quarantine,
             load.announce,
@@ -144,12 +141,7 @@ def run_legacy(books: Books, drop: DropFolder, archive: Archive) -> DataFrame:
     load.take_in(legacy.read_files(waiting_files(books, drop), books.provider))
     with short_lived(books.spark):
         load.vet()
-        side_by_side(
-            books.spark,
-            partial(load.store, LEGACY_PAYMENTS),
-            partial(load.report_orders, LEGACY_PAYMENTS),
-            load.quarantine,
-        )
+        side_by_side(books.spark, partial(load.store_and_report, LEGACY_PAYMENTS), load.quarantine)
     update_bills(books, load.label, books.payment_register.read())
     _archive_and_finish(load, archive, drop)
 

@@ -10,7 +10,7 @@ from tallybook.operators.sales import Sales
 from tallybook.provider import DEFAULT_PROVIDER, Provider
 from tallybook.schemas import schema_of
 from tallybook.session import apply_defaults
-from tallybook.sources.table import Table
+from tallybook.sources.table import PartitionedTable, Table
 
 # The tables that a shop has before it starts to use these jobs.
 SEEDED_TABLES = (
@@ -73,7 +73,9 @@ class Books:
         self.web_orders = table("web_orders", schemas.WEB_ORDERS)
         self.outbox = table("outbox", schemas.OUTBOX)
 
-        self.intake = table("intake", schemas.INTAKE)
+        self.intake = PartitionedTable(
+            spark, f"{root}/intake", schemas.INTAKE, partitioned_by="doc_class"
+        )
         self.run_log = table("run_log", schemas.RUN_LOG)
         self.runs = table("runs", schemas.RUNS)
 

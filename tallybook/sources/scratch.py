@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.sources.storage import hadoop_path
+from tallybook.sources.storage import hadoop_path, write_partitioned
 
 # A thread's own folder for intermediate results. Jobs run side by side inherit it.
 _SHORT_LIVED = "tallybook.shortLivedFolder"
@@ -75,3 +75,12 @@ def spill(rows: DataFrame, folder: str | None = None) -> DataFrame:
         folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "spill")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def spill_partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """Like :func:`spill`, such that a filter on the few values of ``column`` reads no other row."""
+    spark = rows.sparkSession
+    parent = spark.sparkContext.getLocalProperty(_SHORT_LIVED)
+    folder = f"{parent}/{uuid.uuid4().hex}" if parent else new_folder(spark, "spill")
+    write_partitioned(rows, column, folder)
+    return spark.read.schema(rows.schema).parquet(folder)

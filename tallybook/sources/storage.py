@@ -12,8 +12,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallybook.schemas import BIGINT, TEXT, TIME, schema_of
+from tallybook.session import temporary_settings
 
 LISTING = schema_of(origin=TEXT, size=BIGINT, modified_at=TIME)
+_OPEN_FILES = 8
+_ROW_GROUP_BYTES = 128 << 20  # Parquet's default
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -68,6 +71,18 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         file.write(bytearray(text.encode()))
 
 
+def write_partitioned(rows: DataFrame, column: str, folder: str) -> None:
+    """Write Parquet with a sub-folder for each of the few values of ``column``.
+
+    A task keeps a file open per value instead of sorting its rows. Together these files buffer no
+    more than a single one would.
+    """
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}
+    with temporary_settings(rows.sparkSession, unsorted):
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES // _OPEN_FILES)
+        writer.partitionBy(column).parquet(folder)
+
+
 def source_file_name() -> Column:
     """The name of the file that a row was read from. Spark gives it percent-encoded."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

@@ -13,7 +13,7 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 
@@ -269,5 +269,23 @@ class Table:
         return f"{self.path}/{name}"
 
 
+@dataclass(frozen=True)
+class PartitionedTable(Table):
+    """A table that is mostly read by one of the few values of the column ``partitioned_by``."""
+
+    partitioned_by: str = field(kw_only=True)
+
+    def _scan(self, parts: Iterable, schema: StructType | None = None) -> DataFrame:
+        # Spark finds the partitions of one folder at a time, and puts their column last.
+        scan, schema = super()._scan, schema or self.schema
+        scans = [scan([part], schema) for part in parts] or [scan([], schema)]
+        return union_all(scans).select(schema.names)
+
+    def _store(self, rows: DataFrame, label: str, mode: str) -> _Part:
+        folder = self._new_folder(label)
+        storage.write_partitioned(rows, self.partitioned_by, self._place(folder))
+        return self._part(folder, mode)
+
+
 def _number(folder: str) -> int:
     return int(folder.partition("/")[2].partition(".")[0])

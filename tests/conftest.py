@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallybook.plans.archive import Archive
 from tallybook.session import build_session
@@ -61,3 +62,16 @@ def drop(spark, tmp_path):
 @pytest.fixture
 def archive(spark, tmp_path):
     return Archive(spark, str(tmp_path / "archive"))
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The rows of every Parquet write from now on, by folder."""
+    seen, write = {}, DataFrameWriter.parquet
+
+    def recorded_write(writer, folder):
+        seen[folder] = writer._df
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    return seen

@@ -7,7 +7,7 @@ import pytest
 from tallybook.operators.admission import Batch, vet_files, vet_until_failure
 from tallybook.operators.contests import losing_files
 from tallybook.schemas import BIGINT, INT, PLACE, TEXT, schema_of
-from tests.support import files_of, frame, values
+from tests.support import files_of, final_plan, frame, values
 
 KEYS = schema_of(txn_id=BIGINT, order_id=BIGINT)
 
@@ -85,6 +85,16 @@ def test_a_refused_file_leaves_its_keys_free(spark):
     ]
 
 
+def test_the_claims_on_keys_are_counted_once(spark, writes):
+    files = {"a": [(1, None)], "b": [(2, None)], "c": [(1, 3)], "d": [(50, 4)], "e": [(50, 5)]}
+    batch = batch_of(spark, files, stored=[(50, None), (50, None)]).prepared()
+    writes.clear()
+    by_name = values(vet_files([batch]), "file_name", "outcome")
+    assert [row[1] for row in by_name] == "loaded loaded taken_key known_key known_key".split()
+    (disputes,) = writes.values()
+    assert "ReusedExchange" in final_plan(disputes)
+
+
 def test_files_can_take_their_turn_by_arrival(spark):
     batch = batch_of(spark, {"a": [(1, 1)], "b": [(1, 1)]}, stored=[])
     verdicts = vet_files([batch], arrivals=files_of(spark, {"b": "", "a": ""}))

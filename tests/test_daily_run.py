@@ -1,11 +1,13 @@
 """The daily run on a real drop folder. The mail in it is made up for the tests."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from tallybook.plans import backlog, daily
+from tallybook.schemas import schema_of
 from tallybook.sources.drop_folder import DropFolder, Layout
 from tallybook.sources.scratch import checkpoint, shared_folder
 from tallybook.sources.storage import list_files
@@ -14,6 +16,7 @@ from tests.support import (
     file_names,
     files_of,
     fill,
+    final_plan,
     letter,
     lines_of,
     open_bill,
@@ -176,3 +179,58 @@ def test_the_notice_load_alone_promotes_but_links_nothing(books, drop):
     assert values(books.bills.read(), "status", "inet_amount") == [(0, None), (2, None), (5, None)]
     assert values(books.outbox.read(), "notice_id") == [100, 200]
     assert file_names(drop.path) == list(MAIL)
+
+
+def test_each_parser_reads_only_its_own_files_and_lines(spark, books, writes):
+    daily.vet_daily(books, files_of(spark, MAIL))
+    plans = "\n".join(map(final_plan, writes.values()))
+    text_scans = re.findall(r"FileScan parquet \[[^\]]*\b(?:text|line)#.*", plans)
+    assert text_scans
+    assert [scan for scan in text_scans if "PartitionFilters: []" in scan] == []
+    assert books.intake.read().columns == books.intake.schema.names
+
+
+def test_the_report_the_messages_and_the_bills_follow_from_stored_rows(
+    books, drop, archive, writes
+):
+    daily.run_daily(books, drop, archive)
+    for table, sources in [
+        (books.load_checks, {"payment_register", "bills"}),
+        (books.outbox, {"notices"}),
+        (books.bills, {"payment_register", "notices", "bills"}),
+    ]:
+        (rows,) = (rows for folder, rows in writes.items() if f"{table.path}/daily-" in folder)
+        assert {Path(file).parents[2].name for file in rows.inputFiles()} == sources
+
+
+def test_notices_stored_without_their_bills_are_resolved_later(books, drop, archive, monkeypatch):
+    monkeypatch.setattr("tallybook.plans.load._RESOLUTION", schema_of())
+    daily.run_daily(books, drop, archive, until=daily.Stage.PAYMENTS_AND_NOTICES_STORED)
+    monkeypatch.undo()
+    daily.run_daily(books, drop, archive)
+    assert_mail_was_handled_once(books, drop, archive)
+
+
+ODD_MAIL = {
+    "payreg_a": letter(100, 10, "", "7 Кран 1*100.00 руб."),
+    "payreg_b": letter(200, 20, 9).replace("payer@", "7 Кран 1*5 руб. "),
+    "payreg_c": letter(200, 30, 1, "7 Кран 1*100.00 руб."),
+    "payreg_d": "",
+}
+
+
+def assert_odd_mail_was_handled_once(books):
+    assert values(books.outbox.read()) == [(100, None, 2), (200, 9, 2)]
+    assert values(books.notice_items.read(), "txn_id") == [10]
+    assert values(books.file_quarantine.read(), "file_name", "reason") == [
+        ("payreg_c", "taken_key")
+    ]
+    assert books.bills.changes().isEmpty() and books.load_checks.read().isEmpty()
+
+
+def test_missing_orders_a_repeated_notice_and_then_no_mail(spark, books, archive, tmp_path):
+    drop = DropFolder(spark, str(tmp_path / "odd"))
+    drop.deliver(files_of(spark, ODD_MAIL))
+    daily.run_daily(books, drop, archive)
+    assert daily.run_daily(books, drop, archive).isEmpty()
+    assert_odd_mail_was_handled_once(books)
