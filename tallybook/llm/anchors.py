repeated_passages: shuffle the texts once, not three times

Symptom: Removing repeated passages shuffled 7.47 times its input.
Evidence: Whole texts were shuffled to report anchors, to cut pieces and to apply spans, about 571 MB each time, and two more shuffles carried both a piece and its digest where one of them does.
Fix: Deal the texts into blocks once, checkpoint them there and send anchors and spans to them; group pieces without their digests, and join digests without their pieces.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1545 -> 1510 s, shuffle 6.63 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 4.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 159 -> 168 MB; at 6 GB of input CPU 13670 -> 13664 s, shuffle 77.62 -> 52.63 GB, spill 0.00 -> 0.00 GB, read 64.46 -> 52.64 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 0.6 GB of input CPU 541 -> 555 s, shuffle 1.17 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.91 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 107 -> 106 MB.

@@ -26,6 +26,7 @@ MIN_WINDOW = 8
 _REGION_BYTES = 256
 _MAX_PIECE_WINDOWS = 1024
 _WINDOWS_AT_ONCE = 1 << 15
+_BLOCKS_PER_TASK = 4
 # About a twelfth as many anchors as bytes, so a bucket takes the reports for this many blocks.
 _BLOCKS_PER_BUCKET = 8
 # A report is a 48-bit anchor, the region within the block, and a bit for "in several documents".
@@ -43,8 +44,14 @@ class _Stretches(NamedTuple):
     anchor: np.ndarray
 
 
+def in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """``rows`` with the ``block`` of their ``key``, and partitioned by it."""
+    block = F.pmod(F.xxhash64("key"), F.lit(blocks))
+    return _by_block(rows.withColumn("block", block), blocks)
+
+
 def shared_anchors(texts: DataFrame, window: int, blocks: int) -> DataFrame:
-    """Lists of the shared ``anchors`` of each ``block`` of ``texts``, and of their ``homes``."""
+    """Lists of the shared ``anchors`` and their ``homes``, for ``texts`` from :func:`in_blocks`."""
     buckets = -(-blocks // _BLOCKS_PER_BUCKET)
 
     def report(block: pa.Table) -> pa.Table:
@@ -56,7 +63,7 @@ def shared_anchors(texts: DataFrame, window: int, blocks: int) -> DataFrame:
         anchors, is_shared = found.anchor[first], found.row[first] != found.row[last]
         reports = anchors << _ANCHOR_SHIFT | region << 1 | is_shared
         table = _lists_by("bucket", anchors % buckets, reports=reports)
-        return table.append_column("block", pa.repeat(block["block"][0], len(table)))
+        return table.append_column("block", pa.repeat(block["block"][0].as_py(), len(table)))
 
     def answer(bucket: pa.Table) -> pa.Table:
         reports = pc.list_flatten(bucket["reports"]).to_numpy()
@@ -71,7 +78,8 @@ def shared_anchors(texts: DataFrame, window: int, blocks: int) -> DataFrame:
         return _lists_by("block", senders[shared], anchors=anchors, homes=homes)
 
     return (
-        _in_blocks(texts.select("key", "content"), blocks)
+        texts.select("key", "content", "block")
+        .groupBy("block")
         .applyInArrow(report, "bucket long, reports array<long>, block long")
         .groupBy("bucket")
         .applyInArrow(answer, "block long, anchors array<long>, homes array<long>")
@@ -107,14 +115,17 @@ def shared_pieces(texts: DataFrame, anchors: DataFrame, window: int, blocks: int
         return pa.table(columns, ["key", "rank", "offset", "home", "piece"])
 
     return (
-        _in_blocks(texts.select("key", "rank", "content"), blocks)
-        .cogroup(anchors.groupBy("block"))
+        texts.select("key", "rank", "content", "block")
+        .groupBy("block")
+        .cogroup(_by_block(anchors, blocks).groupBy("block"))
         .applyInArrow(cut, "key string, rank long, offset long, home long, piece binary")
     )
 
 
-def _in_blocks(texts: DataFrame, blocks: int):
-    return texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
+def _by_block(rows: DataFrame, blocks: int) -> DataFrame:
+    """The one layout of texts and of all that is sent to them, so that the texts need not move."""
+    tasks = max(-(-blocks // _BLOCKS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block")
 
 
 def _lists_by(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.Table:

@@ -9,6 +9,8 @@ a smaller id. Windows never cross documents and are judged on the input. The wor
    the same window, which only the earliest of their documents keeps.
 4. The removed spans are merged and cut out of the documents.
 
+The texts are shuffled once, into blocks that are checkpointed. Anchors and spans travel to them.
+
 A null text is empty, and long texts are handled whole. Rows with one id take nothing from each
 other, each gives its own output row, and a null id counts as the largest. An empty table gives an
 empty result.
@@ -27,13 +29,19 @@ from pyarrow.fs import LocalFileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.llm.anchors import MIN_WINDOW, shared_anchors, shared_pieces
+from tallybook.llm.anchors import MIN_WINDOW, in_blocks, shared_anchors, shared_pieces
 from tallybook.llm.induced_sort import MAX_PREFIX, descending_suffixes
 from tallybook.llm.rows import offsets_of, row_key, run_starts
 from tallybook.llm.workspace import Workspace
 from tallybook.operators.joins import lookup
 from tallybook.session import temporary_settings
-from tallybook.sources.scratch import new_folder, short_lived, spill, temporary_folder
+from tallybook.sources.scratch import (
+    checkpoint_shuffled,
+    new_folder,
+    short_lived,
+    spill,
+    temporary_folder,
+)
 from tallybook.sources.storage import task_path
 
 # Each step stores its result, so its shuffle files can go as soon as it ends.
@@ -73,30 +81,30 @@ def remove_repeats(documents: DataFrame, search: SuffixSearch = SuffixSearch())
         F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK)).alias("rank"),
         F.coalesce("text", F.lit("")).cast("binary").alias("content"),
     )
+    blocks = _parts(texts, F.length("content") + F.lit(search.min_bytes), search.block_bytes)
+    with temporary_settings(texts.sparkSession, _PROMPT_CLEANUP):
+        texts = checkpoint_shuffled(in_blocks(texts, blocks).sortWithinPartitions("block"))
+        spans = in_blocks(_removed_spans(texts, blocks, search), blocks)
     # The outer lambda reads the text from the row once, instead of once per span.
     kept = """transform(array(content), whole -> binary(array_join(zip_with(
         array_prepend(removed.end, 0), array_append(removed.start, length(whole)),
         (start, stop) -> string(substring(whole, start + 1, stop - start))), '')))[0]"""
     return (
-        lookup(texts, _removed_spans(texts, search), "key")
+        lookup(texts, spans, "key", "block")
         .withColumn("removed", F.coalesce("removed", F.array()))
         .selectExpr("doc_id", "bigint(length(content)) AS n_bytes", "removed", f"{kept} AS kept")
     )
 
 
-def _removed_spans(texts: DataFrame, search: SuffixSearch) -> DataFrame:
+def _removed_spans(texts: DataFrame, blocks: int, search: SuffixSearch) -> DataFrame:
     spark, window = texts.sparkSession, search.min_bytes
-    blocks = _parts(texts, F.length("content") + F.lit(window), search.block_bytes)
-    with (
-        temporary_settings(spark, _PROMPT_CLEANUP),
-        short_lived(spark),
-        temporary_folder(spark, "queues") as folder,
-    ):
+    with short_lived(spark), temporary_folder(spark, "queues") as folder:
         file_system, path = task_path(spark, folder)
         mounted = path if isinstance(file_system, LocalFileSystem) else None
         workspace = Workspace(search.spill_folder or mounted, search.memory_bytes)
-        anchors = spill(shared_anchors(texts, window, blocks))
-        pieces = spill(shared_pieces(texts, anchors, window, blocks))
+        with temporary_folder(spark, "anchors") as until_cut:
+            anchors = spill(shared_anchors(texts, window, blocks), f"{until_cut}/lists")
+            pieces = spill(shared_pieces(texts, anchors, window, blocks))
         spans = _merged(_repeated_spans(pieces, search, workspace))
         return spill(spans, new_folder(spark, "repeats"))
 
@@ -111,16 +119,16 @@ def _repeated_spans(
     pieces: DataFrame, search: SuffixSearch, workspace: Workspace, may_split: bool = True
 ) -> DataFrame:
     """``key``, ``start`` and ``end`` of the runs of windows that a lower ``rank`` has too."""
-    pieces = pieces.withColumn("digest", F.unhex(F.sha2("piece", 256)))
+    digest = F.unhex(F.sha2("piece", 256))
     distinct = spill(
-        pieces.groupBy("digest", "home", "piece")
+        pieces.groupBy("home", "piece")
         .agg(F.min("rank").alias("first"))
-        .withColumn("number", F.monotonically_increasing_id())
+        .withColumns({"digest": digest, "number": F.monotonically_increasing_id()})
     )
     inner = spill(_spans_within(distinct, search, workspace, may_split))
-    copies = lookup(pieces, distinct.select("digest", "first", "number"), "digest", how="inner")
-    details = "length(piece) AS size", "rank > first AS late"
-    copies = spill(copies.selectExpr("key", "offset", "number", *details))
+    places = pieces.withColumns({"digest": digest, "size": F.length("piece")}).drop("piece")
+    copies = lookup(places, distinct.select("digest", "first", "number"), "digest", how="inner")
+    copies = spill(copies.selectExpr("key", "offset", "number", "size", "rank > first AS late"))
     whole = copies.where("late").selectExpr("key", "offset AS start", "offset + size AS end")
     partly = copies.where("NOT late").join(inner, "number")
     return whole.union(partly.selectExpr("key", "offset + start", "offset + end"))

@@ -11,6 +11,7 @@ from tallybook.sources.storage import hadoop_path, write_partitioned
 
 # A thread's own folder for intermediate results. Jobs run side by side inherit it.
 _SHORT_LIVED = "tallybook.shortLivedFolder"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +65,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_shuffled(rows: DataFrame) -> DataFrame:
+    """Checkpoint repartitioned ``rows`` such that later steps use their partitions as they are.
+
+    An adaptive plan doesn't pass its partitioning on, so this one step runs without.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    adaptive = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "false")
+    try:
+        return rows.checkpoint()
+    finally:
+        spark.conf.set(_ADAPTIVE, adaptive)
+
+
 def spill(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, in a new ``folder`` or one made for them.
 

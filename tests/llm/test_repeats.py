@@ -13,6 +13,7 @@ from tallybook.llm import queries
 from tallybook.llm.induced_sort import descending_suffixes
 from tallybook.llm.repeats import SuffixSearch, remove_repeats
 from tallybook.llm.workspace import Workspace
+from tallybook.session import temporary_settings
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import multiset, values
 
@@ -97,3 +98,24 @@ def test_odd_rows(spark):
     ]
     assert_equals_plain_removal(spark, rows, SuffixSearch())
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def shuffled_columns(rows):
+    """The column names of each shuffle that ``rows`` are planned with."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_texts_stay_in_their_blocks_and_digests_travel_without_their_pieces(spark, writes):
+    passage = prose(1, 30)
+    rows = [(n, f"{prose(n, 20)} {passage}") for n in range(40)]
+    rows += [(7, passage), (7, passage), (None, passage), (8, None), (None, None), (9, "")]
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_equals_plain_removal(spark, rows, SuffixSearch(block_bytes=400))
+        steps = [*writes.values(), remove_repeats(documents(spark, rows))]
+        shuffles = [names for step in steps for names in shuffled_columns(step)]
+    assert any("piece" in names for names in shuffles)
+    assert [names for names in shuffles if "content" in names or names >= {"digest", "piece"}] == []
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
