@@ -234,3 +234,29 @@ def test_missing_orders_a_repeated_notice_and_then_no_mail(spark, books, archive
     daily.run_daily(books, drop, archive)
     assert daily.run_daily(books, drop, archive).isEmpty()
     assert_odd_mail_was_handled_once(books)
+
+
+def test_a_restart_parses_only_what_it_has_yet_to_store(books, drop, archive, writes):
+    daily.run_daily(books, drop, archive, until=daily.Stage.PAYMENTS_AND_NOTICES_STORED)
+
+    def parsed_until(stage):
+        writes.clear()
+        daily.run_daily(books, drop, archive, until=stage)
+        kept = (books.root, archive.path)
+        return [rows.columns for folder, rows in writes.items() if not folder.startswith(kept)]
+
+    parsed = parsed_until(daily.Stage.ALL_STORED)
+    assert sorted(("refund_id" in names, "item_name" in names) for names in parsed) == [
+        (False, True),
+        (True, False),
+    ]
+    assert parsed_until(daily.Stage.FINISHED) == []
+    assert_mail_was_handled_once(books, drop, archive)
+
+
+def test_missing_orders_and_a_repeated_notice_outlast_every_stop(spark, books, archive, tmp_path):
+    drop = DropFolder(spark, str(tmp_path / "odd"))
+    drop.deliver(files_of(spark, ODD_MAIL))
+    for stage in daily.Stage:
+        daily.run_daily(books, drop, archive, until=stage)
+    assert_odd_mail_was_handled_once(books)
